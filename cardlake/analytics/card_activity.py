@@ -2,14 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cardlake.functions.dates import month_of
 from cardlake.functions.money import cents
 from cardlake.operators.joins import asof_join, lookup_join
+from cardlake.operators.ordering import literal_rows, with_cuts_passed
 from cardlake.operators.percentiles import percentiles_of_blocks
-from cardlake.operators.windows import over_blocks, position, running_max, running_sum, with_blocks
+from cardlake.operators.windows import over_blocks, position, running_sum, with_blocks
 from cardlake.sources.scratch import materialize
 
 # An amount must pass its limit by more than this, so that floating-point noise makes no outlier.
@@ -23,18 +24,34 @@ def statement_lines(ledger: DataFrame) -> DataFrame:
         "tx_id", "card_id", "tx_date", F.coalesce(cents("amount"), F.lit(0)).alias("cents")
     )
     lines = with_blocks(amounts, card, order).distinct().withColumn("month", month_of("tx_date"))
-    lines = over_blocks(lines, card, order, line_no=position(), running_cents=running_sum(F.col("cents")))
-    lines = over_blocks(lines, [*card, "month"], order, month_cents=running_sum(F.col("cents")))
-    return lines.select("tx_id", "card_id", "tx_date", "line_no", "running_cents", "month_cents")
+    totals = {
+        "line_no": position(),
+        "running_cents": running_sum(F.col("cents")),
+        "month_cents": running_sum(F.col("cents"), restart=("month",)),
+    }
+    return over_blocks(lines, card, order, **totals).select("tx_id", "card_id", "tx_date", *totals)
 
 
 def late_transactions(ledger: DataFrame) -> DataFrame:
-    """The transactions dated before ``ledger_date``, the latest date among those posted earlier."""
-    postings = with_blocks(ledger.select("tx_id", "tx_date").dropna(), [], ["tx_id"]).distinct()
+    """The transactions dated before ``ledger_date``, the latest date among those posted earlier.
+
+    That date moves only when a new day is first posted, so at most once per calendar day. Rows look it
+    up in the short list of those moves, and the ledger is never sorted.
+    """
+    postings = ledger.select("tx_id", "tx_date").dropna()
+    first_postings = postings.groupBy("tx_date").agg(F.min("tx_id").alias("tx_id")).select(*postings.columns)
+    moves: list[Row] = []
+    for posting in sorted(first_postings.collect()):
+        if not moves or posting["tx_date"] > moves[-1]["tx_date"]:
+            moves.append(posting)
+
+    listed = literal_rows(moves, postings.schema)
+    placed = with_cuts_passed(postings, "moves", F.col("tx_id"), listed["tx_id"], len(moves))
     return (
-        over_blocks(postings, [], ["tx_id"], ledger_date=running_max(F.col("tx_date")))
+        placed.withColumn("ledger_date", F.get(listed["tx_date"], F.col("moves") - 1))
         .filter(F.col("tx_date") < F.col("ledger_date"))
         .select("tx_id", "tx_date", "ledger_date", F.datediff("ledger_date", "tx_date").alias("days_late"))
+        .distinct()
     )
 
 
@@ -54,9 +71,10 @@ def double_charges(ledger: DataFrame) -> DataFrame:
     return (
         ledger.dropna(subset=["card_id", "tx_date"])
         .filter(F.col("amount") > 0)
+        .distinct()
         .groupBy("card_id", "tx_date", "amount")
         .agg(
-            F.count_distinct("tx_id").alias("charge_count"),
+            F.count("*").alias("charge_count"),
             F.min("tx_id").alias("first_tx_id"),
             F.max("tx_id").alias("last_tx_id"),
         )

@@ -9,6 +9,7 @@ from cardlake.analytics import card_activity, customers, enrichment, kpis, repor
 from cardlake.defaults import BUSINESS_DATE
 from cardlake.functions.dates import month_of
 from cardlake.operators.joins import lookup_join
+from cardlake.operators.ordering import balanced_sort
 from cardlake.operators.sampling import stratified_sample
 from cardlake.sources.inputs import Inputs
 from cardlake.sources.scratch import materialize, output_folder
@@ -29,7 +30,7 @@ def filtered_transactions(
 
 def transactions_by_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the whole ledger from the largest amount down, missing amounts last."""
-    return Inputs(spark, data_dir).ledger.orderBy(F.desc_nulls_last("amount"), "tx_id")
+    return balanced_sort(Inputs(spark, data_dir).ledger, F.desc_nulls_last("amount"), "tx_id")
 
 
 def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:

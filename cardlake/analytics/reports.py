@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cardlake.analytics.enrichment import sums_by_customer
 from cardlake.operators.joins import lookup_join
+from cardlake.operators.ordering import balanced_sort
 from cardlake.operators.percentiles import exact_percentiles
 
 
@@ -65,7 +66,7 @@ def above_percentile(ledger: DataFrame, fraction: float = 0.9) -> DataFrame:
     The threshold is computed first, so that it reaches the Parquet scan as a plain filter.
     """
     threshold = amount_percentile(ledger, fraction).first()["threshold"]
-    return ledger.filter(F.col("amount") > F.lit(threshold)).select("tx_id", "amount").orderBy(F.desc("amount"))
+    return balanced_sort(ledger.filter(F.col("amount") > F.lit(threshold)).select("tx_id", "amount"), F.desc("amount"))
 
 
 def orphan_transactions(ledger: DataFrame, cards: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from typing import get_args
 from pyspark.sql import DataFrame
 
 from cardlake.session import build_session
+from cardlake.sources.scratch import temporary_steps
 from cardlake.sources.tables import store
 
 AREAS = ("plans", "analytics", "integration", "rules", "quality", "deliveries", "warehouse", "streaming", "models")
@@ -49,10 +50,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name and print the start of its result."""
     options = vars(build_parser().parse_args(argv))
     job, save, show = options.pop("job"), options.pop("save"), options.pop("show")
-    result = job(build_session(f"cardlake {job.__name__}"), **options)
-    if save:
-        result = store(result, save)
-    result.show(show, truncate=60)
+    spark = build_session(f"cardlake {job.__name__}")
+    with temporary_steps(spark):
+        result = job(spark, **options)
+        if save:
+            result = store(result, save)
+        result.show(show, truncate=60)
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

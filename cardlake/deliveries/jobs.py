@@ -1,4 +1,7 @@
-"""Reading and loading CSV deliveries, as jobs over a data folder."""
+"""Reading and loading CSV deliveries, as jobs over a data folder.
+
+They take the CSV files in its ``deliveries`` folder or, if there is none, its ``feed_lines`` table.
+"""
 
 from datetime import date
 
@@ -6,25 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.defaults import BUSINESS_DATE
 from cardlake.deliveries import parsing
+from cardlake.deliveries.landing import read_lines
 from cardlake.deliveries.loading import GatedLoad, MergedDeliveries
 from cardlake.operators.merge import successive_loads
+from cardlake.sources import files
 from cardlake.sources.inputs import Inputs
-from cardlake.sources.scratch import output_folder
+from cardlake.sources.scratch import output_folder, temporary_steps
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all deliveries into the feed's columns, each by its own header, marking unreadable records."""
-    return parsing.parse_records(Inputs(spark, data_dir).feed_lines).drop("line")
+    return parsing.parse_records(_lines(spark, data_dir)).drop("line")
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out the type of each delivered column from all of its values."""
-    return parsing.infer_types(Inputs(spark, data_dir).feed_lines)
+    return parsing.infer_types(_lines(spark, data_dir))
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List how each delivery's columns depart from the documented ones."""
-    return parsing.header_drift(Inputs(spark, data_dir).feed_lines)
+    return parsing.header_drift(_lines(spark, data_dir))
 
 
 def gated_delivery_load(
@@ -35,15 +40,21 @@ def gated_delivery_load(
     min_clean_share: float = 0.9,
 ) -> DataFrame:
     """Load the deliveries that are clean enough and quarantine the others whole; report on each file."""
-    inputs = Inputs(spark, data_dir)
     gated = GatedLoad(spark, f"{output_folder(spark, output_dir)}/gated_deliveries")
-    gated.load(inputs.feed_lines, inputs.known_cards, as_of, min_clean_share)
+    with temporary_steps(spark):
+        gated.load(_lines(spark, data_dir), Inputs(spark, data_dir).known_cards, as_of, min_clean_share)
     return gated.summary()
 
 
 def merge_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 2) -> DataFrame:
     """Upsert the deliveries by transaction id, load by load: corrections win and resends add nothing."""
     merged = MergedDeliveries(spark, f"{output_folder(spark, output_dir)}/merged_deliveries")
-    for lines in successive_loads(Inputs(spark, data_dir).feed_lines, "file_id", loads):
-        merged.merge(lines)
+    with temporary_steps(spark):
+        for lines in successive_loads(_lines(spark, data_dir), "file_id", loads):
+            merged.merge(lines)
     return merged.transactions.read()
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw_files = f"{data_dir}/deliveries"
+    return read_lines(spark, [raw_files]) if files.exists(spark, raw_files) else Inputs(spark, data_dir).feed_lines

@@ -1,41 +1,57 @@
-"""Turning CSV files on disk into the numbered lines that the delivery jobs read."""
+"""Turning CSV files on disk into the numbered lines that the delivery jobs read.
 
-from pyspark.sql import DataFrame, SparkSession, Window
+A delivery is one file whose name ends in its number, such as ``delivery-17.csv``, or a folder
+``file_id=17`` whose parts, in the order of their names, make up the file.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlake.operators.joins import lookup_join
 from cardlake.operators.sizing import measured
 from cardlake.sources.scratch import materialize
 
-# A delivery is numbered by a folder of its own, file_id=17/any-name, or by its name, delivery-17.csv.
-FILE_ID_PATTERNS = (r"/file_id=(-?[0-9]+)/[^/]+$", r"([0-9]+)\.[^/]+$")
+PART_OF_FOLDER = r"(/file_id=(-?[0-9]+))/[^/]+$"
+NUMBERED_NAME = r"([0-9]+)(\.[A-Za-z][A-Za-z0-9]*)+$"
+
+
+def file_id_of(path: Column) -> Column:
+    """The number of the delivery that a file belongs to. A file without one fails the job."""
+    return F.coalesce(
+        F.regexp_extract(path, PART_OF_FOLDER, 2).try_cast("bigint"),
+        F.regexp_extract(path, NUMBERED_NAME, 1).try_cast("bigint"),
+        F.raise_error(F.concat(F.lit("a delivery has no file number: "), path)),
+    )
+
+
+def delivery_of(path: Column) -> Column:
+    """The path of the whole delivery that a file belongs to."""
+    return F.regexp_replace(path, PART_OF_FOLDER, "$1")
 
 
 def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The files' lines as file_id, line_no and line. A file without a number fails the read.
+    """The lines of all deliveries at or below the paths, as file_id, line_no and line.
 
     Large files are read in splits, in parallel. Lines are numbered within their split and then shifted
     by the length of the splits before it, which needs no shuffle of the lines.
     """
-    path = F.col("_metadata.file_path")
-    numbers = [F.regexp_extract(path, pattern, 1).try_cast("bigint") for pattern in FILE_ID_PATTERNS]
-    file_id = F.coalesce(*numbers, F.raise_error(F.concat(F.lit("a delivery has no file number: "), path)))
-    split = ["file_id", "split_start"]
+    split = ["path", "split_start"]
     rows = materialize(
         spark.read.option("recursiveFileLookup", True)
         .text(paths)
         .select(
-            file_id.alias("file_id"),
+            F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("line"),
         )
     )
-    lines_through = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split_start"))
+    lines_through = F.sum("lines").over(Window.partitionBy("file_id").orderBy(*split))
     shifts = (
         rows.groupBy(*split)
         .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-        .select(*split, (lines_through - F.col("last_serial")).alias("shift"))
+        .withColumn("file_id", file_id_of(F.col("path")))
+        .select(*split, "file_id", (lines_through - F.col("last_serial")).alias("shift"))
     )
     numbered = lookup_join(rows, measured(shifts), split)
     return numbered.select("file_id", (F.col("serial") + F.col("shift")).alias("line_no"), "line")

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from cardlake.integration.master import CARD_KEY, PRICED_CARDS, price_cards, standard_values, standardize
 from cardlake.operators.joins import asof_join, lookup_join
 from cardlake.operators.merge import KeyedTable, latest_per_key
-from cardlake.operators.windows import BLOCK, following, over_blocks, position, previous, with_blocks
+from cardlake.operators.windows import BLOCK_COLUMNS, following, over_blocks, position, previous, with_blocks
 from cardlake.schemas import BIGINT, BOOLEAN, TIMESTAMP, schema
-from cardlake.sources.scratch import materialize
+from cardlake.sources.scratch import materialize, temporary_steps
 
 NOTICE_ORDER = ["changed_at", "update_id"]
 CARD_STATE = ["customer_id", "card_type_raw", "status_raw"]
@@ -45,10 +45,11 @@ class CurrentMaster:
 
     def apply(self, notices: DataFrame) -> None:
         """Insert, reprice and delete cards as the notices say, unless the table knows of a later change."""
-        changes = self._table.newer(timed(notices), NOTICE_ORDER)
-        removals = changes.filter("removed").drop(*CARD_STATE)
-        priced = price_cards(changes.filter(~F.col("removed")), *self._lookups)
-        self._table.upsert(changes, priced.unionByName(removals, allowMissingColumns=True))
+        with temporary_steps(notices.sparkSession):
+            changes = self._table.newer(timed(notices), NOTICE_ORDER)
+            removals = changes.filter("removed").drop(*CARD_STATE)
+            priced = price_cards(changes.filter(~F.col("removed")), *self._lookups)
+            self._table.upsert(changes, priced.unionByName(removals, allowMissingColumns=True))
 
     def read(self) -> DataFrame:
         """The cards on the books; ``update_id`` is null for rows that still come from the extracts."""
@@ -85,7 +86,8 @@ def version_history(notices: DataFrame) -> DataFrame:
     Of notices with the same time the last to arrive counts, and one that changes nothing opens no version.
     """
     order, state = ["changed_at"], F.struct(*CARD_STATE, "removed")
-    moments = latest_per_key(with_blocks(timed(notices), CARD_KEY, order), [*CARD_KEY, BLOCK, *order], ["update_id"])
+    blocked = with_blocks(timed(notices), CARD_KEY, order)
+    moments = latest_per_key(blocked, [*CARD_KEY, *BLOCK_COLUMNS, *order], ["update_id"])
     compared = over_blocks(moments, CARD_KEY, order, before=previous(state, "changed_at"))
     openings = compared.filter(~state.eqNullSafe(F.col("before")))
     versions = over_blocks(

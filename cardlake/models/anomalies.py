@@ -1,14 +1,16 @@
 """How unusual a clean feed transaction is for its own card."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.operators.joins import lookup_join
 from cardlake.schemas import BIGINT, DOUBLE, STRING, schema
 from cardlake.sources.tables import StoredTable
 
-# How many transactions the habits of all cards are worth against a card's own mean and its own spread.
-MEAN_PRIOR_USES = 1
+CARD_HABITS = schema(card_id=STRING, uses=BIGINT, mean=DOUBLE, variance=DOUBLE)
+OVERALL_HABITS = schema(mean=DOUBLE, within_cards=DOUBLE, between_cards=DOUBLE, days=BIGINT)
+
+# How many transactions the spread within all cards is worth against a card's own spread.
 SPREAD_PRIOR_USES = 10
 # Even a card that always pays the same may vary by about a tenth without surprise.
 MIN_LOG_VARIANCE = 0.01
@@ -21,18 +23,22 @@ class UsageModel:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        habits = schema(mean=DOUBLE, variance=DOUBLE)
-        self.cards = StoredTable(spark, f"{folder}/cards", schema(habits, card_id=STRING, uses=BIGINT))
-        self.overall = StoredTable(spark, f"{folder}/overall", schema(habits, days=BIGINT))
+        self.cards = StoredTable(spark, f"{folder}/cards", CARD_HABITS)
+        self.overall = StoredTable(spark, f"{folder}/overall", OVERALL_HABITS)
 
     def train(self, clean: DataFrame) -> None:
         """Learn the habits from clean transactions and store them in place of the earlier ones."""
-        log_amount, uses = F.log("amount"), F.col("uses")
-        habits = [F.avg(log_amount).alias("mean"), F.var_pop(log_amount).alias("variance"), F.count("*").alias("uses")]
+        log_amount, uses, least = F.log("amount"), F.col("uses"), F.lit(MIN_LOG_VARIANCE)
+        habits = [F.count("*").alias("uses"), F.avg(log_amount).alias("mean"), F.var_pop(log_amount).alias("variance")]
         self.cards.replace(clean.groupBy("card_id").agg(*habits))
-        within_cards = F.try_divide(F.sum(F.col("variance") * uses), F.sum(uses - 1))
+
+        within_cards = F.greatest(F.try_divide(F.sum(F.col("variance") * uses), F.sum(uses - 1)), least)
+        # Part of the variance of the cards' means is only the noise of estimating each from few rows.
+        between_cards = F.greatest(F.var_pop("mean") - within_cards * F.avg(1 / uses), least)
         overall = self.cards.read().agg(
-            F.avg("mean").alias("mean"), F.greatest(within_cards, F.lit(MIN_LOG_VARIANCE)).alias("variance")
+            F.coalesce(F.avg("mean"), F.lit(0.0)).alias("mean"),
+            within_cards.alias("within_cards"),
+            between_cards.alias("between_cards"),
         )
         self.overall.replace(overall.withColumn("days", clean.agg(F.count_distinct("tx_date")).scalar()))
 
@@ -43,22 +49,14 @@ class UsageModel:
         ``burst_score`` how far the card's transactions of that day exceed its usual number.
         ``anomaly_score`` is the length of the two, and ``unusual`` says whether it passes the threshold.
         """
-        overall = {name: F.lit(value) for name, value in self.overall.read().first().asDict().items()}
-        uses, count = F.col("uses"), F.col("count")
-        mean = (uses * F.col("mean") + MEAN_PRIOR_USES * overall["mean"]) / (uses + MEAN_PRIOR_USES)
-        variance = (uses * F.col("variance") + SPREAD_PRIOR_USES * overall["variance"]) / (uses + SPREAD_PRIOR_USES)
-        spread = F.sqrt(F.greatest(variance, F.lit(MIN_LOG_VARIANCE)) * (1 + 1 / (uses + MEAN_PRIOR_USES)))
-
-        # A day is only scored because it has a transaction, so the surprise lies in the further ones.
-        further, expected = count - 1, (uses + 1) / F.greatest(overall["days"], F.lit(1))
-        deviance = 2 * (further * F.log(further / expected) - (further - expected))
-        burst = F.when(further > expected, F.sqrt(F.greatest(deviance, F.lit(0.0)))).otherwise(0.0)
+        overall = self.overall.read().first()
+        usual, spread = _expected_log_amount(overall)
         card_days = (
             clean.groupBy("card_id", "tx_date")
-            .count()
+            .agg(F.count("*").alias("uses_that_day"))
             .join(self.cards.read(), "card_id", "left")
             .fillna(0)
-            .select("card_id", "tx_date", mean.alias("usual"), spread.alias("spread"), burst.alias("burst_score"))
+            .select("card_id", "tx_date", usual.alias("usual"), spread.alias("spread"), _burst_score(overall))
         )
         amount_score = (F.log("amount") - F.col("usual")) / F.col("spread")
         return (
@@ -67,3 +65,19 @@ class UsageModel:
             .withColumn("anomaly_score", F.hypot("amount_score", "burst_score"))
             .withColumn("unusual", F.col("anomaly_score") > threshold)
         )
+
+
+def _expected_log_amount(overall: Row) -> tuple[Column, Column]:
+    """Mean and deviation of a card's next log amount, with both shrunk toward those of all cards."""
+    uses, within_cards = F.col("uses"), overall["within_cards"]
+    own_weight, prior_weight = uses / within_cards, 1 / overall["between_cards"]
+    mean = (own_weight * F.col("mean") + prior_weight * overall["mean"]) / (own_weight + prior_weight)
+    variance = (uses * F.col("variance") + SPREAD_PRIOR_USES * within_cards) / (uses + SPREAD_PRIOR_USES)
+    return mean, F.sqrt(F.greatest(variance, F.lit(MIN_LOG_VARIANCE)) + 1 / (own_weight + prior_weight))
+
+
+def _burst_score(overall: Row) -> Column:
+    """The Poisson deviance residual of a day's transactions beyond the first, which every scored day has."""
+    further, expected = F.col("uses_that_day") - 1, (F.col("uses") + 1) / max(overall["days"], 1)
+    deviance = 2 * (further * F.log(further / expected) - (further - expected))
+    return F.when(further > expected, F.sqrt(F.greatest(deviance, F.lit(0.0)))).otherwise(0.0).alias("burst_score")

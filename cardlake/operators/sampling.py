@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from cardlake.operators.joins import lookup_join
 from cardlake.operators.sizing import measured
 
-BAND_BITS = 14
+# Winners nearly always hold tickets below twice the fraction. Those are cut into this many bands, and
+# one more band takes all other tickets, which only very small strata need.
+BANDS = 4096
 
 
 def stratified_sample(df: DataFrame, strata: list[str], key: str, fraction: float, seed: int) -> DataFrame:
@@ -20,10 +22,10 @@ def stratified_sample(df: DataFrame, strata: list[str], key: str, fraction: floa
     if not 0 < fraction <= 1:
         raise ValueError("the fraction must be above 0 and at most 1")
     ticket = F.xxhash64(F.lit(seed), key)
+    share_below = ticket / 2.0**64 + 0.5
+    band_number = F.least(F.floor(share_below / (2 * fraction) * BANDS), F.lit(BANDS))
+    drawn = df.withColumns({"_stratum": F.struct(*strata), "_band": band_number, "_ticket": ticket})
     band = ["_stratum", "_band"]
-    drawn = df.withColumns(
-        {"_stratum": F.struct(*strata), "_band": F.shiftright(ticket, 64 - BAND_BITS), "_ticket": ticket}
-    )
     stratum = Window.partitionBy("_stratum")
     quota = F.ceil(F.col("stratum_size") * F.lit(Decimal(str(fraction))))
     winning_bands = (

@@ -10,11 +10,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from cardlake.operators.ordering import literal_rows, with_cuts_passed
 from cardlake.operators.sizing import hot_values, sample_rows, split_count
 
-BLOCK = "_block"
+HOT, BLOCK = BLOCK_COLUMNS = ("_hot", "_block")
 BLOCKS_PER_TASK = 4
 
 
@@ -24,32 +24,27 @@ class Measure:
 
     ``inside`` is its value within a block and ``summary`` aggregates a block. ``across`` turns the
     summaries of a group's blocks into what the other blocks contribute, and ``combine`` merges the two;
-    that contribution is null in groups that were not cut.
+    that contribution is null in groups that were not cut. ``restart`` divides the groups further.
     """
 
     inside: Callable[[WindowSpec], Column]
     summary: Column
     across: Callable[[Column, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
+    restart: tuple[str, ...] = ()
 
 
-def running_sum(value: Column) -> Measure:
-    """The sum of a non-null value up to and including each row."""
+def running_sum(value: Column, restart: tuple[str, ...] = ()) -> Measure:
+    """The sum of a non-null value up to and including each row.
+
+    It starts again when a ``restart`` column changes; these must follow the order, as a month does a date.
+    """
     return Measure(
         inside=lambda rows: F.sum(value).over(_so_far(rows)),
         summary=F.sum(value),
         across=lambda summary, blocks: F.sum(summary).over(_before(blocks)),
         combine=lambda own, earlier: own + F.coalesce(earlier, F.lit(0)),
-    )
-
-
-def running_max(value: Column) -> Measure:
-    """The greatest value up to and including each row."""
-    return Measure(
-        inside=lambda rows: F.max(value).over(_so_far(rows)),
-        summary=F.max(value),
-        across=lambda summary, blocks: F.max(summary).over(_before(blocks)),
-        combine=F.greatest,
+        restart=restart,
     )
 
 
@@ -89,48 +84,43 @@ def following(value: Column, order: str) -> Measure:
 
 
 def with_blocks(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Number the blocks of each hot group along ``order``, whose columns must not be null.
+    """Add ``BLOCK_COLUMNS``: whether a row's group is hot, and its block along the non-null ``order``.
 
-    Other groups get a null block, and without keys the whole frame is one group. The cuts come from a
-    bounded sample, so call this on the cheapest form of the rows, before removing copies, say.
+    Without keys the whole frame is one hot group. The cuts come from a bounded sample, so call this on
+    the cheapest form of the rows, before removing copies, say.
     """
-    places = df.select((F.xxhash64(*keys) if keys else F.lit(0)).alias("_key"), *order)
-    sample = sample_rows(places)
+    key_hash = F.xxhash64(*keys) if keys else F.lit(0)
+    place = [key_hash.alias("_key"), *order]
+    sample = sample_rows(df.select(*place))
     splits = split_count(df.sparkSession)
-    hot = hot_values((row[0] for row in sample), splits)
-    if not hot:
-        return df.withColumn(BLOCK, F.lit(None).cast("int"))
-
+    hot = hot_values((row["_key"] for row in sample), splits)
     step = len(sample) // (splits * BLOCKS_PER_TASK) + 1
-    cuts = sorted(row for row in sample if row[0] in hot)[::step]
-    key_hash = F.xxhash64(*keys) if keys else F.lit(0)
-    block = _cuts_passed(F.struct(key_hash.alias("_key"), *order), cuts, places.schema)
-    return df.withColumn(BLOCK, F.when(key_hash.isin(hot), block))
+    cuts = sorted(row for row in sample if row["_key"] in hot)[::step]
+
+    marked = df.withColumn(HOT, key_hash.isin(hot))
+    listed = literal_rows(cuts, df.select(*place).schema)
+    return with_cuts_passed(marked, BLOCK, F.when(F.col(HOT), F.struct(*place)), listed, len(cuts))
 
 
 def over_blocks(blocked: DataFrame, keys: list[str], order: list[str], **measures: Measure) -> DataFrame:
     """Add the measures, as if computed over a window partitioned by ``keys`` and sorted by ``order``.
 
-    ``blocked`` comes from ``with_blocks``. The keys may be finer than there by a column that follows the
-    order, such as the month of a date. The summaries that are broadcast hold one row per block, and
-    ``with_blocks`` makes only a few blocks per task however large the data is.
+    ``blocked`` comes from ``with_blocks`` with the same keys and order. What is broadcast is one row per
+    block of a hot group, and there are only a few blocks per task however large the data is.
     """
-    rows = Window.partitionBy(*keys, BLOCK).orderBy(*order)
-    blocks = Window.partitionBy(*keys).orderBy(BLOCK)
-    place = F.struct(*keys, BLOCK)
-    contributions = F.struct(*(m.across(F.col(name), blocks).alias(name) for name, m in measures.items()))
-    others = (
-        blocked.filter(F.col(BLOCK).isNotNull())
-        .groupBy(*keys, BLOCK)
-        .agg(*(m.summary.alias(name) for name, m in measures.items()))
-        .select(place.alias("_place"), contributions.alias("_others"))
-    )
-    return (
-        blocked.withColumns({name: m.inside(rows) for name, m in measures.items()})
-        .join(F.broadcast(others), place == F.col("_place"), "left")
-        .withColumns({name: m.combine(F.col(name), F.col("_others")[name]) for name, m in measures.items()})
-        .drop("_place", "_others")
-    )
+    result = blocked
+    for restart in dict.fromkeys(measure.restart for measure in measures.values()):
+        group = [*keys, *restart]
+        chosen = {name: measure for name, measure in measures.items() if measure.restart == restart}
+        rows = Window.partitionBy(*group, BLOCK).orderBy(*order)
+        others = F.broadcast(_from_other_blocks(blocked, group, chosen))
+        result = (
+            result.withColumns({name: measure.inside(rows) for name, measure in chosen.items()})
+            .join(others, F.struct(*group, BLOCK) == F.col("_place"), "left")
+            .withColumns({name: m.combine(F.col(name), F.col("_others")[name]) for name, m in chosen.items()})
+            .drop("_place", "_others")
+        )
+    return result
 
 
 def top_per_group(df: DataFrame, keys: list[str], order: list[Column], count: int, place: str) -> DataFrame:
@@ -142,17 +132,15 @@ def top_per_group(df: DataFrame, keys: list[str], order: list[Column], count: in
     return ranked.filter(F.col(place) <= count)
 
 
-def _cuts_passed(place: Column, cuts: list[tuple], schema: StructType) -> Column:
-    """How many of the sorted cuts are at or before the place, found by binary search."""
-    listed = F.array(
-        *(F.struct(*(F.lit(str(v)).cast(f.dataType).alias(f.name) for v, f in zip(cut, schema))) for cut in cuts)
+def _from_other_blocks(blocked: DataFrame, group: list[str], measures: dict[str, Measure]) -> DataFrame:
+    blocks = Window.partitionBy(*group).orderBy(BLOCK)
+    contributions = F.struct(*(m.across(F.col(name), blocks).alias(name) for name, m in measures.items()))
+    return (
+        blocked.filter(HOT)
+        .groupBy(*group, BLOCK)
+        .agg(*(measure.summary.alias(name) for name, measure in measures.items()))
+        .select(F.struct(*group, BLOCK).alias("_place"), contributions.alias("_others"))
     )
-    strides = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(listed, passed + stride - 1) <= place, passed + stride).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:

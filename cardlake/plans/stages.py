@@ -16,6 +16,7 @@ from cardlake.quality.cleaning import clean_rows
 from cardlake.quality.report import read_report, report_entries, write_report
 from cardlake.schemas import CLEAN_FEED
 from cardlake.sources.inputs import Inputs
+from cardlake.sources.scratch import temporary_steps
 from cardlake.sources.tables import read_table, store
 from cardlake.sources.text_files import read_csv, write_csv
 from cardlake.warehouse.typed_load import load_csv, loaded_transactions
@@ -82,7 +83,12 @@ def load_stage(spark: SparkSession, folder: str) -> Stage:
 
 def run_stage(spark: SparkSession, stage: Stage) -> None:
     """Write all outputs of a stage. They do not depend on each other, so they share the cluster."""
-    side_by_side(spark, (output.write for output in stage.values()))
+
+    def write(output: Output) -> None:
+        with temporary_steps(spark):
+            output.write()
+
+    side_by_side(spark, (partial(write, output) for output in stage.values()))
 
 
 def side_by_side(spark: SparkSession, tasks: Iterable[Callable[[], object]]) -> list:

@@ -34,7 +34,8 @@ def suggest_known_ids(feed: DataFrame, known_cards: DataFrame) -> DataFrame:
     """Every known id that one ``edit`` of an unknown id gives: insert, delete, replace or swap.
 
     Known ids are indexed whole and with each single character left out, together with the position of
-    that gap. Unknown ids probe this index, so every pair that the equi-join finds is a true result.
+    that gap. Unknown ids probe this index with the edits that lead to a length in use, and every pair
+    that the equi-join finds is a true result.
     """
     known, typed, gap, whole = F.col("suggested_id"), F.col("card_id"), F.col("gap"), F.lit(0)
     index = (
@@ -43,18 +44,19 @@ def suggest_known_ids(feed: DataFrame, known_cards: DataFrame) -> DataFrame:
         .withColumn("rest", F.when(gap == whole, known).otherwise(without_character(known, gap)))
     )
 
-    longest_known = known_cards.agg(F.max(F.length("card_id"))).scalar()
-    unknown = unknown_card_counts(feed.filter(F.length(typed) <= longest_known + 1), known_cards)
     at, length = F.col("position"), F.length(typed)
+    known_lengths = known_cards.agg(F.collect_set(F.length("card_id"))).first()[0]
+    grows, stays, shrinks = ((length + change).isin(known_lengths) for change in (1, 0, -1))
+    unknown = unknown_card_counts(feed.filter(grows | stays | shrinks), known_cards)
 
     def probe(edit: str, possible: Column, gap_at: Column, rest: Column) -> Column:
         return F.when(possible, F.struct(F.lit(edit).alias("edit"), gap_at.alias("gap"), rest.alias("rest")))
 
     edits = F.array(
-        probe("insert", F.lit(True), at, typed),
-        probe("delete", at <= length, whole, without_character(typed, at)),
-        probe("replace", at <= length, at, without_character(typed, at)),
-        probe("swap", at < length, whole, swap_characters(typed, at)),
+        probe("insert", grows, at, typed),
+        probe("delete", shrinks & (at <= length), whole, without_character(typed, at)),
+        probe("replace", stays & (at <= length), at, without_character(typed, at)),
+        probe("swap", stays & (at < length), whole, swap_characters(typed, at)),
     )
     positions = unknown.select(typed, F.explode(F.sequence(F.lit(1), length + 1)).alias("position"))
     probes = positions.select(typed, F.inline(edits))

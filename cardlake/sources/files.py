@@ -1,7 +1,8 @@
-"""The few file-system calls that Spark's readers and writers do not offer. None of them deletes."""
+"""The few file-system calls that Spark's readers and writers do not offer."""
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # Part files, partition folders, model folders, markers and checksums: all that a Spark write leaves.
@@ -10,32 +11,33 @@ SPARK_OUTPUT = re.compile(
 )
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that serves the path, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The last components of the paths below a folder that match a glob pattern."""
-    file_system, location = _locate(spark, f"{folder}/{pattern}")
+    file_system, location = locate(spark, f"{folder}/{pattern}")
     return [status.getPath().getName() for status in file_system.globStatus(location) or []]
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, which must not exist yet."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.create(location, False).close()
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse to go on unless the path is free or holds nothing but the output of an earlier write."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return
     names = (status.getPath().getName() for status in file_system.listStatus(location))

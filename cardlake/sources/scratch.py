@@ -1,10 +1,17 @@
 """Working space in the folder that the cluster shares, named by ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardlake.sources.files import locate
+
+_own_steps: ContextVar[list[str] | None] = ContextVar("own_steps", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
@@ -36,5 +43,24 @@ def materialize(df: DataFrame) -> DataFrame:
     column pruning and tells the next join the true size of the rows.
     """
     path = new_folder(df.sparkSession, "step")
-    df.write.parquet(path)
+    df.write.mode("errorifexists").parquet(path)
+    if (steps := _own_steps.get()) is not None:
+        steps.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the folders that ``materialize`` created inside it, and no others.
+
+    Frames built in the block must have been written or consumed by then.
+    """
+    steps: list[str] = []
+    token = _own_steps.set(steps)
+    try:
+        yield
+    finally:
+        _own_steps.reset(token)
+        for step in steps:
+            file_system, location = locate(spark, step)
+            file_system.delete(location, True)

@@ -28,6 +28,7 @@ class StoredTable:
     schema: StructType
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
+    small_partitions: bool = False
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
@@ -82,9 +83,12 @@ class StoredTable:
         """Give each file a narrow range of the layout columns, so that statistics can skip it.
 
         The source task is the last range key: a day or cluster that is too big for one task is split.
+        Small partitions get one file each; the cost is then in opening files, so all cores share it.
         """
         rows = conform(df, self.schema, self.path)
         layout = [name for name in (self.partition_by, *self.cluster_by) if name]
+        if self.small_partitions:
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, self.partition_by)
         if self.cluster_by:
             return rows.repartitionByRange(*layout, F.spark_partition_id()).sortWithinPartitions(*layout)
         return rows.hint("rebalance", *layout) if layout else rows

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from cardlake import schemas
 from cardlake.defaults import BUSINESS_DATE
 from cardlake.sources.inputs import Inputs
+from cardlake.sources.scratch import temporary_steps
 from cardlake.sources.tables import StoredTable
 
 BATCH = "batch_id"
@@ -51,7 +52,12 @@ class Stream(ABC):
 
     def start(self, arrivals: DataFrame, **trigger: object) -> StreamingQuery:
         """Process any streaming frame of the declared schema; ``trigger`` is as in ``writeStream``."""
-        writer = self.with_state(arrivals).writeStream.outputMode("update").foreachBatch(self.write_batch)
+
+        def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with temporary_steps(self.spark):
+                self.write_batch(batch, batch_id)
+
+        writer = self.with_state(arrivals).writeStream.outputMode("update").foreachBatch(write_and_tidy)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).start()
 

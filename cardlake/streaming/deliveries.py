@@ -5,19 +5,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import BinaryType, TimestampType
 
-from cardlake.deliveries.landing import read_lines
+from cardlake.deliveries.landing import delivery_of, file_id_of, read_lines
 from cardlake.deliveries.parsing import parse_records
 from cardlake.schemas import BIGINT, DELIVERED_FEED, FEED_LINES, STRING, schema
 from cardlake.sources.scratch import materialize
 from cardlake.sources.tables import StoredTable
-from cardlake.streaming.base import Stream
+from cardlake.streaming.base import BATCH, Stream
 
 
 class CsvDeliveries(Stream):
-    """Ingests every CSV file that lands, by its own header. A file must be complete when it appears.
+    """Ingests each delivery once, by its own header. A delivery must be complete when it appears.
 
-    The stream carries only the names of new files. Their text is then read like any batch input, so a
-    large file is split over many tasks.
+    The stream carries only the names of a bounded number of new files. Their text is then read like any
+    batch input, so a large file is split over many tasks.
     """
 
     schema = schema(path=STRING, modificationTime=TimestampType(), length=BIGINT, content=BinaryType())
@@ -42,7 +42,10 @@ class CsvDeliveries(Stream):
         return files.load(landing_dir).select("path")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        paths = [row["path"] for row in batch.collect()]
+        landed = batch.select(file_id_of(F.col("path")).alias("file_id"), delivery_of(F.col("path")).alias("path"))
+        ingested_before = self.headers.read().filter(F.col(BATCH) < batch_id)
+        new = landed.groupBy("file_id").agg(F.min("path").alias("path")).join(ingested_before, "file_id", "left_anti")
+        paths = [row["path"] for row in new.collect()]
         if not paths:
             return
         lines = read_lines(self.spark, paths)

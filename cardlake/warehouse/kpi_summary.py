@@ -17,7 +17,7 @@ class KpiSummary:
     """One partition per day. ``refreshed`` marks the days that were recomputed since the last full build."""
 
     def __init__(self, spark: SparkSession, path: str, cards: DataFrame, customers: DataFrame):
-        self.table = StoredTable(spark, path, schema(DAILY_KPIS, refreshed=BOOLEAN), "tx_date")
+        self.table = StoredTable(spark, path, schema(DAILY_KPIS, refreshed=BOOLEAN), "tx_date", small_partitions=True)
         self._dimensions = (cards, customers)
 
     def build(self, ledger: DataFrame) -> None:

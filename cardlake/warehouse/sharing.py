@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.operators.joins import lookup_join
-from cardlake.operators.windows import BLOCK, over_blocks, position, with_blocks
+from cardlake.operators.windows import BLOCK_COLUMNS, over_blocks, position, with_blocks
 
 ALIAS_PREFIX = "Cliente "
 
@@ -24,4 +24,4 @@ def pseudonymize(ledger: DataFrame, cards: DataFrame, customers: DataFrame) -> D
 
 
 def _numbered(df: DataFrame, within: list[str], by: str, name: str) -> DataFrame:
-    return over_blocks(with_blocks(df, within, [by]), within, [by], **{name: position()}).drop(BLOCK)
+    return over_blocks(with_blocks(df, within, [by]), within, [by], **{name: position()}).drop(*BLOCK_COLUMNS)

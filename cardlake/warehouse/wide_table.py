@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardlake.analytics.enrichment import enriched_transactions
 from cardlake.schemas import WIDE_TRANSACTIONS
-from cardlake.sources.scratch import materialize
+from cardlake.sources.scratch import materialize, temporary_steps
 from cardlake.sources.tables import StoredTable
 
 
@@ -40,9 +40,16 @@ def describe_days(table: StoredTable) -> DataFrame:
 def add_transactions(table: StoredTable, load: DataFrame, cards: DataFrame, customers: DataFrame) -> None:
     """Append the transactions of a ledger load that the table lacks, each once and under its own day.
 
-    Copies of a transaction have the same date, so only the ids of the load's days are read. No stored
-    file changes, and a load that is repeated, even after it was stopped halfway, adds what is missing.
+    Copies of a transaction have the same date, so only the load's days and range of ids are compared.
+    No stored file changes, and a load that is repeated, even after a stop halfway, adds what is missing.
     """
-    stored_ids = table.read(table.partitions_of(load)).select("tx_id")
-    missing = materialize(load.distinct().join(stored_ids, "tx_id", "left_anti"))
-    table.append(enriched_transactions(missing, cards, customers))
+    days = load.groupBy("tx_date").agg(F.min("tx_id").alias("first"), F.max("tx_id").alias("last")).collect()
+    if not days:
+        return
+    in_range = F.col("tx_id").between(min(day["first"] for day in days), max(day["last"] for day in days))
+    stored_ids = table.read([day["tx_date"] for day in days]).filter(in_range).select("tx_id")
+    missing = load.dropDuplicates(["tx_id"]).join(stored_ids, "tx_id", "left_anti")
+    with temporary_steps(table.spark):
+        missing = materialize(missing)
+        if not missing.isEmpty():
+            table.append(enriched_transactions(missing, cards, customers))
