@@ -3,7 +3,9 @@
 import os
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -90,3 +92,17 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+@contextmanager
+def stop_at_call(owner: object, name: str, number: int) -> Iterator[None]:
+    """Let one call of a function, counted from 1, raise InterruptedError as if the job had been killed."""
+    original, calls = getattr(owner, name), count(1)
+
+    def stopping(*args: object, **kwargs: object) -> object:
+        if next(calls) == number:
+            raise InterruptedError
+        return original(*args, **kwargs)
+
+    with patch.object(owner, name, stopping):
+        yield
