@@ -61,8 +61,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = "--" + parameter.name.replace("_", "-")
     kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
+    parsing = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": PARSERS.get(kind, kind)}
     if parameter.default is parameter.empty:
-        command.add_argument(flag, type=PARSERS.get(kind, kind), required=True)
-        return
-    default = CLOCK_DEFAULTS[parameter.name]() if parameter.name in CLOCK_DEFAULTS else parameter.default
-    command.add_argument(flag, type=PARSERS.get(kind, kind), default=default, help="default: %(default)s")
+        command.add_argument(flag, required=True, **parsing)
+    else:
+        default = CLOCK_DEFAULTS[parameter.name]() if parameter.name in CLOCK_DEFAULTS else parameter.default
+        command.add_argument(flag, default=default, help="default: %(default)s", **parsing)

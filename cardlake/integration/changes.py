@@ -38,6 +38,10 @@ class CurrentMaster:
         self._table = KeyedTable(spark, path, stored, CARD_KEY, buckets)
         self._lookups = (codes, tariffs)
 
+    def exists(self) -> bool:
+        """Whether the table was ever written."""
+        return self._table.exists()
+
     def load_extracts(self, cards: DataFrame) -> None:
         """Start afresh from the processors' full extracts."""
         untouched = {"update_id": F.lit(None), "changed_at": F.lit(None), "removed": F.lit(False)}

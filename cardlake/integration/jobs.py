@@ -77,14 +77,19 @@ def master_upsert(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    rebuild: bool = True,
     loads: int = 2,
     buckets: int = changes.CARD_BUCKETS,
 ) -> DataFrame:
-    """Store the master from the extracts, then bring it up to date with the notices, load by load."""
+    """Bring the stored master up to date with the change notices, load by load.
+
+    With ``rebuild`` it first starts afresh from the full extracts.
+    """
     inputs = Inputs(spark, data_dir)
     path = f"{output_folder(spark, output_dir)}/current_master"
     current = changes.CurrentMaster(spark, path, inputs.codes, inputs.tariffs, buckets)
-    current.load_extracts(inputs.processor_cards)
+    if rebuild or not current.exists():
+        current.load_extracts(inputs.processor_cards)
     for notices in successive_loads(inputs.notices, "update_id", loads):
         current.apply(notices)
     cards = current.read()

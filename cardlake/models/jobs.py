@@ -1,4 +1,7 @@
-"""Training and applying the models, as jobs over a data folder."""
+"""Training and applying the models, as jobs over a data folder.
+
+With ``train`` switched off, a job scores with the model that an earlier run left in the output folder.
+"""
 
 from datetime import date, timedelta
 
@@ -17,23 +20,25 @@ from cardlake.sources.inputs import Inputs
 from cardlake.sources.scratch import materialize, output_folder
 
 
-def predict_customer_segment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def predict_customer_segment(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, train: bool = True
+) -> DataFrame:
     """Learn segments from cards and spending, store the model, and propose a segment for every customer."""
     inputs = Inputs(spark, data_dir)
     features = labels.segment_features(inputs.ledger, inputs.cards, inputs.customers)
     path = f"{output_folder(spark, output_dir)}/segment_model"
-    scored = _train_and_score(labels.SEGMENT_MODEL, features, "customer_id", path)
+    scored = _train_and_score(labels.SEGMENT_MODEL, features, "customer_id", path, train)
     return scored.select("customer_id", "role", F.col("predicted").alias("predicted_segment"))
 
 
 def blocked_card_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = BUSINESS_DATE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, train: bool = True, as_of: date = BUSINESS_DATE
 ) -> DataFrame:
     """Learn how blocked cards are used, store the model, and give every card its chance of being one."""
     inputs = Inputs(spark, data_dir)
     features = labels.blocked_features(inputs.ledger, inputs.cards, as_of)
     path = f"{output_folder(spark, output_dir)}/blocked_model"
-    scored = _train_and_score(labels.BLOCKED_MODEL, features, "card_id", path)
+    scored = _train_and_score(labels.BLOCKED_MODEL, features, "card_id", path, train)
     return scored.select("card_id", "role", F.col("chances")["Blocked"].alias("score"))
 
 
@@ -56,6 +61,7 @@ def transaction_anomaly_scores(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    train: bool = True,
     as_of: date = BUSINESS_DATE,
     threshold: float = 4.0,
 ) -> DataFrame:
@@ -63,12 +69,14 @@ def transaction_anomaly_scores(
     inputs = Inputs(spark, data_dir)
     clean = materialize(clean_rows(inputs.feed, inputs.known_cards, as_of))
     model = UsageModel(spark, f"{output_folder(spark, output_dir)}/usage_model")
-    model.train(clean)
+    if train:
+        model.train(clean)
     return model.score(clean, threshold)
 
 
-def _train_and_score(classifier: Classifier, features: DataFrame, key: str, path: str) -> DataFrame:
+def _train_and_score(classifier: Classifier, features: DataFrame, key: str, path: str, train: bool) -> DataFrame:
     """Train on the rows whose role is 'train' and score all, so that the 'test' rows measure the model."""
     rows = materialize(features.withColumn("role", classifier.role(key)))
-    classifier.train(rows.filter(F.col("role") == "train"), path)
+    if train:
+        classifier.train(rows.filter(F.col("role") == "train"), path)
     return classifier.score(rows, path)

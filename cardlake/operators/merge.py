@@ -57,6 +57,10 @@ class KeyedTable:
         self._bucket = F.pmod(F.xxhash64(*keys) if spread is None else spread, F.lit(buckets)).alias(column)
         self._table = StoredTable(spark, path, schemas.schema(schema, **{column: schemas.BIGINT}), column)
 
+    def exists(self) -> bool:
+        """Whether the table was ever written."""
+        return self._table.exists()
+
     def read(self) -> DataFrame:
         """All rows."""
         return self._table.read().select(*self._columns)
@@ -68,7 +72,7 @@ class KeyedTable:
     def newer(self, changes: DataFrame, version: list[str]) -> DataFrame:
         """Each key's latest change, unless the table holds that ``version`` of the key or a later one."""
         latest = materialize(latest_per_key(changes, self.keys, version))
-        if not self._table.exists():
+        if not self.exists():
             return latest
         stored = lookup_join(self._table.read(self._buckets_of(latest)), latest, self.keys, "left_semi")
         held = stored.groupBy(*self.keys).agg(F.max(F.struct(*version)).alias("_held"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cardlake.quality import checks
 from cardlake.sources.text_files import write_json
 
+# The field names are those that the report's Spanish-speaking readers and their tools expect.
 COUNT_FIELDS = ("duplicados", "duplicados_tx_id", "fechas_futuras", "card_ids_invalidos", "montos_negativos")
 ID_LIST_FIELDS = ("tx_ids_fecha_futura", "card_ids_invalidos_valores", "tx_ids_monto_negativo")
 ENTRIES_PER_PAGE = 100_000

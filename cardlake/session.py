@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 
 SQL_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Lets a shuffled join skip sorting the ledger wherever the measured other side fits in a task.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Streams remember keys without a time limit, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

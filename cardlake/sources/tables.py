@@ -1,5 +1,6 @@
 """Parquet tables that can be replaced safely and updated partition by partition."""
 
+import secrets
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -58,7 +59,9 @@ class StoredTable:
 
     def append(self, df: DataFrame) -> None:
         """Add the rows as new files; no stored file is touched."""
-        self._writer(self._arrange(df)).parquet(live_folder(self.spark, self.path), "append")
+        # Under the default attempt number, the commit would adopt the task files of a writer that was killed.
+        attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30)}
+        self._writer(self._arrange(df)).options(**attempt).parquet(live_folder(self.spark, self.path), "append")
 
     def replace_partitions(self, df: DataFrame, partitions: Collection = ()) -> None:
         """Replace the partitions that the rows fall into; any other of ``partitions`` is left empty."""

@@ -17,6 +17,9 @@ COMMON_NULL_TOKENS = (
     *("<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"),
 )
 
+# A file up to this size is read whole by one task, which allows line breaks inside quoted values.
+WHOLE_FILE_BYTES = 2**28
+
 RFC_4180 = {"header": True, "escape": '"'}
 STRICT_READ = {
     "mode": "FAILFAST",
@@ -33,17 +36,12 @@ def read_csv(
     schema: StructType | None = None,
     null_tokens: Sequence[str] = (),
     keep_others: bool = False,
-    line_breaks: bool | None = None,
 ) -> DataFrame:
     """Read CSV with a header, matching columns by name. Without a schema the types are inferred.
 
-    ``line_breaks`` says whether quoted values may span lines, which makes each file a single task. It
-    is assumed for schemas with text; pass False to split very large files that are known to have none.
+    ``null_tokens`` are read as missing in every column, and ``keep_others`` is as in ``conform``.
     """
-    if line_breaks is None:
-        line_breaks = schema is None or any(isinstance(field.dataType, StringType) for field in schema)
-    options = {**RFC_4180, **STRICT_READ, "multiLine": line_breaks}
-    text = spark.read.options(**options).csv(path)
+    text = spark.read.options(**RFC_4180, **STRICT_READ).csv(path, multiLine=not _worth_splitting(spark, path))
     if null_tokens:
         text = text.select(*(F.when(~named(c).isin(*null_tokens), named(c)).alias(c) for c in text.columns))
     return conform(text, schema or _infer_schema(text), path, keep_others)
@@ -64,6 +62,15 @@ def write_json(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).json(path, mode="FAILFAST")
 
 
+def _worth_splitting(spark: SparkSession, path: str) -> bool:
+    """Whether some file is large and every line is a whole record, as its paired quotes show."""
+    lines = spark.read.text(path)
+    if lines.filter(F.col("_metadata.file_size") > WHOLE_FILE_BYTES).isEmpty():
+        return False
+    quoted = lines.filter(F.col("value").contains('"'))
+    return quoted.filter(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+
 def _infer_schema(text: DataFrame) -> StructType:
     type_names = text.agg(*(narrowest_type(named(name)) for name in text.columns)).first()
     return StructType([StructField(name, DataType.fromDDL(t)) for name, t in zip(text.columns, type_names)])

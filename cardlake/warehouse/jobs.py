@@ -48,18 +48,22 @@ def quality_gate(
 
 def partitioned_clustered_write(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the wide table, by day and clustered on segment and network, and describe each stored day."""
-    return wide_table.describe_days(_rebuild_wide_table(spark, data_dir, output_dir))
+    return wide_table.describe_days(_stored_wide_table(spark, data_dir, output_dir, rebuild=True))
 
 
 def date_range_scan(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    rebuild: bool = True,
     start: date = date(2026, 3, 1),
     end: date = date(2026, 3, 31),
 ) -> DataFrame:
-    """Store the wide table and read a range of days from it, touching only those days and five columns."""
-    rows = wide_table.scan_days(_rebuild_wide_table(spark, data_dir, output_dir), start, end)
+    """Read a range of days from the stored wide table, touching only those days and five columns.
+
+    With ``rebuild`` the table is first stored anew.
+    """
+    rows = wide_table.scan_days(_stored_wide_table(spark, data_dir, output_dir, rebuild), start, end)
     return rows.select("tx_id", "tx_date", "segment", "card_type", "amount")
 
 
@@ -78,13 +82,21 @@ def enriched_incremental_merge(
 
 
 def refresh_kpi_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, second_load_from: date = SECOND_LOAD_FROM
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rebuild: bool = True,
+    second_load_from: date = SECOND_LOAD_FROM,
 ) -> DataFrame:
-    """Build the daily KPI summary from a first load, then recompute only the days that a second touches."""
+    """Recompute those days of the stored KPI summary that the latest postings, late ones included, touch.
+
+    With ``rebuild`` the summary is first built from everything that was posted before them.
+    """
     inputs = Inputs(spark, data_dir)
     summary = KpiSummary(spark, f"{output_folder(spark, output_dir)}/kpi_summary", inputs.cards, inputs.customers)
     first, second = _split_at_first_posting(inputs.ledger, second_load_from)
-    summary.build(first)
+    if rebuild or not summary.table.exists():
+        summary.build(first)
     summary.refresh(inputs.ledger, summary.days_touched_by(second))
     return summary.table.read()
 
@@ -113,10 +125,11 @@ def pseudonymized_export(spark: SparkSession, data_dir: str, output_dir: str | N
     return write_csv(export, f"{output_folder(spark, output_dir)}/pseudonymized_export")
 
 
-def _rebuild_wide_table(spark: SparkSession, data_dir: str, output_dir: str | None) -> StoredTable:
+def _stored_wide_table(spark: SparkSession, data_dir: str, output_dir: str | None, rebuild: bool) -> StoredTable:
     inputs = Inputs(spark, data_dir)
     table = wide_table.wide_table(spark, f"{output_folder(spark, output_dir)}/wide_transactions")
-    table.replace(enriched_transactions(inputs.ledger, inputs.cards, inputs.customers))
+    if rebuild or not table.exists():
+        table.replace(enriched_transactions(inputs.ledger, inputs.cards, inputs.customers))
     return table
 
 

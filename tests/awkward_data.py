@@ -26,6 +26,7 @@ SCHEMAS = {
     "product_rules": schemas.PRODUCT_RULES,
 }
 
+BIG_HOLDER = 5
 NAMES = [None, "", "Ana", "ana", "Ana ", "José", "José", 'Nilo, "Sur" y Cía', "two\nlines"]
 SEGMENTS = [None, "", "Gold", "Gold", "Gold", "gold", "Gold ", "Silver", "Bronze", "\U0001f48e"]
 NETWORKS = [None, "Norte", "NORTE", "Ñandú", " a,\\b "]
@@ -98,7 +99,7 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
     """The rows of every source table."""
     draw = random.Random(seed)
     pick = draw.choice
-    holders = [None, 99, *[5] * 10, *range(-2, 25)]
+    holders = [None, 99, *[BIG_HOLDER] * 10, *range(-2, 25)]
     card_ids = [*LISTED_IDS, *(f"C{number}" for number in range(30))]
 
     def with_copies(rows: list[tuple]) -> list[tuple]:
@@ -127,7 +128,10 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
 
     used_cards = [None, 777, *[3] * 20, *range(50)]
     return {
-        "customers": [(key, pick(NAMES), pick(SEGMENTS), pick(LEDGER_DAYS)) for key in range(-2, 28)],
+        "customers": [
+            (key, pick(NAMES), "Gold" if key == BIG_HOLDER else pick(SEGMENTS), pick(LEDGER_DAYS))
+            for key in range(-2, 28)
+        ],
         "cards": [(key, pick(holders), pick(NETWORKS), pick(STATUSES)) for key in range(60)],
         "card_transactions": with_copies(
             [(key, pick(used_cards[: 80 - key // 20]), pick(AMOUNTS), ledger_day(key)) for key in range(-5, 700)]

@@ -2,6 +2,7 @@
 
 import inspect
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -60,7 +61,14 @@ def test_the_command_line_defaults_to_today():
     assert (options.as_of, options.max_share, options.output_dir) == (date.today(), 0.1, None)
 
 
+def test_the_command_line_has_switches_for_yes_or_no():
+    parse = cli.build_parser().parse_args
+    assert parse(["master_upsert", "--data-dir", "in"]).rebuild
+    assert not parse(["master_upsert", "--data-dir", "in", "--no-rebuild"]).rebuild
+
+
 def test_every_job_is_described_and_starts_with_the_same_parameters():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
     for job in (job for area in cli.AREAS for job in cli.jobs_of(area).values()):
-        assert inspect.getdoc(job)
+        assert f"`{job.__name__}` | {inspect.getdoc(job).splitlines()[0]}" in catalogue
         assert list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]

@@ -21,6 +21,14 @@ def test_a_new_load_replaces_the_master_under_its_own_date(spark, awkward_dir, t
     assert [partition.name for partition in stored.glob("load_date=*")] == ["load_date=2026-07-01"]
 
 
+def test_an_upsert_without_a_rebuild_leaves_a_current_master_alone(spark, awkward_dir, tmp_path):
+    jobs.master_upsert(spark, awkward_dir, str(tmp_path), rebuild=False, loads=1)
+    stored = data_files(tmp_path)
+    again = jobs.master_upsert(spark, awkward_dir, str(tmp_path), rebuild=False)
+    assert data_files(tmp_path) == stored
+    assert_matches_sql(again, sql.MASTER_UPSERT, awkward_dir)
+
+
 def test_notices_can_be_applied_in_any_order_and_again(spark, awkward, tmp_path):
     master = CurrentMaster(spark, str(tmp_path), awkward.codes, awkward.tariffs, buckets=4)
     master.load_extracts(awkward.processor_cards)

@@ -13,7 +13,7 @@ from cardlake.models.forecast import forecast_daily_counts
 from cardlake.quality.sql import CLEAN_TRANSACTIONS
 from cardlake.schemas import CLEAN_FEED
 from tests import awkward_data
-from tests.support import assert_matches_sql, assert_rows, data_set, frame, run_sql
+from tests.support import assert_matches_sql, assert_rows, data_files, data_set, frame, run_sql
 
 DAILY_COUNTS = "card_type STRING, tx_date DATE, tx_count BIGINT"
 
@@ -47,6 +47,16 @@ def test_held_out_labels_do_not_influence_predictions(spark, awkward_dir, tmp_pa
         assert_rows(job(spark, relabelled).drop("role"), job(spark, awkward_dir).drop("role"))
 
 
+@pytest.mark.parametrize("job", [jobs.blocked_card_scores, jobs.transaction_anomaly_scores])
+def test_a_stored_model_scores_again_without_training(spark, awkward_dir, tmp_path, job):
+    trained = job(spark, awkward_dir, str(tmp_path)).collect()
+    stored = data_files(tmp_path)
+    assert_rows(job(spark, awkward_dir, str(tmp_path), train=False), trained)
+    assert stored and data_files(tmp_path) == stored
+    for _ in range(2):
+        assert_rows(job(spark, awkward_dir, str(tmp_path)), trained)
+
+
 def test_rows_are_scored_even_when_there_is_nothing_to_learn_from(spark, tmp_path):
     rows = {"customers": [(5, "a", "Gold", None), (6, "b", "gold", None)], "cards": [(1, 5, None, None)]}
     data_dir = awkward_data.write_tables(tmp_path, rows)

@@ -3,13 +3,14 @@
 import json
 from datetime import date
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cardlake.defaults import BUSINESS_DATE
 from cardlake.functions.dates import parse_date
-from cardlake.quality import card_ids, checks, cleaning, jobs, report
-from cardlake.schemas import FEED, STRING, schema
+from cardlake.quality import amount_limits, card_ids, checks, cleaning, diagnostics, jobs, report
+from cardlake.schemas import CARDS, FEED, LEDGER, STRING, schema
 from cardlake.sources.tables import read_table
 from tests.support import assert_rows, frame
 
@@ -80,6 +81,31 @@ def test_deduplication_accounts_for_every_clean_row(spark, awkward, tmp_path):
     )
 
 
+def test_an_incident_takes_more_than_twice_the_rate_of_the_28_days_before(spark):
+    rejected_of_ten = {"2026-01-01": 3, "2026-01-29": 6, "2026-02-27": 1, "2026-02-28": 3}
+    rows = [(n, "A1", float(n >= rejected), day) for day, rejected in rejected_of_ten.items() for n in range(10)]
+    known = frame(spark, "card_id STRING", [("A1",)])
+    trend = diagnostics.daily_reject_trend(frame(spark, FEED, rows), known, BUSINESS_DATE).orderBy("tx_date")
+    verdicts = trend.select("baseline_rate", "incident").collect()
+    assert verdicts == [(None, False), (0.3, False), (None, False), (0.1, True)]
+
+
+def test_clipping_equals_brute_force_over_many_passes(spark):
+    amounts = np.exp(np.random.default_rng(0).standard_t(2, 2000))
+    kept, passes = amounts, 0
+    while (outliers := np.abs(np.log(kept) - np.log(kept).mean()) > 3 * np.log(kept).std() + 1e-9).any():
+        kept, passes = kept[~outliers], passes + 1
+    assert passes > 3
+
+    ledger = frame(spark, LEDGER, [(0, 1, amount, None) for amount in amounts] + [(0, 2, 0.1, None)] * 30)
+    cards = frame(spark, CARDS, [(1, None, None, None), (2, None, "flat", None)])
+    typical = np.exp(np.log(kept).mean())
+    assert_rows(
+        amount_limits.clipped_limits(ledger, cards),
+        [(None, len(kept), len(amounts) - len(kept), kept.min(), kept.max(), typical), ("flat", 30, 0, 0.1, 0.1, 0.1)],
+    )
+
+
 def test_frequent_ids_are_found_among_more_ids_than_the_sketch_tracks(spark):
     row = F.col("id")
     card = F.when(row % 3 == 0, "FLOOD").when(row % 1500 < 5, "AT_LIMIT").when(row % 1500 == 7, "RARE")

@@ -12,8 +12,10 @@ from pyspark.sql.types import StructType
 
 from cardlake.integration.master import price_cards
 from cardlake.schemas import BIGINT, CLEAN_FEED, DATE, schema
+from cardlake.sources import text_files
 from cardlake.sources.conform import conform
 from cardlake.sources.inputs import Inputs
+from cardlake.sources.publishing import live_folder
 from cardlake.sources.scratch import materialize, shared_folder, temporary_steps
 from cardlake.sources.tables import StoredTable, read_table, store
 from cardlake.sources.text_files import COMMON_NULL_TOKENS, read_csv, write_csv, write_json
@@ -41,6 +43,17 @@ def test_csv_columns_go_by_name_and_null_tokens_are_optional(spark, tmp_path):
     assert_rows(read_csv(spark, str(path), CLEAN_FEED, COMMON_NULL_TOKENS, True), [(7, None, 4.0, MONDAY, "x")])
 
 
+@pytest.mark.parametrize(("note", "is_split"), [("one, line", True), ("two\nlines", False)])
+def test_a_large_csv_is_split_unless_a_record_spans_lines(spark, tmp_path, monkeypatch, note, is_split):
+    path = tmp_path / "large.csv"
+    path.write_text("n,note\n" + "".join(f'{n},"{note}"\n' for n in range(300)))
+    monkeypatch.setattr(text_files, "WHOLE_FILE_BYTES", 1000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        rows = read_csv(spark, str(path))
+        assert_rows(rows, [(n, note) for n in range(300)])
+        assert (rows.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+
+
 def test_csv_types_are_inferred_from_all_values(spark, tmp_path):
     path = tmp_path / "any.csv"
     path.write_text("a,b,c,d,e\n1,1,2026-06-15,2026-06-15,\nNA,2.5,,2026-13-01,\n")
@@ -105,6 +118,15 @@ def test_a_failed_write_leaves_the_table_and_its_readers_intact(spark, tmp_path)
     assert (store(spark.range(4), str(tmp_path)).count(), reader.count()) == (4, 3)
 
 
+def test_an_append_does_not_adopt_what_a_killed_writer_left_behind(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), DAYS)
+    table.append(frame(spark, DAYS, [(MONDAY, 1)]))
+    finished_task = f"{live_folder(spark, table.path)}/_temporary/0/task_202606170000_0001_m_000000"
+    frame(spark, DAYS, [(TUESDAY, 2)]).write.parquet(finished_task)
+    table.append(frame(spark, DAYS, [(TUESDAY, 2)]))
+    assert_rows(table.read(), [(MONDAY, 1), (TUESDAY, 2)])
+
+
 def test_replacing_partitions_leaves_the_others_alone(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), DAYS, "day")
     table.replace(frame(spark, DAYS, [(None, 1), (MONDAY, 2), (TUESDAY, 3)]))

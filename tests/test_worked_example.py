@@ -1,9 +1,9 @@
 """A portfolio of ten customers, delivered as CSV files, with results that were worked out by hand."""
 
-import csv
 import json
-from datetime import date, timedelta
+from datetime import date
 from pathlib import Path
+from textwrap import dedent
 
 import pytest
 
@@ -14,94 +14,131 @@ from cardlake.rules import jobs as rules
 from cardlake.sources.tables import read_table
 from tests.support import assert_rows
 
-# Customer n holds card 1000 + n. Transaction 5000 + k is made k days after 2024-01-31.
-PORTFOLIO = {
-    1: ("Bronze", "Mastercard", "Active", {4: 306, 5: 351, 11: 43, 15: 438}),
-    2: ("Gold", "Visa", "Active", {14: 278, 18: 56, 22: 461}),
-    3: ("Bronze", "Visa", "Active", {3: 20, 25: 154}),
-    4: ("Bronze", "Mastercard", "Blocked", {6: 102, 8: 381}),
-    5: ("Gold", "Mastercard", "Active", {10: 274, 17: 341, 23: 19, 30: 490}),
-    6: ("Silver", "Mastercard", "Blocked", {1: 349, 26: 62, 28: 499}),
-    7: ("Bronze", "Visa", "Active", {21: 471, 24: 142}),
-    8: ("Silver", "Visa", "Active", {7: 282, 9: 14, 13: 291, 19: 383, 29: 128}),
-    9: ("Bronze", "Visa", "Blocked", {16: 208, 20: 381, 27: 280}),
-    10: ("Silver", "Mastercard", "Active", {2: 105, 12: 93}),
-}
-
-# Processor and product: tariff, monthly cost, raw and standard status, and the cards with their holders.
-PRODUCTS = {
-    ("A", "GOLD"): ((0.029, 12.5, 5.0), 46.5, "ACTIVE_A", "ACTIVE", {"A1001": 1, "A1004": 4}),
-    ("A", "SILVER"): ((0.035, 10.0, 4.0), 49.0, "BLOCKED_A", "BLOCKED", {"A1002": 2, "A1005": 5}),
-    ("A", "BRONZE"): ((0.042, 8.5, 3.5), 54.0, "ACTIVE_A", "ACTIVE", {"A1003": 3}),
-    ("B", "GOLD"): ((0.028, 11.5, 4.5), 44.0, "ENABLED_B", "ACTIVE", {"B2001": 1, "B2003": 3}),
-    ("B", "SILVER"): ((0.034, 9.25, 3.75), 47.0, "DISABLED_B", "BLOCKED", {"B2002": 2, "B2005": 7}),
-    ("B", "BRONZE"): ((0.040, 8.0, 3.25), 51.25, "ENABLED_B", "ACTIVE", {"B2004": 6}),
-}
-
-# A feed that is made up to be dirty: each value of each column, and the transactions 9000 + k that have it.
-DIRTY_FEED = {
-    "card_id": {"X9999": [1, 11, 20], "A1001": [2, 6, 8, 9, 12, 15], "A1002": [10, 14, 17, 18], "B2003": [3, 4, 19]},
-    "amount": {-20: [3, 4, 5, 11, 12, 13, 17], -5: [7, 9], 50: [1, 2, 6, 19], 1000: [10, 16], "NaN": [8]},
-    "tx_date": {"2024-13-01": [8, 10, 12], "2028-05-02": [1, 7, 13, 15, 16], "2023-01-10": [5, 18, 19], "NA": [2]},
-    "extra_column": {"unexpected": [1, 4, 9, 12, 17, 18], "misc": [6, 7, 8, 15, 19]},
+# The input files. The last one is a feed that is made up to be dirty.
+CSV_FILES = {
+    "customers": """
+        customer_id,full_name,segment,register_date
+        1,Cliente 1,Bronze,2024-01-01
+        2,Cliente 2,Gold,2024-01-02
+        3,Cliente 3,Bronze,2024-01-03
+        4,Cliente 4,Bronze,2024-01-04
+        5,Cliente 5,Gold,2024-01-05
+        6,Cliente 6,Silver,2024-01-06
+        7,Cliente 7,Bronze,2024-01-07
+        8,Cliente 8,Silver,2024-01-08
+        9,Cliente 9,Bronze,2024-01-09
+        10,Cliente 10,Silver,2024-01-10
+    """,
+    "cards": """
+        card_id,customer_id,card_type,status
+        1001,1,Mastercard,Active
+        1002,2,Visa,Active
+        1003,3,Visa,Active
+        1004,4,Mastercard,Blocked
+        1005,5,Mastercard,Active
+        1006,6,Mastercard,Blocked
+        1007,7,Visa,Active
+        1008,8,Visa,Active
+        1009,9,Visa,Blocked
+        1010,10,Mastercard,Active
+    """,
+    "transactions": """
+        tx_id,card_id,amount,tx_date
+        5001,1006,349,2024-02-01
+        5002,1010,105,2024-02-02
+        5003,1003,20,2024-02-03
+        5004,1001,306,2024-02-04
+        5005,1001,351,2024-02-05
+        5006,1004,102,2024-02-06
+        5007,1008,282,2024-02-07
+        5008,1004,381,2024-02-08
+        5009,1008,14,2024-02-09
+        5010,1005,274,2024-02-10
+        5011,1001,43,2024-02-11
+        5012,1010,93,2024-02-12
+        5013,1008,291,2024-02-13
+        5014,1002,278,2024-02-14
+        5015,1001,438,2024-02-15
+        5016,1009,208,2024-02-16
+        5017,1005,341,2024-02-17
+        5018,1002,56,2024-02-18
+        5019,1008,383,2024-02-19
+        5020,1009,381,2024-02-20
+        5021,1007,471,2024-02-21
+        5022,1002,461,2024-02-22
+        5023,1005,19,2024-02-23
+        5024,1007,142,2024-02-24
+        5025,1003,154,2024-02-25
+        5026,1006,62,2024-02-26
+        5027,1009,280,2024-02-27
+        5028,1006,499,2024-02-28
+        5029,1008,128,2024-02-29
+        5030,1005,490,2024-03-01
+    """,
+    "cards_processor_a": """
+        card_id_a,customer_id,card_type_a,status_a
+        A1001,1,GOLD_A,ACTIVE_A
+        A1002,2,SILVER_A,BLOCKED_A
+        A1003,3,BRONZE_A,ACTIVE_A
+        A1004,4,GOLD_A,ACTIVE_A
+        A1005,5,SILVER_A,BLOCKED_A
+    """,
+    "cards_processor_b": """
+        card_id_b,customer_id,card_type_b,status_b
+        B2001,1,GOLD_B,ENABLED_B
+        B2002,2,SILVER_B,DISABLED_B
+        B2003,3,GOLD_B,ENABLED_B
+        B2004,6,BRONZE_B,ENABLED_B
+        B2005,7,SILVER_B,DISABLED_B
+    """,
+    "equivalence_table_extended": """
+        attribute,value_processor_a,value_processor_b,value_standard
+        card_type,GOLD_A,GOLD_B,GOLD
+        card_type,SILVER_A,SILVER_B,SILVER
+        card_type,BRONZE_A,BRONZE_B,BRONZE
+        status,ACTIVE_A,ENABLED_B,ACTIVE
+        status,BLOCKED_A,DISABLED_B,BLOCKED
+    """,
+    "financial_rules": """
+        processor,card_type_raw,interest_rate,commission,insurance_fee
+        A,GOLD_A,0.029,12.5,5.0
+        A,SILVER_A,0.035,10.0,4.0
+        A,BRONZE_A,0.042,8.5,3.5
+        B,GOLD_B,0.028,11.5,4.5
+        B,SILVER_B,0.034,9.25,3.75
+        B,BRONZE_B,0.04,8.0,3.25
+    """,
+    "transactions_anomalies": """
+        tx_id,card_id,amount,tx_date,extra_column
+        9001,X9999,50,2028-05-02,unexpected
+        9002,A1001,50,,
+        9003,B2003,-20,,
+        9004,B2003,-20,,unexpected
+        9005,,-20,2023-01-10,
+        9006,A1001,50,,misc
+        9007,,-5,2028-05-02,misc
+        9008,A1001,,2024-13-01,misc
+        9009,A1001,-5,,unexpected
+        9010,A1002,1000,2024-13-01,
+        9011,X9999,-20,,
+        9012,A1001,-20,2024-13-01,unexpected
+        9013,,-20,2028-05-02,
+        9014,A1002,,,
+        9015,A1001,,2028-05-02,misc
+        9016,,1000,2028-05-02,
+        9017,A1002,-20,,unexpected
+        9018,A1002,,2023-01-10,unexpected
+        9019,B2003,50,2023-01-10,misc
+        9020,X9999,,,
+    """,
 }
 
 
 @pytest.fixture(scope="module")
 def csv_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("portfolio")
-
-    def write(name: str, header: str, rows: list) -> None:
-        with open(folder / f"{name}.csv", "w", newline="") as file:
-            csv.writer(file).writerows([header.split(), *rows])
-
-    people = PORTFOLIO.items()
-    write(
-        "customers",
-        "customer_id full_name segment register_date",
-        [(n, f"Cliente {n}", segment, date(2024, 1, n)) for n, (segment, *_) in people],
-    )
-    write("cards", "customer_id card_id card_type status", [(n, 1000 + n, *facts[1:3]) for n, facts in people])
-    write(
-        "transactions",
-        "tx_id card_id amount tx_date",
-        [
-            (5000 + k, 1000 + n, amount, date(2024, 1, 31) + timedelta(k))
-            for n, (*_, amounts) in people
-            for k, amount in amounts.items()
-        ],
-    )
-    for tag in "ab":
-        write(
-            f"cards_processor_{tag}",
-            f"card_id_{tag} customer_id card_type_{tag} status_{tag}",
-            [
-                (card, holder, f"{product}_{processor}", raw_status)
-                for (processor, product), (_, _, raw_status, _, cards) in PRODUCTS.items()
-                for card, holder in cards.items()
-                if processor == tag.upper()
-            ],
-        )
-    write(
-        "equivalence_table_extended",
-        "attribute value_processor_a value_processor_b value_standard",
-        [
-            *(("card_type", f"{name}_A", f"{name}_B", name) for name in ("GOLD", "SILVER", "BRONZE")),
-            ("status", "ACTIVE_A", "ENABLED_B", "ACTIVE"),
-            ("status", "BLOCKED_A", "DISABLED_B", "BLOCKED"),
-        ],
-    )
-    write(
-        "financial_rules",
-        "processor card_type_raw interest_rate commission insurance_fee rule_notes",
-        [(tag, f"{product}_{tag}", *tariff, "básica, sin más") for (tag, product), (tariff, *_) in PRODUCTS.items()],
-    )
-    columns = [{k: value for value, rows in values.items() for k in rows} for values in DIRTY_FEED.values()]
-    write(
-        "transactions_anomalies",
-        "tx_id " + " ".join(DIRTY_FEED),
-        [(9000 + k, *(column.get(k) for column in columns)) for k in range(1, 21)],
-    )
+    for name, text in CSV_FILES.items():
+        (folder / f"{name}.csv").write_text(dedent(text).lstrip())
     return str(folder)
 
 
@@ -132,9 +169,16 @@ def test_master(spark, csv_dir):
     assert_rows(
         integration.cards_financial_master(spark, csv_dir).drop("load_date", "load_timestamp"),
         [
-            (card, holder, product, status, processor, *tariff, cost)
-            for (processor, product), (tariff, cost, _, status, cards) in PRODUCTS.items()
-            for card, holder in cards.items()
+            ("A1001", 1, "GOLD", "ACTIVE", "A", 0.029, 12.5, 5.0, 46.5),
+            ("A1002", 2, "SILVER", "BLOCKED", "A", 0.035, 10.0, 4.0, 49.0),
+            ("A1003", 3, "BRONZE", "ACTIVE", "A", 0.042, 8.5, 3.5, 54.0),
+            ("A1004", 4, "GOLD", "ACTIVE", "A", 0.029, 12.5, 5.0, 46.5),
+            ("A1005", 5, "SILVER", "BLOCKED", "A", 0.035, 10.0, 4.0, 49.0),
+            ("B2001", 1, "GOLD", "ACTIVE", "B", 0.028, 11.5, 4.5, 44.0),
+            ("B2002", 2, "SILVER", "BLOCKED", "B", 0.034, 9.25, 3.75, 47.0),
+            ("B2003", 3, "GOLD", "ACTIVE", "B", 0.028, 11.5, 4.5, 44.0),
+            ("B2004", 6, "BRONZE", "ACTIVE", "B", 0.04, 8.0, 3.25, 51.25),
+            ("B2005", 7, "SILVER", "BLOCKED", "B", 0.034, 9.25, 3.75, 47.0),
         ],
     )
 
