@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardlake.analytics.enrichment import sums_by_customer
 from cardlake.operators.joins import lookup_join
-from cardlake.operators.ordering import balanced_sort
+from cardlake.operators.ordering import balanced_sort, literal_rows
 from cardlake.operators.percentiles import exact_percentiles
 
 
@@ -19,6 +19,11 @@ def volume_totals() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("total_transacciones", "monto_total")]
 
 
+def preview(table: DataFrame, rows: int = 5) -> DataFrame:
+    """Any few rows. They are fetched at once, since writing a ``limit`` would open every file of the table."""
+    return table.sparkSession.range(0, 1, 1, 1).select(F.inline(literal_rows(table.take(rows), table.schema)))
+
+
 def customers_by_segment(customers: DataFrame) -> DataFrame:
     """How many customers each segment has, ordered by segment."""
     counts = customers.groupBy("segment").agg(F.count("customer_id").alias("total_clientes"))

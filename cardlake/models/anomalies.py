@@ -50,6 +50,8 @@ class UsageModel:
         ``anomaly_score`` is the length of the two, and ``unusual`` says whether it passes the threshold.
         """
         overall = self.overall.read().first()
+        if overall is None:
+            raise FileNotFoundError(f"no model has been trained at {self.overall.path}")
         usual, spread = _expected_log_amount(overall)
         card_days = (
             clean.groupBy("card_id", "tx_date")

@@ -49,7 +49,7 @@ class KeyedTable:
         spread: Column | None = None,
     ):
         column = f"bucket_of_{buckets}"
-        stored = files.matching_names(spark, live_folder(spark, path), "bucket_of_*")
+        stored = files.matching(spark, live_folder(spark, path), "bucket_of_*")
         if any(not name.startswith(f"{column}=") for name in stored):
             raise ValueError(f"{path} was not stored in {buckets} buckets")
         self.keys = keys
@@ -74,6 +74,7 @@ class KeyedTable:
         latest = materialize(latest_per_key(changes, self.keys, version))
         if not self.exists():
             return latest
+        self._table.recover()
         stored = lookup_join(self._table.read(self._buckets_of(latest)), latest, self.keys, "left_semi")
         held = stored.groupBy(*self.keys).agg(F.max(F.struct(*version)).alias("_held"))
         is_newer = F.col("_held").isNull() | (F.struct(*version) > F.col("_held"))
@@ -83,6 +84,7 @@ class KeyedTable:
         """Delete the stored rows of the keys in ``changed``, which has each once, and insert ``rows``."""
         buckets = self._buckets_of(changed)
         if buckets:
+            self._table.recover()
             kept = lookup_join(self._table.read(buckets), changed, self.keys, "left_anti")
             self._table.replace_partitions(kept.unionByName(rows.select(*self._columns, self._bucket)), buckets)
 

@@ -133,12 +133,13 @@ def top_per_group(df: DataFrame, keys: list[str], order: list[Column], count: in
 
 
 def _from_other_blocks(blocked: DataFrame, group: list[str], measures: dict[str, Measure]) -> DataFrame:
-    blocks = Window.partitionBy(*group).orderBy(BLOCK)
+    # HOT is true throughout. It is named so that, without keys, Spark does not warn about these few rows.
+    blocks = Window.partitionBy(HOT, *group).orderBy(BLOCK)
     contributions = F.struct(*(m.across(F.col(name), blocks).alias(name) for name, m in measures.items()))
     return (
         blocked.filter(HOT)
         .groupBy(*group, BLOCK)
-        .agg(*(measure.summary.alias(name) for name, measure in measures.items()))
+        .agg(F.bool_and(HOT).alias(HOT), *(measure.summary.alias(name) for name, measure in measures.items()))
         .select(F.struct(*group, BLOCK).alias("_place"), contributions.alias("_others"))
     )
 

@@ -21,8 +21,6 @@ from cardlake.sources.tables import read_table, store
 from cardlake.sources.text_files import read_csv, write_csv
 from cardlake.warehouse.typed_load import load_csv, loaded_transactions
 
-PREVIEW_ROWS = 5
-
 
 @dataclass(frozen=True)
 class Output:
@@ -38,7 +36,7 @@ Stage = dict[str, Output]
 def preview_stage(inputs: Inputs, folder: str) -> Stage:
     """A few rows of each of the issuer's tables."""
     tables = {"customers": inputs.customers, "cards": inputs.cards, "card_transactions": inputs.ledger}
-    previews = {f"preview_{name}": partial(table.limit, PREVIEW_ROWS) for name, table in tables.items()}
+    previews = {f"preview_{name}": partial(reports.preview, table) for name, table in tables.items()}
     return _plain_tables(inputs.spark, folder, previews)
 
 

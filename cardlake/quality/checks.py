@@ -86,11 +86,15 @@ def row_check_counts(feed: DataFrame, known_cards: DataFrame, as_of: date) -> Da
     return in_rows.union(unknown_card_counts(feed, known_cards).select(as_rows(unknown, "check_name", "observed")))
 
 
+def duplicate_counts(feed: DataFrame) -> DataFrame:
+    """``observed`` by ``check_name`` for the extra copies of whole rows and of transaction ids."""
+    rows, ids = extra_copies(feed, "duplicados"), extra_copies(feed, "duplicados_tx_id", ["tx_id"])
+    return reduce(DataFrame.union, (counts.unpivot([], None, "check_name", "observed") for counts in (rows, ids)))
+
+
 def check_counts(feed: DataFrame, known_cards: DataFrame, as_of: date) -> DataFrame:
     """``observed`` by ``check_name`` for all of ``CHECKS`` and for ``rows_read``."""
-    duplicates = [extra_copies(feed, "duplicados"), extra_copies(feed, "duplicados_tx_id", ["tx_id"])]
-    as_checks = [counts.unpivot([], None, "check_name", "observed") for counts in duplicates]
-    return reduce(DataFrame.union, as_checks, row_check_counts(feed, known_cards, as_of))
+    return row_check_counts(feed, known_cards, as_of).union(duplicate_counts(feed))
 
 
 def gate_verdicts(counts: DataFrame, limits: Mapping[str, float]) -> DataFrame:

@@ -6,12 +6,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardlake.functions.columns import named, nan_as_null
 from cardlake.quality import checks
+from cardlake.schemas import BIGINT, STRING, schema
 from cardlake.sources.text_files import write_json
 
 # The field names are those that the report's Spanish-speaking readers and their tools expect.
 COUNT_FIELDS = ("duplicados", "duplicados_tx_id", "fechas_futuras", "card_ids_invalidos", "montos_negativos")
 ID_LIST_FIELDS = ("tx_ids_fecha_futura", "card_ids_invalidos_valores", "tx_ids_monto_negativo")
+ENTRIES = schema(report_field=STRING, item=STRING, total=BIGINT)
 ENTRIES_PER_PAGE = 100_000
 
 
@@ -21,25 +24,40 @@ def report_entries(feed: DataFrame, known_cards: DataFrame, as_of: date) -> Data
     The count fields have one row without an item. The id lists have one row per offending id, ``nulls``
     one per column with missing values, and ``campos_no_documentados`` one per undocumented column.
     """
+    tx_id, card_id, no_item, always = F.col("tx_id"), F.col("card_id"), F.lit(None), F.lit(True)
 
-    def offenders(defect: Column) -> DataFrame:
-        return feed.filter(defect).groupBy("tx_id").count().dropna()
-
-    undocumented = F.lit(checks.undocumented_columns(feed)).cast("array<string>")
-    itemised = {
-        "nulls": checks.null_profile(feed),
-        "tx_ids_fecha_futura": offenders(checks.is_future(as_of)),
-        "card_ids_invalidos_valores": checks.unknown_card_counts(feed, known_cards).dropna(),
-        "campos_no_documentados": feed.sparkSession.range(1).select(F.explode(undocumented), F.lit(1)),
-        "tx_ids_monto_negativo": offenders(checks.is_negative()),
-    }
-    counts = checks.check_counts(feed, known_cards, as_of).filter(F.col("check_name").isin(*COUNT_FIELDS))
-    parts = [
-        items.toDF("item", "total").select(F.lit(field), F.col("item").cast("string"), "total")
-        for field, items in itemised.items()
+    def entry(field: str, item: Column, applies: Column, total: Column | int = 1) -> Column:
+        values = (F.lit(field), item.cast("string"), F.lit(total).cast("bigint"))
+        return F.when(applies, F.struct(*(value.alias(name) for value, name in zip(values, ENTRIES.names))))
+
+    def counted_and_listed(count: str, listing: str, item: Column, defect: Column, total: Column | int = 1) -> list:
+        return [entry(count, no_item, defect, total), entry(listing, item, defect & item.isNotNull(), total)]
+
+    per_row = [
+        *(entry("nulls", F.lit(name), named(name).isNull()) for name in feed.columns),
+        *counted_and_listed("fechas_futuras", "tx_ids_fecha_futura", tx_id, F.col("_future")),
+        *counted_and_listed("montos_negativos", "tx_ids_monto_negativo", tx_id, checks.is_negative()),
+    ]
+    per_card = counted_and_listed(
+        "card_ids_invalidos", "card_ids_invalidos_valores", card_id, always, F.col("row_count")
+    )
+    once = [
+        *(entry(field, no_item, always, 0) for field in COUNT_FIELDS),
+        *(entry("campos_no_documentados", F.lit(name), always) for name in checks.undocumented_columns(feed)),
     ]
-    first = counts.select("check_name", F.lit(None).cast("string"), "observed")
-    return reduce(DataFrame.union, parts, first).toDF("report_field", "item", "total")
+    findings = [
+        (nan_as_null(feed).withColumn("_future", checks.is_future(as_of)), per_row),
+        (checks.unknown_card_counts(feed, known_cards), per_card),
+        (feed.sparkSession.range(0, 1, 1, 1), once),
+    ]
+    duplicates = checks.duplicate_counts(feed).select("check_name", no_item.cast("string"), "observed")
+    parts = [rows.select(F.inline(F.array(*entries))) for rows, entries in findings]
+    return (
+        reduce(DataFrame.union, [*parts, duplicates])
+        .dropna(subset=["report_field"])
+        .groupBy("report_field", "item")
+        .agg(F.sum("total").alias("total"))
+    )
 
 
 def report_document(entries: DataFrame, pages: int = 1) -> DataFrame:
@@ -86,4 +104,4 @@ def write_report(entries: DataFrame, path: str, entries_per_page: int = ENTRIES_
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """The entries of the report stored under ``path``."""
-    return spark.read.schema("report_field STRING, item STRING, total BIGINT").json(f"{path}/entries", mode="FAILFAST")
+    return spark.read.schema(ENTRIES).json(f"{path}/entries", mode="FAILFAST")

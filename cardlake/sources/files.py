@@ -23,10 +23,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The last components of the paths below a folder that match a glob pattern."""
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths, relative to a folder, that match a glob pattern."""
     file_system, location = locate(spark, f"{folder}/{pattern}")
-    return [status.getPath().getName() for status in file_system.globStatus(location) or []]
+    paths = (status.getPath().toString() for status in file_system.globStatus(location) or [])
+    return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths]
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -30,8 +30,8 @@ def publish(spark: SparkSession, path: str, overwrite: Callable[[str], None]) ->
 
 
 def _last_version(spark: SparkSession, path: str) -> int:
-    markers = files.matching_names(spark, path, f"*/{MARKER}*")
-    return max((int(name.removeprefix(MARKER)) for name in markers), default=0)
+    markers = files.matching(spark, path, f"*/{MARKER}*")
+    return max((int(marker.rpartition(MARKER)[2]) for marker in markers), default=0)
 
 
 def _slot(path: str, version: int) -> str:

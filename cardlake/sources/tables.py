@@ -1,5 +1,6 @@
 """Parquet tables that can be replaced safely and updated partition by partition."""
 
+import posixpath
 import secrets
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -39,14 +40,9 @@ class StoredTable:
         """The table's rows; none before the first write. Given partitions, no others are even listed."""
         folder = live_folder(self.spark, self.path)
         if partitions is None:
-            paths = [folder] if files.exists(self.spark, folder) else []
-        else:
-            stored = files.matching_names(self.spark, folder, f"{self.partition_by}=*")
-            paths = [f"{folder}/{name}" for name in set(stored) & set(map(self._folder_name, partitions))]
-        if not paths:
-            return empty_frame(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", folder)
-        return conform(reader.parquet(*paths), self.schema, self.path)
+            return self._scan(folder, ["."] if files.exists(self.spark, folder) else [])
+        stored = files.matching(self.spark, folder, f"{self.partition_by}=*")
+        return self._scan(folder, set(stored) & set(map(self._folder_name, partitions)))
 
     def partitions_of(self, df: DataFrame) -> list:
         """The partitions that the rows belong to."""
@@ -65,10 +61,9 @@ class StoredTable:
 
     def replace_partitions(self, df: DataFrame, partitions: Collection = ()) -> None:
         """Replace the partitions that the rows fall into; any other of ``partitions`` is left empty."""
+        self.recover()
         written = Observation()
-        rows = self._arrange(df).observe(written, F.collect_set(F.struct(self.partition_by)).alias("found"))
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(live_folder(self.spark, self.path), "overwrite")
+        self._swap_in(self._arrange(df).observe(written, F.collect_set(F.struct(self.partition_by)).alias("found")))
         for partition in set(partitions) - {row[0] for row in written.get["found"]}:
             self.replace_partition(empty_frame(self.spark, self.schema), partition)
 
@@ -79,6 +74,29 @@ class StoredTable:
         files.require_replaceable(self.spark, folder)
         conform(df, stored, self.path).write.parquet(folder, "overwrite")
 
+    def recover(self) -> None:
+        """Finish a ``replace_partitions`` whose application was killed while it swapped the partitions.
+
+        By then all new partitions are complete in Spark's staging folder, and those still there were not
+        moved in. A writer calls this before it reads the table to merge changes into it.
+        """
+        folder = live_folder(self.spark, self.path)
+        for marker in files.matching(self.spark, folder, ".spark-staging-*/_SUCCESS"):
+            staging = f"{folder}/{posixpath.dirname(marker)}"
+            if not files.exists(self.spark, f"{staging}/_recovered"):
+                self._swap_in(self._scan(staging, files.matching(self.spark, staging, f"{self.partition_by}=*")))
+                files.touch(self.spark, f"{staging}/_recovered")
+
+    def _scan(self, folder: str, children: Collection[str]) -> DataFrame:
+        if not children:
+            return empty_frame(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", folder)
+        return conform(reader.parquet(*(f"{folder}/{child}" for child in children)), self.schema, self.path)
+
+    def _swap_in(self, rows: DataFrame) -> None:
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(live_folder(self.spark, self.path), "overwrite")
+
     def _folder_name(self, partition: object) -> str:
         return f"{self.partition_by}={NULL_PARTITION if partition is None else partition}"
 

@@ -53,6 +53,7 @@ class DailyKpis(Stream):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         enriched = enriched_transactions(batch, self.inputs.cards, self.inputs.customers)
         increments = materialize(daily_kpis(enriched).withColumn("month", month_of("tx_date")))
+        self.summary.recover()
         totals = self.summary.read(self.summary.partitions_of(increments))
         self.summary.replace_partitions(add_once(totals, increments, ["month", *KPI_KEYS], batch_id))
 

@@ -20,6 +20,7 @@ from cardlake.operators.ordering import balanced_sort, literal_rows, with_cuts_p
 from cardlake.operators.percentiles import exact_percentiles
 from cardlake.operators.sampling import stratified_sample
 from cardlake.operators.sizing import broadcast_limit, fits_broadcast, measured
+from cardlake.sources.publishing import live_folder
 from tests.support import NO_BROADCAST, assert_rows, data_files, frame, physical_plan, settings
 
 FIXED_TASKS = NO_BROADCAST | {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
@@ -196,6 +197,20 @@ def test_successive_loads_hold_every_row_once_and_in_order(spark, values):
     assert [row[0] for load in loads for row in load.orderBy("arrival").collect()] == values
 
 
+def test_keyed_table_completes_a_swap_that_was_cut_off(spark, tmp_path):
+    schema = StructType.fromDDL("id BIGINT, version BIGINT")
+    table = KeyedTable(spark, str(tmp_path), schema, ["id"], buckets=2, spread=F.col("id"))
+    table.replace(frame(spark, schema, [(0, 1)]))
+    # What a kill leaves when the old bucket 1 is gone and its successor is still staged.
+    staged = frame(spark, schema, [(1, 1), (3, 1)]).withColumn("bucket_of_2", F.lit(1))
+    staged.write.partitionBy("bucket_of_2").parquet(f"{live_folder(spark, str(tmp_path))}/.spark-staging-killed")
+
+    for version in (2, 3):
+        changes = table.newer(frame(spark, schema, [(1, version), (2 * version + 1, 1)]), ["version"])
+        table.upsert(changes, changes)
+    assert_rows(table.read(), [(0, 1), (1, 3), (3, 1), (5, 1), (7, 1)])
+
+
 def test_keyed_table_rewrites_only_touched_buckets_and_can_empty_one(spark, tmp_path):
     schema = StructType.fromDDL("id BIGINT, version BIGINT")
     table = KeyedTable(spark, str(tmp_path), schema, ["id"], buckets=4, spread=F.col("id"))
