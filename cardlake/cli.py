@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from importlib import import_module
@@ -50,6 +51,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name and print the start of its result."""
     options = vars(build_parser().parse_args(argv))
     job, save, show = options.pop("job"), options.pop("save"), options.pop("show")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("cardlake").setLevel(logging.INFO)
     spark = build_session(f"cardlake {job.__name__}")
     with temporary_steps(spark):
         result = job(spark, **options)

@@ -26,8 +26,8 @@ ID_BUCKETS = 4096
 class GatedLoad:
     """Loads the clean records of good files and holds bad files back whole.
 
-    A file's first verdict is final, and each table takes a file only if it does not hold it yet. A load
-    that is repeated, or resumed after a stop, therefore adds just what is missing.
+    A file's first verdict is final, and a file that is done is not even parsed again. A load that is
+    repeated, or resumed after a stop, therefore adds just what is missing.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -36,7 +36,8 @@ class GatedLoad:
         self.quarantine = StoredTable(spark, f"{folder}/quarantine", QUARANTINED_LINES, "file_id")
 
     def load(self, lines: DataFrame, known_cards: DataFrame, as_of: date, min_clean_share: float = 0.9) -> None:
-        """Judge the files, store the verdicts, and then load or quarantine every record."""
+        """Judge the files that are not done yet, store the verdicts, and load or quarantine every record."""
+        lines = lookup_join(lines, measured(self._finished_files()), ["file_id"], "left_anti")
         reasons = F.when(F.col("malformed"), "malformed_record").otherwise(rejection_reasons(as_of))
         flagged = flag_known_cards(materialize(parse_records(lines)), known_cards)
         records = materialize(flagged.select(*lines.columns, *typed_columns(), reasons.alias("reasons")))
@@ -44,21 +45,24 @@ class GatedLoad:
 
         counts = records.groupBy("file_id").agg(F.count("*").alias("records"), F.count_if(clean).alias("clean_records"))
         good_enough = F.col("clean_records") >= F.col("records") * F.lit(Decimal(str(min_clean_share)))
-        every_file = headers(lines).join(counts, "file_id", "left").fillna(0)
-        verdicts = every_file.withColumn("accepted", (F.col("records") > 0) & good_enough)
-        self.verdicts.append(_unless_held(verdicts, self.verdicts))
+        unjudged = headers(lines).join(self.verdicts.read(), "file_id", "left_anti").join(counts, "file_id", "left")
+        self.verdicts.append(unjudged.fillna(0).withColumn("accepted", (F.col("records") > 0) & good_enough))
 
         judged = lookup_join(records, self.verdicts.read().select("file_id", "accepted"), ["file_id"])
         loadable = clean & F.col("accepted")
-        held_back = judged.filter(~loadable).replace("", "refused_file", subset=["reasons"])
-        self.quarantine.replace_partitions(_unless_held(held_back, self.quarantine))
-        self.transactions.replace_partitions(_unless_held(judged.filter(loadable), self.transactions))
+        self.quarantine.replace_partitions(judged.filter(~loadable).replace("", "refused_file", subset=["reasons"]))
+        self.transactions.replace_partitions(judged.filter(loadable))
 
     def summary(self) -> DataFrame:
         """Each file's verdict and the number of its rows in the table."""
         loaded = self.transactions.read().groupBy("file_id").agg(F.count("*").alias("rows_loaded"))
         return self.verdicts.read().join(loaded, "file_id", "left").fillna(0)
 
+    def _finished_files(self) -> DataFrame:
+        """An accepted file is done once it is in the table, which is written last; a refused one in quarantine."""
+        loaded, held = (table.read().select("file_id").distinct() for table in (self.transactions, self.quarantine))
+        return loaded.union(held.join(self.verdicts.read().filter(~F.col("accepted")), "file_id", "left_semi"))
+
 
 class MergedDeliveries:
     """One row per transaction id, from the last line of the last file that states it.
@@ -80,7 +84,3 @@ class MergedDeliveries:
         stated = records.dropna(subset=["tx_id"]).select(*FEED.names, "file_id", "line_no")
         changes = self.transactions.newer(stated, ["file_id", "line_no"])
         self.transactions.upsert(changes, changes)
-
-
-def _unless_held(rows: DataFrame, table: StoredTable) -> DataFrame:
-    return lookup_join(rows, measured(table.read().select("file_id").distinct()), ["file_id"], "left_anti")

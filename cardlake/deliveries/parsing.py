@@ -23,7 +23,7 @@ from cardlake.schemas import DELIVERED_FEED, FEED
 
 def headers(lines: DataFrame) -> DataFrame:
     """Each file's column names, in order, as ``header``."""
-    names = F.transform(split_fields(F.col("line")), lambda name: unquote(name))
+    names = F.transform(split_fields(F.col("line")), unquote)
     return lines.filter(F.col("line_no") == 1).select("file_id", names.alias("header"))
 
 

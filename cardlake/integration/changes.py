@@ -4,6 +4,8 @@ A notice gives a card's whole new state. Notices arrive late and twice, so they
 took effect and then by arrival. A notice without a time cannot be placed and is ignored.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +62,14 @@ class CurrentMaster:
         return self._table.read().filter(~F.col("removed")).drop("removed")
 
 
+def cards_at(cards: DataFrame, notices: DataFrame, day: date) -> DataFrame:
+    """The extracts as they stood at the end of a day, once the notices up to then had taken effect."""
+    so_far = timed(notices).filter(F.col("changed_at").cast("date") <= day)
+    latest = materialize(latest_per_key(so_far, CARD_KEY, NOTICE_ORDER))
+    unchanged = lookup_join(cards, latest, CARD_KEY, "left_anti").select(*CARD_KEY, *CARD_STATE)
+    return unchanged.unionByName(latest.filter(~F.col("removed")).select(*unchanged.columns))
+
+
 def load_diff(cards: DataFrame, notices: DataFrame, codes: DataFrame) -> DataFrame:
     """The cards that the notices add, remove or change, comparing holders and standard codes.
 

@@ -55,6 +55,22 @@ def customer_monthly_cost(priced: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def group_monthly_cost(priced: DataFrame, groups: DataFrame) -> DataFrame:
+    """What the active cards of each group of linked customers cost. A card that members share counts once."""
+    return (
+        priced.filter(F.col("status") == "ACTIVE")
+        .dropna(subset=["card_id", "customer_id"])
+        .groupBy(*CARD_KEY)
+        # All holders of a card are in one group, so any of them can stand for it.
+        .agg(F.min("customer_id").alias("customer_id"), F.max("monthly_total_cost").alias("price"))
+        .groupBy("customer_id")
+        .agg(F.count("*").alias("cards"), F.sum("price").alias("cost"))
+        .join(groups, "customer_id")
+        .groupBy("group_id", "group_size")
+        .agg(F.sum("cards").alias("active_cards"), F.sum("cost").alias("monthly_cost"))
+    )
+
+
 def switch_savings(cards: DataFrame, codes: DataFrame, tariffs: DataFrame, min_saving: float = 0.005) -> DataFrame:
     """The cards whose product has an equivalent that another processor offers for less.
 

@@ -96,6 +96,13 @@ def master_upsert(
     return cards.select(*master.CARD_KEY, "customer_id", "card_type", "status", "monthly_total_cost", "update_id")
 
 
+def master_as_of(spark: SparkSession, data_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
+    """Reconstruct the priced cards as they stood at the end of any day, at today's tariffs."""
+    inputs = Inputs(spark, data_dir)
+    cards = changes.cards_at(inputs.processor_cards, inputs.notices, as_of)
+    return master.price_cards(cards, inputs.codes, inputs.tariffs).select(*master.PRICED_CARDS.names)
+
+
 def master_load_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the cards that the notices have added, removed or really changed since the extracts."""
     inputs = Inputs(spark, data_dir)
@@ -161,6 +168,12 @@ def linked_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.customer_groups(Inputs(spark, data_dir).processor_cards)
 
 
+def group_monthly_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add up the monthly cost of active cards per household or company, counting shared cards once."""
+    inputs = Inputs(spark, data_dir)
+    return costs.group_monthly_cost(_priced(inputs), links.customer_groups(inputs.processor_cards))
+
+
 def card_replacement_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each reissued card back to its original, whose issue date decides about legacy terms."""
     inputs = Inputs(spark, data_dir)

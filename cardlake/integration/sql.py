@@ -50,23 +50,42 @@ MONTHLY_TOTAL_COST = f"SELECT processor, card_id, monthly_total_cost FROM ({pric
 
 STAMPED_CARDS = f"SELECT *, {STAMPS} FROM ({UNIFY_PROCESSORS})"
 
-EXPORT_PRICED_CARDS = f"""
-SELECT card_id, customer_id, card_type, status, processor, interest_rate, commission, insurance_fee, monthly_total_cost
-FROM ({priced(STANDARDIZE_CODES)})
-"""
+PRICED_COLUMNS = (
+    "card_id, customer_id, card_type, status, processor, interest_rate, commission, insurance_fee, monthly_total_cost"
+)
+
+EXPORT_PRICED_CARDS = f"SELECT {PRICED_COLUMNS} FROM ({priced(STANDARDIZE_CODES)})"
 
 CARDS_FINANCIAL_MASTER = f"SELECT *, {STAMPS} FROM ({EXPORT_PRICED_CARDS})"
 
-LATEST_NOTICES = """
-SELECT * FROM processor_card_updates WHERE changed_at IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY processor, card_id ORDER BY changed_at DESC, update_id DESC) = 1
-"""
 
-CARDS_AFTER_NOTICES = f"""
-SELECT processor, card_id, customer_id, card_type_raw, status_raw, update_id FROM ({LATEST_NOTICES}) WHERE NOT removed
-UNION ALL SELECT processor, card_id, customer_id, card_type_raw, status_raw, NULL
-FROM ({UNIFY_PROCESSORS}) ANTI JOIN ({LATEST_NOTICES}) USING (processor, card_id)
-"""
+def latest_notices(before: str) -> str:
+    """Each card's latest notice that took effect before a point in time."""
+    return f"""
+    SELECT * FROM processor_card_updates WHERE changed_at < TIMESTAMP '{before}'
+    QUALIFY row_number() OVER (PARTITION BY processor, card_id ORDER BY changed_at DESC, update_id DESC) = 1
+    """
+
+
+def cards_after(notices: str) -> str:
+    """The extracts with each card's one notice in place of its rows."""
+    return f"""
+    SELECT processor, card_id, customer_id, card_type_raw, status_raw, update_id FROM ({notices}) WHERE NOT removed
+    UNION ALL SELECT processor, card_id, customer_id, card_type_raw, status_raw, NULL
+    FROM ({UNIFY_PROCESSORS}) ANTI JOIN ({notices}) USING (processor, card_id)
+    """
+
+
+def master_before(moment: str) -> str:
+    """The priced cards just before a point in time."""
+    return f"SELECT {PRICED_COLUMNS} FROM ({priced(standardized(cards_after(latest_notices(moment))))})"
+
+
+LATEST_NOTICES = latest_notices("infinity")
+
+CARDS_AFTER_NOTICES = cards_after(LATEST_NOTICES)
+
+MASTER_AS_OF = master_before("2026-06-18")
 
 MASTER_UPSERT = f"""
 SELECT processor, card_id, customer_id, card_type, status, monthly_total_cost, update_id
@@ -192,6 +211,15 @@ WITH RECURSIVE holdings AS (
 SELECT customer_id, min(member) AS group_id, count(*) AS group_size FROM reached GROUP BY customer_id
 """
 
+GROUP_MONTHLY_COST = f"""
+SELECT group_id, group_size, count(*) AS active_cards, sum(price) AS monthly_cost
+FROM (
+    SELECT group_id, group_size, processor, card_id, max(monthly_total_cost) AS price
+    FROM ({EXPORT_PRICED_CARDS}) JOIN ({LINKED_CUSTOMER_GROUPS}) USING (customer_id)
+    WHERE status = 'ACTIVE' AND card_id IS NOT NULL GROUP BY ALL
+) GROUP BY ALL
+"""
+
 CARD_REPLACEMENT_CHAINS = """
 WITH RECURSIVE predecessors AS (
     SELECT card_id, arg_max(replaces_card_id, update_id) AS predecessor

@@ -14,6 +14,8 @@ OVERALL_HABITS = schema(mean=DOUBLE, within_cards=DOUBLE, between_cards=DOUBLE,
 SPREAD_PRIOR_USES = 10
 # Even a card that always pays the same may vary by about a tenth without surprise.
 MIN_LOG_VARIANCE = 0.01
+# Weekdays and paydays move a card's daily rate by about this share, which dominates for busy cards.
+DAILY_SWING = 0.3
 
 
 class UsageModel:
@@ -79,7 +81,11 @@ def _expected_log_amount(overall: Row) -> tuple[Column, Column]:
 
 
 def _burst_score(overall: Row) -> Column:
-    """The Poisson deviance residual of a day's transactions beyond the first, which every scored day has."""
+    """The Poisson deviance residual of a day's transactions beyond the first, which every scored day has.
+
+    It is scaled down by the extra variance of the daily swing.
+    """
     further, expected = F.col("uses_that_day") - 1, (F.col("uses") + 1) / max(overall["days"], 1)
     deviance = 2 * (further * F.log(further / expected) - (further - expected))
-    return F.when(further > expected, F.sqrt(F.greatest(deviance, F.lit(0.0)))).otherwise(0.0).alias("burst_score")
+    residual = F.sqrt(F.greatest(deviance, F.lit(0.0)) / (1 + expected * DAILY_SWING**2))
+    return F.when(further > expected, residual).otherwise(0.0).alias("burst_score")

@@ -1,5 +1,6 @@
 """Analytics, quality and load as one batch that resumes where it stopped."""
 
+import logging
 from datetime import date
 from functools import reduce
 
@@ -11,6 +12,8 @@ from cardlake.schemas import DATE, STRING, schema
 from cardlake.sources.inputs import Inputs
 from cardlake.sources.tables import StoredTable
 
+log = logging.getLogger(__name__)
+
 
 class DailyBatch:
     """The batch of one business date in one output folder.
@@ -44,7 +47,10 @@ class DailyBatch:
             if self._progress.exists():
                 self._record(finished)
         for name, stage in self.stages.items():
-            if name not in finished:
+            if name in finished:
+                log.info("batch of %s: stage %s is already done", self.as_of, name)
+            else:
+                log.info("batch of %s: running stage %s", self.as_of, name)
                 run_stage(self.spark, stage)
                 finished.append(name)
                 self._record(finished)

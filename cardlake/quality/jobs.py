@@ -9,6 +9,8 @@ from cardlake.defaults import BUSINESS_DATE
 from cardlake.functions.columns import nan_as_null
 from cardlake.functions.dates import parse_date
 from cardlake.quality import amount_limits, card_ids, checks, cleaning, diagnostics, duplicates, profiling, report
+from cardlake.quality.repair import repair_rows
+from cardlake.schemas import FEED
 from cardlake.sources.inputs import Inputs
 from cardlake.sources.scratch import materialize, output_folder
 from cardlake.sources.tables import store
@@ -123,6 +125,13 @@ def quarantine_rejected_rows(
     return store(rejected, f"{output_folder(spark, output_dir)}/rejected_rows")
 
 
+def repairable_rows(spark: SparkSession, data_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
+    """List, in repaired form, the rejected rows that only a badly written card id or date keeps out."""
+    inputs = Inputs(spark, data_dir)
+    rejected = materialize(cleaning.rejected_rows(inputs.feed.select(*FEED.names), inputs.known_cards, as_of))
+    return repair_rows(rejected, inputs.known_cards, as_of)
+
+
 def duplicate_tx_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the repeated transaction ids, and say whether their rows are copies or contradict each other."""
     return duplicates.repeated_ids(Inputs(spark, data_dir).feed)

@@ -112,6 +112,20 @@ SELECT {FEED_COLUMNS}, concat_ws(',',
 FROM ({ANNOTATED_FEED}) WHERE (known AND amount > 0 AND day <= {TODAY}) IS NOT TRUE
 """
 
+TIDY_ID = "translate(trim(u.card_id, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"
+YEAR_FIRST_DATES = "|".join(mark.join(["[0-9]{4}", "[0-9]{2}", "[0-9]{2}"]) for mark in ["", "-", "–", "/", "[.]"])
+
+REPAIRABLE_ROWS = f"""
+WITH tidied AS (
+    SELECT tx_id, if(card_id IN ({KNOWN_CARD_IDS}), card_id, {TIDY_ID}) AS card_id, amount, reasons,
+           regexp_replace(tx_date, '[^0-9]', '', 'g') AS digits
+    FROM ({QUARANTINE_REJECTED_ROWS}) u
+    WHERE regexp_full_match(tx_date, ' *({YEAR_FIRST_DATES})([T ][0-9][0-9](:[0-9][0-9]){{1,2}})? *')
+)
+SELECT tx_id, card_id, amount, {real_date("concat_ws('-', digits[1:4], digits[5:6], digits[7:8])")} AS tx_date, reasons
+FROM tidied WHERE card_id IN ({KNOWN_CARD_IDS}) AND amount > 0 AND tx_date <= {TODAY}
+"""
+
 DUPLICATE_TX_IDS = f"""
 SELECT tx_id, count(*) AS row_count, count(DISTINCT row({FEED_COLUMNS})) AS version_count, nullif(concat_ws(',',
     CASE WHEN count(DISTINCT row(card_id)) > 1 THEN 'card_id' END,
@@ -150,8 +164,7 @@ SELECT u.card_id, row_count,
             ELSE 'unexplained' END AS cause,
        k.card_id AS repaired_id
 FROM (SELECT card_id, count(*) AS row_count FROM ({UNKNOWN_CARDS}) WHERE card_id IS NOT NULL GROUP BY ALL) u
-LEFT JOIN ({KNOWN_CARD_IDS}) k
-  ON k.card_id = translate(trim(u.card_id, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
+LEFT JOIN ({KNOWN_CARD_IDS}) k ON k.card_id = {TIDY_ID}
 """
 
 UNKNOWN_CARD_SUGGESTIONS = f"""

@@ -39,6 +39,12 @@ def apply_product_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(*CARD_KEY, "card_type_raw", "rule_id", "target_type")
 
 
+def product_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the rules that match nothing, lose to earlier ones, lack issue dates or name an unknown product."""
+    inputs = Inputs(spark, data_dir)
+    return products.audit_rules(inputs.processor_cards, inputs.product_rules, inputs.codes)
+
+
 def high_usage_bronze(
     spark: SparkSession, data_dir: str, as_of: date = BUSINESS_DATE, more_than: int = benefits.HIGH_USAGE
 ) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardlake.functions.columns import is_true
+from cardlake.functions.columns import is_true, total
+from cardlake.integration.master import standard_values
 from cardlake.operators.joins import lookup_join
 from cardlake.operators.sizing import measured
 from cardlake.sources.conform import require_columns
@@ -29,27 +30,73 @@ def legacy_silver(standardized: DataFrame, issued_before: date = LEGACY_CUTOFF)
 
 
 def apply_rules(cards: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add ``rule_id`` and ``target_type`` of the first rule whose conditions each card meets, or nulls.
+    """Add ``rule_id`` and ``target_type`` of the first rule whose conditions each card meets, or nulls."""
+    profiled = _with_profile(cards)
+    verdicts = (
+        _rules_per_profile(profiled, rules)
+        .filter("applies")
+        .groupBy("profile")
+        .agg(F.min("rule_id").alias("rule_id"), F.min_by("target_type", "rule_id").alias("target_type"))
+    )
+    return lookup_join(profiled, measured(verdicts), ["profile"], "left").drop("profile")
+
 
-    Rules are judged once per distinct combination of the values they test. A rule may leave processor and
-    type open, so each combination looks its rules up under all four keys that could name it.
+def audit_rules(cards: DataFrame, rules: DataFrame, codes: DataFrame) -> DataFrame:
+    """Whether each rule can do what it says.
+
+    Of its ``matching_cards``, the ``reclassified_cards`` are those that no earlier rule takes.
+    ``undated_cards`` meet its other conditions but lack the issue date that it asks for, and
+    ``target_is_standard`` says whether the code lookup knows the product that it moves cards to.
     """
+    applies = F.col("applies")
+    winner = F.min(F.when(applies, F.col("rule_id"))).over(Window.partitionBy("profile"))
+    effects = (
+        _rules_per_profile(_with_profile(cards), rules)
+        .withColumn("wins", F.col("rule_id") == winner)
+        .groupBy("rule_id")
+        .agg(
+            total("cards", where=applies).alias("matching_cards"),
+            total("cards", where=F.col("wins")).alias("reclassified_cards"),
+            total("cards", where=applies.isNull()).alias("undated_cards"),
+        )
+    )
+    products = standard_values(codes, "card_type").select(
+        F.col("card_type").alias("target_type"), F.lit(True).alias("target_is_standard")
+    )
+    return (
+        rules.join(effects, "rule_id", "left")
+        .join(products.distinct(), "target_type", "left")
+        .select("rule_id", "target_type", "target_is_standard", *effects.columns[1:])
+        .fillna(0)
+        .fillna(False)
+    )
+
+
+def _with_profile(cards: DataFrame) -> DataFrame:
+    """Add ``profile``: all the values that a rule can test, in one struct that joins even with nulls."""
     issue_date = F.col("issue_date") if "issue_date" in cards.columns else F.lit(None).cast("date")
-    tested = F.struct("processor", "card_type_raw", "status_raw", issue_date.alias("issue_date"))
-    profiled = cards.withColumn("profile", tested)
+    return cards.withColumn(
+        "profile", F.struct("processor", "card_type_raw", "status_raw", issue_date.alias("issue_date"))
+    )
+
+
+def _rules_per_profile(profiled: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each distinct profile, its number of ``cards``, and the rules for its processor, type and status.
+
+    ``applies`` is the test of the issue date, null if that is needed and missing. A rule may leave
+    processor and type open, so a profile looks its rules up under all four keys that could name it.
+    """
     profile, anything = F.col("profile"), F.lit(None).cast("string")
     scopes = [
         F.struct(processor.alias("processor"), card_type.alias("card_type_raw"))
         for processor in (profile["processor"], anything)
         for card_type in (profile["card_type_raw"], anything)
     ]
-    candidates = profiled.select(profile).distinct().withColumn("scope", F.explode(F.array(*scopes)))
+    profiles = profiled.groupBy(profile).agg(F.count("*").alias("cards"))
+    candidates = profiles.withColumn("scope", F.explode(F.array_distinct(F.array(*scopes))))
     excepted, deadline = F.col("except_status_raw"), F.col("issued_before")
-    verdicts = (
+    return (
         lookup_join(candidates, rules.withColumn("scope", F.struct("processor", "card_type_raw")), ["scope"])
         .filter(excepted.isNull() | (profile["status_raw"] != excepted))
-        .filter(deadline.isNull() | (profile["issue_date"] < deadline))
-        .groupBy(profile)
-        .agg(F.min("rule_id").alias("rule_id"), F.min_by("target_type", "rule_id").alias("target_type"))
+        .withColumn("applies", deadline.isNull() | (profile["issue_date"] < deadline))
     )
-    return lookup_join(profiled, measured(verdicts), ["profile"], "left").drop("profile")

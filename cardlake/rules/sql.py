@@ -25,17 +25,29 @@ SELECT processor, card_id, value_standard AS standard_type,
 FROM ({UNIFY_PROCESSORS}) c LEFT JOIN equivalence_table_extended e ON {matches("e", "c", "card_type")}
 """
 
+RULE_IN_SCOPE = """(r.processor IS NULL OR r.processor = c.processor)
+ AND (r.card_type_raw IS NULL OR r.card_type_raw = c.card_type_raw)
+ AND (r.except_status_raw IS NULL OR r.except_status_raw <> c.status_raw)"""
+
+RULE_APPLIES = f"{RULE_IN_SCOPE} AND (r.issued_before IS NULL OR c.issue_date < r.issued_before)"
+
 APPLY_PRODUCT_RULES = f"""
 SELECT c.processor, c.card_id, c.card_type_raw, r.rule_id, r.target_type
-FROM (SELECT *, row_number() OVER () AS row_id FROM ({UNIFY_PROCESSORS})) c
-LEFT JOIN product_rules r
-  ON (r.processor IS NULL OR r.processor = c.processor)
- AND (r.card_type_raw IS NULL OR r.card_type_raw = c.card_type_raw)
- AND (r.except_status_raw IS NULL OR r.except_status_raw <> c.status_raw)
- AND (r.issued_before IS NULL OR c.issue_date < r.issued_before)
+FROM (SELECT *, row_number() OVER () AS row_id FROM ({UNIFY_PROCESSORS})) c LEFT JOIN product_rules r ON {RULE_APPLIES}
 QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY r.rule_id) = 1
 """
 
+PRODUCT_RULE_AUDIT = f"""
+SELECT rule_id, target_type,
+       EXISTS (FROM equivalence_table_extended WHERE attribute = 'card_type' AND value_standard = target_type)
+           AS target_is_standard,
+       (SELECT count(*) FROM ({UNIFY_PROCESSORS}) c WHERE {RULE_APPLIES}) AS matching_cards,
+       (SELECT count(*) FROM ({APPLY_PRODUCT_RULES}) a WHERE a.rule_id = r.rule_id) AS reclassified_cards,
+       (SELECT count(*) FROM ({UNIFY_PROCESSORS}) c
+        WHERE {RULE_IN_SCOPE} AND r.issued_before IS NOT NULL AND c.issue_date IS NULL) AS undated_cards
+FROM product_rules r
+"""
+
 IS_BRONZE = "((processor = 'A' AND card_type_raw = 'BRONZE_A') OR (processor = 'B' AND card_type_raw = 'BRONZE_B'))"
 
 CLEAN_MONTHLY_USAGE = f"""

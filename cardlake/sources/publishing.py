@@ -5,12 +5,15 @@ the next version is written to the idle one and goes live when an empty, numbere
 That needs no rename, works on object stores, and does not disturb readers of the version before.
 """
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
 from cardlake.sources import files
 
+log = logging.getLogger(__name__)
+
 SLOTS = ("blue", "green")
 MARKER = "_published_"
 
@@ -27,6 +30,7 @@ def publish(spark: SparkSession, path: str, overwrite: Callable[[str], None]) ->
     files.require_replaceable(spark, idle)
     overwrite(idle)
     files.touch(spark, f"{idle}/{MARKER}{version}")
+    log.info("published version %d of %s", version, path)
 
 
 def _last_version(spark: SparkSession, path: str) -> int:

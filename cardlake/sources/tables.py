@@ -1,5 +1,6 @@
 """Parquet tables that can be replaced safely and updated partition by partition."""
 
+import logging
 import posixpath
 import secrets
 from collections.abc import Collection
@@ -13,6 +14,8 @@ from cardlake.sources import files
 from cardlake.sources.conform import conform, empty_frame
 from cardlake.sources.publishing import live_folder, publish
 
+log = logging.getLogger(__name__)
+
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -40,9 +43,9 @@ class StoredTable:
         """The table's rows; none before the first write. Given partitions, no others are even listed."""
         folder = live_folder(self.spark, self.path)
         if partitions is None:
-            return self._scan(folder, ["."] if files.exists(self.spark, folder) else [])
-        stored = files.matching(self.spark, folder, f"{self.partition_by}=*")
-        return self._scan(folder, set(stored) & set(map(self._folder_name, partitions)))
+            return self._scan(folder, [folder] if files.exists(self.spark, folder) else [])
+        wanted = {f"{folder}/{self._folder_name(partition)}" for partition in partitions}
+        return self._scan(folder, wanted & self._partition_folders(folder))
 
     def partitions_of(self, df: DataFrame) -> list:
         """The partitions that the rows belong to."""
@@ -84,14 +87,18 @@ class StoredTable:
         for marker in files.matching(self.spark, folder, ".spark-staging-*/_SUCCESS"):
             staging = f"{folder}/{posixpath.dirname(marker)}"
             if not files.exists(self.spark, f"{staging}/_recovered"):
-                self._swap_in(self._scan(staging, files.matching(self.spark, staging, f"{self.partition_by}=*")))
+                log.warning("completing an interrupted write to %s", self.path)
+                self._swap_in(self._scan(staging, self._partition_folders(staging)))
                 files.touch(self.spark, f"{staging}/_recovered")
 
-    def _scan(self, folder: str, children: Collection[str]) -> DataFrame:
-        if not children:
+    def _partition_folders(self, folder: str) -> set[str]:
+        return {f"{folder}/{name}" for name in files.matching(self.spark, folder, f"{self.partition_by}=*")}
+
+    def _scan(self, folder: str, paths: Collection[str]) -> DataFrame:
+        if not paths:
             return empty_frame(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", folder)
-        return conform(reader.parquet(*(f"{folder}/{child}" for child in children)), self.schema, self.path)
+        return conform(reader.parquet(*paths), self.schema, self.path)
 
     def _swap_in(self, rows: DataFrame) -> None:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")

@@ -1,5 +1,6 @@
 """What all streams share: the source, the checkpoint and the handling of micro-batches."""
 
+import logging
 from abc import ABC, abstractmethod
 from datetime import date
 from typing import ClassVar
@@ -15,6 +16,8 @@ from cardlake.sources.inputs import Inputs
 from cardlake.sources.scratch import temporary_steps
 from cardlake.sources.tables import StoredTable
 
+log = logging.getLogger(__name__)
+
 BATCH = "batch_id"
 
 
@@ -56,6 +59,7 @@ class Stream(ABC):
         def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
             with temporary_steps(self.spark):
                 self.write_batch(batch, batch_id)
+            log.info("wrote micro-batch %d to %s", batch_id, self.folder)
 
         writer = self.with_state(arrivals).writeStream.outputMode("update").foreachBatch(write_and_tidy)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")

@@ -36,13 +36,20 @@ def quality_gate(
     output_dir: str | None = None,
     as_of: date = BUSINESS_DATE,
     max_share: float = 0.05,
+    strict: bool = False,
 ) -> DataFrame:
-    """Store a verdict on every check, and load the clean feed only if no defect exceeds its share of rows."""
+    """Store a verdict on every check, and load the clean feed only if no defect exceeds its share of rows.
+
+    With ``strict`` a failed gate also raises, so that a scheduler holds back whatever comes next.
+    """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
     counts = checks.check_counts(inputs.feed, inputs.known_cards, as_of)
     verdicts = store(checks.gate_verdicts(counts, dict.fromkeys(checks.CHECKS, max_share)), f"{folder}/gate_verdicts")
-    if verdicts.first()["load_allowed"]:
+    failed = [verdict["check_name"] for verdict in verdicts.collect() if not verdict["passed"]]
+    if not failed:
         typed_load.loaded_transactions(spark, folder).replace(clean_rows(inputs.feed, inputs.known_cards, as_of))
+    elif strict:
+        raise ValueError(f"the feed was not loaded; it failed the checks {', '.join(failed)}")
     return verdicts
 
 

@@ -4,12 +4,15 @@ Days are dropped through the catalog, which decides what happens to their files:
 managed table and leaves those of an external one.
 """
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.sources.tables import NULL_PARTITION
 
+log = logging.getLogger(__name__)
+
 
 def create_daily_table(df: DataFrame, table: str, day: str = "tx_date") -> None:
     """Store the rows as a new managed Parquet table with one partition per day."""
@@ -32,4 +35,5 @@ def expire_days(spark: SparkSession, table: str, keep_days: int, as_of: date, da
     if expired:
         partitions = ", ".join(f"PARTITION (`{day}` = '{stored}')" for stored in expired)
         spark.sql(f"ALTER TABLE IDENTIFIER(:table) DROP IF EXISTS {partitions}", {"table": table})
+        log.info("dropped the days from %s to %s of %s", expired[0], expired[-1], table)
     return expired

@@ -44,7 +44,10 @@ TYPES = [None, "GOLD_A", "gold_a", "BRONZE_A", "FLEET_A", "PILOT_A", "GOLD_B", "
 STATES = [None, "OPEN_A", "OPEN_A", "BLOCKED_A", "LOST_A", "LIVE_B", "LIVE_B", "FROZEN_B", " LIVE_B"]
 ISSUE_DAYS = [None, date(2017, 12, 31), date(2019, 12, 31), date(2020, 1, 1)]
 GOOD_DATES = ["2026-05-19", "2026-05-20", "2026-06-15", "2026-06-16", "2026-06-17"]
-BAD_DATES = [None, "", "2026-06-18", "2026-02-29", "2026-6-1", "2026-06-01 ", "2026-06-01\n", "٢٠٢٦-06-01", "soon"]
+BAD_DATES = [
+    *[None, "", "2026-06-18", "2026-02-29", "2026-6-1", "2026-06-01 ", "2026-06-01\n", "٢٠٢٦-06-01", "soon"],
+    *["2026", "20260601", "20260618", "2026/06-01", "01/06/2026", "2026-06-01T09:41:00"],
+]
 
 HEADERS = [
     "tx_id,card_id,amount,tx_date,extra_column",

@@ -1,6 +1,6 @@
 """The stored master: its layout, and notices that come late or twice."""
 
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -29,6 +29,11 @@ def test_an_upsert_without_a_rebuild_leaves_a_current_master_alone(spark, awkwar
     assert_matches_sql(again, sql.MASTER_UPSERT, awkward_dir)
 
 
+def test_the_master_of_a_past_day_ends_just_before_midnight(spark, awkward_dir):
+    past = jobs.master_as_of(spark, awkward_dir, as_of=date(2026, 6, 15))
+    assert_matches_sql(past, sql.master_before("2026-06-16"), awkward_dir)
+
+
 def test_notices_can_be_applied_in_any_order_and_again(spark, awkward, tmp_path):
     master = CurrentMaster(spark, str(tmp_path), awkward.codes, awkward.tariffs, buckets=4)
     master.load_extracts(awkward.processor_cards)

@@ -149,3 +149,11 @@ def test_planted_anomalies_stand_out_among_later_transactions(spark, tmp_path):
     flagged = scored.toPandas().groupby("tx_id")["unusual"].mean()
     assert flagged[1] == 1 and flagged[0] < 0.01
     assert scored.filter("card_id = 'NEW2' AND NOT unusual").count() == 1
+
+
+def test_a_busy_cards_weekends_are_no_bursts(spark, tmp_path):
+    days = [date(2026, 1, 1) + timedelta(n) for n in range(28)]
+    rows = [(0, "BUSY", 9.0, day) for day in days for _ in range(400 if day.weekday() == 5 else 200)]
+    model, clean = UsageModel(spark, str(tmp_path)), frame(spark, CLEAN_FEED, rows)
+    model.train(clean)
+    assert model.score(clean).filter("unusual").isEmpty()

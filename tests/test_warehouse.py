@@ -53,7 +53,8 @@ def test_the_gate_loads_only_when_every_check_passes(spark, awkward_dir, tmp_pat
     assert table.read().count() == jobs.typed_table_load(spark, awkward_dir).first()["rows_loaded"]
 
     loaded = data_files(table.path)
-    jobs.quality_gate(spark, awkward_dir, str(tmp_path))
+    with pytest.raises(ValueError, match="card_ids_invalidos"):
+        jobs.quality_gate(spark, awkward_dir, str(tmp_path), strict=True)
     assert data_files(table.path) == loaded
     assert read_table(spark, f"{tmp_path}/gate_verdicts").filter("NOT load_allowed").count() == 8
 
