@@ -10,7 +10,7 @@ from cardlake.functions.money import cents
 from cardlake.operators.joins import asof_join, lookup_join
 from cardlake.operators.ordering import literal_rows, with_cuts_passed
 from cardlake.operators.percentiles import percentiles_of_blocks
-from cardlake.operators.windows import over_blocks, position, running_sum, with_blocks
+from cardlake.operators.windows import BLOCK, over_blocks, position, running_sum, with_blocks
 from cardlake.sources.scratch import materialize
 
 # An amount must pass its limit by more than this, so that floating-point noise makes no outlier.
@@ -23,7 +23,7 @@ def statement_lines(ledger: DataFrame) -> DataFrame:
     amounts = ledger.dropna(subset=["card_id", "tx_date"]).select(
         "tx_id", "card_id", "tx_date", F.coalesce(cents("amount"), F.lit(0)).alias("cents")
     )
-    lines = with_blocks(amounts, card, order).distinct().withColumn("month", month_of("tx_date"))
+    lines = with_blocks(amounts, card, order, gather=True).distinct().withColumn("month", month_of("tx_date"))
     totals = {
         "line_no": position(),
         "running_cents": running_sum(F.col("cents")),
@@ -68,17 +68,18 @@ def dormant_cards(ledger: DataFrame, cards: DataFrame, as_of: date, idle_days: i
 
 def double_charges(ledger: DataFrame) -> DataFrame:
     """Purchases of one amount on one card and day that carry several transaction ids."""
+    purchases = ledger.dropna(subset=["card_id", "tx_date"]).filter(F.col("amount") > 0)
     return (
-        ledger.dropna(subset=["card_id", "tx_date"])
-        .filter(F.col("amount") > 0)
+        with_blocks(purchases, ["card_id"], ["tx_date", "amount"], gather=True)
         .distinct()
-        .groupBy("card_id", "tx_date", "amount")
+        .groupBy("card_id", BLOCK, "tx_date", "amount")
         .agg(
             F.count("*").alias("charge_count"),
             F.min("tx_id").alias("first_tx_id"),
             F.max("tx_id").alias("last_tx_id"),
         )
         .filter(F.col("charge_count") > 1)
+        .drop(BLOCK)
     )
 
 
@@ -107,7 +108,7 @@ def amount_outliers(ledger: DataFrame, times_median: float = 10, min_purchases:
     """The purchases above a multiple of their card's exact median, on cards with enough purchases."""
     card, order = ["card_id"], ["amount", "tx_id"]
     purchases = ledger.filter(F.col("card_id").isNotNull() & (F.col("amount") > 0)).select("tx_id", "card_id", "amount")
-    once_each = with_blocks(purchases, card, order).distinct()
+    once_each = with_blocks(purchases, card, order, gather=True).distinct()
     medians = percentiles_of_blocks(once_each, card, order, {"card_median": 0.5}, weight=F.lit(1))
     return (
         lookup_join(purchases, medians.filter(F.col("value_count") >= min_purchases), card, like=ledger)

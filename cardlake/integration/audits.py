@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.columns import as_rows, is_true
 from cardlake.integration.master import CODED_ATTRIBUTES
+from cardlake.operators.joins import rows_with_repeated
 
 
 def _listed_by(processor: str) -> Column:
@@ -33,7 +34,7 @@ def lookup_coverage(cards: DataFrame, codes: DataFrame, tariffs: DataFrame) -> D
 def card_conflicts(cards: DataFrame) -> DataFrame:
     """The card ids listed more than once, and over how many holders, types and statuses."""
     return (
-        cards.dropna(subset=["card_id"])
+        rows_with_repeated(cards, "card_id")
         .groupBy("card_id")
         .agg(
             F.count_if(_listed_by("A")).alias("rows_a"),
@@ -42,7 +43,6 @@ def card_conflicts(cards: DataFrame) -> DataFrame:
             F.count_distinct("card_type_raw").alias("type_count"),
             F.count_distinct("status_raw").alias("status_count"),
         )
-        .filter(F.col("rows_a") + F.col("rows_b") > 1)
     )
 
 

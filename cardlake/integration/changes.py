@@ -100,7 +100,7 @@ def version_history(notices: DataFrame) -> DataFrame:
     Of notices with the same time the last to arrive counts, and one that changes nothing opens no version.
     """
     order, state = ["changed_at"], F.struct(*CARD_STATE, "removed")
-    blocked = with_blocks(timed(notices), CARD_KEY, order)
+    blocked = with_blocks(timed(notices), CARD_KEY, order, gather=True)
     moments = latest_per_key(blocked, [*CARD_KEY, *BLOCK_COLUMNS, *order], ["update_id"])
     compared = over_blocks(moments, CARD_KEY, order, before=previous(state, "changed_at"))
     openings = compared.filter(~state.eqNullSafe(F.col("before")))

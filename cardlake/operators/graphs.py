@@ -35,22 +35,23 @@ def trace_to_roots(parents: DataFrame) -> DataFrame:
     links = materialize(parents.toDF("node", "root"))
     has_parent = links.select(F.col("node").alias("root"), F.lit(False).alias("done"))
     first_step = lookup_join(links, has_parent, ["root"], "left").fillna({"done": True})
-    walks = materialize(first_step.select("node", "root", F.lit(1).cast("bigint").alias("steps"), "done"))
+    latest = materialize(first_step.select("node", "root", F.lit(1).cast("bigint").alias("steps"), "done"))
 
-    finished_before, finished = 0, walks.filter("done").count()
-    while finished > finished_before:
-        walks = materialize(_jump(walks))
-        finished_before, finished = finished, walks.filter("done").count()
-    return walks.select("node", *(F.when(F.col("done"), F.col(name)).alias(name) for name in ("root", "steps")))
+    # Only open walks are extended and stored again, so late passes handle few rows.
+    done, finished = F.col("done"), latest.limit(0)
+    while latest.agg(F.bool_or(done) & ~F.bool_and(done)).first()[0]:
+        extended = materialize(_jump(latest.filter(~done), finished.unionByName(latest)))
+        finished, latest = finished.unionByName(latest.filter(done)), extended
+    ends = [F.when(done, F.col(name)).alias(name) for name in ("root", "steps")]
+    return finished.unionByName(latest).select("node", *ends)
 
 
-def _jump(walks: DataFrame) -> DataFrame:
+def _jump(open_walks: DataFrame, all_walks: DataFrame) -> DataFrame:
     """Extend each open walk by the walk that starts where it has got to."""
-    onward = walks.select(F.col("node").alias("root"), F.struct("root", "steps", "done").alias("next"))
-    extended = lookup_join(walks.filter(~F.col("done")), onward, ["root"]).select(
+    onward = all_walks.select(F.col("node").alias("root"), F.struct("root", "steps", "done").alias("next"))
+    return lookup_join(open_walks, onward, ["root"]).select(
         "node", "next.root", (F.col("steps") + F.col("next.steps")).alias("steps"), "next.done"
     )
-    return walks.filter("done").unionByName(extended).hint("rebalance")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

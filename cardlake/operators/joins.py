@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardlake.operators.sizing import fits_broadcast, hot_values, sample_rows, split_count
+from cardlake.operators.sizing import fits_broadcast, hot_groups, key_hash, split_count
 
 SALT = "_salt"
 
@@ -26,21 +26,24 @@ def lookup_join(
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
 
-    key_hash = F.xxhash64(*keys)
-    splits = split_count(facts.sparkSession)
-    sample = sample_rows((facts if like is None else like).select(key_hash))
-    hot = hot_values((row[0] for row in sample), splits)
+    hot = [row["_key"] for row in hot_groups((facts if like is None else like).select(*keys), keys).collect()]
     if not hot:
         return facts.join(lookup, keys, how)
 
     # The source task is the salt: it also separates exact copies, and a retried task gets the same one.
-    is_hot = key_hash.isin(hot)
+    is_hot, splits = key_hash(keys).isin(hot), split_count(facts.sparkSession)
     salted = facts.withColumn(SALT, F.when(is_hot, F.spark_partition_id() % splits).otherwise(0))
     last_salt = F.when(is_hot, splits - 1).otherwise(0)
     copies = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(copies, [*keys, SALT], how).drop(SALT)
 
 
+def rows_with_repeated(df: DataFrame, key: str) -> DataFrame:
+    """The rows whose non-null key occurs more than once, so that costly comparisons can skip the rest."""
+    repeated = df.groupBy(key).agg(F.count("*").alias("_rows")).filter(F.col("_rows") > 1)
+    return lookup_join(df, repeated, [key], "left_semi")
+
+
 def asof_join(facts: DataFrame, events: DataFrame, keys: list[str], day: str, event: str) -> DataFrame:
     """Add to each fact its key's latest ``event`` dated on or before the fact's ``day``, or null.
 

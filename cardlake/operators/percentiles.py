@@ -28,20 +28,17 @@ def percentiles_of_blocks(
     """The same for the first ``order`` column of rows from ``with_blocks``, each worth ``weight`` rows."""
     if not all(0 <= fraction <= 1 for fraction in fractions.values()):
         raise ValueError("percentiles are fractions from 0 to 1")
-    ranked = over_blocks(blocked, keys, order, _reached=running_sum(weight), value_count=group_sum(weight))
-
-    def holds(rank: Column) -> Column:
-        return (F.col("_reached") - weight <= rank) & (rank < F.col("_reached"))
-
-    def value_at(rank: Column) -> Column:
-        return F.max(F.when(holds(rank), F.col(order[0])))
-
-    wanted, results = [], []
-    for name, fraction in fractions.items():
-        # In decimal arithmetic a whole position stays whole, where doubles could land just beside it.
-        rank = F.lit(Decimal(str(fraction))) * (F.col("value_count") - 1)
-        below, above = F.floor(rank).cast("bigint"), F.ceil(rank).cast("bigint")
-        low, high = value_at(below), value_at(above)
-        wanted += [holds(below), holds(above)]
-        results.append((low + (high - low) * (rank - below).cast("double")).alias(name))
-    return ranked.filter(reduce(or_, wanted)).groupBy(*keys, "value_count").agg(*results)
+    ranked = over_blocks(blocked, keys, order, _end=running_sum(weight), value_count=group_sum(weight))
+    start, end, last = F.col("_end") - weight, F.col("_end"), F.col("value_count") - 1
+    nearby = reduce(or_, ((last * fraction).between(start - 2, end + 1) for fraction in fractions.values()))
+
+    # Doubles are good enough to discard most rows. The positions themselves are decimals, in which a whole
+    # number stays whole; a row counts if it holds one of the two ranks around a position.
+    positions = {name: F.lit(Decimal(str(fraction))) * last for name, fraction in fractions.items()}
+    results = []
+    for name in fractions:
+        position = F.col(name)
+        neighbour = F.when((start - 1 < position) & (position < end), F.col(order[0]))
+        low, high = F.min(neighbour), F.max(neighbour)
+        results.append((low + (high - low) * F.max((position % 1).cast("double"))).alias(name))
+    return ranked.filter(nearby).withColumns(positions).groupBy(*keys, "value_count").agg(*results)

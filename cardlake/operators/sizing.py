@@ -1,10 +1,8 @@
 """How big a frame is and how its rows spread over keys. Only speed depends on the answers."""
 
 import re
-from collections import Counter
-from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.sources.scratch import materialize
@@ -43,17 +41,26 @@ def split_count(spark: SparkSession) -> int:
     return min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SPLITS)
 
 
-def sample_rows(df: DataFrame) -> list[Row]:
-    """A uniform sample whose size depends on the number of tasks and not on the data."""
-    wanted = SAMPLED_ROWS_PER_SPLIT * split_count(df.sparkSession)
-    return df.sample(fraction=wanted / max(df.count(), wanted), seed=0).collect()
+def key_hash(keys: list[str]) -> Column:
+    """One number for any combination of keys, null included. Without keys all rows share it."""
+    return F.xxhash64(*keys) if keys else F.xxhash64(F.lit(0))
 
 
-def hot_values(sample: Iterable[int], splits: int) -> set[int]:
-    """The sampled values that would fill more than half of an average task; at most ``2 * splits``."""
-    counts = Counter(sample)
-    least = max(1.0, counts.total() / (2 * splits))
-    return {value for value, count in counts.items() if count > least}
+def hot_groups(df: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
+    """The keys that would fill more than half of an average task, as their hash ``_key``.
+
+    They are found in a uniform sample whose size depends on the number of tasks and not on the data, so
+    there are at most about two per task. ``_tasks`` is how many tasks a key would fill, and ``aggregates``
+    are computed over its sampled rows.
+    """
+    splits, rows = split_count(df.sparkSession), max(df.count(), 1)
+    sampled = min(rows, SAMPLED_ROWS_PER_SPLIT * splits)
+    return (
+        df.sample(fraction=sampled / rows, seed=0)
+        .groupBy(key_hash(keys).alias("_key"))
+        .agg((F.count("*") * splits / max(sampled, 2 * splits)).alias("_tasks"), *aggregates)
+        .filter(F.col("_tasks") > 0.5)
+    )
 
 
 def merge_lane() -> Column:

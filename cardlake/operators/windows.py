@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardlake.operators.ordering import literal_rows, with_cuts_passed
-from cardlake.operators.sizing import hot_values, sample_rows, split_count
+from cardlake.operators.sizing import hot_groups, key_hash
 
 HOT, BLOCK = BLOCK_COLUMNS = ("_hot", "_block")
 BLOCKS_PER_TASK = 4
@@ -83,23 +83,25 @@ def following(value: Column, order: str) -> Measure:
     )
 
 
-def with_blocks(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+def with_blocks(df: DataFrame, keys: list[str], order: list[str], gather: bool = False) -> DataFrame:
     """Add ``BLOCK_COLUMNS``: whether a row's group is hot, and its block along the non-null ``order``.
 
     Without keys the whole frame is one hot group. The cuts come from a bounded sample, so call this on
     the cheapest form of the rows, before removing copies, say.
+
+    With ``gather`` each block is moved to one task at once, so that removing copies and a window or an
+    aggregate after it share one shuffle. That is skipped if the sample shows a run of equal rows longer
+    than a block, which has to shrink in the map first.
     """
-    key_hash = F.xxhash64(*keys) if keys else F.lit(0)
-    place = [key_hash.alias("_key"), *order]
-    sample = sample_rows(df.select(*place))
-    splits = split_count(df.sparkSession)
-    hot = hot_values((row["_key"] for row in sample), splits)
-    step = len(sample) // (splits * BLOCKS_PER_TASK) + 1
-    cuts = sorted(row for row in sample if row["_key"] in hot)[::step]
+    place = F.struct(key_hash(keys).alias("_key"), *order)
+    step = F.ceil(F.array_size("_places") / (F.col("_tasks") * BLOCKS_PER_TASK))
+    sampled = hot_groups(df.select(*keys, *order), keys, F.sort_array(F.collect_list(place)).alias("_places"))
+    chosen = sampled.select(F.inline(F.filter("_places", lambda _, index: index % step == 0)))
+    cuts = sorted(chosen.collect())
 
-    marked = df.withColumn(HOT, key_hash.isin(hot))
-    listed = literal_rows(cuts, df.select(*place).schema)
-    return with_cuts_passed(marked, BLOCK, F.when(F.col(HOT), F.struct(*place)), listed, len(cuts))
+    marked = df.withColumn(HOT, key_hash(keys).isin({cut["_key"] for cut in cuts}))
+    blocked = with_cuts_passed(marked, BLOCK, F.when(F.col(HOT), place), literal_rows(cuts, chosen.schema), len(cuts))
+    return blocked.repartition(*keys, BLOCK) if gather and len(set(cuts)) == len(cuts) else blocked
 
 
 def over_blocks(blocked: DataFrame, keys: list[str], order: list[str], **measures: Measure) -> DataFrame:
@@ -109,10 +111,13 @@ def over_blocks(blocked: DataFrame, keys: list[str], order: list[str], **measure
     block of a hot group, and there are only a few blocks per task however large the data is.
     """
     result = blocked
-    for restart in dict.fromkeys(measure.restart for measure in measures.values()):
+    restarts = dict.fromkeys(measure.restart for measure in measures.values())
+    for restart in restarts:
         group = [*keys, *restart]
         chosen = {name: measure for name, measure in measures.items() if measure.restart == restart}
-        rows = Window.partitionBy(*group, BLOCK).orderBy(*order)
+        # The other measures' restart columns lead the order, which they follow anyway, so one sort serves all.
+        leading = [name for other in restarts for name in other if name not in restart]
+        rows = Window.partitionBy(*keys, BLOCK, *restart).orderBy(*leading, *order)
         others = F.broadcast(_from_other_blocks(blocked, group, chosen))
         result = (
             result.withColumns({name: measure.inside(rows) for name, measure in chosen.items()})

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.columns import named, nan_as_null
-from cardlake.operators.joins import lookup_join
+from cardlake.operators.joins import lookup_join, rows_with_repeated
 
 
 def repeated_ids(feed: DataFrame) -> DataFrame:
@@ -14,8 +14,9 @@ def repeated_ids(feed: DataFrame) -> DataFrame:
         return (F.min(column) != F.max(column)) | F.count(column).between(1, F.count("*") - 1)
 
     differing = [F.when(varies(named(name)), name) for name in feed.columns if name != "tx_id"]
+    suspects = rows_with_repeated(feed, "tx_id").unionByName(feed.filter(F.col("tx_id").isNull()))
     return (
-        nan_as_null(feed)
+        nan_as_null(suspects)
         .groupBy(*map(named, feed.columns))
         .agg(F.count("*").alias("_copies"))
         .groupBy("tx_id")

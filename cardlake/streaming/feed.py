@@ -1,6 +1,6 @@
 """Streams over the unchecked transaction feed. None has a watermark: a row counts however late it is."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.columns import as_rows, nan_as_null, total
@@ -43,7 +43,7 @@ class QualityCounts(Stream):
 
     Duplicates are the rows read less the first sightings, and the state store knows what was seen. It is
     fed by an aggregate, not by ``dropDuplicates``, so that a flood of copies shrinks before the shuffle,
-    and it holds SHA-256 digests, so that long free text does not swell it.
+    and it holds rows as SHA-256 digests, so that long free text does not swell it.
     """
 
     schema = DELIVERED_FEED
@@ -57,11 +57,14 @@ class QualityCounts(Stream):
     def with_state(self, arrivals: DataFrame) -> DataFrame:
         # Adding zero turns -0.0 into 0.0, which is the same amount but would be written differently.
         comparable = nan_as_null(arrivals).withColumn("amount", F.col("amount") + 0.0)
-        digests = {"duplicados": _digest(*self.schema.names), "duplicados_tx_id": _digest("tx_id")}
-        # The current timestamp is that of the micro-batch: a digest is new if it has met no other.
+        identities = {
+            "duplicados": F.unhex(F.sha2(F.to_json(F.struct(*self.schema.names)), 256)),
+            "duplicados_tx_id": F.col("tx_id").cast("string").cast("binary"),
+        }
+        # The current timestamp is that of the micro-batch: an identity is new if it has met no other.
         sightings = (
-            comparable.select(as_rows(digests, "check_name", "digest"), F.current_timestamp().alias("seen_at"))
-            .groupBy("check_name", "digest")
+            comparable.select(as_rows(identities, "check_name", "identity"), F.current_timestamp().alias("seen_at"))
+            .groupBy("check_name", "identity")
             .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
         )
         return arrivals.unionByName(sightings.filter("is_new").select("check_name"), allowMissingColumns=True)
@@ -104,7 +107,3 @@ class HighUsageAlerts(Stream):
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop(BATCH)
-
-
-def _digest(*columns: str) -> Column:
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))

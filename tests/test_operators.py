@@ -8,7 +8,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -125,6 +125,15 @@ def test_blocks_cut_hot_groups_and_only_those(skewed):
     assert max(row["count"] for row in sizes) < 6000 / 16
 
 
+def test_blocks_are_not_gathered_when_one_row_floods_a_group(skewed):
+    def shuffles(order: Column) -> int:
+        blocked = windows.with_blocks(skewed.select("key", order).dropna(), ["key"], ["at"], gather=True).distinct()
+        return physical_plan(blocked.groupBy("key", windows.BLOCK).count()).count("Exchange")
+
+    assert shuffles(F.col("id").alias("at")) == 1
+    assert shuffles(F.col("key").alias("at")) == 2
+
+
 @pytest.mark.parametrize("cuts", [[], [5], [2, 2, 9], list(range(0, 16, 2)), list(range(1000))])
 def test_binary_search_equals_bisect(spark, cuts):
     listed = literal_rows([(cut,) for cut in cuts], StructType.fromDDL("at BIGINT"))["at"]
