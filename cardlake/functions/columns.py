@@ -1,7 +1,5 @@
 """Small expressions that do not depend on what a column means."""
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
@@ -23,12 +21,6 @@ def is_true(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
-def is_among(column: str, values: Collection) -> Column:
-    """Like ``isin``, except that None among the values matches null."""
-    listed = F.col(column).isin([value for value in values if value is not None])
-    return listed | F.col(column).isNull() if None in values else listed
-
-
 def total(value: Column | str, where: Column | None = None) -> Column:
     """The sum of a count over the rows that meet ``where``; 0 if there are none."""
     value = F.col(value) if isinstance(value, str) else value

@@ -1,5 +1,6 @@
 """Date parsing, calendar buckets and audit stamps."""
 
+from collections.abc import Collection
 from datetime import date, datetime, time
 
 from pyspark.sql import Column
@@ -24,6 +25,17 @@ def month_of(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def is_on(day: str, days: Collection[date | None]) -> Column:
+    """Whether the date column holds one of the days; None among them matches null."""
+    dated = [each for each in days if each is not None]
+    if all(each.year > 1582 for each in dated):
+        listed = F.col(day).isin(dated)
+    else:
+        # A typing error can give a date before the Gregorian calendar, which literals and scan filters distort.
+        listed = F.unix_date(day).isin([(each - date(1970, 1, 1)).days for each in dated])
+    return listed | F.col(day).isNull() if None in days else listed
+
+
 def start_of(day: date) -> datetime:
     """Midnight at the beginning of the day."""
     return datetime.combine(day, time.min)

@@ -32,7 +32,7 @@ class UsageModel:
         """Learn the habits from clean transactions and store them in place of the earlier ones."""
         log_amount, uses, least = F.log("amount"), F.col("uses"), F.lit(MIN_LOG_VARIANCE)
         habits = [F.count("*").alias("uses"), F.avg(log_amount).alias("mean"), F.var_pop(log_amount).alias("variance")]
-        self.cards.replace(clean.groupBy("card_id").agg(*habits))
+        self.cards.replace(clean.filter(F.col("amount") < float("inf")).groupBy("card_id").agg(*habits))
 
         within_cards = F.greatest(F.try_divide(F.sum(F.col("variance") * uses), F.sum(uses - 1)), least)
         # Part of the variance of the cards' means is only the noise of estimating each from few rows.

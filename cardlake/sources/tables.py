@@ -65,10 +65,14 @@ class StoredTable:
     def replace_partitions(self, df: DataFrame, partitions: Collection = ()) -> None:
         """Replace the partitions that the rows fall into; any other of ``partitions`` is left empty."""
         self.recover()
-        written = Observation()
-        self._swap_in(self._arrange(df).observe(written, F.collect_set(F.struct(self.partition_by)).alias("found")))
-        for partition in set(partitions) - {row[0] for row in written.get["found"]}:
-            self.replace_partition(empty_frame(self.spark, self.schema), partition)
+        observed = Observation()
+        # Compared as text: on its way to Python an observed date passes through the Julian calendar.
+        value = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(NULL_PARTITION))
+        self._swap_in(self._arrange(df).observe(observed, F.collect_set(value).alias("values")))
+        written = set(map(self._folder_name, observed.get["values"]))
+        for partition in partitions:
+            if self._folder_name(partition) not in written:
+                self.replace_partition(empty_frame(self.spark, self.schema), partition)
 
     def replace_partition(self, df: DataFrame, partition: object) -> None:
         """Make the rows the content of one partition."""

@@ -25,8 +25,8 @@ STRICT_READ = {
     "mode": "FAILFAST",
     # Refuse a folder whose files disagree about the header, where Spark would go by position.
     "enforceSchema": False,
-    # With a Unicode non-character as the null token, an empty field is null but "" stays empty text.
-    "nullValue": "\uffff",
+    # With a null token that no data contains, an empty field is null but "" stays empty text.
+    "nullValue": "\uffffcardlake\uffff",
 }
 
 

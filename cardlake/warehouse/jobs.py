@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from cardlake.analytics.enrichment import enriched_transactions
 from cardlake.defaults import BUSINESS_DATE
-from cardlake.functions.columns import is_among, is_true, total
+from cardlake.functions.columns import is_true, total
+from cardlake.functions.dates import is_on
 from cardlake.quality import checks
 from cardlake.quality.cleaning import clean_rows
 from cardlake.sources.inputs import Inputs
@@ -120,7 +121,7 @@ def expire_partitions(
     table = f"{database}.card_transactions"
     retention.create_daily_table(Inputs(spark, data_dir).ledger, table)
     before = _rows_before(spark.table(table))
-    expired = is_true(is_among("tx_date", retention.expire_days(spark, table, keep_days, as_of)))
+    expired = is_true(is_on("tx_date", retention.expire_days(spark, table, keep_days, as_of)))
     days = _before_and_after(before, spark.table(table))
     return days.select("tx_date", "rows_before", expired.alias("expired"), "rows_after")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cardlake.analytics.enrichment import enriched_transactions
 from cardlake.analytics.kpis import daily_kpis
-from cardlake.functions.columns import is_among
+from cardlake.functions.dates import is_on
 from cardlake.schemas import BOOLEAN, DAILY_KPIS, schema
 from cardlake.sources.tables import StoredTable
 
@@ -30,7 +30,7 @@ class KpiSummary:
 
     def refresh(self, ledger: DataFrame, days: Collection[date | None]) -> None:
         """Recompute these days from the ledger. One that has no rows left drops out of the summary."""
-        rows = self._summarize(ledger.filter(is_among("tx_date", days)), refreshed=True)
+        rows = self._summarize(ledger.filter(is_on("tx_date", days)), refreshed=True)
         self.table.replace_partitions(rows, days)
 
     def _summarize(self, ledger: DataFrame, refreshed: bool) -> DataFrame:

@@ -142,7 +142,7 @@ def test_planted_anomalies_stand_out_among_later_transactions(spark, tmp_path):
         ]
 
     model, day = UsageModel(spark, str(tmp_path)), date(2026, 6, 1)
-    model.train(frame(spark, CLEAN_FEED, usual(range(100))))
+    model.train(frame(spark, CLEAN_FEED, [*usual(range(100)), (0, "C0", float("inf"), day)]))
     # Made-up fraud: amounts that only other cards pay, a burst of usual amounts, and a new card's spree.
     planted = [(1, "C0", 1000.0, day), (1, "C2", 10.0, day), *[(1, "C1", 100.0, day)] * 9, (1, "NEW", 1e6, day)]
     scored = model.score(frame(spark, CLEAN_FEED, usual(range(100, 140)) + planted + [(0, "NEW2", 1000.0, day)]))

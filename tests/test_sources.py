@@ -27,7 +27,7 @@ MONDAY, TUESDAY = date(2026, 6, 15), date(2026, 6, 16)
 
 @pytest.mark.parametrize("write", [write_csv, write_json])
 def test_text_outputs_read_back_exactly_and_replace_the_earlier_copy(spark, tmp_path, write):
-    texts = [None, "", " padded ", "a,b", 'say "hi"', '""', "back\\", "two\nlines", "cr\r\nlf", "NA", "#1", "añadido ✓"]
+    texts = [None, "", " pad ", "a,b", 'say "hi"', '""', "back\\", "a\nb", "a\r\nb", "NA", "#1", "ñ ✓", "\uffff"]
     rows = [(n, text, n / 3 * 10.0 ** (3 * n - 9), date(1 + 800 * n, 2, 28)) for n, text in enumerate(texts)]
     rows.append((None, None, None, None))
     write(frame(spark, CLEAN_FEED, rows[:2]).repartition(2), f"{tmp_path}/out")

@@ -12,9 +12,10 @@ from cardlake.analytics.kpis import daily_kpis
 from cardlake.defaults import BUSINESS_DATE
 from cardlake.sources.publishing import live_folder
 from cardlake.sources.tables import read_table
-from cardlake.warehouse import jobs, retention, typed_load, wide_table
+from cardlake.warehouse import jobs, retention, sql, typed_load, wide_table
 from cardlake.warehouse.kpi_summary import KpiSummary
-from tests.support import arrow_rows, assert_rows, data_files, physical_plan
+from tests.awkward_data import write_tables
+from tests.support import arrow_rows, assert_matches_sql, assert_rows, data_files, physical_plan
 
 HEADER = "tx_id,card_id,amount,tx_date\n"
 
@@ -117,6 +118,18 @@ def test_expiry_removes_old_days_with_their_files_and_nothing_else(spark, awkwar
     assert data_files(tmp_path) == kept
 
 
+def test_a_mistyped_year_is_a_day_like_any_other(spark, tmp_path):
+    calendar_gap = date(1582, 10, 10)
+    rows = {
+        "customers": [(1, "Ana", "Gold", None)],
+        "cards": [(1, 1, "Norte", "Active")],
+        "card_transactions": [(1, 1, 5.0, BUSINESS_DATE), (2, 1, 5.0, date(226, 6, 17)), (3, 1, 5.0, calendar_gap)],
+    }
+    data_dir = write_tables(tmp_path, rows)
+    assert_matches_sql(jobs.refresh_kpi_summary(spark, data_dir), sql.REFRESH_KPI_SUMMARY, data_dir)
+    assert_matches_sql(jobs.expire_partitions(spark, data_dir), sql.EXPIRE_PARTITIONS, data_dir)
+
+
 def test_the_export_has_a_header_and_no_names(spark, awkward_dir, tmp_path):
     jobs.pseudonymized_export(spark, awkward_dir, str(tmp_path))
     texts = [part.read_text() for part in (tmp_path / "pseudonymized_export").glob("part-*")]
