@@ -12,7 +12,16 @@ from pyspark.sql import functions as F
 from cardlake.integration.master import CARD_KEY, PRICED_CARDS, price_cards, standard_values, standardize
 from cardlake.operators.joins import asof_join, lookup_join
 from cardlake.operators.merge import KeyedTable, latest_per_key
-from cardlake.operators.windows import BLOCK_COLUMNS, following, over_blocks, position, previous, with_blocks
+from cardlake.operators.windows import (
+    BLOCK,
+    HOT,
+    following,
+    over_blocks,
+    position,
+    previous,
+    top_per_group,
+    with_blocks,
+)
 from cardlake.schemas import BIGINT, BOOLEAN, TIMESTAMP, schema
 from cardlake.sources.scratch import materialize, temporary_steps
 
@@ -101,7 +110,7 @@ def version_history(notices: DataFrame) -> DataFrame:
     """
     order, state = ["changed_at"], F.struct(*CARD_STATE, "removed")
     blocked = with_blocks(timed(notices), CARD_KEY, order, gather=True)
-    moments = latest_per_key(blocked, [*CARD_KEY, *BLOCK_COLUMNS, *order], ["update_id"])
+    moments = top_per_group(blocked, [*CARD_KEY, BLOCK, *order, HOT], [F.desc("update_id")], 1, "_arrival")
     compared = over_blocks(moments, CARD_KEY, order, before=previous(state, "changed_at"))
     openings = compared.filter(~state.eqNullSafe(F.col("before")))
     versions = over_blocks(

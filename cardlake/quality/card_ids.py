@@ -2,9 +2,10 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardlake.functions.columns import is_true
 from cardlake.functions.text import swap_characters, tidy_id, without_character
 from cardlake.operators.joins import lookup_join
 from cardlake.operators.sizing import merge_lane
@@ -33,34 +34,41 @@ def explain_unknown_ids(feed: DataFrame, known_cards: DataFrame, notices: DataFr
 def suggest_known_ids(feed: DataFrame, known_cards: DataFrame) -> DataFrame:
     """Every known id that one ``edit`` of an unknown id gives: insert, delete, replace or swap.
 
-    Known ids are indexed whole and with each single character left out, together with the position of
-    that gap. Unknown ids probe this index with the edits that lead to a length in use, and every pair
-    that the equi-join finds is a true result.
+    Known ids are indexed whole, as gap 0, and with the character at each ``gap`` left out. Unknown ids
+    probe this index with the edits that lead to a length in use. The join compares hashes of gap and
+    remaining text, so that, but for collisions, which are removed, every pair that it finds is a result.
     """
-    known, typed, gap, whole = F.col("suggested_id"), F.col("card_id"), F.col("gap"), F.lit(0)
+    known, typed, gap, at, edit = map(F.col, ["suggested_id", "card_id", "gap", "position", "edit"])
+    rest_of_known = F.when(gap == 0, known).otherwise(without_character(known, gap))
     index = (
         known_cards.select(F.col("card_id").alias("suggested_id"))
-        .withColumn("gap", F.explode(F.sequence(whole, F.length(known))))
-        .withColumn("rest", F.when(gap == whole, known).otherwise(without_character(known, gap)))
+        .withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(known))))
+        .select(F.xxhash64(gap, rest_of_known).alias("key"), known, gap)
     )
 
-    at, length = F.col("position"), F.length(typed)
-    known_lengths = known_cards.agg(F.collect_set(F.length("card_id"))).first()[0]
+    length, known_lengths = F.length(typed), known_cards.agg(F.collect_set(F.length("card_id"))).first()[0]
     grows, stays, shrinks = ((length + change).isin(known_lengths) for change in (1, 0, -1))
-    unknown = unknown_card_counts(feed.filter(grows | stays | shrinks), known_cards)
-
-    def probe(edit: str, possible: Column, gap_at: Column, rest: Column) -> Column:
-        return F.when(possible, F.struct(F.lit(edit).alias("edit"), gap_at.alias("gap"), rest.alias("rest")))
-
-    edits = F.array(
-        probe("insert", grows, at, typed),
-        probe("delete", shrinks & (at <= length), whole, without_character(typed, at)),
-        probe("replace", stays & (at <= length), at, without_character(typed, at)),
-        probe("swap", stays & (at < length), whole, swap_characters(typed, at)),
+    possible = {
+        "insert": grows,
+        "delete": shrinks & (at <= length),
+        "replace": stays & (at <= length),
+        "swap": stays & (at < length),
+    }
+    sought_gap = F.when(edit.isin("insert", "replace"), at).otherwise(0)
+    sought_rest = (
+        F.when(edit == "insert", typed)
+        .when(edit == "swap", swap_characters(typed, at))
+        .otherwise(without_character(typed, at))
+    )
+    probes = (
+        unknown_card_counts(feed.filter(grows | stays | shrinks), known_cards)
+        .withColumn("position", F.explode(F.sequence(F.lit(1), length + 1)))
+        .withColumn("edit", F.explode(F.array(*(F.when(condition, name) for name, condition in possible.items()))))
+        .dropna(subset=["edit"])
+        .select(F.xxhash64(sought_gap, sought_rest).alias("key"), typed, at, edit)
     )
-    positions = unknown.select(typed, F.explode(F.sequence(F.lit(1), length + 1)).alias("position"))
-    probes = positions.select(typed, F.inline(edits))
-    return probes.join(index, ["gap", "rest"]).select("card_id", "suggested_id", "edit").distinct()
+    matches = probes.join(index, "key").filter(is_true((sought_gap == gap) & (sought_rest == rest_of_known)))
+    return matches.select(typed, known, edit).distinct()
 
 
 def frequent_ids(feed: DataFrame, known_cards: DataFrame, min_share: float = 0.002) -> DataFrame:
