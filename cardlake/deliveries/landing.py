@@ -1,7 +1,7 @@
 """Turning CSV files on disk into the numbered lines that the delivery jobs read.
 
 A delivery is one file whose name ends in its number, such as ``delivery-17.csv``, or a folder
-``file_id=17`` whose parts, in the order of their names, make up the file.
+``file_id=17`` whose parts, in the order of their names, make up the file. No two deliveries share a number.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window

@@ -25,6 +25,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths, relative to a folder, that match a glob pattern."""
+    if re.search(r"[*?\[\]{}\\]", folder):
+        raise ValueError(f"{folder} cannot hold a table, because Spark would read its name as a pattern")
     file_system, location = locate(spark, f"{folder}/{pattern}")
     paths = (status.getPath().toString() for status in file_system.globStatus(location) or [])
     return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths]

@@ -145,6 +145,11 @@ def test_foreign_files_are_never_overwritten(spark, tmp_path, write, target):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_a_folder_named_like_a_pattern_is_refused_and_not_read_as_empty(spark, tmp_path):
+    with pytest.raises(ValueError, match="pattern"):
+        store(spark.range(1), f"{tmp_path}/run[1]")
+
+
 def test_only_the_steps_made_inside_a_block_are_removed(spark):
     def folder_of(df) -> Path:
         return Path(urlparse(df.inputFiles()[0]).path).parent
