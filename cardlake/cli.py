@@ -31,11 +31,11 @@ def jobs_of(area: str) -> dict[str, Job]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
+def build_parser(areas: Sequence[str] = AREAS) -> argparse.ArgumentParser:
+    """A parser with one subcommand per job of the areas."""
     parser = argparse.ArgumentParser(prog="cardlake", description="Payment-card analytics and data quality on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for area in AREAS:
+    for area in areas:
         for name, job in jobs_of(area).items():
             about = inspect.getdoc(job)
             command = commands.add_parser(name, help=about.splitlines()[0], description=about)
@@ -47,9 +47,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, areas: Sequence[str] = AREAS) -> None:
     """Run the job that the arguments name and print the start of its result."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(areas).parse_args(argv))
     job, save, show = options.pop("job"), options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("cardlake").setLevel(logging.INFO)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.operators.joins import lookup_join
-from cardlake.sources.scratch import materialize
+from cardlake.sources.scratch import discard, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,10 +21,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.filter(ends[0] != ends[1]).select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     edges = materialize(edges.distinct())
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        moved = materialize(_large_star(edges))
+        superseded, edges = edges, materialize(_small_star(moved))
+        discard(superseded, moved)
     return edges
 
 
+def with_component(df: DataFrame, node: str, links: DataFrame, component: str) -> DataFrame:
+    """Add the least node that each row's ``node`` reaches through the links, itself included."""
+    roots = connected_components(links).toDF(node, component)
+    return lookup_join(df, roots, [node], "left").withColumn(component, F.coalesce(component, node))
+
+
 def trace_to_roots(parents: DataFrame) -> DataFrame:
     """``node``, ``root`` and the ``steps`` to it, for each row of a frame of unique nodes and parents.
 

@@ -1,5 +1,8 @@
 """A Spark session with the settings that the jobs run best with."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
@@ -21,3 +24,14 @@ def build_session(app_name: str = "cardlake", settings: dict[str, str] | None =
     configured = SparkContext.getOrCreate(conf).getConf()
     unset = {key: value for key, value in SQL_SETTINGS.items() if not configured.contains(key)}
     return SparkSession.builder.config(map=unset).getOrCreate()
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give one of Spark's SQL settings another value for the length of the block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

@@ -5,12 +5,17 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardlake.session import setting
 from cardlake.sources.files import locate
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _own_steps: ContextVar[list[str] | None] = ContextVar("own_steps", default=None)
+_step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,13 +45,24 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute the rows once, into Parquet files in the shared folder, and read them from there.
 
     This cuts the lineage in a way that survives the loss of executors. Unlike ``checkpoint()`` it keeps
-    column pruning and tells the next join the true size of the rows.
+    column pruning and tells the next join the true size of the rows. Nothing needs the shuffle files of the
+    computation afterwards, so Spark frees them at once instead of at some later garbage collection.
     """
-    path = new_folder(df.sparkSession, "step")
-    df.write.mode("errorifexists").parquet(path)
+    spark = df.sparkSession
+    path = new_folder(spark, "step")
+    with setting(spark, SHUFFLE_CLEANUP, "true"):
+        df.write.mode("errorifexists").parquet(path)
     if (steps := _own_steps.get()) is not None:
         steps.append(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    _step_folders[stored] = path
+    return stored
+
+
+def discard(*steps: DataFrame) -> None:
+    """Remove the files of frames that ``materialize`` returned and that nothing will read again."""
+    for step in steps:
+        _remove(step.sparkSession, _step_folders.pop(step))
 
 
 @contextmanager
@@ -62,5 +78,9 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
     finally:
         _own_steps.reset(token)
         for step in steps:
-            file_system, location = locate(spark, step)
-            file_system.delete(location, True)
+            _remove(spark, step)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = locate(spark, own_folder)
+    file_system.delete(location, True)
