@@ -54,7 +54,7 @@ def main(argv: Sequence[str] | None = None, areas: Sequence[str] = AREAS) -> Non
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("cardlake").setLevel(logging.INFO)
     spark = build_session(f"cardlake {job.__name__}")
-    with temporary_steps(spark):
+    with temporary_steps(spark, final=True):
         result = job(spark, **options)
         if save:
             result = store(result, save)

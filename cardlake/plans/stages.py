@@ -18,8 +18,8 @@ from cardlake.schemas import CLEAN_FEED
 from cardlake.sources.inputs import Inputs
 from cardlake.sources.scratch import temporary_steps
 from cardlake.sources.tables import read_table, store
-from cardlake.sources.text_files import read_csv, write_csv
-from cardlake.warehouse.typed_load import load_csv, loaded_transactions
+from cardlake.sources.text_files import read_written_csv, write_csv
+from cardlake.warehouse.typed_load import loaded_transactions
 
 
 @dataclass(frozen=True)
@@ -68,7 +68,8 @@ def quality_stage(inputs: Inputs, folder: str, as_of: date) -> Stage:
             write=lambda: write_report(report_entries(*checked), report), read=lambda: read_report(spark, report)
         ),
         "clean_transactions": Output(
-            write=lambda: write_csv(clean_rows(*checked), clean), read=lambda: read_csv(spark, clean, CLEAN_FEED)
+            write=lambda: write_csv(clean_rows(*checked), clean),
+            read=lambda: read_written_csv(spark, clean, CLEAN_FEED),
         ),
     }
 
@@ -76,7 +77,8 @@ def quality_stage(inputs: Inputs, folder: str, as_of: date) -> Stage:
 def load_stage(spark: SparkSession, folder: str) -> Stage:
     """The typed table, loaded from the CSV that the quality stage left in the folder."""
     table = loaded_transactions(spark, folder)
-    return {"loaded_transactions": Output(lambda: load_csv(table, f"{folder}/clean_transactions"), table.read)}
+    handed_over = partial(read_written_csv, spark, f"{folder}/clean_transactions", table.schema)
+    return {"loaded_transactions": Output(lambda: table.replace(handed_over()), table.read)}
 
 
 def run_stage(spark: SparkSession, stage: Stage) -> None:

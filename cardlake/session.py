@@ -6,14 +6,13 @@ from contextlib import contextmanager
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 SQL_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Lets a shuffled join skip sorting the ledger wherever the measured other side fits in a task.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Streams remember keys without a time limit, so their state belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -28,10 +27,17 @@ def build_session(app_name: str = "cardlake", settings: dict[str, str] | None =
 
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Give one of Spark's SQL settings another value for the length of the block."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
+    """Give one of Spark's SQL settings another value for the length of the block.
+
+    Threads that share the session may overlap with the same value; the one that changed it changes it back.
+    """
+    before = spark.conf.get(key, None)
+    if before != value:
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        if before is None:
+            spark.conf.unset(key)
+        elif before != value:
+            spark.conf.set(key, before)

@@ -7,6 +7,9 @@ from pyspark.sql.types import DateType, FractionalType, IntegralType, StringType
 from cardlake.functions.columns import named
 from cardlake.functions.dates import parse_date
 
+# A cast alone would also read Java's literals, such as 12d and 0x1p3.
+FRACTION = r"(?i)\A\s*(?:[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:e[+-]?[0-9]+)?|inf|infinity)|nan)\s*\z"
+
 
 def require_columns(df: DataFrame, needed: list[str], source: str) -> None:
     """Raise unless the frame has all the needed columns."""
@@ -44,6 +47,8 @@ def _convert(found: StructField, wanted: StructField, source: str) -> Column:
     fits = converted.isNotNull()
     if isinstance(found.dataType, FractionalType) and isinstance(wanted.dataType, IntegralType):
         fits = converted == value
+    elif from_text and isinstance(wanted.dataType, FractionalType):
+        fits &= value.rlike(FRACTION)
     problem = f"{source}: column {wanted.name} holds a value that is no {wanted.dataType.simpleString()}: "
     refusal = F.raise_error(F.concat(F.lit(problem), value.cast("string")))
     return F.when(value.isNull() | fits, converted).otherwise(refusal).alias(wanted.name)

@@ -5,9 +5,9 @@ import re
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-# Part files, partition folders, model folders, markers and checksums: all that a Spark write leaves.
+# Part files, partition folders, model folders, slots, markers and checksums: all that a Spark write leaves.
 SPARK_OUTPUT = re.compile(
-    r"part-\d+-.*|\w+=.*|metadata|stages|_(SUCCESS|temporary|published_\d+)|\.(spark-staging-.*|.*\.crc)"
+    r"part-\d+-.*|\w+=.*|metadata|stages|blue|green|_(SUCCESS|temporary|published_\d+)|\.(spark-staging-.*|.*\.crc)"
 )
 
 
@@ -32,6 +32,12 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths]
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes at and below the path, which must exist."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, which must not exist yet."""
     file_system, location = locate(spark, path)
@@ -43,7 +49,10 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
     file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    # The listing crosses from the JVM as one text, since a call for each of a million part files would take long.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    names = (line.rpartition("/")[2] for line in listing.splitlines())
     foreign = next((name for name in names if not SPARK_OUTPUT.fullmatch(name)), None)
     if foreign is not None:
         raise FileExistsError(f"{path} is not an earlier output and is not replaced: it holds {foreign}")

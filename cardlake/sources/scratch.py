@@ -15,6 +15,7 @@ from cardlake.sources.files import locate
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _own_steps: ContextVar[list[str] | None] = ContextVar("own_steps", default=None)
+_lasting_steps: ContextVar[list[str] | None] = ContextVar("lasting_steps", default=None)
 _step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -41,18 +42,20 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or new_folder(spark, "output")
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, lasting: bool = False) -> DataFrame:
     """Compute the rows once, into Parquet files in the shared folder, and read them from there.
 
     This cuts the lineage in a way that survives the loss of executors. Unlike ``checkpoint()`` it keeps
     column pruning and tells the next join the true size of the rows. Nothing needs the shuffle files of the
     computation afterwards, so Spark frees them at once instead of at some later garbage collection.
+
+    ``lasting`` is for frames that are kept for later use: only a final ``temporary_steps`` block removes those.
     """
     spark = df.sparkSession
     path = new_folder(spark, "step")
     with setting(spark, SHUFFLE_CLEANUP, "true"):
         df.write.mode("errorifexists").parquet(path)
-    if (steps := _own_steps.get()) is not None:
+    if (steps := (_lasting_steps if lasting else _own_steps).get()) is not None:
         steps.append(path)
     stored = spark.read.schema(df.schema).parquet(path)
     _step_folders[stored] = path
@@ -66,17 +69,18 @@ def discard(*steps: DataFrame) -> None:
 
 
 @contextmanager
-def temporary_steps(spark: SparkSession) -> Iterator[None]:
+def temporary_steps(spark: SparkSession, final: bool = False) -> Iterator[None]:
     """Remove, at the end of the block, the folders that ``materialize`` created inside it, and no others.
 
-    Frames built in the block must have been written or consumed by then.
+    Frames built in the block must have been written or consumed by then. A ``final`` block spans a whole job.
     """
     steps: list[str] = []
-    token = _own_steps.set(steps)
+    token, lasting_token = _own_steps.set(steps), _lasting_steps.set(steps if final else _lasting_steps.get())
     try:
         yield
     finally:
         _own_steps.reset(token)
+        _lasting_steps.reset(lasting_token)
         for step in steps:
             _remove(spark, step)
 

@@ -1,4 +1,4 @@
-"""CSV and JSON files. Each output is a folder of parts that are written in parallel."""
+"""CSV and JSON files. Each output is written in parallel parts and published only once it is complete."""
 
 from collections.abc import Sequence
 
@@ -9,7 +9,9 @@ from pyspark.sql.types import DataType, StructField, StructType
 from cardlake.functions.columns import named
 from cardlake.functions.csv_fields import narrowest_type
 from cardlake.sources.conform import conform
+from cardlake.sources.csv_records import read_fields
 from cardlake.sources.files import require_replaceable
+from cardlake.sources.publishing import live_folder, publish
 
 # What spreadsheets, databases and data-frame tools write for a missing value.
 COMMON_NULL_TOKENS = (
@@ -17,17 +19,10 @@ COMMON_NULL_TOKENS = (
     *("<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"),
 )
 
-# A file up to this size is read whole by one task, which allows line breaks inside quoted values.
-WHOLE_FILE_BYTES = 2**28
-
 RFC_4180 = {"header": True, "escape": '"'}
-STRICT_READ = {
-    "mode": "FAILFAST",
-    # Refuse a folder whose files disagree about the header, where Spark would go by position.
-    "enforceSchema": False,
-    # With a null token that no data contains, an empty field is null but "" stays empty text.
-    "nullValue": "\uffffcardlake\uffff",
-}
+KEEP_PADDING = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# With a null token that no data contains, an empty field is null but "" stays empty text.
+EXACT_READ = {"mode": "FAILFAST", "multiLine": True, "nullValue": "\uffffcardlake\uffff"}
 
 
 def read_csv(
@@ -41,34 +36,34 @@ def read_csv(
 
     ``null_tokens`` are read as missing in every column, and ``keep_others`` is as in ``conform``.
     """
-    text = spark.read.options(**RFC_4180, **STRICT_READ).csv(path, multiLine=not _worth_splitting(spark, path))
+    text = read_fields(spark, path)
     if null_tokens:
         text = text.select(*(F.when(~named(c).isin(*null_tokens), named(c)).alias(c) for c in text.columns))
     return conform(text, schema or _infer_schema(text), path, keep_others)
 
 
 def write_csv(df: DataFrame, path: str) -> DataFrame:
-    """Write CSV with a header in place of an earlier copy, and return what reads back from it."""
+    """Publish CSV with a header in place of an earlier copy, and return what reads back from it."""
     require_replaceable(df.sparkSession, path)
-    keep_padding = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    df.write.mode("overwrite").options(**RFC_4180, **keep_padding).csv(path)
-    return read_csv(df.sparkSession, path, df.schema)
+    publish(df.sparkSession, path, df.write.mode("overwrite").options(**RFC_4180, **KEEP_PADDING).csv)
+    return read_written_csv(df.sparkSession, path, df.schema)
+
+
+def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The current output of ``write_csv``. One task wrote each of its parts, so one task can read it."""
+    return conform(spark.read.options(**RFC_4180, **EXACT_READ).csv(live_folder(spark, path)), schema, path)
 
 
 def write_json(df: DataFrame, path: str) -> DataFrame:
-    """Write JSON Lines in place of an earlier copy, and return what reads back from it."""
+    """Publish JSON Lines in place of an earlier copy, and return what reads back from it."""
     require_replaceable(df.sparkSession, path)
-    df.write.mode("overwrite").json(path)
-    return df.sparkSession.read.schema(df.schema).json(path, mode="FAILFAST")
+    publish(df.sparkSession, path, df.write.mode("overwrite").json)
+    return read_written_json(df.sparkSession, path, df.schema)
 
 
-def _worth_splitting(spark: SparkSession, path: str) -> bool:
-    """Whether some file is large and every line is a whole record, as its paired quotes show."""
-    lines = spark.read.text(path)
-    if lines.filter(F.col("_metadata.file_size") > WHOLE_FILE_BYTES).isEmpty():
-        return False
-    quoted = lines.filter(F.col("value").contains('"'))
-    return quoted.filter(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+def read_written_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The current output of ``write_json``."""
+    return spark.read.schema(schema).json(live_folder(spark, path), mode="FAILFAST")
 
 
 def _infer_schema(text: DataFrame) -> StructType:

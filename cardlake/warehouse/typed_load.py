@@ -19,6 +19,11 @@ def load_csv(table: StoredTable, csv_path: str) -> DataFrame:
     A missing column or a value that does not fit its type refuses the load and keeps the earlier content.
     """
     table.replace(read_csv(table.spark, csv_path, table.schema))
+    return describe_load(table)
+
+
+def describe_load(table: StoredTable) -> DataFrame:
+    """The table's rows, missing ids, total amount and range of dates."""
     return table.read().agg(
         F.count("*").alias("rows_loaded"),
         F.count_if(F.col("tx_id").isNull()).alias("null_tx_ids"),

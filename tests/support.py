@@ -14,11 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cardlake.sources.publishing import live_folder
+
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def data_set(name: str) -> str:
     """The folder of one of the supplied data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 
@@ -81,6 +85,12 @@ def data_files(folder: Path | str) -> dict[str, int]:
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
 
 
+def published_lines(spark: SparkSession, output: Path) -> list[str]:
+    """The lines of the current version of a CSV or JSON output."""
+    parts = sorted(Path(live_folder(spark, str(output))).glob("part-*"))
+    return [line for part in parts for line in part.read_text().splitlines()]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -5,21 +5,23 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import duckdb
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardlake.integration.master import price_cards
+from cardlake.plans.jobs import data_quality_run
+from cardlake.plans.sql import DATA_QUALITY_RUN
 from cardlake.schemas import BIGINT, CLEAN_FEED, DATE, schema
-from cardlake.sources import text_files
 from cardlake.sources.conform import conform
 from cardlake.sources.inputs import Inputs
 from cardlake.sources.publishing import live_folder
 from cardlake.sources.scratch import materialize, shared_folder, temporary_steps
 from cardlake.sources.tables import StoredTable, read_table, store
 from cardlake.sources.text_files import COMMON_NULL_TOKENS, read_csv, write_csv, write_json
-from tests.support import assert_rows, data_files, frame, settings
+from tests.support import assert_matches_sql, assert_rows, data_files, data_set, frame, published_lines, settings
 
 DAYS = schema(day=DATE, n=BIGINT)
 MONDAY, TUESDAY = date(2026, 6, 15), date(2026, 6, 16)
@@ -29,7 +31,7 @@ MONDAY, TUESDAY = date(2026, 6, 15), date(2026, 6, 16)
 def test_text_outputs_read_back_exactly_and_replace_the_earlier_copy(spark, tmp_path, write):
     texts = [None, "", " pad ", "a,b", 'say "hi"', '""', "back\\", "a\nb", "a\r\nb", "NA", "#1", "ñ ✓", "\uffff"]
     rows = [(n, text, n / 3 * 10.0 ** (3 * n - 9), date(1 + 800 * n, 2, 28)) for n, text in enumerate(texts)]
-    rows.append((None, None, None, None))
+    rows += [(None, None, None, None), (0, "x", float("-inf"), None)]
     write(frame(spark, CLEAN_FEED, rows[:2]).repartition(2), f"{tmp_path}/out")
     assert sorted(write(frame(spark, CLEAN_FEED, rows), f"{tmp_path}/out").collect(), key=str) == sorted(
         frame(spark, CLEAN_FEED, rows).collect(), key=str
@@ -43,15 +45,49 @@ def test_csv_columns_go_by_name_and_null_tokens_are_optional(spark, tmp_path):
     assert_rows(read_csv(spark, str(path), CLEAN_FEED, COMMON_NULL_TOKENS, True), [(7, None, 4.0, MONDAY, "x")])
 
 
-@pytest.mark.parametrize(("note", "is_split"), [("one, line", True), ("two\nlines", False)])
-def test_a_large_csv_is_split_unless_a_record_spans_lines(spark, tmp_path, monkeypatch, note, is_split):
-    path = tmp_path / "large.csv"
-    path.write_text("n,note\n" + "".join(f'{n},"{note}"\n' for n in range(300)))
-    monkeypatch.setattr(text_files, "WHOLE_FILE_BYTES", 1000)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+@pytest.mark.parametrize("note", ["one, line", "two\nlines", 'a\r\n\n""b""\n' + "longer than a split\n" * 120])
+def test_a_csv_is_read_in_many_tasks_even_if_records_span_lines(spark, tmp_path, note):
+    path, notes = tmp_path / "large.csv", [note if n % 60 == 1 else f"plain {n}" for n in range(300)]
+    path.write_text("n,note\n" + "".join(f'{n},"{text}"\n' for n, text in enumerate(notes)), newline="")
+    small_tasks = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, small_tasks):
         rows = read_csv(spark, str(path))
-        assert_rows(rows, [(n, note) for n in range(300)])
-        assert (rows.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+    assert_rows(rows, [(n, text.replace('""', '"')) for n, text in enumerate(notes)])
+    assert len(rows.inputFiles()) > 3
+
+
+@pytest.mark.parametrize("split_bytes", ["9", "1m"])
+@pytest.mark.parametrize(
+    "text", ["n,s\n1,Blocked\r\n2,\r\n", "n,s\r\n1,Blocked\n2,", '\ufeff"n",s\n1,Blocked\n   \n\n2,\n']
+)
+def test_line_ends_and_blank_lines_mean_the_same_at_every_size(spark, tmp_path, text, split_bytes):
+    (tmp_path / "cards.csv").write_text(text, newline="")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        assert_rows(read_csv(spark, f"{tmp_path}/cards.csv").select("n", "s"), [(1, "Blocked"), (2, None)])
+
+
+@pytest.mark.parametrize(("other", "complaint"), [("b,a\n1,2\n", "same one"), ('a,b\n1,"open\n', "quoting")])
+def test_parts_that_cannot_be_read_together_are_refused(spark, tmp_path, other, complaint):
+    (tmp_path / "1.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "2.csv").write_text(other)
+    with pytest.raises(ValueError, match=complaint):
+        read_csv(spark, str(tmp_path))
+
+
+def test_the_feed_as_one_split_csv_gives_the_report_of_the_parquet_table(spark, tmp_path):
+    for table in ("transactions_anomalies", "cards_processor_a", "cards_processor_b"):
+        duckdb.read_parquet(f"{data_set('sf0.01')}/{table}.parquet").write_csv(f"{tmp_path}/{table}.csv")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+        assert_matches_sql(data_quality_run(spark, str(tmp_path)), DATA_QUALITY_RUN, data_set("sf0.01"))
+
+
+@pytest.mark.parametrize("write", [write_csv, write_json])
+def test_a_failed_text_write_leaves_the_earlier_copy(spark, tmp_path, write):
+    earlier = write(spark.range(3), str(tmp_path))
+    lines = published_lines(spark, tmp_path)
+    with pytest.raises(SparkRuntimeException):
+        write(spark.range(100).filter(F.assert_true(F.col("id") < 99).isNull()), str(tmp_path))
+    assert earlier.count() == 3 and published_lines(spark, tmp_path) == lines
 
 
 def test_csv_types_are_inferred_from_all_values(spark, tmp_path):
