@@ -7,7 +7,6 @@ of zero is not negative, although cleaning removes both.
 from collections.abc import Mapping
 from datetime import date
 from decimal import Decimal
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,7 +60,7 @@ def extra_copies(df: DataFrame, name: str, keys: list[str] | None = None) -> Dat
 
     Three equal rows count as two, and missing equals missing.
     """
-    groups = nan_as_null(df).groupBy(*map(named, keys or df.columns)).agg(F.count("*").alias("_copies"))
+    groups = nan_as_null(df).groupBy(*(map(named, keys) if keys else _row_identity(df))).agg(_copies())
     return groups.agg(total(F.col("_copies") - 1).alias(name))
 
 
@@ -88,8 +87,10 @@ def row_check_counts(feed: DataFrame, known_cards: DataFrame, as_of: date) -> Da
 
 def duplicate_counts(feed: DataFrame) -> DataFrame:
     """``observed`` by ``check_name`` for the extra copies of whole rows and of transaction ids."""
-    rows, ids = extra_copies(feed, "duplicados"), extra_copies(feed, "duplicados_tx_id", ["tx_id"])
-    return reduce(DataFrame.union, (counts.unpivot([], None, "check_name", "observed") for counts in (rows, ids)))
+    versions = nan_as_null(feed).groupBy(*_row_identity(feed)).agg(_copies())
+    ids = versions.groupBy("tx_id").agg(F.sum("_copies").alias("rows"), F.count("*").alias("versions"))
+    counts = {"duplicados": total(F.col("rows") - F.col("versions")), "duplicados_tx_id": total(F.col("rows") - 1)}
+    return ids.select(as_rows(counts, "check_name", "observed"))
 
 
 def check_counts(feed: DataFrame, known_cards: DataFrame, as_of: date) -> DataFrame:
@@ -119,3 +120,20 @@ def gate_verdicts(counts: DataFrame, limits: Mapping[str, float]) -> DataFrame:
 
     verdicts = counts.agg(F.array(*(verdict(check, share) for check, share in limits.items())).alias("verdicts"))
     return verdicts.select(F.inline("verdicts"), F.array_min("verdicts.passed").alias("load_allowed"))
+
+
+def _row_identity(df: DataFrame) -> list[Column]:
+    """What tells rows apart. Undocumented text can be long, so from 32 bytes on its SHA-256 digest stands for it."""
+
+    def identity(name: str, kind: str) -> Column:
+        value = named(name)
+        if name in FEED.names or kind != "string":
+            return value
+        return F.when(F.octet_length(value) < 32, value.cast("binary")).otherwise(F.unhex(F.sha2(value, 256)))
+
+    aliases = (name if name in FEED.names else f"_other_{place}" for place, name in enumerate(df.columns))
+    return [identity(*column).alias(alias) for column, alias in zip(df.dtypes, aliases)]
+
+
+def _copies() -> Column:
+    return F.count("*").alias("_copies")

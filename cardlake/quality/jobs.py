@@ -51,7 +51,9 @@ def unknown_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 def undocumented_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the feed's undocumented columns and count the values that dropping them would lose."""
     feed = Inputs(spark, data_dir).feed
-    return checks.column_fill(feed).filter(F.col("column_name").isin(checks.undocumented_columns(feed)))
+    if not checks.undocumented_columns(feed):
+        return checks.column_fill(feed).limit(0)
+    return checks.column_fill(feed.drop(*FEED.names))
 
 
 def export_check_counts(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cardlake.functions.columns import named, nan_as_null
 from cardlake.quality import checks
 from cardlake.schemas import BIGINT, STRING, schema
-from cardlake.sources.text_files import write_json
+from cardlake.sources.text_files import read_written_json, write_json
 
 # The field names are those that the report's Spanish-speaking readers and their tools expect.
 COUNT_FIELDS = ("duplicados", "duplicados_tx_id", "fechas_futuras", "card_ids_invalidos", "montos_negativos")
@@ -61,10 +61,10 @@ def report_entries(feed: DataFrame, known_cards: DataFrame, as_of: date) -> Data
 
 
 def report_document(entries: DataFrame, pages: int = 1) -> DataFrame:
-    """The report as objects with its ten fields. One page is the whole report in one object.
+    """The report as objects of one shape at every size: its ten fields, ``page`` (from 1) and ``pages``.
 
-    Id lists grow with the feed, so they can be spread over several pages, which hold each id once. The
-    counts and the per-column fields are on the first page.
+    Id lists grow with the feed, so they are spread over the pages, which together hold each id once. The counts
+    and the per-column fields describe the whole feed and stand on every page.
     """
     field, item = F.col("report_field"), F.col("item")
 
@@ -75,9 +75,10 @@ def report_document(entries: DataFrame, pages: int = 1) -> DataFrame:
         return F.sort_array(F.collect_list(F.when(field == name, item.try_cast(item_type)))).alias(name)
 
     missing = F.sort_array(F.collect_list(F.when(field == "nulls", F.struct("item", "total"))))
-    page = F.when(field.isin(*ID_LIST_FIELDS), F.pmod(F.xxhash64(item), F.lit(pages))).otherwise(0)
+    own_page, every_page = F.array(F.pmod(F.xxhash64(item), F.lit(pages)) + 1), F.sequence(F.lit(1), F.lit(pages))
     return (
-        entries.groupBy(page.alias("page"))
+        entries.withColumn("page", F.explode(F.when(field.isin(*ID_LIST_FIELDS), own_page).otherwise(every_page)))
+        .groupBy("page", F.lit(pages).cast("bigint").alias("pages"))
         .agg(
             F.map_from_entries(missing).alias("nulls"),
             count("duplicados"),
@@ -91,7 +92,6 @@ def report_document(entries: DataFrame, pages: int = 1) -> DataFrame:
             listing("tx_ids_monto_negativo", "bigint"),
         )
         .orderBy("page")
-        .drop("page")
     )
 
 
@@ -104,4 +104,4 @@ def write_report(entries: DataFrame, path: str, entries_per_page: int = ENTRIES_
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """The entries of the report stored under ``path``."""
-    return spark.read.schema(ENTRIES).json(f"{path}/entries", mode="FAILFAST")
+    return read_written_json(spark, f"{path}/entries", ENTRIES)

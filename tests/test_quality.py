@@ -12,7 +12,7 @@ from cardlake.functions.dates import parse_date
 from cardlake.quality import amount_limits, card_ids, checks, cleaning, diagnostics, jobs, report
 from cardlake.schemas import CARDS, FEED, LEDGER, STRING, schema
 from cardlake.sources.tables import read_table
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, published_lines
 
 
 def test_dates_must_be_real_and_written_exactly(spark):
@@ -47,16 +47,16 @@ def test_any_undocumented_columns_are_reported_and_cleaned_away(spark, extra):
     assert cleaning.rejected_rows(feed, known, BUSINESS_DATE).columns == [*feed.columns, "reasons"]
 
 
-def test_long_id_lists_are_paged_without_loss(awkward, tmp_path):
-    entries = report.report_entries(awkward.feed, awkward.known_cards, BUSINESS_DATE)
-    stored = report.write_report(entries, str(tmp_path), entries_per_page=10).collect()
-    parts = sorted((tmp_path / "document").glob("part-*"))
-    first, *later = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
+@pytest.mark.parametrize(("negatives", "page_count"), [(10, 1), (150_000, 2)])
+def test_the_document_has_one_shape_and_complete_lists_at_every_size(spark, tmp_path, negatives, page_count):
+    feed = spark.range(negatives).selectExpr("id AS tx_id", "'A1' AS card_id", "-1d AS amount", "'x' AS tx_date")
+    entries = report.report_entries(feed, frame(spark, "card_id STRING", [("A1",)]), BUSINESS_DATE)
+    report.write_report(entries, str(tmp_path))
+    pages = [json.loads(line) for line in published_lines(spark, tmp_path / "document")]
 
-    assert len(first) == 10 and later and not any("duplicados" in page for page in later)
-    for field in report.ID_LIST_FIELDS:
-        listed = [str(item) for page in (first, *later) for item in page[field]]
-        assert sorted(listed) == sorted(row["item"] for row in stored if row["report_field"] == field)
+    assert [(page["page"], page["pages"]) for page in pages] == [(n + 1, page_count) for n in range(page_count)]
+    assert all(len(page) == 12 and page["montos_negativos"] == negatives for page in pages)
+    assert sorted(tx_id for page in pages for tx_id in page["tx_ids_monto_negativo"]) == list(range(negatives))
 
 
 def test_gate_limits_are_per_check_and_inclusive(spark):

@@ -1,4 +1,4 @@
-"""A portfolio of ten customers, delivered as CSV files, with results that were worked out by hand."""
+"""A portfolio of ten customers, delivered as CSV files. Inputs and expected results are those of FIXTURES.md."""
 
 import json
 from datetime import date
@@ -12,9 +12,9 @@ from cardlake.integration import jobs as integration
 from cardlake.plans import jobs as plans
 from cardlake.rules import jobs as rules
 from cardlake.sources.tables import read_table
-from tests.support import assert_rows
+from tests.support import assert_rows, published_lines
 
-# The input files. The last one is a feed that is made up to be dirty.
+# The input files. The last one is a sample feed whose defects are deliberate.
 CSV_FILES = {
     "customers": """
         customer_id,full_name,segment,register_date
@@ -195,7 +195,8 @@ def test_rules(spark, csv_dir):
 def test_quality_batch_writes_one_report_object_and_the_clean_row(spark, csv_dir, tmp_path):
     assert plans.data_quality_run(spark, csv_dir, str(tmp_path)).collect() == [(20, 1)]
 
-    (report,) = map(json.loads, _lines(tmp_path / "quality_report" / "document"))
+    (report,) = map(json.loads, published_lines(spark, tmp_path / "quality_report" / "document"))
+    assert (report.pop("page"), report.pop("pages")) == (1, 1)
     assert report == {
         "nulls": {"card_id": 4, "amount": 5, "tx_date": 9, "extra_column": 9},
         "duplicados": 0,
@@ -208,14 +209,11 @@ def test_quality_batch_writes_one_report_object_and_the_clean_row(spark, csv_dir
         "montos_negativos": 9,
         "tx_ids_monto_negativo": [9003, 9004, 9005, 9007, 9009, 9011, 9012, 9013, 9017],
     }
-    assert _lines(tmp_path / "clean_transactions") == ["tx_id,card_id,amount,tx_date", "9019,B2003,50.0,2023-01-10"]
+    clean = published_lines(spark, tmp_path / "clean_transactions")
+    assert clean == ["tx_id,card_id,amount,tx_date", "9019,B2003,50.0,2023-01-10"]
 
 
 def test_full_batch_loads_the_clean_row(spark, csv_dir, tmp_path):
     counts = dict(plans.full_batch_run(spark, csv_dir, str(tmp_path)).drop("stage").collect())
     assert (counts["orphan_transactions"], counts["cards_financial_master"]) == (0, 10)
     assert_rows(read_table(spark, f"{tmp_path}/loaded_transactions"), [(9019, "B2003", 50.0, date(2023, 1, 10))])
-
-
-def _lines(folder: Path) -> list[str]:
-    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
