@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.columns import total
 
-HISTORY_DAYS = 364
 LEVEL_DAYS = 28
 # A day of the month starts out with this many ordinary days behind it, which damps a short history.
 PRIOR_DAYS = 3
@@ -18,20 +17,20 @@ def forecast_daily_counts(daily: DataFrame, learn_until: date, horizon_days: int
 
     ``daily`` holds tx_count by card_type and tx_date. The forecast is a weekday profile times a factor
     for the day of the month, which catches paydays, scaled to each network's level in the last four weeks.
-    Profile and factors are learnt from all networks together, as small ones have too few rows for their own.
+    Profile and factors are learnt from the whole history of all networks together, as small ones have too few rows
+    for their own.
     """
     day = F.col("tx_date")
     history = daily.filter(day <= learn_until)
-    span = F.sequence(F.lit(learn_until - timedelta(HISTORY_DAYS - 1)), F.lit(learn_until + timedelta(horizon_days)))
-    networks = history.select("card_type").distinct()
+    networks = history.select("card_type").distinct().withColumn("first_day", history.agg(F.min(day)).scalar())
+    span = F.sequence("first_day", F.lit(learn_until + timedelta(horizon_days)))
     calendar = networks.select("card_type", F.explode(span).alias("tx_date"), F.lit(True).alias("wanted"))
-    first_day = history.agg(F.min(day)).scalar()
     days = (
         calendar.unionByName(daily, allowMissingColumns=True)
         .groupBy("card_type", "tx_date")
         .agg(total("tx_count").alias("actual"), F.bool_or("wanted").alias("wanted"))
         .filter("wanted")
-        .withColumn("seen", F.when(day.between(first_day, learn_until), F.col("actual")))
+        .withColumn("seen", F.when(day <= learn_until, F.col("actual")))
     )
 
     seen, usual, shape = F.col("seen"), F.col("usual"), F.col("shape")

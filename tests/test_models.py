@@ -126,11 +126,28 @@ def test_the_forecast_repeats_a_weekly_pattern_and_ignores_later_days(spark):
     assert_rows(forecast, [(None, day, 999, 10.0 * day.isoweekday()) for day in ahead])
 
 
+def test_the_forecast_learns_from_days_of_any_age(spark):
+    cutoff = date(2026, 5, 20)
+
+    def forecast(oldest_count: int) -> list:
+        counts = [("Norte", cutoff - timedelta(n), oldest_count if n == 500 else 10) for n in range(501)]
+        return sorted(forecast_daily_counts(frame(spark, DAILY_COUNTS, counts), cutoff, horizon_days=7).collect())
+
+    assert max(row["forecast"] for row in forecast(1000)) > 1.5 * max(row["forecast"] for row in forecast(10))
+
+
 def test_every_clean_row_gets_a_finite_anomaly_score(spark, any_dir):
     scored = jobs.transaction_anomaly_scores(spark, any_dir).filter("anomaly_score BETWEEN 0 AND 1e6")
     assert_matches_sql(scored.select(*CLEAN_FEED.names), CLEAN_TRANSACTIONS, any_dir)
 
 
+def test_reviewed_fraud_scores_above_reviewed_genuine_charges(spark):
+    reviews = run_sql("SELECT DISTINCT tx_id, card_id, verdict FROM fraud_reviews", data_set("sf0.1")).to_pandas()
+    scored = jobs.transaction_anomaly_scores(spark, data_set("sf0.1")).toPandas().merge(reviews.dropna())
+    fraud, genuine = (scored["anomaly_score"][scored["verdict"] == name].to_numpy() for name in ("fraud", "genuine"))
+    assert (fraud[:, None] > genuine).mean() >= 0.7
+
+
 def test_planted_anomalies_stand_out_among_later_transactions(spark, tmp_path):
     draw = random.Random(0)
 
