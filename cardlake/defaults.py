@@ -7,4 +7,5 @@ as ``as_of``; the command line passes today's date unless it is told otherwise.
 from datetime import date, datetime
 
 BUSINESS_DATE = date(2026, 6, 17)
+EXTRACT_DATE = date(2025, 12, 31)
 LOAD_TIME = datetime(2026, 6, 17)

@@ -1,6 +1,7 @@
 """Who earns the reduced commission and the premium benefit, and what that does to their bills.
 
-The tariffs put no figure on either benefit, so their sizes are parameters.
+A benefit's prices are kept per product in the benefit terms. Of several offers the lowest counts, and none ever
+raises a price above the tariff. Products without any offer get general discounts, which are parameters.
 """
 
 from datetime import date
@@ -15,9 +16,11 @@ from cardlake.integration.master import CARD_KEY
 from cardlake.operators.joins import lookup_join
 from cardlake.operators.merge import latest_per_key
 from cardlake.quality.cleaning import plausible_rows
-from cardlake.sources.scratch import materialize
 
 HIGH_USAGE = 20
+PRICES = ["interest_rate", "commission", "insurance_fee"]
+PRODUCT = ["processor", "card_type_raw"]
+DEAREST_LAST = ["monthly_total_cost", *PRICES, "card_type", "card_type_raw"]
 
 
 def is_bronze() -> Column:
@@ -49,32 +52,46 @@ def premium_customers(customers: DataFrame, cards: DataFrame, at_least: int = 2)
     return gold.join(holders, "customer_id", "left_semi").select("customer_id", "full_name")
 
 
-def monthly_bills(priced: DataFrame, usage: DataFrame, discount: float, more_than: int = HIGH_USAGE) -> DataFrame:
-    """One bill per processor card for every month in which any card was used.
+def monthly_bills(
+    priced: DataFrame,
+    usage: DataFrame,
+    terms: DataFrame,
+    period: tuple[date, date],
+    discount: float,
+    more_than: int = HIGH_USAGE,
+) -> DataFrame:
+    """One bill per processor card for every month that the period touches, used or not, from its month of issue.
 
-    A card that the master holds several times is billed once, at its highest price. In a month with more
-    than so many transactions a bronze card's commission falls by the ``discount`` share. A card without a
-    complete tariff gets a bill without an amount, so that it is noticed.
+    A card whose every status is CLOSED is not billed. One that the master holds several times is billed once, at its
+    highest price. In a month with more than so many transactions a bronze card gets its ``high_usage`` terms, or
+    else ``discount`` off its commission. Without a complete tariff a bill has no amount, so that it is noticed.
     """
-    terms = F.struct("monthly_total_cost", "interest_rate", "commission", "insurance_fee", "card_type")
+    first_month, last_month = (day.replace(day=1) for day in period)
+    if first_month > last_month:
+        raise ValueError("the billing period ends before it begins")
+    issued = F.min(month_of("issue_date")) if "issue_date" in priced.columns else F.lit(None)
     accounts = (
         priced.dropna(subset=["card_id"])
         .groupBy(*CARD_KEY)
-        .agg(F.max(terms).alias("terms"), F.bool_or(is_true(is_bronze())).alias("bronze"))
-        .select(*CARD_KEY, "bronze", "terms.*")
+        .agg(
+            F.max(F.struct(*DEAREST_LAST)).alias("tariff"),
+            F.bool_or(is_true(is_bronze())).alias("bronze"),
+            F.bool_and(F.col("status").eqNullSafe("CLOSED")).alias("closed"),
+            F.greatest(issued, F.lit(first_month)).alias("billed_from"),
+        )
+        .filter(~F.col("closed") & (F.col("billed_from") <= last_month))
+        .select(*CARD_KEY, "bronze", "billed_from", "tariff.*")
     )
-    used = materialize(usage.join(priced.select("card_id").distinct(), "card_id", "left_semi"))
-    months = used.select("month").distinct().agg(F.collect_list("month")).scalar()
     uses = F.map_from_entries(F.collect_list(F.struct("month", "tx_mes")))
-    by_month = used.groupBy("card_id").agg(uses.alias("uses"))
+    by_month = usage.filter(F.col("month").between(first_month, last_month)).groupBy("card_id").agg(uses.alias("uses"))
 
     tx_count = F.coalesce(F.try_element_at("uses", "month"), F.lit(0))
     reduced = F.col("bronze") & (tx_count > more_than)
-    commission = F.when(reduced, _less(F.col("commission"), discount)).otherwise(F.col("commission"))
+    billed = {price: F.when(reduced, F.col(f"benefit_{price}")).otherwise(F.col(price)) for price in PRICES}
     return (
-        accounts.join(by_month, "card_id", "left")
-        .withColumn("months", months)
-        .withColumn("month", F.explode("months"))
+        with_benefit_prices(accounts, terms, "high_usage", commission=discount)
+        .join(by_month, "card_id", "left")
+        .withColumn("month", F.explode(F.sequence("billed_from", F.lit(last_month), F.expr("INTERVAL 1 MONTH"))))
         .select(
             *CARD_KEY,
             "month",
@@ -82,30 +99,27 @@ def monthly_bills(priced: DataFrame, usage: DataFrame, discount: float, more_tha
             tx_count.alias("tx_count"),
             reduced.alias("reduced"),
             F.col("commission").alias("list_commission"),
-            commission.alias("billed_commission"),
+            billed["commission"].alias("billed_commission"),
             F.col("monthly_total_cost").alias("list_cost"),
-            monthly_cost(F.col("interest_rate"), commission, F.col("insurance_fee")).alias("billed_cost"),
+            monthly_cost(**billed).alias("billed_cost"),
         )
     )
 
 
 def premium_prices(
-    priced: DataFrame, premium: DataFrame, commission_discount: float, rate_discount: float
+    priced: DataFrame, premium: DataFrame, terms: DataFrame, commission_discount: float, rate_discount: float
 ) -> DataFrame:
     """List and premium price of each processor card that a premium customer holds.
 
-    Commission and interest rate fall by the given shares. A card that the master holds several times for
-    one customer is priced once, from its highest list price.
+    A card gets its ``premium`` terms, or else the discounts off commission and interest rate. A card that the master
+    holds several times for one customer is priced once, from its highest list price.
     """
     held = lookup_join(priced.dropna(subset=["card_id"]), premium.select("customer_id"), ["customer_id"], "left_semi")
-    holding = ["customer_id", *CARD_KEY]
-    terms = ["monthly_total_cost", "interest_rate", "commission", "insurance_fee", "card_type", "status"]
-    premium_cost = monthly_cost(
-        _less(F.col("interest_rate"), rate_discount),
-        _less(F.col("commission"), commission_discount),
-        F.col("insurance_fee"),
-    )
-    return latest_per_key(held.select(*holding, *terms), holding, terms).select(
+    holding, tariff = ["customer_id", *CARD_KEY], [*DEAREST_LAST, "status"]
+    dearest = latest_per_key(held.select(*holding, *tariff), holding, tariff)
+    premium_cost = monthly_cost(*(F.col(f"benefit_{price}") for price in PRICES))
+    discounts = {"commission": commission_discount, "interest_rate": rate_discount}
+    return with_benefit_prices(dearest, terms, "premium", **discounts).select(
         *holding,
         "card_type",
         "status",
@@ -115,6 +129,24 @@ def premium_prices(
     )
 
 
+def with_benefit_prices(cards: DataFrame, terms: DataFrame, benefit: str, **discounts: float) -> DataFrame:
+    """Add ``benefit_<price>`` for each of a card's three prices; ``discounts`` are the shares for other products."""
+    offers = (
+        terms.filter(F.col("benefit") == benefit)
+        .dropna(how="all", subset=PRICES)
+        .groupBy(*PRODUCT)
+        .agg(F.struct(*(F.min(price).alias(price) for price in PRICES)).alias("offer"))
+    )
+
+    def under_benefit(price: str) -> Column:
+        has_offer = F.col("offer").isNotNull() & F.col(price).isNotNull()
+        general = _less(F.col(price), discounts.get(price, 0))
+        return F.when(has_offer, F.least(price, f"offer.{price}")).otherwise(general)
+
+    offered = lookup_join(cards, offers, PRODUCT, "left")
+    return offered.withColumns({f"benefit_{price}": under_benefit(price) for price in PRICES}).drop("offer")
+
+
 def _less(price: Column, share: float) -> Column:
     if not 0 <= share <= 1:
         raise ValueError("a discount is a share from 0 to 1")

@@ -1,16 +1,18 @@
 """The business rules as jobs over a data folder."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.defaults import BUSINESS_DATE
+from cardlake.defaults import BUSINESS_DATE, EXTRACT_DATE
 from cardlake.integration.master import CARD_KEY, price_cards, standardize
 from cardlake.rules import benefits, products
 from cardlake.sources.card_feeds import conform_feed
 from cardlake.sources.inputs import Inputs
 
+FIRST_BILLED_DAY = EXTRACT_DATE + timedelta(days=1)
+
 
 def migrate_gold(spark: SparkSession, data_dir: str, target: str = "GOLD") -> DataFrame:
     """Move processor A's gold cards to the standard gold product, except for the blocked ones."""
@@ -60,22 +62,30 @@ def premium_customers(spark: SparkSession, data_dir: str, at_least: int = 2) ->
 
 
 def reduced_commission_billing(
-    spark: SparkSession, data_dir: str, as_of: date = BUSINESS_DATE, discount: float = 0.5
+    spark: SparkSession,
+    data_dir: str,
+    billed_from: date = FIRST_BILLED_DAY,
+    as_of: date = BUSINESS_DATE,
+    discount: float = 0.5,
 ) -> DataFrame:
-    """Bill every processor card by month; busy bronze cards pay less commission, by default half."""
+    """Bill every open processor card for each month of a period; busy bronze cards pay less commission.
+
+    They pay what the benefit terms offer for their product, or else get ``discount`` off, by default half.
+    """
     inputs = Inputs(spark, data_dir)
     priced = price_cards(inputs.processor_cards, inputs.codes, inputs.tariffs)
-    return benefits.monthly_bills(priced, benefits.monthly_usage(inputs.feed, as_of), discount)
+    usage = benefits.monthly_usage(inputs.feed, as_of)
+    return benefits.monthly_bills(priced, usage, inputs.benefit_terms, (billed_from, as_of), discount)
 
 
 def premium_benefit_pricing(
     spark: SparkSession, data_dir: str, commission_discount: float = 1.0, rate_discount: float = 0.0
 ) -> DataFrame:
-    """Reprice the premium customers' processor cards; by default their commission is waived."""
+    """Reprice the premium customers' processor cards by the benefit terms, or else waive their commission."""
     inputs = Inputs(spark, data_dir)
     priced = price_cards(inputs.processor_cards, inputs.codes, inputs.tariffs)
     premium = benefits.premium_customers(inputs.customers, inputs.cards)
-    return benefits.premium_prices(priced, premium, commission_discount, rate_discount)
+    return benefits.premium_prices(priced, premium, inputs.benefit_terms, commission_discount, rate_discount)
 
 
 def _typed_extract(inputs: Inputs, processor: str) -> DataFrame:

@@ -65,26 +65,48 @@ SELECT customer_id, full_name FROM customers h
 WHERE segment = 'Gold' AND (SELECT count(*) FROM cards c WHERE c.customer_id = h.customer_id AND status = 'Active') >= 2
 """
 
-DEAREST_FIRST = "monthly_total_cost DESC, interest_rate DESC, commission DESC, insurance_fee DESC, card_type DESC"
+DEAREST_FIRST = """
+monthly_total_cost DESC, interest_rate DESC, commission DESC, insurance_fee DESC, card_type DESC, card_type_raw DESC
+"""
+
+
+def with_benefit(cards: str, benefit: str, commission_share: float) -> str:
+    """The priced cards of a statement with their commission and monthly cost under a benefit."""
+    return f"""
+    SELECT c.*, CASE WHEN c.commission IS NULL THEN NULL WHEN offered THEN least(c.commission, t.commission)
+                     ELSE c.commission * {commission_share} END AS benefit_commission,
+           if(monthly_total_cost IS NULL, NULL, least(c.interest_rate, t.interest_rate) * 1000 + benefit_commission
+                                                + least(c.insurance_fee, t.insurance_fee)) AS benefit_cost
+    FROM ({cards}) c LEFT JOIN (
+        SELECT processor, card_type_raw, min(interest_rate) AS interest_rate, min(commission) AS commission,
+               min(insurance_fee) AS insurance_fee, true AS offered
+        FROM benefit_terms
+        WHERE benefit = '{benefit}' AND coalesce(interest_rate, commission, insurance_fee) IS NOT NULL GROUP BY 1, 2
+    ) t USING (processor, card_type_raw)
+    """
+
 
 REDUCED_COMMISSION_BILLING = f"""
-WITH card_months AS (
-    SELECT *, unnest((SELECT list(DISTINCT month) FROM ({CLEAN_MONTHLY_USAGE}))) AS month
-    FROM (
-        SELECT *, bool_or({IS_BRONZE} IS TRUE) OVER card AS bronze
-        FROM ({priced(STANDARDIZE_CODES)}) WHERE card_id IS NOT NULL WINDOW card AS (PARTITION BY processor, card_id)
-        QUALIFY row_number() OVER (card ORDER BY {DEAREST_FIRST}) = 1
-    )
+WITH accounts AS (
+    SELECT *, bool_or({IS_BRONZE} IS TRUE) OVER card AS bronze, min(issue_date) OVER card AS issued
+    FROM ({with_benefit(priced(STANDARDIZE_CODES), "high_usage", 0.5)})
+    WHERE card_id IS NOT NULL WINDOW card AS (PARTITION BY processor, card_id)
+    QUALIFY row_number() OVER (card ORDER BY {DEAREST_FIRST}) = 1
+        AND bool_or(status IS DISTINCT FROM 'CLOSED') OVER card
+), card_months AS (
+    FROM accounts, (SELECT make_date(2026, unnest(range(1, 7)), 1) AS month)
+    WHERE issued IS NULL OR issued <= last_day(month)
 )
 SELECT processor, card_id, month, card_type, coalesce(tx_mes, 0) AS tx_count, bronze AND tx_count > 20 AS reduced,
-       commission AS list_commission, if(reduced, commission / 2, commission) AS billed_commission,
-       monthly_total_cost AS list_cost, monthly_total_cost - commission + billed_commission AS billed_cost
+       commission AS list_commission, if(reduced, benefit_commission, commission) AS billed_commission,
+       monthly_total_cost AS list_cost, if(reduced, benefit_cost, monthly_total_cost) AS billed_cost
 FROM card_months LEFT JOIN ({CLEAN_MONTHLY_USAGE}) USING (card_id, month)
 """
 
 PREMIUM_BENEFIT_PRICING = f"""
 SELECT customer_id, processor, card_id, card_type, status, monthly_total_cost AS list_cost,
-       monthly_total_cost - commission AS premium_cost, list_cost - premium_cost AS saving
-FROM ({priced(STANDARDIZE_CODES)}) SEMI JOIN ({PREMIUM_CUSTOMERS}) USING (customer_id) WHERE card_id IS NOT NULL
+       benefit_cost AS premium_cost, list_cost - premium_cost AS saving
+FROM ({with_benefit(priced(STANDARDIZE_CODES), "premium", 0)})
+SEMI JOIN ({PREMIUM_CUSTOMERS}) USING (customer_id) WHERE card_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY customer_id, processor, card_id ORDER BY {DEAREST_FIRST}, status DESC) = 1
 """

@@ -50,6 +50,7 @@ CARD_NOTICES = schema(
 TARIFFS = schema(
     processor=STRING, card_type_raw=STRING, interest_rate=DOUBLE, commission=DOUBLE, insurance_fee=DOUBLE
 )
+BENEFIT_TERMS = schema(TARIFFS, benefit=STRING)
 PRODUCT_RULES = schema(
     rule_id=BIGINT,
     processor=STRING,

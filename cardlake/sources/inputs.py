@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from cardlake import schemas
 from cardlake.sources import files
 from cardlake.sources.card_feeds import code_lookup, known_card_ids, unify_processors
-from cardlake.sources.conform import conform
+from cardlake.sources.conform import conform, empty_frame
 from cardlake.sources.text_files import COMMON_NULL_TOKENS, read_csv
 
 PROCESSORS = ("A", "B")
@@ -68,6 +68,14 @@ class Inputs:
         """Prices by processor and raw card type."""
         return self._read(["financial_rules"], schemas.TARIFFS)
 
+    @cached_property
+    def benefit_terms(self) -> DataFrame:
+        """The prices offered under each benefit, by processor and raw card type. The table may be absent."""
+        try:
+            return self._read(["benefit_terms"], schemas.BENEFIT_TERMS)
+        except FileNotFoundError:
+            return empty_frame(self.spark, schemas.BENEFIT_TERMS)
+
     @cached_property
     def product_rules(self) -> DataFrame:
         """Reclassification rules; a lower rule_id goes first."""

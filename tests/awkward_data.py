@@ -23,6 +23,7 @@ SCHEMAS = {
     "feed_lines": schemas.FEED_LINES,
     "equivalence_table_extended": schemas.equivalences(("A", "B")),
     "financial_rules": schemas.TARIFFS,
+    "benefit_terms": schemas.BENEFIT_TERMS,
     "product_rules": schemas.PRODUCT_RULES,
 }
 
@@ -69,6 +70,8 @@ EQUIVALENCES = [
     ("card_type", "FLEET_A", "YOUTH_B", "FLEET"),
     ("card_type", "FLEET_A", "YOUTH_B", "FLEET"),
     ("card_type", "GOLD_A", "YOUTH_B", None),
+    ("card_type", "PILOT_A", None, "PILOT"),
+    ("status", "ENDED_A", None, "CLOSED"),
     ("status", "OPEN_A", "LIVE_B", "ACTIVE"),
     ("status", "BLOCKED_A", "FROZEN_B", "BLOCKED"),
     ("status", "LOST_A", "FROZEN_B", "BLOCKED"),
@@ -88,6 +91,16 @@ TARIFFS = [
     ("B", "YOUTH_B", 0.028, 1.0, 1.0),
     ("b", "SILVER_B", 0.035, 8.0, 3.0),
     (None, None, 0.01, 1.0, 1.0),
+    ("B", None, 0.001, 0.5, 0.5),
+]
+BENEFIT_TERMS = [
+    ("A", "BRONZE_A", None, 3.0, None, "high_usage"),
+    ("A", "BRONZE_A", 0.9, 5.0, 1.0, "high_usage"),
+    ("B", "BRONZE_B", None, None, None, "high_usage"),
+    ("B", "BRONZE_B", 0.0, 0.0, 0.0, "High_Usage"),
+    ("A", "GOLD_A", 0.02, None, 0.0, "premium"),
+    ("B", "SILVER_B", 0.02, 1.0, 1.0, "premium"),
+    ("B", None, 0.0, 0.0, 0.0, "premium"),
 ]
 PRODUCT_RULES = [
     (40, "B", None, "FROZEN_B", date(2020, 1, 1), "VINTAGE"),
@@ -148,6 +161,7 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
         "feed_lines": _deliveries(draw),
         "equivalence_table_extended": EQUIVALENCES,
         "financial_rules": TARIFFS,
+        "benefit_terms": BENEFIT_TERMS,
         "product_rules": PRODUCT_RULES,
     }
 

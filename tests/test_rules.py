@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from cardlake.rules import jobs
-from tests.awkward_data import EQUIVALENCES, TARIFFS, write_tables
+from tests.awkward_data import BENEFIT_TERMS, EQUIVALENCES, TARIFFS, write_tables
 from tests.support import assert_rows
 
 MAY, JUNE = date(2026, 5, 1), date(2026, 6, 1)
@@ -39,7 +39,7 @@ def test_high_usage_takes_21_transactions_in_one_month(spark, data_dir):
 
 
 def test_every_card_is_billed_once_a_month_and_only_the_busy_bronze_month_is_reduced(spark, data_dir):
-    bills = jobs.reduced_commission_billing(spark, data_dir, discount=0.25)
+    bills = jobs.reduced_commission_billing(spark, data_dir, billed_from=MAY, discount=0.25)
     list_costs = {"AT_20": 51.0, "AT_21": 51.0, "SPREAD": 51.0, "GOLD": 47.0, "UNPRICED": None}
     expected = {(card, month): cost for card, cost in list_costs.items() for month in (MAY, JUNE)}
     expected["AT_21", MAY] = 49.0
@@ -47,6 +47,25 @@ def test_every_card_is_billed_once_a_month_and_only_the_busy_bronze_month_is_red
     assert_rows(bills.filter("reduced").select("tx_count", "list_commission", "billed_commission"), [(21, 8.0, 6.0)])
 
 
+def test_bills_follow_the_period_and_the_life_of_the_card_and_use_the_benefit_terms(spark, tmp_path):
+    april = date(2026, 4, 1)
+    tables = {
+        "cards_processor_a": [("BUSY", 1, "BRONZE_A", "OPEN_A"), ("CLOSED", 1, "GOLD_A", "ENDED_A")],
+        "cards_processor_b": [
+            ("NEW", 1, "YOUTH_B", "FROZEN_B", date(2026, 5, 31)),
+            ("UNISSUED", 1, "YOUTH_B", "LIVE_B", date(2026, 7, 1)),
+        ],
+        "transactions_anomalies": [(1, "BUSY", 1.0, day, None) for day in ["2016-03-03", *["2026-06-02"] * 21]],
+        "equivalence_table_extended": EQUIVALENCES,
+        "financial_rules": TARIFFS,
+        "benefit_terms": BENEFIT_TERMS,
+    }
+    bills = jobs.reduced_commission_billing(spark, write_tables(tmp_path, tables), billed_from=april)
+    # In June the tariff's own rate stays, and the lowest offers of 3 and 1 replace its commission and fee.
+    busy = [("BUSY", april, 51.0), ("BUSY", MAY, 51.0), ("BUSY", JUNE, 44.0)]
+    assert_rows(bills.select("card_id", "month", "billed_cost"), [*busy, ("NEW", MAY, 30.0), ("NEW", JUNE, 30.0)])
+
+
 def test_only_gold_customers_with_two_active_cards_get_premium_prices(spark, data_dir):
     assert_rows(jobs.premium_customers(spark, data_dir), [(1, "two active")])
     prices = jobs.premium_benefit_pricing(spark, data_dir, commission_discount=0.5, rate_discount=0.1)
