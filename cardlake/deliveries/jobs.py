@@ -52,6 +52,7 @@ def merge_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None
     with temporary_steps(spark):
         for lines in successive_loads(_lines(spark, data_dir), "file_id", loads):
             merged.merge(lines)
+    merged.transactions.compact()
     return merged.transactions.read()
 
 

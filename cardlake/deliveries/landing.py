@@ -1,14 +1,14 @@
 """Turning CSV files on disk into the numbered lines that the delivery jobs read.
 
 A delivery is one file whose name ends in its number, such as ``delivery-17.csv``, or a folder
-``file_id=17`` whose parts, in the order of their names, make up the file. No two deliveries share a number.
+``file_id=17`` whose parts, in the order of their names, make up the file. Two deliveries with one number fail
+the job, because neither could be told from a part or a repeat of the other.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlake.operators.joins import lookup_join
-from cardlake.operators.sizing import measured
 from cardlake.sources.scratch import materialize
 
 PART_OF_FOLDER = r"(/file_id=(-?[0-9]+))/[^/]+$"
@@ -29,6 +29,12 @@ def delivery_of(path: Column) -> Column:
     return F.regexp_replace(path, PART_OF_FOLDER, "$1")
 
 
+def unique_file_id(one_delivery: Column, other_delivery: Column) -> Column:
+    """``file_id``, given the least and the greatest delivery that have it; if they differ, the job fails."""
+    problem = F.format_string("the deliveries %s and %s have the same file number", one_delivery, other_delivery)
+    return F.when(one_delivery != other_delivery, F.raise_error(problem)).otherwise(F.col("file_id"))
+
+
 def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """The lines of all deliveries at or below the paths, as file_id, line_no and line.
 
@@ -46,12 +52,14 @@ def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
             F.col("value").alias("line"),
         )
     )
-    lines_through = F.sum("lines").over(Window.partitionBy("file_id").orderBy(*split))
+    same_number, delivery = Window.partitionBy("file_id"), delivery_of(F.col("path"))
+    file_id = unique_file_id(F.min(delivery).over(same_number), F.max(delivery).over(same_number))
+    lines_through = F.sum("lines").over(same_number.orderBy(*split))
     shifts = (
         rows.groupBy(*split)
         .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
         .withColumn("file_id", file_id_of(F.col("path")))
-        .select(*split, "file_id", (lines_through - F.col("last_serial")).alias("shift"))
+        .select(*split, file_id.alias("file_id"), (lines_through - F.col("last_serial")).alias("shift"))
     )
-    numbered = lookup_join(rows, measured(shifts), split)
+    numbered = lookup_join(rows, materialize(shifts), split)
     return numbered.select("file_id", (F.col("serial") + F.col("shift")).alias("line_no"), "line")

@@ -18,10 +18,6 @@ from cardlake.sources.tables import StoredTable
 VERDICTS = schema(file_id=BIGINT, records=BIGINT, clean_records=BIGINT, accepted=BOOLEAN)
 QUARANTINED_LINES = schema(FEED_LINES, reasons=STRING)
 
-# Ids that were issued around the same time share a bucket, so a delivery touches few of the buckets.
-ID_RANGE_BITS = 30
-ID_BUCKETS = 4096
-
 
 class GatedLoad:
     """Loads the clean records of good files and holds bad files back whole.
@@ -72,8 +68,7 @@ class MergedDeliveries:
 
     def __init__(self, spark: SparkSession, folder: str):
         merged = schema(FEED, file_id=BIGINT, line_no=BIGINT)
-        id_range = F.shiftright("tx_id", ID_RANGE_BITS)
-        self.transactions = KeyedTable(spark, f"{folder}/transactions", merged, ["tx_id"], ID_BUCKETS, id_range)
+        self.transactions = KeyedTable(spark, f"{folder}/transactions", merged, ["tx_id"])
         self.quarantine = StoredTable(spark, f"{folder}/quarantine", QUARANTINED_LINES, "file_id")
 
     def merge(self, lines: DataFrame) -> None:

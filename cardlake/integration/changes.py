@@ -27,7 +27,6 @@ from cardlake.sources.scratch import materialize, temporary_steps
 
 NOTICE_ORDER = ["changed_at", "update_id"]
 CARD_STATE = ["customer_id", "card_type_raw", "status_raw"]
-CARD_BUCKETS = 16
 
 
 def timed(notices: DataFrame) -> DataFrame:
@@ -42,11 +41,9 @@ class CurrentMaster:
     or repeated notice is recognised, so loads can come in any order and any number of times.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, codes: DataFrame, tariffs: DataFrame, buckets: int = CARD_BUCKETS
-    ):
+    def __init__(self, spark: SparkSession, path: str, codes: DataFrame, tariffs: DataFrame):
         stored = schema(PRICED_CARDS, update_id=BIGINT, changed_at=TIMESTAMP, removed=BOOLEAN)
-        self._table = KeyedTable(spark, path, stored, CARD_KEY, buckets)
+        self._table = KeyedTable(spark, path, stored, CARD_KEY)
         self._lookups = (codes, tariffs)
 
     def exists(self) -> bool:
@@ -66,13 +63,19 @@ class CurrentMaster:
             priced = price_cards(changes.filter(~F.col("removed")), *self._lookups)
             self._table.upsert(changes, priced.unionByName(removals, allowMissingColumns=True))
 
+    def compact(self) -> None:
+        """Fold the applied loads into the table, once there are enough of them to slow its readers."""
+        self._table.compact()
+
     def read(self) -> DataFrame:
         """The cards on the books; ``update_id`` is null for rows that still come from the extracts."""
         return self._table.read().filter(~F.col("removed")).drop("removed")
 
 
-def cards_at(cards: DataFrame, notices: DataFrame, day: date) -> DataFrame:
+def cards_at(cards: DataFrame, notices: DataFrame, day: date, extracted_on: date) -> DataFrame:
     """The extracts as they stood at the end of a day, once the notices up to then had taken effect."""
+    if day < extracted_on:
+        raise ValueError(f"nothing tells how the cards stood before the extracts of {extracted_on}")
     so_far = timed(notices).filter(F.col("changed_at").cast("date") <= day)
     latest = materialize(latest_per_key(so_far, CARD_KEY, NOTICE_ORDER))
     unchanged = lookup_join(cards, latest, CARD_KEY, "left_anti").select(*CARD_KEY, *CARD_STATE)

@@ -78,14 +78,15 @@ def switch_savings(cards: DataFrame, codes: DataFrame, tariffs: DataFrame, min_s
     products that have one meet the cards.
     """
     cheapest = tariffs.groupBy(*PRODUCT_KEY).agg(F.min(tariff_cost()).alias("cost"))
-    offers = cheapest.select(F.struct(*PRODUCT_KEY).alias("other"), F.col("cost").alias("other_cost"))
+    offers = cheapest.toDF("other_processor", "other_type", "other_cost")
     equivalents = (
         codes.filter(F.col("attribute") == "card_type")
         .select("processor", F.col("raw_value").alias("card_type_raw"), F.explode("equivalents").alias("other"))
-        .filter(F.col("other.processor") != F.col("processor"))
+        .withColumns({"other_processor": F.col("other.processor"), "other_type": F.col("other.raw_value")})
+        .filter(F.col("other_processor") != F.col("processor"))
     )
     savings = (
-        equivalents.join(offers, "other")
+        equivalents.join(offers, ["other_processor", "other_type"])
         .groupBy(*PRODUCT_KEY)
         .agg(F.min("other_cost").alias("other_cost"))
         .join(cheapest.withColumnRenamed("cost", "current_cost"), PRODUCT_KEY)

@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.defaults import BUSINESS_DATE, LOAD_TIME
+from cardlake.defaults import BUSINESS_DATE, EXTRACT_DATE, LOAD_TIME
 from cardlake.functions.dates import audit_stamps
 from cardlake.functions.money import QUOTED_PRINCIPAL, monthly_cost
 from cardlake.integration import audits, changes, costs, links, master
@@ -79,7 +79,6 @@ def master_upsert(
     output_dir: str | None = None,
     rebuild: bool = True,
     loads: int = 2,
-    buckets: int = changes.CARD_BUCKETS,
 ) -> DataFrame:
     """Bring the stored master up to date with the change notices, load by load.
 
@@ -87,19 +86,22 @@ def master_upsert(
     """
     inputs = Inputs(spark, data_dir)
     path = f"{output_folder(spark, output_dir)}/current_master"
-    current = changes.CurrentMaster(spark, path, inputs.codes, inputs.tariffs, buckets)
+    current = changes.CurrentMaster(spark, path, inputs.codes, inputs.tariffs)
     if rebuild or not current.exists():
         current.load_extracts(inputs.processor_cards)
     for notices in successive_loads(inputs.notices, "update_id", loads):
         current.apply(notices)
+    current.compact()
     cards = current.read()
     return cards.select(*master.CARD_KEY, "customer_id", "card_type", "status", "monthly_total_cost", "update_id")
 
 
-def master_as_of(spark: SparkSession, data_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
-    """Reconstruct the priced cards as they stood at the end of any day, at today's tariffs."""
+def master_as_of(
+    spark: SparkSession, data_dir: str, as_of: date = BUSINESS_DATE, extracted_on: date = EXTRACT_DATE
+) -> DataFrame:
+    """Reconstruct the priced cards as they stood at the end of any day since the extracts, at today's tariffs."""
     inputs = Inputs(spark, data_dir)
-    cards = changes.cards_at(inputs.processor_cards, inputs.notices, as_of)
+    cards = changes.cards_at(inputs.processor_cards, inputs.notices, as_of, extracted_on)
     return master.price_cards(cards, inputs.codes, inputs.tariffs).select(*master.PRICED_CARDS.names)
 
 

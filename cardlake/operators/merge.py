@@ -2,15 +2,18 @@
 
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardlake import schemas
 from cardlake.operators.joins import lookup_join
 from cardlake.sources import files
+from cardlake.sources.publishing import MARKER, live_folder
 from cardlake.sources.scratch import materialize
-from cardlake.sources.tables import StoredTable, live_folder
+from cardlake.sources.tables import StoredTable
+
+LOAD = "load_number"
 
 
 def latest_per_key(df: DataFrame, keys: list[str], version: list[str]) -> DataFrame:
@@ -33,60 +36,67 @@ def successive_loads(df: DataFrame, arrival: str, count: int) -> list[DataFrame]
 
 
 class KeyedTable:
-    """A stored table that takes upserts and deletes, and rewrites only the buckets that they touch.
+    """A stored table that takes upserts and deletes at the cost of the change, whatever its own size.
 
-    Rows are put into ``buckets`` partitions by ``spread``, an expression of the keys that defaults to
-    their hash. A bucket holds as many files, written by as many tasks, as its size calls for.
+    Each load is a partition of its own, with the new rows of its keys and a marker row for each of those keys. A
+    read gives every key the rows of the last load that names it. ``compact`` folds the loads into partition 0.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        keys: list[str],
-        buckets: int,
-        spread: Column | None = None,
-    ):
-        column = f"bucket_of_{buckets}"
-        stored = files.matching(spark, live_folder(spark, path), "bucket_of_*")
-        if any(not name.startswith(f"{column}=") for name in stored):
-            raise ValueError(f"{path} was not stored in {buckets} buckets")
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str]):
         self.keys = keys
         self._columns = schema.names
-        self._bucket = F.pmod(F.xxhash64(*keys) if spread is None else spread, F.lit(buckets)).alias(column)
-        self._table = StoredTable(spark, path, schemas.schema(schema, **{column: schemas.BIGINT}), column)
+        stored = schemas.schema(schema, is_marker=schemas.BOOLEAN, **{LOAD: schemas.BIGINT})
+        self._table = StoredTable(spark, path, stored, LOAD)
+        if any(not name.startswith(f"{LOAD}=") for name in files.matching(spark, live_folder(spark, path), "*=*")):
+            raise ValueError(f"{path} holds a table that is not stored by load")
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
         return self._table.exists()
 
     def read(self) -> DataFrame:
-        """All rows."""
-        return self._table.read().select(*self._columns)
+        """All rows. Only the keys changed since the last compaction are grouped."""
+        base, changes = self._table.read([0]), self._table.read(self._loads())
+        last_loads = changes.filter("is_marker").groupBy(*self.keys).agg(F.max(LOAD).alias(LOAD))
+        current = changes.filter(~F.col("is_marker")).join(last_loads, [*self.keys, LOAD], "left_semi")
+        return lookup_join(base, last_loads, self.keys, "left_anti").unionByName(current).select(*self._columns)
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""
-        self._table.replace(rows.select(*self._columns, self._bucket))
+        self._table.replace(rows.withColumns({"is_marker": F.lit(False), LOAD: F.lit(0)}))
 
     def newer(self, changes: DataFrame, version: list[str]) -> DataFrame:
-        """Each key's latest change, unless the table holds that ``version`` of the key or a later one."""
+        """Each key's latest change, unless the table has held that ``version`` of the key or a later one."""
         latest = materialize(latest_per_key(changes, self.keys, version))
         if not self.exists():
             return latest
-        self._table.recover()
-        stored = lookup_join(self._table.read(self._buckets_of(latest)), latest, self.keys, "left_semi")
+        history = self._table.read([0, *self._loads()]).filter(~F.col("is_marker"))
+        stored = lookup_join(history, latest, self.keys, "left_semi")
         held = stored.groupBy(*self.keys).agg(F.max(F.struct(*version)).alias("_held"))
         is_newer = F.col("_held").isNull() | (F.struct(*version) > F.col("_held"))
         return materialize(latest.join(held, self.keys, "left").filter(is_newer).drop("_held"))
 
     def upsert(self, changed: DataFrame, rows: DataFrame) -> None:
-        """Delete the stored rows of the keys in ``changed``, which has each once, and insert ``rows``."""
-        buckets = self._buckets_of(changed)
-        if buckets:
-            self._table.recover()
-            kept = lookup_join(self._table.read(buckets), changed, self.keys, "left_anti")
-            self._table.replace_partitions(kept.unionByName(rows.select(*self._columns, self._bucket)), buckets)
-
-    def _buckets_of(self, rows: DataFrame) -> list[int]:
-        return self._table.partitions_of(rows.select(self._bucket))
+        """Replace the stored rows of the non-null keys in ``changed`` by ``rows``, which have only such keys."""
+        if not changed.isEmpty():
+            markers = changed.select(*self.keys, F.lit(True).alias("is_marker"))
+            load = rows.withColumn("is_marker", F.lit(False)).unionByName(markers, allowMissingColumns=True)
+            number = max(self._loads(), default=0) + 1
+            self._table.replace_partition(load.hint("rebalance"), number)
+            files.touch(self._table.spark, f"{self._folder()}/{LOAD}={number}/{MARKER}{number}")
+
+    def compact(self, min_loads: int = 8, min_share: float = 0.25) -> None:
+        """Rewrite the table if at least so many loads have come and they make up that share of its bytes."""
+        spark, folder = self._table.spark, self._folder()
+        if len(loads := self._loads()) >= min_loads:
+            load_bytes = sum(files.size(spark, f"{folder}/{LOAD}={load}") for load in loads)
+            if load_bytes >= min_share * files.size(spark, folder):
+                self.replace(self.read())
+
+    def _loads(self) -> list[int]:
+        """The complete loads since the last compaction. One that was stopped is overwritten by the next."""
+        markers = files.matching(self._table.spark, self._folder(), f"{LOAD}=*/{MARKER}*")
+        return [int(marker.rpartition(MARKER)[2]) for marker in markers]
+
+    def _folder(self) -> str:
+        return live_folder(self._table.spark, self._table.path)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardlake.integration.changes import CARD_BUCKETS, CARD_STATE, NOTICE_ORDER, timed
+from cardlake.integration.changes import CARD_STATE, NOTICE_ORDER, timed
 from cardlake.integration.master import CARD_KEY
 from cardlake.operators.merge import KeyedTable, latest_per_key
 from cardlake.schemas import CARD_NOTICES
@@ -22,10 +22,10 @@ class CardState(Stream):
 
     schema = CARD_NOTICES
 
-    def __init__(self, inputs: Inputs, folder: str, buckets: int = CARD_BUCKETS):
+    def __init__(self, inputs: Inputs, folder: str):
         super().__init__(inputs, folder)
         columns = StructType([CARD_NOTICES[name] for name in (*CARD_KEY, *CARD_STATE, *NOTICE_ORDER)])
-        self.cards = KeyedTable(self.spark, f"{folder}/cards", columns, CARD_KEY, buckets)
+        self.cards = KeyedTable(self.spark, f"{folder}/cards", columns, CARD_KEY)
 
     def with_state(self, arrivals: DataFrame) -> DataFrame:
         return latest_per_key(timed(arrivals), CARD_KEY, NOTICE_ORDER)
@@ -33,6 +33,7 @@ class CardState(Stream):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         latest = materialize(batch)
         self.cards.upsert(latest, latest.filter(~F.col("removed")))
+        self.cards.compact()
 
     def result(self) -> DataFrame:
         return self.cards.read()

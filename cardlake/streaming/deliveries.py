@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import BinaryType, TimestampType
 
-from cardlake.deliveries.landing import delivery_of, file_id_of, read_lines
+from cardlake.deliveries.landing import delivery_of, file_id_of, read_lines, unique_file_id
 from cardlake.deliveries.parsing import parse_records
 from cardlake.schemas import BIGINT, DELIVERED_FEED, FEED_LINES, STRING, schema
 from cardlake.sources.scratch import materialize
@@ -24,8 +24,8 @@ class CsvDeliveries(Stream):
 
     @property
     def headers(self) -> StoredTable:
-        """The first line of every file that was ingested."""
-        return self.batch_table("headers", FEED_LINES)
+        """The first line and the path of every delivery that was ingested."""
+        return self.batch_table("headers", schema(FEED_LINES, path=STRING))
 
     @property
     def records(self) -> StoredTable:
@@ -44,7 +44,13 @@ class CsvDeliveries(Stream):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         landed = batch.select(file_id_of(F.col("path")).alias("file_id"), delivery_of(F.col("path")).alias("path"))
         ingested_before = self.headers.read().filter(F.col(BATCH) < batch_id)
-        new = landed.groupBy("file_id").agg(F.min("path").alias("path")).join(ingested_before, "file_id", "left_anti")
+        numbered = materialize(
+            landed.unionByName(ingested_before, allowMissingColumns=True)
+            .groupBy("file_id")
+            .agg(F.min("path").alias("path"), F.max("path").alias("other"), F.max(BATCH).alias(BATCH))
+            .select(unique_file_id(F.col("path"), F.col("other")).alias("file_id"), "path", BATCH)
+        )
+        new = numbered.filter(F.col(BATCH).isNull()).drop(BATCH)
         paths = [row["path"] for row in new.collect()]
         if not paths:
             return
@@ -52,7 +58,7 @@ class CsvDeliveries(Stream):
         records = materialize(parse_records(lines))
         self.records.replace_partition(records.filter(~F.col("malformed")), batch_id)
         self.quarantine.replace_partition(records.filter("malformed"), batch_id)
-        self.headers.replace_partition(lines.filter(F.col("line_no") == 1), batch_id)
+        self.headers.replace_partition(lines.filter(F.col("line_no") == 1).join(new, "file_id"), batch_id)
 
     def result(self) -> DataFrame:
         per_file = self.records.read().groupBy("file_id")

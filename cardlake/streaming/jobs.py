@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.defaults import BUSINESS_DATE
-from cardlake.integration.changes import CARD_BUCKETS
 from cardlake.sources.inputs import Inputs
 from cardlake.streaming.cards import CardState
 from cardlake.streaming.deliveries import CsvDeliveries
@@ -44,11 +43,9 @@ def stream_kpi_summary(spark: SparkSession, data_dir: str, landing_dir: str, out
     return DailyKpis(Inputs(spark, data_dir), f"{output_dir}/kpi_stream").catch_up(landing_dir)
 
 
-def stream_card_state(
-    spark: SparkSession, data_dir: str, landing_dir: str, output_dir: str, buckets: int = CARD_BUCKETS
-) -> DataFrame:
+def stream_card_state(spark: SparkSession, data_dir: str, landing_dir: str, output_dir: str) -> DataFrame:
     """Apply arriving change notices, in whatever order they come, to the table of current card states."""
-    return CardState(Inputs(spark, data_dir), f"{output_dir}/card_stream", buckets).catch_up(landing_dir)
+    return CardState(Inputs(spark, data_dir), f"{output_dir}/card_stream").catch_up(landing_dir)
 
 
 def stream_csv_deliveries(spark: SparkSession, data_dir: str, landing_dir: str, output_dir: str) -> DataFrame:

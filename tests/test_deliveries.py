@@ -52,6 +52,13 @@ def test_jobs_read_a_folder_of_raw_files_and_refuse_one_without_a_number(spark,
         jobs.header_drift(spark, str(tmp_path)).collect()
 
 
+def test_two_deliveries_with_one_number_are_refused(spark, tmp_path):
+    (tmp_path / "feed-2026-05-17.csv").write_text("tx_id,amount\n1,2\n")
+    (tmp_path / "feed-2026-06-17.csv").write_text("amount,tx_id\n3,4\n")
+    with pytest.raises(SparkRuntimeException, match="same file number"):
+        read_lines(spark, [str(tmp_path)])
+
+
 def test_a_gated_load_survives_a_stop_and_a_repeat_adds_nothing(spark, awkward, tmp_path):
     gated, lines = GatedLoad(spark, str(tmp_path)), awkward.feed_lines
     gated.load(lines.filter("file_id = 50"), awkward.known_cards, BUSINESS_DATE)
@@ -69,7 +76,7 @@ def test_a_gated_load_survives_a_stop_and_a_repeat_adds_nothing(spark, awkward,
 def test_merging_does_not_depend_on_grouping_order_or_stops(spark, awkward, tmp_path):
     merged, lines = MergedDeliveries(spark, str(tmp_path)), awkward.feed_lines
     merged.merge(lines.filter("file_id IN (10, 60)"))
-    with stop_at_call(StoredTable, "replace_partitions", 2), pytest.raises(InterruptedError):
+    with stop_at_call(StoredTable, "replace_partition", 1), pytest.raises(InterruptedError):
         merged.merge(lines)
     for load in (lines.filter("file_id != 60"), lines.filter("file_id = 0")):
         merged.merge(load)

@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardlake.integration import jobs, sql
@@ -34,8 +35,13 @@ def test_the_master_of_a_past_day_ends_just_before_midnight(spark, awkward_dir):
     assert_matches_sql(past, sql.master_before("2026-06-16"), awkward_dir)
 
 
+def test_a_day_before_the_extracts_is_refused(spark, awkward_dir):
+    with pytest.raises(ValueError, match="before the extracts"):
+        jobs.master_as_of(spark, awkward_dir, as_of=date(2025, 12, 30))
+
+
 def test_notices_can_be_applied_in_any_order_and_again(spark, awkward, tmp_path):
-    master = CurrentMaster(spark, str(tmp_path), awkward.codes, awkward.tariffs, buckets=4)
+    master = CurrentMaster(spark, str(tmp_path), awkward.codes, awkward.tariffs)
     master.load_extracts(awkward.processor_cards)
     recent = F.col("changed_at") >= "2026-06-16"
     for load in (awkward.notices.filter(recent), awkward.notices.filter(~recent)):
