@@ -108,11 +108,11 @@ def amount_outliers(ledger: DataFrame, times_median: float = 10, min_purchases:
     """The purchases above a multiple of their card's exact median, on cards with enough purchases."""
     card, order = ["card_id"], ["amount", "tx_id"]
     purchases = ledger.filter(F.col("card_id").isNotNull() & (F.col("amount") > 0)).select("tx_id", "card_id", "amount")
-    once_each = with_blocks(purchases, card, order, gather=True).distinct()
-    medians = percentiles_of_blocks(once_each, card, order, {"card_median": 0.5}, weight=F.lit(1))
+    once_each = materialize(purchases.distinct())
+    blocked = with_blocks(once_each, card, order)
+    medians = percentiles_of_blocks(blocked, card, order, {"card_median": 0.5}, weight=F.lit(1))
     return (
-        lookup_join(purchases, medians.filter(F.col("value_count") >= min_purchases), card, like=ledger)
+        lookup_join(once_each, medians.filter(F.col("value_count") >= min_purchases), card)
         .filter(F.col("amount") - times_median * F.col("card_median") > AMOUNT_TOLERANCE)
         .select("tx_id", "card_id", "amount", "card_median")
-        .distinct()
     )

@@ -17,7 +17,12 @@ def enriched_transactions(ledger: DataFrame, cards: DataFrame, customers: DataFr
 
     Cards meet customers first, so the ledger is joined, and at most shuffled, only once.
     """
-    return lookup_join(ledger, held_cards(cards, customers), ["card_id"]).select(*WIDE_TRANSACTIONS.names)
+    return enrich(ledger, held_cards(cards, customers))
+
+
+def enrich(ledger: DataFrame, held: DataFrame) -> DataFrame:
+    """The same from ``held_cards``, for callers that use them for several loads."""
+    return lookup_join(ledger, held, ["card_id"]).select(*WIDE_TRANSACTIONS.names)
 
 
 def sums_by_customer(ledger: DataFrame, cards: DataFrame, **sums: Column) -> DataFrame:

@@ -17,8 +17,8 @@ from cardlake.sources.tables import store
 
 
 def preview_transactions(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
-    """Show the first transactions that were posted, for a quick look at the ledger."""
-    return Inputs(spark, data_dir).ledger.orderBy("tx_id").limit(rows)
+    """Show any few transactions, for a quick look at the ledger without reading all of it."""
+    return reports.preview(Inputs(spark, data_dir).ledger, rows)
 
 
 def filtered_transactions(
@@ -77,9 +77,13 @@ def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.orphan_transactions(inputs.ledger, inputs.cards)
 
 
-def enriched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each transaction side by side with its card and customer, for reporting tools."""
-    return _enriched(Inputs(spark, data_dir))
+def enriched_transactions(spark: SparkSession, data_dir: str, where: str = "true") -> DataFrame:
+    """Put each transaction side by side with its card and customer, for reporting tools.
+
+    ``where`` is an SQL condition on the ledger, such as a range of dates, and is applied in the scan.
+    """
+    inputs = Inputs(spark, data_dir)
+    return enrichment.enriched_transactions(inputs.ledger.filter(where), inputs.cards, inputs.customers)
 
 
 def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,8 +116,8 @@ def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registration_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure retention: how many of a month's new customers buy in each month from then on."""
-    inputs = Inputs(spark, data_dir)
-    return customers.cohort_activity(_enriched(inputs), inputs.customers)
+    purchases = enriched_transactions(spark, data_dir, where="amount > 0 AND tx_date IS NOT NULL")
+    return customers.cohort_activity(purchases, Inputs(spark, data_dir).customers)
 
 
 def card_running_total(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,6 @@ SELECT t.tx_id, t.tx_date, h.customer_id, h.full_name, h.segment, t.card_id, c.c
 FROM card_transactions t JOIN cards c USING (card_id) JOIN customers h USING (customer_id)
 """
 
-PREVIEW_TRANSACTIONS = "SELECT * FROM card_transactions ORDER BY tx_id LIMIT 5"
-
 FILTERED_TRANSACTIONS = "SELECT * FROM card_transactions WHERE (amount > 0 AND tx_date IS NOT NULL) IS NOT TRUE"
 
 TRANSACTIONS_BY_AMOUNT = "SELECT * FROM card_transactions ORDER BY amount DESC NULLS LAST, tx_id"

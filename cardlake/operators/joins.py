@@ -1,11 +1,15 @@
 """Joins of large, skewed tables."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlake.operators.sizing import fits_broadcast, hot_groups, key_hash, split_count
 
 SALT = "_salt"
+STREAM_SALTS = 16
 
 
 def lookup_join(
@@ -17,7 +21,8 @@ def lookup_join(
     null among them; their rows are salted over many tasks, and only their lookup rows are copied.
 
     ``how`` is inner, left, left_semi or left_anti. ``like`` is a frame with the same spread of keys that
-    is cheaper to sample than the facts, such as the table they were filtered from.
+    is cheaper to sample than the facts, such as the table they were filtered from. Filter the facts first:
+    Spark does not move a later filter past the salt.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot be {how}")
@@ -26,7 +31,11 @@ def lookup_join(
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
 
-    hot = [row["_key"] for row in hot_groups((facts if like is None else like).select(*keys), keys).collect()]
+    sampled = (facts if like is None else like).select(*keys)
+    if how in ("inner", "left_semi"):
+        has_key = reduce(and_, (F.col(key).isNotNull() for key in keys))
+        facts, sampled = facts.filter(has_key), sampled.filter(has_key)
+    hot = [row["_key"] for row in hot_groups(sampled, keys).collect()]
     if not hot:
         return facts.join(lookup, keys, how)
 
@@ -38,6 +47,15 @@ def lookup_join(
     return salted.join(copies, [*keys, SALT], how).drop(SALT)
 
 
+def stream_semi_join(stream: DataFrame, keys: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """The rows of a stream whose key is in a table. A stream cannot be sampled, so every key is salted."""
+    if fits_broadcast(keys):
+        return stream.join(F.broadcast(keys), key, "left_semi")
+    salted = stream.withColumn(SALT, F.pmod(F.hash(spread_by), F.lit(STREAM_SALTS)))
+    copies = keys.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
+    return salted.join(copies, [key, SALT], "left_semi").drop(SALT)
+
+
 def rows_with_repeated(df: DataFrame, key: str) -> DataFrame:
     """The rows whose non-null key occurs more than once, so that costly comparisons can skip the rest."""
     repeated = df.groupBy(key).agg(F.count("*").alias("_rows")).filter(F.col("_rows") > 1)

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from cardlake import schemas
 from cardlake.defaults import BUSINESS_DATE
+from cardlake.session import SQL_SETTINGS, STATE_STORE, setting
 from cardlake.sources.inputs import Inputs
 from cardlake.sources.scratch import temporary_steps
 from cardlake.sources.tables import StoredTable
@@ -26,7 +27,7 @@ class Stream(ABC):
 
     After a stop, Spark offers the unfinished micro-batch again with the same id and rows. Every
     ``write_batch`` leaves the same tables however often it runs, so no row is lost or counted twice.
-    Joins happen in ``write_batch``, where hot keys can be salted, and not between stream and table.
+    Joins happen in ``write_batch``, where hot keys can be salted, unless they keep the state small.
     """
 
     schema: ClassVar[StructType]
@@ -63,7 +64,9 @@ class Stream(ABC):
 
         writer = self.with_state(arrivals).writeStream.outputMode("update").foreachBatch(write_and_tidy)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        # State belongs on disk in any session, unless its owner has chosen a store.
+        with setting(self.spark, STATE_STORE, self.spark.conf.get(STATE_STORE, SQL_SETTINGS[STATE_STORE])):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, landing_dir: str, files_per_batch: int = 1000) -> DataFrame:
         """Process the files that have landed since the last call, stop, and return ``result``."""

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.columns import as_rows, nan_as_null, total
+from cardlake.operators.joins import stream_semi_join
 from cardlake.quality import checks
 from cardlake.quality.cleaning import typed_columns, with_reasons
-from cardlake.rules.benefits import high_usage_bronze, monthly_usage
+from cardlake.rules.benefits import HIGH_USAGE, bronze_card_ids, monthly_usage
 from cardlake.schemas import BIGINT, CLEAN_FEED, DATE, DELIVERED_FEED, STRING, schema
 from cardlake.sources.scratch import materialize
 from cardlake.sources.tables import StoredTable
@@ -98,10 +99,11 @@ class HighUsageAlerts(Stream):
         return self.batch_table("alerts", schema(card_id=STRING, month=DATE))
 
     def with_state(self, arrivals: DataFrame) -> DataFrame:
-        return monthly_usage(arrivals, self.as_of)
+        bronze = materialize(bronze_card_ids(self.inputs.processor_cards), lasting=True)
+        return monthly_usage(stream_semi_join(arrivals, bronze, "card_id", spread_by="tx_id"), self.as_of)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        over_threshold = high_usage_bronze(materialize(batch), self.inputs.processor_cards)
+        over_threshold = materialize(batch.filter(F.col("tx_mes") > HIGH_USAGE))
         raised_before = self.alerts.read().filter(F.col(BATCH) < batch_id)
         self.alerts.replace_partition(over_threshold.join(raised_before, ["card_id", "month"], "left_anti"), batch_id)
 

@@ -14,13 +14,14 @@ from pyspark.sql.types import StructType
 
 from cardlake.operators import windows
 from cardlake.operators.graphs import connected_components, trace_to_roots
-from cardlake.operators.joins import asof_join, lookup_join
+from cardlake.operators.joins import asof_join, lookup_join, stream_semi_join
 from cardlake.operators.merge import KeyedTable, successive_loads
 from cardlake.operators.ordering import balanced_sort, literal_rows, with_cuts_passed
 from cardlake.operators.percentiles import exact_percentiles
 from cardlake.operators.sampling import stratified_sample
 from cardlake.operators.sizing import broadcast_limit, fits_broadcast, measured
 from cardlake.sources.publishing import live_folder
+from cardlake.sources.tables import StoredTable
 from tests.support import NO_BROADCAST, assert_rows, data_files, frame, physical_plan, settings
 
 FIXED_TASKS = NO_BROADCAST | {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
@@ -206,31 +207,51 @@ def test_successive_loads_hold_every_row_once_and_in_order(spark, values):
     assert [row[0] for load in loads for row in load.orderBy("arrival").collect()] == values
 
 
-def test_keyed_table_completes_a_swap_that_was_cut_off(spark, tmp_path):
-    schema = StructType.fromDDL("id BIGINT, version BIGINT")
-    table = KeyedTable(spark, str(tmp_path), schema, ["id"], buckets=2, spread=F.col("id"))
-    table.replace(frame(spark, schema, [(0, 1)]))
-    # What a kill leaves when the old bucket 1 is gone and its successor is still staged.
-    staged = frame(spark, schema, [(1, 1), (3, 1)]).withColumn("bucket_of_2", F.lit(1))
-    staged.write.partitionBy("bucket_of_2").parquet(f"{live_folder(spark, str(tmp_path))}/.spark-staging-killed")
-
-    for version in (2, 3):
-        changes = table.newer(frame(spark, schema, [(1, version), (2 * version + 1, 1)]), ["version"])
-        table.upsert(changes, changes)
-    assert_rows(table.read(), [(0, 1), (1, 3), (3, 1), (5, 1), (7, 1)])
+def test_an_interrupted_partition_swap_is_completed(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), StructType.fromDDL("id BIGINT, part BIGINT"), "part")
+    table.replace(frame(spark, table.schema, [(0, 0)]))
+    # What a kill leaves when the old partition 1 is gone and its successor is still staged.
+    staged = frame(spark, table.schema, [(1, 1), (3, 1)])
+    staged.write.partitionBy("part").parquet(f"{live_folder(spark, str(tmp_path))}/.spark-staging-killed")
+    table.recover()
+    assert_rows(table.read(), [(0, 0), (1, 1), (3, 1)])
+    for row in ((5, 1), (7, 2)):
+        table.replace_partitions(frame(spark, table.schema, [row]))
+    assert_rows(table.read(), [(0, 0), (5, 1), (7, 2)])
 
 
-def test_keyed_table_rewrites_only_touched_buckets_and_can_empty_one(spark, tmp_path):
+def test_keyed_table_resolves_its_loads_and_ignores_a_stopped_one(spark, tmp_path):
     schema = StructType.fromDDL("id BIGINT, version BIGINT")
-    table = KeyedTable(spark, str(tmp_path), schema, ["id"], buckets=4, spread=F.col("id"))
-    table.replace(frame(spark, schema, [(0, 5), (1, 5), (2, 5), (4, 5)]))
-    untouched = {name: time for name, time in data_files(tmp_path).items() if "=2/" in name}
+    table = KeyedTable(spark, str(tmp_path), schema, ["id"])
+    table.replace(frame(spark, schema, [(0, 5), (1, 5), (2, 5), (4, 5), (None, 1)]))
+    unfinished = frame(spark, schema, [(2, 9)]).withColumn("is_marker", F.lit(True)).write
+    unfinished.parquet(f"{live_folder(spark, str(tmp_path))}/load_number=1")
+    assert table.read().count() == 5
 
-    changes = table.newer(frame(spark, schema, [(0, 6), (0, 7), (2, 5), (4, 1), (8, 1)]), ["version"])
+    changes = table.newer(frame(spark, schema, [(0, 6), (0, 7), (2, 5), (4, 1), (8, 1), (9, 1)]), ["version"])
+    table.upsert(changes, changes)
+    table.upsert(frame(spark, schema, [(1, 9), (9, 9)]), frame(spark, schema, []))
+    expected = [(0, 7), (2, 5), (4, 5), (8, 1), (None, 1)]
+    assert_rows(table.read(), expected)
+    table.compact(min_loads=2, min_share=0)
+    assert_rows(table.read(), expected)
+    assert all("load_number=0" in path for path in table.read().inputFiles())
+
+
+def test_an_upsert_writes_in_proportion_to_the_change(spark, tmp_path):
+    def stored_bytes() -> int:
+        return sum(path.stat().st_size for path in tmp_path.rglob("part-*"))
+
+    rows = spark.range(50_000).withColumn("version", F.xxhash64("id"))
+    table = KeyedTable(spark, str(tmp_path), rows.schema, ["id"])
+    table.replace(rows)
+    files, size, changes = data_files(tmp_path), stored_bytes(), rows.filter("id % 500 = 0")
     table.upsert(changes, changes)
-    table.upsert(frame(spark, schema, [(1, 9)]), frame(spark, schema, []))
+    table.compact(min_loads=1)
+    assert files.items() < data_files(tmp_path).items() and stored_bytes() < 1.02 * size
 
-    assert_rows(table.read(), [(0, 7), (2, 5), (4, 5), (8, 1)])
-    assert untouched and untouched.items() <= data_files(tmp_path).items()
-    with pytest.raises(ValueError, match="8 buckets"):
-        KeyedTable(spark, str(tmp_path), schema, ["id"], buckets=8)
+
+def test_a_salted_stream_join_keeps_each_matching_row_once(spark):
+    rows, keys = spark.range(200).withColumn("key", F.col("id") % 4), spark.range(2).toDF("key")
+    with settings(spark, NO_BROADCAST):
+        assert_rows(stream_semi_join(rows, keys, "key", "id").select("id"), [(n,) for n in range(200) if n % 4 < 2])

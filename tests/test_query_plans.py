@@ -5,8 +5,12 @@ import re
 import pytest
 
 from cardlake.analytics import jobs as analytics
+from cardlake.defaults import BUSINESS_DATE
 from cardlake.deliveries import jobs as deliveries
 from cardlake.integration import jobs as integration
+from cardlake.quality import jobs as quality
+from cardlake.quality.report import report_entries
+from cardlake.sources.inputs import Inputs
 from tests.support import NO_BROADCAST, data_set, physical_plan, settings
 
 
@@ -48,6 +52,30 @@ def test_enrichment_shuffles_the_ledger_once_with_the_hot_card_salted(plan_of):
     assert keys == ["card_id, _salt", "card_id, _salt", "customer_id", "customer_id"]
 
 
+@pytest.mark.usefixtures("nothing_fits_in_memory")
+def test_the_purchase_filter_of_the_cohorts_reaches_the_scan(spark, plan_of):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert re.search(r"PushedFilters: \[[^]]*GreaterThan\(amount,", plan_of(analytics.registration_cohort_activity))
+
+
+@pytest.mark.usefixtures("nothing_fits_in_memory")
+def test_the_report_shuffles_no_free_text(spark):
+    inputs = Inputs(spark, data_set("sf0.01"))
+    plan = physical_plan(report_entries(inputs.feed, inputs.known_cards, BUSINESS_DATE))
+    assert shuffle_keys(plan) and not any("extra_column" in keys for keys in shuffle_keys(plan))
+
+
+def test_outliers_and_the_preview_do_not_scan_the_ledger_again(spark, plan_of):
+    assert "card_transactions" not in plan_of(analytics.card_amount_outliers)
+    preview = analytics.preview_transactions(spark, data_set("sf0.01"))
+    assert "FileScan" not in physical_plan(preview)
+    assert preview.intersectAll(Inputs(spark, data_set("sf0.01")).ledger).count() == 5
+
+
+def test_only_the_undocumented_columns_are_read_to_count_them(plan_of):
+    assert "ReadSchema: struct<extra_column:string>" in plan_of(quality.undocumented_columns)
+
+
 def test_the_percentile_threshold_reaches_the_scan(plan_of):
     assert re.search(r"PushedFilters: \[[^]]*GreaterThan\(amount,", plan_of(analytics.above_percentile))
 

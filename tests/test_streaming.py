@@ -93,6 +93,7 @@ def test_an_alert_is_raised_once_by_the_batch_that_crosses_the_threshold(spark,
         with pytest.raises(StreamingQueryException) if batch_id == 1 else nullcontext():
             stream.catch_up(landing_dir)
     assert_rows(stream.alerts.read(), [("A1", date(2026, 1, 1), 1)])
+    assert_rows(spark.read.format("statestore").load(f"{stream.folder}/checkpoint").select("key.card_id"), [("A1",)])
 
 
 def test_card_state_follows_effective_time_and_not_arrival(spark, awkward, tmp_path):
@@ -129,3 +130,13 @@ def test_csv_deliveries(awkward, tmp_path):
     expected = records.groupBy("file_id").agg(F.count_if(~F.col("malformed")), F.count_if("malformed"), F.sum("amount"))
     assert_rows(summary, [*expected.collect(), (40, 0, 0, None)])
     assert_rows(stream.quarantine.read().drop(BATCH), records.filter("malformed").select("file_id", "line_no", "line"))
+
+
+def test_a_second_delivery_with_a_used_number_stops_the_stream(awkward, tmp_path):
+    stream, landing = CsvDeliveries(awkward, f"{tmp_path}/out"), tmp_path / "in"
+    landing.mkdir()
+    (landing / "feed-2026-05-17.csv").write_text("tx_id,amount\n1,2\n")
+    assert_rows(stream.catch_up(str(landing)), [(17, 1, 0, 2.0)])
+    (landing / "feed-2026-06-17.csv").write_text("amount,tx_id\n3,4\n")
+    with pytest.raises(StreamingQueryException, match="same file number"):
+        stream.catch_up(str(landing))
