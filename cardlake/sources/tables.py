@@ -47,6 +47,11 @@ class StoredTable:
         wanted = {f"{folder}/{self._folder_name(partition)}" for partition in partitions}
         return self._scan(folder, wanted & self._partition_folders(folder))
 
+    def stored_partitions(self) -> list[str]:
+        """The values, as text, of the partitions other than null that have a folder."""
+        names = files.matching(self.spark, live_folder(self.spark, self.path), f"{self.partition_by}=*")
+        return sorted({name.partition("=")[2] for name in names} - {NULL_PARTITION})
+
     def partitions_of(self, df: DataFrame) -> list:
         """The partitions that the rows belong to."""
         return [row[0] for row in df.select(self.partition_by).distinct().collect()]

@@ -1,8 +1,10 @@
 """Streams over the issuer's ledger. Their own tables are their memory, so they need no state store."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 
-from cardlake.analytics.enrichment import enriched_transactions, held_cards
+from cardlake.analytics.enrichment import enrich, held_cards
 from cardlake.analytics.kpis import KPI_KEYS, daily_kpis
 from cardlake.functions.dates import month_of
 from cardlake.operators.joins import lookup_join
@@ -13,14 +15,23 @@ from cardlake.streaming.base import BATCH, Stream, add_once, with_batch_id
 from cardlake.warehouse.wide_table import add_transactions, wide_table
 
 
-class EnrichedTransactions(Stream):
+class LedgerStream(Stream):
+    """A stream of ledger rows, which joins cards and customers once per start and not in every micro-batch."""
+
+    schema = LEDGER
+
+    @cached_property
+    def held_cards(self) -> DataFrame:
+        """The cards that have a known holder."""
+        return materialize(held_cards(self.inputs.cards, self.inputs.customers), lasting=True)
+
+
+class EnrichedTransactions(LedgerStream):
     """Appends each transaction once to the wide table, and sets aside those without card or customer.
 
     A redelivery is recognised by the ids stored under its day, however long after the first it comes.
     """
 
-    schema = LEDGER
-
     @property
     def transactions(self) -> StoredTable:
         """The wide table."""
@@ -31,27 +42,24 @@ class EnrichedTransactions(Stream):
         return self.batch_table("unmatched", LEDGER).read().drop(BATCH).distinct()
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        dimensions = (self.inputs.cards, self.inputs.customers)
-        unmatched = lookup_join(batch, held_cards(*dimensions), ["card_id"], "left_anti")
+        unmatched = lookup_join(batch, self.held_cards, ["card_id"], "left_anti")
         self.batch_table("unmatched", LEDGER).replace_partition(unmatched, batch_id)
-        add_transactions(self.transactions, batch, *dimensions)
+        add_transactions(self.transactions, batch, self.held_cards)
 
     def result(self) -> DataFrame:
         return self.transactions.read()
 
 
-class DailyKpis(Stream):
+class DailyKpis(LedgerStream):
     """Adds each micro-batch to the daily KPIs, rewriting only the months that it has transactions in."""
 
-    schema = LEDGER
-
     @property
     def summary(self) -> StoredTable:
         """The KPIs, partitioned by month."""
         return StoredTable(self.spark, f"{self.folder}/summary", with_batch_id(schema(DAILY_KPIS, month=DATE)), "month")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        enriched = enriched_transactions(batch, self.inputs.cards, self.inputs.customers)
+        enriched = enrich(batch, self.held_cards)
         increments = materialize(daily_kpis(enriched).withColumn("month", month_of("tx_date")))
         self.summary.recover()
         totals = self.summary.read(self.summary.partitions_of(increments))

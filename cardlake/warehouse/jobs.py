@@ -1,12 +1,13 @@
 """Maintaining the stored tables, as jobs over a data folder."""
 
 from datetime import date
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.analytics.enrichment import enriched_transactions
+from cardlake.analytics.enrichment import enrich, enriched_transactions, held_cards
 from cardlake.defaults import BUSINESS_DATE
 from cardlake.functions.columns import is_true, total
 from cardlake.functions.dates import is_on
@@ -16,19 +17,29 @@ from cardlake.sources.inputs import Inputs
 from cardlake.sources.scratch import materialize, new_folder, output_folder
 from cardlake.sources.tables import StoredTable, store
 from cardlake.sources.text_files import write_csv
-from cardlake.warehouse import retention, sharing, typed_load, wide_table
+from cardlake.warehouse import maintenance, retention, sharing, typed_load, wide_table
 from cardlake.warehouse.kpi_summary import KpiSummary
 
 SECOND_LOAD_FROM = BUSINESS_DATE.replace(day=1)
 
 
 def typed_table_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = BUSINESS_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = BUSINESS_DATE,
+    csv_path: str | None = None,
 ) -> DataFrame:
-    """Hand the clean feed over as CSV, replace the typed table by it, and describe what was loaded."""
+    """Hand the clean feed over as CSV, replace the typed table by it, and describe what was loaded.
+
+    With ``csv_path`` that CSV is loaded instead.
+    """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
-    write_csv(clean_rows(inputs.feed, inputs.known_cards, as_of), f"{folder}/clean_transactions")
-    return typed_load.load_csv(typed_load.loaded_transactions(spark, folder), f"{folder}/clean_transactions")
+    table = typed_load.loaded_transactions(spark, folder)
+    if csv_path:
+        return typed_load.load_csv(table, csv_path)
+    table.replace(write_csv(clean_rows(inputs.feed, inputs.known_cards, as_of), f"{folder}/clean_transactions"))
+    return typed_load.describe_load(table)
 
 
 def quality_gate(
@@ -82,10 +93,11 @@ def enriched_incremental_merge(
     inputs = Inputs(spark, data_dir)
     table = wide_table.wide_table(spark, f"{output_folder(spark, output_dir)}/merged_wide_transactions")
     first, second = _split_at_first_posting(inputs.ledger, second_load_from)
-    wide_table.add_transactions(table, first, inputs.cards, inputs.customers)
+    held = held_cards(inputs.cards, inputs.customers)
+    wide_table.add_transactions(table, first, held)
     before = _rows_before(table.read())
     for load in (second, second):
-        wide_table.add_transactions(table, load, inputs.cards, inputs.customers)
+        wide_table.add_transactions(table, load, held)
     return _before_and_after(before, table.read())
 
 
@@ -114,7 +126,7 @@ def expire_partitions(
 ) -> DataFrame:
     """Apply a retention period to a newly stored copy of the ledger, and account for every day's rows.
 
-    ``retention.expire_days`` does the same to a table that already exists.
+    ``warehouse_maintenance_run`` applies it to the reporting tables that are kept.
     """
     database = f"cardlake_{uuid4().hex}"
     spark.sql(f"CREATE DATABASE {database} LOCATION :folder", {"folder": new_folder(spark, "retention")})
@@ -126,6 +138,48 @@ def expire_partitions(
     return days.select("tx_date", "rows_before", expired.alias("expired"), "rows_after")
 
 
+def warehouse_maintenance_run(
+    spark: SparkSession,
+    data_dir: str,
+    wide_dir: str | None = None,
+    summary_dir: str | None = None,
+    add_load: bool = True,
+    load_dir: str | None = None,
+    second_load_from: date = SECOND_LOAD_FROM,
+    as_of: date = BUSINESS_DATE,
+    keep_days: int = 365,
+) -> DataFrame:
+    """Add a load to the wide table and the KPI summary, expire both, and account for every day.
+
+    The load is the ledger in ``load_dir``, or else the latest postings of the data folder's ledger; without
+    ``add_load`` the tables are only expired. A table that does not exist yet is first built from the other postings.
+    """
+    inputs = Inputs(spark, data_dir)
+    wide = wide_table.wide_table(spark, output_folder(spark, wide_dir))
+    summary = KpiSummary(spark, output_folder(spark, summary_dir), inputs.cards, inputs.customers)
+    if load_dir:
+        history, load = inputs.ledger, Inputs(spark, load_dir).ledger
+    else:
+        history, load = _split_at_first_posting(inputs.ledger, second_load_from)
+    if not wide.exists():
+        wide.replace(enrich(history, summary.held_cards))
+    if not summary.table.exists():
+        summary.build(history)
+
+    before = _rows_before(wide.read())
+    maintenance.maintain(wide, summary, load if add_load else None, as_of, keep_days)
+    parts = [
+        before,
+        enrich(load if add_load else load.limit(0), summary.held_cards).select("tx_date"),
+        wide.read().select("tx_date", F.lit(1).alias("rows_after")),
+        summary.table.read().withColumn("summary_rows", F.lit(1)),
+    ]
+    expired = is_true(F.col("tx_date") < retention.oldest_kept_day(as_of, keep_days))
+    counts = (total(name).alias(name) for name in ("rows_before", "rows_after", "summary_rows", "total_transacciones"))
+    days = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts).groupBy("tx_date")
+    return days.agg(expired.alias("expired"), *counts, F.sum("monto_total").alias("monto_total"))
+
+
 def pseudonymized_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the transactions as CSV for outsiders, with running numbers for customers and cards."""
     inputs = Inputs(spark, data_dir)

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.analytics.enrichment import enriched_transactions
+from cardlake.analytics.enrichment import enrich, held_cards
 from cardlake.analytics.kpis import daily_kpis
 from cardlake.functions.dates import is_on
 from cardlake.schemas import BOOLEAN, DAILY_KPIS, schema
@@ -18,7 +18,7 @@ class KpiSummary:
 
     def __init__(self, spark: SparkSession, path: str, cards: DataFrame, customers: DataFrame):
         self.table = StoredTable(spark, path, schema(DAILY_KPIS, refreshed=BOOLEAN), "tx_date", small_partitions=True)
-        self._dimensions = (cards, customers)
+        self.held_cards = held_cards(cards, customers)
 
     def build(self, ledger: DataFrame) -> None:
         """Replace the summary by that of the whole ledger."""
@@ -26,12 +26,19 @@ class KpiSummary:
 
     def days_touched_by(self, load: DataFrame) -> list[date | None]:
         """The days whose figures a load of new or late transactions changes."""
-        return self.table.partitions_of(enriched_transactions(load, *self._dimensions))
+        return self.table.partitions_of(enrich(load, self.held_cards))
 
     def refresh(self, ledger: DataFrame, days: Collection[date | None]) -> None:
         """Recompute these days from the ledger. One that has no rows left drops out of the summary."""
         rows = self._summarize(ledger.filter(is_on("tx_date", days)), refreshed=True)
         self.table.replace_partitions(rows, days)
 
+    def catch_up_with(self, wide: StoredTable, days: Collection[date | None]) -> None:
+        """Recompute from the wide table those of the days on which it has other rows than the summary counts."""
+        counted = self.table.read(days).select("tx_date", F.col("total_transacciones").alias("rows"))
+        balances = counted.union(wide.read(days).select("tx_date", F.lit(-1))).groupBy("tx_date").sum("rows")
+        if stale := self.table.partitions_of(balances.filter(F.col("sum(rows)") != 0)):
+            self.table.replace_partitions(daily_kpis(wide.read(stale)).withColumn("refreshed", F.lit(True)), stale)
+
     def _summarize(self, ledger: DataFrame, refreshed: bool) -> DataFrame:
-        return daily_kpis(enriched_transactions(ledger, *self._dimensions)).withColumn("refreshed", F.lit(refreshed))
+        return daily_kpis(enrich(ledger, self.held_cards)).withColumn("refreshed", F.lit(refreshed))

@@ -1,7 +1,7 @@
-"""Retention of catalog tables that are partitioned by day.
+"""Retention of tables that are partitioned by day. Undated rows never expire.
 
-Days are dropped through the catalog, which decides what happens to their files: it removes those of a
-managed table and leaves those of an external one.
+A stored table's days are overwritten with no rows. A catalog table's days are dropped through the catalog, which
+decides what happens to their files: it removes those of a managed table and leaves those of an external one.
 """
 
 import logging
@@ -9,11 +9,30 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlake.sources.tables import NULL_PARTITION
+from cardlake.sources.conform import empty_frame
+from cardlake.sources.tables import NULL_PARTITION, StoredTable
 
 log = logging.getLogger(__name__)
 
 
+def oldest_kept_day(as_of: date, keep_days: int) -> date:
+    """The first day that is still within the retention period."""
+    if keep_days < 0:
+        raise ValueError("the retention period cannot be negative")
+    return as_of - timedelta(days=keep_days)
+
+
+def expire_stored_days(table: StoredTable, keep_days: int, as_of: date) -> list[date]:
+    """Empty a stored table's days more than ``keep_days`` before ``as_of``, and return those that had rows."""
+    oldest_kept = oldest_kept_day(as_of, keep_days)
+    old = [day for day in table.stored_partitions() if date.fromisoformat(day) < oldest_kept]
+    expired = sorted(table.partitions_of(table.read(old)))
+    for day in expired:
+        table.replace_partition(empty_frame(table.spark, table.schema), day)
+        log.info("expired %s of %s", day, table.path)
+    return expired
+
+
 def create_daily_table(df: DataFrame, table: str, day: str = "tx_date") -> None:
     """Store the rows as a new managed Parquet table with one partition per day."""
     df.hint("rebalance", day).write.format("parquet").partitionBy(day).saveAsTable(table)
@@ -27,10 +46,8 @@ def stored_days(spark: SparkSession, table: str, day: str = "tx_date") -> list[d
 
 
 def expire_days(spark: SparkSession, table: str, keep_days: int, as_of: date, day: str = "tx_date") -> list[date]:
-    """Drop the days more than ``keep_days`` before ``as_of`` and return them. Undated rows never expire."""
-    if keep_days < 0:
-        raise ValueError("the retention period cannot be negative")
-    oldest_kept = as_of - timedelta(days=keep_days)
+    """Drop a catalog table's days more than ``keep_days`` before ``as_of`` and return them."""
+    oldest_kept = oldest_kept_day(as_of, keep_days)
     expired = [stored for stored in stored_days(spark, table, day) if stored < oldest_kept]
     if expired:
         partitions = ", ".join(f"PARTITION (`{day}` = '{stored}')" for stored in expired)

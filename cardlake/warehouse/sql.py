@@ -45,6 +45,17 @@ SELECT tx_date, count(*) AS rows_before, (tx_date < DATE '2025-06-17') IS TRUE A
 FROM card_transactions GROUP BY tx_date
 """
 
+WAREHOUSE_MAINTENANCE_RUN = f"""
+SELECT tx_date, expired, count(*) FILTER (NOT in_second_load) AS rows_before,
+       count(*) FILTER (NOT expired) AS rows_after,
+       count(DISTINCT row(segment, card_type)) FILTER (NOT expired) AS summary_rows,
+       rows_after AS total_transacciones, sum(amount) FILTER (NOT expired) AS monto_total
+FROM (
+    SELECT *, {IN_SECOND_LOAD} AS in_second_load, (tx_date < DATE '2025-06-17') IS TRUE AS expired
+    FROM ({ENRICHED_TRANSACTIONS})
+) GROUP BY tx_date, expired
+"""
+
 PSEUDONYMIZED_EXPORT = """
 SELECT customer_alias, card_no, segment, card_type, amount, tx_date
 FROM card_transactions

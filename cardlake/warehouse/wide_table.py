@@ -5,8 +5,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.analytics.enrichment import enriched_transactions
-from cardlake.schemas import WIDE_TRANSACTIONS
+from cardlake.analytics.enrichment import enrich
+from cardlake.schemas import LEDGER, WIDE_TRANSACTIONS
 from cardlake.sources.scratch import materialize, temporary_steps
 from cardlake.sources.tables import StoredTable
 
@@ -37,9 +37,10 @@ def describe_days(table: StoredTable) -> DataFrame:
     )
 
 
-def add_transactions(table: StoredTable, load: DataFrame, cards: DataFrame, customers: DataFrame) -> None:
+def add_transactions(table: StoredTable, load: DataFrame, held: DataFrame, keep_copies: bool = False) -> None:
     """Append the transactions of a ledger load that the table lacks, each once and under its own day.
 
+    ``held`` is the result of ``held_cards``. With ``keep_copies`` a transaction is stored as often as the load has it.
     Copies of a transaction have the same date, so only the load's days and range of ids are compared.
     No stored file changes, and a load that is repeated, even after a stop halfway, adds what is missing.
     """
@@ -47,9 +48,12 @@ def add_transactions(table: StoredTable, load: DataFrame, cards: DataFrame, cust
     if not days:
         return
     in_range = F.col("tx_id").between(min(day["first"] for day in days), max(day["last"] for day in days))
-    stored_ids = table.read([day["tx_date"] for day in days]).filter(in_range).select("tx_id")
-    missing = load.dropDuplicates(["tx_id"]).join(stored_ids, "tx_id", "left_anti")
+    stored = table.read([day["tx_date"] for day in days]).filter(in_range)
+    if keep_copies:
+        missing = load.select(*LEDGER.names).exceptAll(stored.select(*LEDGER.names))
+    else:
+        missing = load.dropDuplicates(["tx_id"]).join(stored.select("tx_id"), "tx_id", "left_anti")
     with temporary_steps(table.spark):
         missing = materialize(missing)
         if not missing.isEmpty():
-            table.append(enriched_transactions(missing, cards, customers))
+            table.append(enrich(missing, held))

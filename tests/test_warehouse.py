@@ -7,15 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from cardlake.analytics.enrichment import enriched_transactions
+from cardlake.analytics.enrichment import enriched_transactions, held_cards
 from cardlake.analytics.kpis import daily_kpis
 from cardlake.defaults import BUSINESS_DATE
 from cardlake.sources.publishing import live_folder
-from cardlake.sources.tables import read_table
+from cardlake.sources.tables import StoredTable, read_table
 from cardlake.warehouse import jobs, retention, sql, typed_load, wide_table
 from cardlake.warehouse.kpi_summary import KpiSummary
 from tests.awkward_data import write_tables
-from tests.support import arrow_rows, assert_matches_sql, assert_rows, data_files, physical_plan
+from tests.support import arrow_rows, assert_matches_sql, assert_rows, data_files, physical_plan, stop_at_call
 
 HEADER = "tx_id,card_id,amount,tx_date\n"
 
@@ -30,6 +30,7 @@ def files_outside(folder: Path, days: set) -> dict[str, int]:
     [
         ("tx_id,card_id,amount\n2,A2,1.0\n", "lacks the column"),
         (HEADER + "2,A2,$1,2026-01-01\n", "column amount"),
+        *((HEADER + f"2,A2,{literal},2026-01-01\n", "column amount") for literal in ("12d", "5F", "0x1p3")),
         (HEADER + "2,A2,1.0,2026-02-30\n", "column tx_date"),
         (HEADER + "2,A2\n", "MALFORMED"),
     ],
@@ -76,16 +77,17 @@ def test_the_wide_table_is_sorted_within_days_and_pruned_when_read(spark, awkwar
 def test_adding_transactions_only_ever_adds_files_to_their_days(spark, awkward, tmp_path):
     table, late_day = wide_table.wide_table(spark, str(tmp_path)), date(2026, 3, 1)
     late = F.col("tx_date").eqNullSafe(late_day) & (F.col("tx_id") % 2 == 0)
-    wide_table.add_transactions(table, awkward.ledger.filter(~late), awkward.cards, awkward.customers)
+    held = held_cards(awkward.cards, awkward.customers)
+    wide_table.add_transactions(table, awkward.ledger.filter(~late), held)
     before = data_files(tmp_path)
 
-    wide_table.add_transactions(table, awkward.ledger, awkward.cards, awkward.customers)
+    wide_table.add_transactions(table, awkward.ledger, held)
     after = data_files(tmp_path)
     assert before.items() < after.items()
     assert all(f"={late_day}/" in name for name in after.keys() - before.keys())
     assert_rows(table.read(), enriched_transactions(awkward.ledger, awkward.cards, awkward.customers).distinct())
 
-    wide_table.add_transactions(table, awkward.ledger, awkward.cards, awkward.customers)
+    wide_table.add_transactions(table, awkward.ledger, held)
     assert data_files(tmp_path) == after
 
 
@@ -118,6 +120,32 @@ def test_expiry_removes_old_days_with_their_files_and_nothing_else(spark, awkwar
     assert data_files(tmp_path) == kept
 
 
+def test_maintenance_expires_the_tables_of_earlier_jobs_in_place(spark, awkward_dir, tmp_path):
+    jobs.partitioned_clustered_write(spark, awkward_dir, str(tmp_path))
+    jobs.refresh_kpi_summary(spark, awkward_dir, str(tmp_path))
+    too_old, tables = date(2025, 6, 16), (f"{tmp_path}/wide_transactions", f"{tmp_path}/kpi_summary")
+    stored, kept = data_files(tmp_path), files_outside(tmp_path, {too_old})
+
+    days = jobs.warehouse_maintenance_run(spark.newSession(), awkward_dir, *tables, add_load=False)
+    assert_rows(days.filter("rows_before != rows_after").select("tx_date", "summary_rows"), [(too_old, 0)])
+    expired = data_files(tmp_path)
+    assert dict(expired.items() & stored.items()) == kept != stored
+    jobs.warehouse_maintenance_run(spark, awkward_dir, *tables, add_load=False)
+    assert data_files(tmp_path) == expired
+
+
+@pytest.mark.parametrize(("step", "call"), [("replace_partitions", 1), ("replace_partition", 2)])
+def test_maintenance_survives_a_stop_and_a_repeat_changes_nothing(spark, awkward_dir, tmp_path, step, call):
+    tables = (f"{tmp_path}/wide", f"{tmp_path}/summary")
+    with stop_at_call(StoredTable, step, call), pytest.raises(InterruptedError):
+        jobs.warehouse_maintenance_run(spark, awkward_dir, *tables)
+    days = jobs.warehouse_maintenance_run(spark, awkward_dir, *tables).drop("rows_before")
+    assert_matches_sql(days, f"SELECT * EXCLUDE (rows_before) FROM ({sql.WAREHOUSE_MAINTENANCE_RUN})", awkward_dir)
+    settled = data_files(tmp_path)
+    jobs.warehouse_maintenance_run(spark, awkward_dir, *tables, load_dir=awkward_dir)
+    assert data_files(tmp_path) == settled
+
+
 def test_a_mistyped_year_is_a_day_like_any_other(spark, tmp_path):
     calendar_gap = date(1582, 10, 10)
     rows = {
@@ -132,6 +160,6 @@ def test_a_mistyped_year_is_a_day_like_any_other(spark, tmp_path):
 
 def test_the_export_has_a_header_and_no_names(spark, awkward_dir, tmp_path):
     jobs.pseudonymized_export(spark, awkward_dir, str(tmp_path))
-    texts = [part.read_text() for part in (tmp_path / "pseudonymized_export").glob("part-*")]
+    texts = [part.read_text() for part in (tmp_path / "pseudonymized_export").rglob("part-*")]
     assert texts and all(text.startswith("customer_alias,card_no,segment,card_type,amount,tx_date\n") for text in texts)
     assert not any("Ana" in text for text in texts)
