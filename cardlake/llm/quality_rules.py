@@ -1,8 +1,8 @@
 """Rules that need no labels: length, repetition, and a band of perplexity under a model of the corpus itself.
 
-Text far above its language's band is noise. Text far below it is formulaic, such as lists and spam. The model also
-predicts a good text well if the corpus holds it many times, so the lower limit rejects only text that is below the
-band of the model's lowest order too, which copies do not affect. Removing copies is left to deduplication.
+Text far above its language's band is noise, and text far below it is formulaic, such as lists and spam. There is a
+band for the full model and one for its lowest order. The full model also predicts a good text well if the corpus
+holds it many times, so falling below that band alone marks a document but by default does not reject it.
 """
 
 import numpy as np
@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardlake.functions.columns import is_true
 from cardlake.llm.arrays import SpanHasher, Words, row_numbers, row_sums, scramble
 from cardlake.llm.kneser_ney import KneserNeyModel
 from cardlake.llm.ngrams import look_up
@@ -28,25 +29,28 @@ def apply_quality_rules(
     max_repeat_percent: int = 30,
     spread: float = 3.0,
     min_margin: float = 0.5,
+    reject_memorized: bool = False,
 ) -> DataFrame:
     """``doc_id``, ``n_words``, the ``text_statistics``, ``base_failed``, ``kept`` and the evidence for every row.
 
-    A document fails the base rules if it is too short or too repetitive. The others set each language's band, from
+    A document fails the base rules if it is too short or too repetitive. The others set each language's bands, from
     ``spread`` interquartile ranges of log perplexity (at least ``min_margin`` bits) below the lower quartile to as
-    far above the upper one, and are kept if they lie in it, ends included. ``reason`` names the first rule broken.
+    far above the upper one, and are kept if they lie in them, ends included. ``reason`` names the first rule broken.
+    ``memorized`` is true below the band of the full model, which rejects only with ``reject_memorized``.
 
     A null language is one of its own. A null or empty text has all counts 0 and no perplexity, and is not kept.
     Repeated rows are repeated in the result.
     """
     bits, (lowest, highest) = F.col("bits"), fences("bits", spread, min_margin)
-    plain_words = F.col("unigram_bits") < fences("unigram_bits", spread, min_margin)[0]
+    word_bits, (word_lowest, word_highest) = F.col("unigram_bits"), fences("unigram_bits", spread, min_margin)
     too_short = F.col("n_words") < min_words
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
+    memorized = is_true(bits < lowest)
     reason = (
         F.when(too_short | bits.isNull(), "too_short")
         .when(repetitive, "repetitive")
-        .when((bits < lowest) & plain_words, "low_perplexity")
-        .when(bits > highest, "high_perplexity")
+        .when((word_bits < word_lowest) | (memorized & reject_memorized), "low_perplexity")
+        .when((word_bits > word_highest) | (bits > highest), "high_perplexity")
     )
     scored = score_texts(docs, model, Measures(", ".join(f"{name} long" for name in STATISTICS), text_statistics))
     for score in ("bits", "unigram_bits"):
@@ -58,10 +62,10 @@ def apply_quality_rules(
         (too_short | repetitive).alias("base_failed"),
         reason.isNull().alias("kept"),
         reason.alias("reason"),
+        memorized.alias("memorized"),
         "lang",
         F.pow(2, bits).alias("perplexity"),
-        F.pow(2, lowest).alias("min_perplexity"),
-        F.pow(2, highest).alias("max_perplexity"),
+        F.pow(2, word_bits).alias("unigram_perplexity"),
     )
 
 

@@ -91,6 +91,7 @@ def test_rules_on_planted_and_odd_rows(spark):
     too_short = dict.fromkeys(range(901, 906), "too_short")
     wanted = {700: "high_perplexity", 701: "low_perplexity", 702: "repetitive", **too_short}
     assert {row.doc_id: row.reason for row in result if not row.kept} == wanted
+    assert {row.doc_id for row in result if row.memorized and row.kept} == set(range(750, 759))
 
 
 def test_limits_are_per_language(spark):
