@@ -11,7 +11,7 @@ from cardlake.llm import recipe
 from cardlake.llm.language_id import fit_languages, keep_identified
 from cardlake.llm.line_dedup import remove_common_blocks
 from cardlake.llm.simhash_dedup import drop_near_duplicates
-from cardlake.sources.scratch import materialize
+from cardlake.sources.scratch import discard, materialize, temporary_steps
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -56,6 +56,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Columns other than ``COLUMNS`` are ignored."""
     docs = recipe.read_corpus(spark, sf_dir, "documents")
+    superseded: list[DataFrame] = []
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with temporary_steps(spark):
+            docs = materialize(stage(spark, docs, sf_dir), lasting=True)
+        discard(*superseded)
+        superseded = [docs]
     return docs
