@@ -7,7 +7,7 @@ Lines follow the block elements and not the line breaks of the source, so minifi
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 import numpy as np
@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardlake.llm.arrays import runs
+
 # HTML elements, by the part they play.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INVISIBLE = set("audio canvas iframe noscript object script style svg template title video".split())
@@ -40,14 +42,17 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 PAGE, MAIN, ARTICLE = range(3)
 WINDOW_LINES = 3
 LINK_SHARE = 0.6
+SERIES_SHARE = 0.5
 
 
 def with_main_text(pages: DataFrame, surge_share: float = 0.35) -> DataFrame:
     """Add ``text``, the article in each page's ``html``: its blocks in order, joined by single spaces.
 
-    A surge is a window that holds at least ``surge_share`` of the text of the page's fullest one. Null or empty
-    html, or a page of nothing but furniture, gives empty text. Broken markup is read leniently, pages of any
-    length are read whole, and every row is handled on its own, repeated or not.
+    A rise between two dives is a surge if its windows hold at least ``surge_share`` of the text of the greatest.
+    Later surges belong to the article if they are laid out like its first one.
+
+    Null or empty html, or a page of nothing but furniture, gives empty text. Broken markup is read leniently, pages
+    of any length are read whole, and every row is handled on its own, repeated or not.
     """
 
     @F.arrow_udf("string")
@@ -58,16 +63,21 @@ def with_main_text(pages: DataFrame, surge_share: float = 0.35) -> DataFrame:
 
 
 def main_text(html: str, surge_share: float) -> str:
-    """The text from the foot of the page's first surge to the dive after its last one."""
+    """The text from the foot of the article's first surge to the dive after its last one."""
     lines = _Stripper().lines_of(html)
     if not any(lines):
         return ""
     # Window i ends at line i, so the first window after a dive is that of the first line with text.
-    windows = np.convolve([len(line) for line in lines], np.ones(WINDOW_LINES, int))
-    surges, dives = np.flatnonzero(windows >= surge_share * windows.max()), np.flatnonzero(windows == 0)
-    start = dives[dives < surges[0]].max(initial=0)
-    stop = dives[dives > surges[-1]].min(initial=len(lines))
-    return " ".join(filter(None, lines[start:stop]))
+    windows = np.convolve([len(line.text) if line else 0 for line in lines], np.ones(WINDOW_LINES, int))
+    hills = [hill for hill in runs(windows > 0) if windows[hill.start]]
+    texts = [list(filter(None, lines[hill])) for hill in hills]
+    masses = np.array([windows[hill].sum() for hill in hills])
+    surges = np.flatnonzero(masses >= surge_share * masses.max())
+    # Reader comments may outweigh the article, but they follow it, and it is the article that has the headline.
+    headed = (place for place, hill in enumerate(texts) if any(line.is_headline for line in hill[:-1]))
+    first = next((place for place in headed if masses[place] >= surge_share**2 * masses.max()), surges[0])
+    last = max([first, *(place for place in surges if _layout(texts[place]) == _layout(texts[first]))])
+    return " ".join(line.text for hill in texts[first : last + 1] for line in hill)
 
 
 @dataclass
@@ -77,6 +87,7 @@ class _Line:
     zone: int
     is_links: bool
     is_headline: bool
+    layout: tuple[str, int]
 
 
 @dataclass
@@ -85,8 +96,10 @@ class _Element:
     hidden_by: str | None
     zone: int
     block_depth: int
-    first_line: int
-    paragraphs: int = 0
+    first_line: int = 0
+    chars_before: int = 0
+    kind: str = ""
+    children: dict[str, list[int]] = field(default_factory=dict)
 
 
 class _Stripper(HTMLParser):
@@ -94,13 +107,13 @@ class _Stripper(HTMLParser):
 
     def __init__(self):
         super().__init__()
-        self._open = [_Element("", None, PAGE, 0, 0)]
+        self._open = [_Element("", None, PAGE, 0)]
         self._open_tags: Counter[str] = Counter()
         self._lines: list[_Line] = []
         self._pieces: list[str] = []
-        self._link_chars = self._blanks = 0
+        self._chars = self._link_chars = self._blanks = 0
 
-    def lines_of(self, html: str) -> list[str]:
+    def lines_of(self, html: str) -> list[_Line | None]:
         """The page's lines. Menus of links are blank, and so is all outside the zone that holds the content."""
         # Browsers read a marked section as a comment, whereas this parser would refuse a malformed one.
         self.feed(html.lstrip("\ufeff").replace("<![", "<! ["))
@@ -113,7 +126,7 @@ class _Stripper(HTMLParser):
         column = []
         for line in self._lines:
             wanted = line.zone >= zone and (zone == ARTICLE or line.is_headline or not line.is_links)
-            column += [""] * min(line.blanks_before, WINDOW_LINES) + [line.text if wanted else ""]
+            column += [None] * min(line.blanks_before, WINDOW_LINES) + [line if wanted else None]
         return column
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -125,12 +138,14 @@ class _Stripper(HTMLParser):
         if tag in BLOCKS and (block.tag == "p" or tag in CLOSED_BY.get(block.tag, ())):
             self._close_from(block.block_depth)
         parent = self._open[-1]
-        hidden_by, zone = _role(tag, dict(attrs), parent)
+        attributes = dict(attrs)
+        hidden_by, zone = _role(tag, attributes, parent)
         if tag in BLOCKS:
             self._end_line()
             self._blanks += _margin(tag, zone, parent)
         depth = len(self._open) if tag in BLOCKS else parent.block_depth
-        self._open.append(_Element(tag, hidden_by, zone, depth, len(self._lines)))
+        kind = tag if tag == "p" or not attributes.get("class") else f"{tag}.{attributes['class']}"
+        self._open.append(_Element(tag, hidden_by, zone, depth, len(self._lines), self._chars, kind))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -150,22 +165,42 @@ class _Stripper(HTMLParser):
             if element.tag in BLOCKS:
                 self._end_line()
                 self._blanks += _margin(element.tag, element.zone, parent)
-                parent.paragraphs += element.tag in ("p", "h1") and len(self._lines) > element.first_line
-                # A run of paragraphs is set off from its neighbours even where the markup does not name it.
-                if element.paragraphs > 1 and element.zone == PAGE:
-                    headed = element.first_line and self._lines[element.first_line - 1].is_headline
-                    self._lines[element.first_line].blanks_before = 0 if headed else WINDOW_LINES
-                    self._blanks += WINDOW_LINES
+                if element.zone == PAGE and self._chars > element.chars_before:
+                    self._note_series(element, self._open[parent.block_depth])
             self._open_tags[self._open.pop().tag] -= 1
 
+    def _note_series(self, block: _Element, parent: _Element) -> None:
+        """Count a finished block among its like siblings, and set it off if it is mostly a series itself."""
+        chars = self._chars - block.chars_before
+        # Bare wrappers of several blocks look alike whatever they hold, so they make no series.
+        if block.kind not in ("div", "td", "tr") or len(self._lines) == block.first_line + 1:
+            parent.children.setdefault(block.kind, []).append(chars)
+        series = max((sum(sizes) for sizes in block.children.values() if len(sizes) > 1), default=0)
+        if series >= SERIES_SHARE * chars or (block.tag != "body" and {"h1", "p"} <= block.children.keys()):
+            self._set_off(block.first_line)
+
+    def _set_off(self, first: int) -> None:
+        """Close up a series of like blocks, such as paragraphs or comments, and part it from its neighbours."""
+        first -= first > 0 and self._lines[first - 1].is_headline
+        for line in self._lines[first:]:
+            line.blanks_before = 0
+        self._lines[first].blanks_before = WINDOW_LINES
+        self._blanks += WINDOW_LINES
+
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            is_links = self._link_chars > LINK_SHARE * len(text)
-            self._lines.append(_Line(text, self._blanks, self._open[-1].zone, is_links, self._open_tags["h1"] > 0))
-            self._blanks = 0
+            block, is_links = self._open[self._open[-1].block_depth], self._link_chars > LINK_SHARE * len(text)
+            layout = block.kind, block.block_depth
+            self._lines.append(_Line(text, self._blanks, block.zone, is_links, self._open_tags["h1"] > 0, layout))
+            self._chars, self._blanks = self._chars + len(text), 0
         self._pieces, self._link_chars = [], 0
 
 
+def _layout(lines: list[_Line]) -> tuple[str, int]:
+    """The kind and the depth of the block that holds the longest of the lines."""
+    return max(lines, key=lambda line: len(line.text)).layout
+
+
 def _margin(tag: str, zone: int, parent: _Element) -> int:
     """The blank lines that a block's tag leaves. Within declared content, layout and adverts leave none."""
     if zone != parent.zone:

@@ -13,6 +13,7 @@ from tests.support import data_set
 FIRST, SECOND, NOISE = prose(1, 60), prose(2, 45), prose(3, 12)
 MENU = "<ul>" + "<li><a href='/x'>Some other page</a>" * 40 + "</ul>"
 BODY = f"<h1>Title</h1><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p><p>End.</p>"
+COMMENT = f"<div class=x><b>Reader</b><p>{prose(6, 70)}</p></div>"
 ARTICLE = f"Title {FIRST} Short. {SECOND} End."
 
 LAYOUTS = {
@@ -25,6 +26,13 @@ LAYOUTS = {
     "teaser": f"<article>{BODY}</article><article><h2>Next</h2><p>{NOISE}</p></article>",
     "source_lines": f"<div class='cookie-notice'>{FIRST}</div><div>{BODY}</div>".replace("<p>", "\n\n\n\n<p>\n"),
     "inner_adverts": "<article>" + BODY.replace("<p>", "<div><div><div class='ad'>Buy</div></div></div><p>"),
+    "unnamed_comments": f"<div class=a>{BODY}</div><div class=b><p>{NOISE}</div><div class=c>{COMMENT * 6}</div>",
+    "unnamed_column_first": f"<div class=a><p>{FIRST}<p>{NOISE}</div><div class=b>{BODY}</div><div>{NOISE}</div>",
+    "deep_gaps": f"<div>{NOISE}</div><div>" + BODY.replace("<p>", "<div><div><img></div></div><p>") + "</div>",
+    "two_parts": f"<div class=a><h1>Title</h1><p>{FIRST}<p>Short.</div>{MENU}<div class=b><p>{SECOND}<p>End.</div>",
+    "sections": f"<p>{NOISE}<div><h1>Title</h1><section><p>{FIRST}<p>Short.<p>{SECOND}</section><section>End.</div>",
+    "div_paragraphs": f"<div class=a>{NOISE}</div><div>{BODY.replace('p>', 'div>')}</div><div class=b>{NOISE}</div>",
+    "one_paragraph": f"<div>{NOISE}</div><div><h1>Title</h1><p>{ARTICLE[6:]}</div><div>{NOISE}</div>",
     "unclosed": f"<article><h1>Title</h1><p class=promo>Buy<p><b>{FIRST}<br>Short.<p>{SECOND}<p>End.",
 }
 
