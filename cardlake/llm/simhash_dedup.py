@@ -1,11 +1,12 @@
 """Near-duplicate documents by SimHash, searched in a Gray-ordered hierarchical index (Tang et al., 2015).
 
-Fingerprints that differ in at most d bits agree in one of d + 1 bands. Spark brings those with an equal band
-together, and a task finds the close ones among them through the index. Equal fingerprints are searched only once.
+Fingerprints that differ in at most d bits agree in all but d of their bands. For each such choice of bands, Spark
+brings those that agree together, and a task finds the close ones among them through the index. Equal fingerprints
+are searched only once.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ from cardlake.sources.scratch import materialize
 BITS = 64
 FANOUT = 4
 CHUNK_ROWS = 8192
+MEAN_BUCKET_ROWS = 2048
+MAX_KEY_BANDS = 3
 FRONTIER_ROWS = 2**16
 
 
@@ -112,24 +115,45 @@ class GrayIndex:
                 pending.append((height - 1, queries[part].repeat(FANOUT), children, distances[part].repeat(FANOUT)))
 
 
+def key_masks(fingerprints: int, max_distance: int) -> list[int]:
+    """Sets of bits such that any two close fingerprints agree in all bits of one of them.
+
+    More fingerprints get more and longer keys, so that chance alone crowds no bucket. The pairs found are the same.
+    """
+    for key_bands in range(1, MAX_KEY_BANDS + 1):
+        count = max_distance + key_bands
+        if fingerprints <= MEAN_BUCKET_ROWS * 2 ** (BITS * key_bands // count):
+            break
+    bands = [2**stop - 2**start for start, stop in pairwise(BITS * edge // count for edge in range(count + 1))]
+    return [sum(chosen) for chosen in combinations(bands, key_bands)]
+
+
 def _close_pairs(classes: DataFrame, max_distance: int) -> DataFrame:
     """Enough links between the ``node`` of close fingerprints to connect all that are linked."""
-    bands = list(pairwise(BITS * edge // (max_distance + 1) for edge in range(max_distance + 2)))
-    values = [F.shiftrightunsigned(F.shiftleft("fingerprint", start), BITS - (stop - start)) for start, stop in bands]
-    banded = classes.select("node", "fingerprint", F.posexplode(F.array(*values)).alias("band", "bucket"))
+    masks = key_masks(classes.count(), max_distance)
+    keys = [F.col("fingerprint").bitwiseAND(mask) for mask in np.array(masks, np.uint64).view(np.int64).tolist()]
+    keyed = classes.select("node", "fingerprint", F.posexplode(F.array(*keys)).alias("table", "bucket"))
 
     def search(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for band, (start, stop) in enumerate(bands):
-            members = rows.filter(pc.equal(rows["band"], band))
+        for table, mask in enumerate(masks):
+            members = rows.filter(pc.equal(rows["table"], table))
             nodes, firsts = np.unique(members["node"].to_numpy(), return_index=True)
-            prints = members["fingerprint"].to_numpy().view(np.uint64)[firsts]
-            # With the band rotated to the front, the top of the tree separates the buckets.
-            index, forest = GrayIndex(prints << start | prints >> (-start % BITS)), Forest(len(nodes))
-            for pairs in index.close_pairs(max_distance, equal_bits=2**BITS - 2 ** (BITS - (stop - start))):
+            # With the key's bits in front, the top of the tree separates the buckets.
+            index = GrayIndex(_moved_to_front(members["fingerprint"].to_numpy().view(np.uint64)[firsts], mask))
+            forest = Forest(len(nodes))
+            for pairs in index.close_pairs(max_distance, equal_bits=2**BITS - 2 ** (BITS - mask.bit_count())):
                 forest.join(*pairs)
             yield link_batch(nodes, nodes[forest.roots()])
 
-    return map_tiles(into_tiles(banded.withColumn("bucket", F.xxhash64("band", "bucket")), CHUNK_ROWS), search, LINKS)
+    return map_tiles(into_tiles(keyed.withColumn("bucket", F.xxhash64("table", "bucket")), CHUNK_ROWS), search, LINKS)
+
+
+def _moved_to_front(prints: np.ndarray, mask: int) -> np.ndarray:
+    """The fingerprints with the mask's bits in the highest places, which leaves their distances as they are."""
+    moved = np.zeros_like(prints)
+    for place, bit in enumerate(sorted(range(BITS), key=lambda bit: mask >> bit & 1)):
+        moved |= (prints >> bit & 1) << place
+    return moved
 
 
 def _shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -42,7 +42,16 @@ def test_index_finds_exactly_the_close_pairs(monkeypatch, size, distance):
     assert found == [(a, b) for a, b in combinations(range(size), 2) if (prints[a] ^ prints[b]).bit_count() <= distance]
 
 
-def test_crowded_buckets_and_odd_rows(spark, monkeypatch):
+@pytest.mark.parametrize(("size", "tables"), [(10**6, 4), (10**10, 10), (10**12, 20)])
+def test_some_key_avoids_any_three_bits(size, tables):
+    masks = simhash_dedup.key_masks(size, 3)
+    flips = (sum(1 << bit for bit in bits) for bits in combinations(range(64), 3))
+    assert len(masks) == tables and all(any(not mask & flipped for mask in masks) for flipped in flips)
+
+
+@pytest.mark.parametrize("mean_bucket_rows", [2048, 1e-4])
+def test_crowded_buckets_and_odd_rows(spark, monkeypatch, mean_bucket_rows):
+    monkeypatch.setattr(simhash_dedup, "MEAN_BUCKET_ROWS", mean_bucket_rows)
     monkeypatch.setattr(simhash_dedup, "CHUNK_ROWS", 10)
     variants = [(seed, f"{prose(seed % 2, 300)} {prose(seed, seed % 9)}") for seed in range(160)]
     rows = [*variants, (500, "One TWO"), (501, "one\n two "), *ODD_ROWS]
