@@ -67,6 +67,12 @@ def test_odd_rows_and_empty_table(spark):
     assert remove_common_blocks(docs.limit(0)).isEmpty()
 
 
+def test_a_text_of_very_many_lines_can_be_filtered_afterwards(spark):
+    lines = [f"line number {number} of a long list" for number in range(100_000)]
+    docs = documents(spark, [(1, "\n".join(lines[::2])), (2, "\n".join(lines))])
+    assert remove_common_blocks(docs).filter("text LIKE 'line number 1 %'").first().text == "\n".join(lines[1::2])
+
+
 def test_supplied_documents_lose_only_lines_seen_before(spark):
     result = {row.doc_id: row for row in line_deduplicated(spark, data_set("sf0.01")).collect()}
     seen_lines, seen_texts = set(), set()
