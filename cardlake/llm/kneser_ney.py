@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.llm import ngrams
@@ -20,6 +20,7 @@ from cardlake.llm.arrays import scramble
 from cardlake.llm.ngrams import ID_BITS, ID_MASK, Tally, Vocabulary
 from cardlake.operators.sizing import split_count
 from cardlake.sources.scratch import discard, materialize
+from cardlake.sources.tables import read_table, store
 
 # Weights are whole numbers of this many to the bit, so that their sums do not depend on the order of adding.
 UNITS_PER_BIT = 4096
@@ -71,6 +72,30 @@ def train_model(texts: DataFrame, max_words: int = 2**17, min_count: int = 5) ->
     return KneserNeyModel(vocabulary, word_weights, word_back_offs, shards, shard_count)
 
 
+def save_model(model: KneserNeyModel, path: str) -> None:
+    """Store the model in place of an earlier one, as one table of its shards and a row for the vocabulary."""
+    vocabulary = model.vocabulary
+    words = {
+        "hashes": [vocabulary.hashes],
+        "ids": [vocabulary.ids],
+        "weights": [model.word_weights],
+        "back_offs": [model.word_back_offs],
+        "totals": [[vocabulary.unknown_types, vocabulary.tokens, model.shard_count]],
+    }
+    word_row = model.shards.sparkSession.createDataFrame(pa.table(words))
+    store(model.shards.unionByName(word_row, allowMissingColumns=True), path)
+
+
+def load_model(spark: SparkSession, path: str) -> KneserNeyModel:
+    """The model that ``save_model`` stored at the path."""
+    rows, is_shard = read_table(spark, path), F.col("shard").isNotNull()
+    words = rows.filter(~is_shard).select("hashes", "ids", "weights", "back_offs", "totals").toArrow()
+    hashes, ids, weights, back_offs, totals = (column[0].values.to_numpy() for column in words.columns)
+    unknown_types, tokens, shard_count = totals.tolist()
+    shards = rows.filter(is_shard).select("shard", "hashes", "weights")
+    return KneserNeyModel(Vocabulary(hashes, ids, unknown_types, tokens), weights, back_offs, shards, shard_count)
+
+
 def discounts(spectrum: np.ndarray) -> np.ndarray:
     """What is taken from a count of 0, 1, 2 and 3 or more. Defaults serve where the spectrum gives no estimate."""
     if spectrum[1:].all():

@@ -6,15 +6,20 @@ from pyspark.sql import functions as F
 from cardlake.functions.columns import is_true
 from cardlake.llm.kneser_ney import KneserNeyModel
 from cardlake.llm.perplexity import QUANTILE_DECIMALS, fences, quartiles, score_texts, with_language_quantiles
+from cardlake.sources.scratch import materialize
 
 # About 100 MB as a hash table. Up to here, choosing the trusted documents does not shuffle any text.
 MAX_BROADCAST_IDS = 2_000_000
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that have a label with ``quality`` 1 and no toxic mark in it."""
+    """``doc_id`` and ``text`` of the documents that have a label with ``quality`` 1 and no toxic mark in it."""
+    texts = docs.select("doc_id", "text")
     ids = labels.filter((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)).select("doc_id")
-    return docs.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, "doc_id", "left_semi")
+    if ids.count() <= MAX_BROADCAST_IDS:
+        return texts.join(F.broadcast(ids), "doc_id", "left_semi")
+    # Training reads the texts twice, and the corpus should be shuffled only once.
+    return materialize(texts.join(ids, "doc_id", "left_semi"))
 
 
 def classify_quality(docs: DataFrame, model: KneserNeyModel, spread: float = 3.0, min_margin: float = 0.5) -> DataFrame:

@@ -5,9 +5,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from cardlake.llm import ngrams, perplexity
+from cardlake.llm import ngrams, perplexity, quality_classifier
 from cardlake.llm.jobs import quality_classes, quality_verdicts
-from cardlake.llm.kneser_ney import train_model
+from cardlake.llm.kneser_ney import load_model, save_model, train_model
 from cardlake.llm.quality_classifier import classify_quality, trusted_documents
 from cardlake.llm.quality_rules import apply_quality_rules
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes, words_of
@@ -62,14 +62,15 @@ def plain_statistics(text):
 
 
 @pytest.mark.parametrize("min_count", [1, 3])
-def test_scores_match_the_recursion(spark, monkeypatch, min_count):
+def test_scores_match_the_recursion(spark, monkeypatch, tmp_path, min_count):
     monkeypatch.setattr(ngrams, "SHARD_TOKENS", 1000)
     training = CLEAN + CLEAN[:12] + CLEAN[:6] + CLEAN[:3] + ODD_ROWS[:5]
     plain = PlainKneserNey([row[1] for row in training], min_count)
     assert sum(plain.probability(("sk", "ol"), word) for word in [*plain.known, "<s>", "<unk>"]) == pytest.approx(1)
 
     rows = [*CLEAN[:4], *CLEAN[50:53], (800, prose(800, 90)), (801, "never seen"), (802, "sk"), *ODD_ROWS[:5]]
-    model = train_model(documents(spark, training), min_count=min_count)
+    save_model(train_model(documents(spark, training), min_count=min_count), str(tmp_path))
+    model = load_model(spark, str(tmp_path))
     scores = {row.doc_id: row.bits for row in perplexity.score_texts(documents(spark, rows), model).collect()}
     assert scores == pytest.approx({row[0]: plain.bits(row[1]) if words_of(row[1]) else None for row in rows}, abs=1e-3)
     assert all(row.hashes == sorted(row.hashes) for row in model.shards.collect())
@@ -94,12 +95,14 @@ def test_rules_on_planted_and_odd_rows(spark):
     assert {row.doc_id for row in result if row.memorized and row.kept} == set(range(750, 759))
 
 
-def test_limits_are_per_language(spark):
+def test_limits_are_per_language(spark, monkeypatch):
     unseen = [(600 + n, prose(n, 150, "east"), "east") for n in range(12)]
     docs = with_clashes(documents(spark, [*CLEAN, *unseen, (700, prose(1, 150, "east"), "north"), *ODD_ROWS]))
     marks = [(doc_id, 1, 0) for doc_id in [*range(89), 0, None]] + [(89, 1, None), (600, 1, 1), (601, None, 0)]
-    trusted = trusted_documents(docs, spark.createDataFrame(marks, "doc_id long, quality int, toxic int"))
-    assert trusted.count() == 90
+    labels = spark.createDataFrame(marks, "doc_id long, quality int, toxic int")
+    trusted = trusted_documents(docs, labels)
+    monkeypatch.setattr(quality_classifier, "MAX_BROADCAST_IDS", 0)
+    assert trusted.count() == 90 and sorted(trusted_documents(docs, labels).collect()) == sorted(trusted.collect())
     result = classify_quality(docs, train_model(trusted, min_count=1)).collect()
     assert len(result) == docs.count()
     assert {row.doc_id for row in result if row.perplexity is None and row.bucket is None} == {901, 902, 903}
