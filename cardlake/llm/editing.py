@@ -1,4 +1,4 @@
-"""Bringing decisions that were made on hashes back to the documents, which are shuffled at most once for it."""
+"""Bringing decisions that were made on hashes back to the documents, which are shuffled once for it."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,10 @@ def edited(docs: DataFrame, notes: DataFrame, *steps: dict[str, Column]) -> Data
     The last step's columns replace or follow those of ``docs``, whose other columns travel under neutral names.
     """
     neutral = [name if name in ("doc_id", "text") else f"_kept_{place}" for place, name in enumerate(docs.columns)]
-    joined = docs.toDF(*neutral).withColumn("text_hash", F.xxhash64("text")).join(notes, DOCUMENT, "left")
+    keyed = docs.toDF(*neutral).withColumn("text_hash", F.xxhash64("text"))
+    # Notes grow with the corpus and are many times their stored size, so they are never broadcast. Hashing them
+    # within each partition saves sorting the texts.
+    joined = keyed.join(notes.hint("shuffle_hash"), DOCUMENT, "left")
     for step in steps[:-1]:
         joined = joined.withColumns(step)
     results = dict(steps[-1])
