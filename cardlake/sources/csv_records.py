@@ -43,16 +43,16 @@ def read_fields(spark: SparkSession, path: str) -> DataFrame:
 def _describe_splits(lines: DataFrame) -> DataFrame:
     """Per split: how many lines with an odd number of quotes it has and follows, and a file's header line."""
     whole_file = Window.partitionBy("path")
-    first_filled = F.min(F.when(_is_filled(), F.col("serial")))
-    splits = lines.groupBy(*SPLIT).agg(F.sum("odd").alias("odd_lines"), first_filled.alias("serial"))
-    headers = lines.filter(F.col("split_start") == 0).join(splits, [*SPLIT, "serial"], "left_semi")
-    return splits.join(headers, [*SPLIT, "serial"], "left").select(
+    splits = lines.groupBy(*SPLIT).agg(F.sum("odd").alias("odd_lines"))
+    openings = lines.filter((F.col("split_start") == 0) & _is_filled()).groupBy(*SPLIT)
+    headers = openings.agg(F.min("serial").alias("serial"), F.min_by("line", "serial").alias("header"))
+    return splits.join(headers, SPLIT, "left").select(
         *SPLIT,
         "odd_lines",
         (F.sum("odd_lines").over(whole_file.orderBy("split_start")) - F.col("odd_lines")).alias("odd_before"),
         (F.sum("odd_lines").over(whole_file) % 2 == 1).alias("unclosed"),
-        F.col("line").alias("header"),
-        F.when(F.col("line").isNotNull(), F.col("serial")).otherwise(-1).alias("header_serial"),
+        "header",
+        F.coalesce("serial", F.lit(-1)).alias("header_serial"),
     )
 
 
