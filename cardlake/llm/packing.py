@@ -1,6 +1,6 @@
 """Packing tokenised documents into training sequences by bounded-space online best fit.
 
-The pieces are dealt into lanes of a bounded number of tokens. Each lane is packed by one task, at the price of about
+The pieces are dealt into lanes of a bounded size. Each lane is packed by one task, at the price of about
 one partly filled sequence, and the result does not depend on how the input was partitioned.
 """
 
@@ -10,18 +10,28 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.llm.arrays import from_lists, ranges, row_numbers, text_blocks
 from cardlake.llm.tokenizing import shared_encoder
-from cardlake.sources.scratch import materialize
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
-LANE_TOKENS = 2**22
+# A lane gets the pieces of this much text, with each document counting for some bytes of its own.
+LANE_BYTES = 2**24
+DOCUMENT_BYTES = 64
 ID_BYTES = 4
 
 
+def pack_documents(
+    docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens: int, open_bins: int = 1024
+) -> DataFrame:
+    """The ``token_pieces`` of all documents, each placed in a sequence of at most ``max_tokens`` by ``pack_pieces``."""
+    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + DOCUMENT_BYTES)).first()[0]
+    pieces = token_pieces(docs, tokenizer_path, end_id, max_tokens)
+    return pack_pieces(pieces, max_tokens, open_bins, lanes=math.ceil((size or 1) / LANE_BYTES))
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens: int) -> DataFrame:
     """Tokenise each ``text``, append ``end_id`` and cut what is longer than ``max_tokens`` into pieces.
 
@@ -46,15 +56,12 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
 
 
-def pack_pieces(pieces: DataFrame, max_tokens: int, open_bins: int = 1024) -> DataFrame:
+def pack_pieces(pieces: DataFrame, max_tokens: int, open_bins: int, lanes: int) -> DataFrame:
     """Add to each row of ``token_pieces`` its ``sequence_id`` and its ``offset`` there, gapless from 0.
 
     A lane's pieces arrive by doc_id. They wait in a buffer of twice ``open_bins`` pieces, which is emptied longest
     first, so that short pieces fill the gaps that long ones leave. Ties keep their order of arrival.
     """
-    totals = Observation()
-    stored = materialize(pieces.observe(totals, F.sum("length").alias("tokens")))
-    lanes = max(1, math.ceil((totals.get["tokens"] or 0) / LANE_TOKENS))
 
     def pack_lane(lane: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         lengths = rows["length"].to_numpy()
@@ -66,7 +73,7 @@ def pack_pieces(pieces: DataFrame, max_tokens: int, open_bins: int = 1024) -> Da
         return placed.append_column("offset", [places[:, 1]])
 
     # A lane is drawn by content as well as by id, so that missing or reused ids do not crowd one.
-    dealt = stored.withColumn("lane", F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(lanes)))
+    dealt = pieces.withColumn("lane", F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(lanes)))
     return dealt.groupBy("lane").applyInArrow(pack_lane, f"{PIECES}, sequence_id long, offset long")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.llm.mixing import Margin, keyword_topic, with_mixture, word_count
-from cardlake.llm.packing import pack_pieces, token_pieces
+from cardlake.llm.packing import pack_documents
 
 MIXTURE_FRACTION = 0.5
 MIXTURE = (Margin("topic", exponent=0.7), Margin("lang", exponent=0.7), Margin("source", exponent=0.5))
@@ -30,6 +30,6 @@ def mix(docs: DataFrame, fraction: float = MIXTURE_FRACTION) -> DataFrame:
 def pack(docs: DataFrame, tokenizer_path: str | None = None, max_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """The documents as placed pieces with checksums. The default tokenizer lies in the folder TOKENIZER_DIR."""
     tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    placed = pack_pieces(token_pieces(docs, tokenizer_path, END_OF_DOCUMENT, max_tokens), max_tokens)
+    placed = pack_documents(docs, tokenizer_path, END_OF_DOCUMENT, max_tokens)
     checksum = F.crc32("ids").alias("ids_crc32")
     return placed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from cardlake.llm import packing
 from cardlake.llm.jobs import packed_pieces
-from cardlake.llm.packing import BestFitBins, assemble_sequences, pack_pieces, token_pieces
+from cardlake.llm.packing import BestFitBins, assemble_sequences, pack_documents
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes
 from tests.support import data_set
 
@@ -46,10 +46,9 @@ def test_bins_follow_bounded_best_fit(lengths, limit):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_round_trip_over_several_lanes(spark, monkeypatch, name):
-    monkeypatch.setattr(packing, "LANE_TOKENS", 20_000)
+    monkeypatch.setattr(packing, "LANE_BYTES", 50_000)
     rows = [*ODD_ROWS, (1, "a " * 255), (2, "a " * 256), *((seed, prose(seed, seed)) for seed in range(3, 90))]
-    pieces = token_pieces(with_clashes(documents(spark, rows)), tokenizer_path(name), 1, 256)
-    placed = pack_pieces(pieces, 256, open_bins=8)
+    placed = pack_documents(with_clashes(documents(spark, rows)), tokenizer_path(name), 1, 256, open_bins=8)
     sequences, found = {row.sequence_id: bytes(row.ids) for row in assemble_sequences(placed).collect()}, []
     for row in placed.collect():
         ids = sequences[row.sequence_id][4 * row.offset : 4 * (row.offset + row.length)]
@@ -68,4 +67,4 @@ def test_supplied_documents_need_hardly_more_sequences_than_their_tokens(spark):
 
 
 def test_empty_table(spark):
-    assert pack_pieces(token_pieces(documents(spark, []), tokenizer_path(), 1, 16), 16).isEmpty()
+    assert pack_documents(documents(spark, []), tokenizer_path(), 1, 16).isEmpty()
