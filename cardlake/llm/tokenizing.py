@@ -60,6 +60,8 @@ def _encode_remembering(memory: dict, words: pa.Array) -> pa.ListArray:
         words=pa.concat_arrays([memory["words"], new_words]),
         ids=pa.concat_arrays([memory["ids"], _encode(memory["tokenizer"], new_words)]),
     )
+    # Each block leaves superseded copies of both arrays behind, which Arrow's allocator would hold on to.
+    pa.default_memory_pool().release_unused()
     return memory["ids"].take(places)
 
 
