@@ -30,9 +30,10 @@ DEFAULT_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """The vocabulary with each id's log probability and back-off weight, and the n-grams, which stay in Spark.
+    """The vocabulary with each id's log probability and back-off weight, and the rest, which stays in Spark.
 
-    ``shards`` has a row for each ``shard`` that holds any, with their sorted ``hashes`` and their ``weights``.
+    ``shards`` holds the n-grams and the words outside the vocabulary, and grows with the corpus. It has a row for each
+    ``shard`` that holds any, with their sorted ``hashes`` and their ``weights``.
     """
 
     vocabulary: Vocabulary
@@ -45,11 +46,16 @@ class KneserNeyModel:
 def train_model(texts: DataFrame, max_words: int = 2**17, min_count: int = 5) -> KneserNeyModel:
     """Estimate the model from every whole ``text``; null texts and those without words add nothing.
 
-    Words outside the ``max_words`` most frequent share the probability of one unknown word. An n-gram seen fewer
-    than ``min_count`` times leaves its mass to the lower order. That also keeps a training text from looking likely
+    Within n-grams, the words outside the ``max_words`` most frequent form one class. Each of them that was seen
+    ``min_count`` times has its own share of that class, however many they are, and the others share the rest evenly.
+    An n-gram seen fewer times leaves its mass to the lower order. That also keeps a training text from looking likely
     merely because the model has seen it.
     """
-    vocabulary = ngrams.count_vocabulary(texts, max_words, min_count)
+    words = ngrams.count_words(texts)
+    vocabulary = ngrams.choose_vocabulary(words, max_words, min_count)
+    word_gains, unlisted_share = _outside_words(words, vocabulary, min_count)
+    discard(words)
+
     tallies = materialize(ngrams.count_ngrams(texts, vocabulary, min_count))
     kind, figures = F.col("kind"), [F.sum(name).alias(name) for name in ("count", "continued")]
     # At most a row per word and per common bigram, so these sums are bounded by the vocabulary.
@@ -62,12 +68,13 @@ def train_model(texts: DataFrame, max_words: int = 2**17, min_count: int = 5) ->
     trigrams = tallies.filter(kind == Tally.TRIGRAM.value).select("key", _discounted("count", trigram_spectrum))
 
     unigrams, back_offs = _unigram_probabilities(ended), _back_offs(bigrams, begun)
-    weights = materialize(_weights(_bigram_probabilities(bigrams, begun, back_offs, unigrams), trigrams))
+    gains = _gains(_bigram_probabilities(bigrams, begun, back_offs, unigrams), trigrams).union(word_gains)
+    weights = materialize(gains.select("key", F.rint(F.log2("gain") * UNITS_PER_BIT).cast("int").alias("weight")))
     shard_count = max(split_count(texts.sparkSession), math.ceil(weights.count() / SHARD_ENTRIES))
     shards = materialize(_sorted_arrays(weights, shard_count))
-    discard(tallies, sums, weights)
+    discard(word_gains, tallies, sums, weights)
 
-    unigrams[ngrams.UNKNOWN] /= vocabulary.unknown_types + 1
+    unigrams[ngrams.UNKNOWN] *= unlisted_share
     word_weights, word_back_offs = np.rint(np.log2([unigrams, back_offs]) * UNITS_PER_BIT).astype(np.int32)
     return KneserNeyModel(vocabulary, word_weights, word_back_offs, shards, shard_count)
 
@@ -80,7 +87,7 @@ def save_model(model: KneserNeyModel, path: str) -> None:
         "ids": [vocabulary.ids],
         "weights": [model.word_weights],
         "back_offs": [model.word_back_offs],
-        "totals": [[vocabulary.unknown_types, vocabulary.tokens, model.shard_count]],
+        "totals": [[vocabulary.least_count, vocabulary.unknown_types, vocabulary.tokens, model.shard_count]],
     }
     word_row = model.shards.sparkSession.createDataFrame(pa.table(words))
     store(model.shards.unionByName(word_row, allowMissingColumns=True), path)
@@ -91,9 +98,9 @@ def load_model(spark: SparkSession, path: str) -> KneserNeyModel:
     rows, is_shard = read_table(spark, path), F.col("shard").isNotNull()
     words = rows.filter(~is_shard).select("hashes", "ids", "weights", "back_offs", "totals").toArrow()
     hashes, ids, weights, back_offs, totals = (column[0].values.to_numpy() for column in words.columns)
-    unknown_types, tokens, shard_count = totals.tolist()
+    *corpus_totals, shard_count = totals.tolist()
     shards = rows.filter(is_shard).select("shard", "hashes", "weights")
-    return KneserNeyModel(Vocabulary(hashes, ids, unknown_types, tokens), weights, back_offs, shards, shard_count)
+    return KneserNeyModel(Vocabulary(hashes, ids, *corpus_totals), weights, back_offs, shards, shard_count)
 
 
 def discounts(spectrum: np.ndarray) -> np.ndarray:
@@ -106,6 +113,19 @@ def discounts(spectrum: np.ndarray) -> np.ndarray:
     return np.array(DEFAULT_DISCOUNTS)
 
 
+def _outside_words(words: DataFrame, vocabulary: Vocabulary, min_count: int) -> tuple[DataFrame, float]:
+    """``key`` and ``gain`` over an unlisted word for the listed words of the class, and an unlisted word's share."""
+    count = F.col("count")
+    outside, is_listed = words.filter(count < vocabulary.least_count), count >= min_count
+    totals = outside.agg(F.sum(count), F.sum(F.when(~is_listed, count)), F.count_if(is_listed)).first()
+    tokens, unlisted_tokens, listed_types = (total or 0 for total in totals)
+    # One more type and token stand for the words that were never seen.
+    unlisted_count = (unlisted_tokens + 1) / (vocabulary.unknown_types - listed_types + 1)
+    key = F.col("hash").bitwiseAND(ngrams.WORD_KEY_MASK) + ngrams.FIRST_WORD_KEY
+    gains = outside.filter(is_listed).select(key.alias("key"), (count / unlisted_count).alias("gain"))
+    return materialize(gains), unlisted_count / (tokens + 1)
+
+
 def _word_statistics(sums: pa.Table, size: int) -> tuple[np.ndarray, ...]:
     def column(kind: Tally, name: str) -> np.ndarray:
         return sums[name].filter(pc.equal(sums["kind"], kind.value)).to_numpy()
@@ -150,8 +170,8 @@ def _bigram_probabilities(bigrams: DataFrame, begun: np.ndarray, back_offs: np.n
     return bigrams.mapInArrow(interpolate, "bigram long, count long, probability double, gain double")
 
 
-def _weights(bigrams: DataFrame, trigrams: DataFrame) -> DataFrame:
-    """``key`` and ``weight`` of both orders. A bigram's key is inverted, which keeps it apart from the trigrams'.
+def _gains(bigrams: DataFrame, trigrams: DataFrame) -> DataFrame:
+    """``key`` and ``gain`` of both orders. A bigram's key is inverted, which keeps it apart from the trigrams'.
 
     No bigram has more trigrams than the vocabulary has words, so none of these joins has an unbounded key.
     """
@@ -167,8 +187,7 @@ def _weights(bigrams: DataFrame, trigrams: DataFrame) -> DataFrame:
         .select("key", (1 + F.col("mass") / (F.col("left_over") * F.col("probability"))).alias("gain"))
     )
     bigram_gains = contexts.select(F.bitwise_not("bigram"), F.col("gain") * F.col("left_over") / F.col("count"))
-    weight = F.rint(F.log2("gain") * UNITS_PER_BIT).cast("int")
-    return trigram_gains.union(bigram_gains).select("key", weight.alias("weight"))
+    return trigram_gains.union(bigram_gains)
 
 
 def _sorted_arrays(weights: DataFrame, shard_count: int) -> DataFrame:

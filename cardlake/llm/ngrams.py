@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 
 from cardlake.llm.arrays import Words, ranges, row_starts, run_starts, runs, scramble, text_blocks
 from cardlake.operators.sizing import split_count
-from cardlake.sources.scratch import discard, materialize
+from cardlake.sources.scratch import materialize
 
 ID_BITS = 21
 ID_MASK = 2**ID_BITS - 1
 BOUNDARY, UNKNOWN, FIRST_WORD = range(3)
+# A word outside the vocabulary is keyed by this part of its hash, counted from below the keys of all n-grams.
+WORD_KEY_MASK = 2**62 - 1
+FIRST_WORD_KEY = -(2**63)
 SHARD_TOKENS = 3_000_000
 # Ids rise as words get rarer, so only a bigram of two ids below this can be frequent enough to crowd a shard.
 COMMON_IDS = 256
@@ -41,10 +44,11 @@ class Tally(IntEnum):
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The sorted ``hashes`` of the known words with their ``ids``, and totals of the corpus they came from."""
+    """The sorted ``hashes`` and the ``ids`` of the words seen ``least_count`` times or more, and corpus totals."""
 
     hashes: np.ndarray
     ids: np.ndarray
+    least_count: int
     unknown_types: int
     tokens: int
 
@@ -56,28 +60,31 @@ class Vocabulary:
         return look_up(self.hashes, self.ids, words.distinct_hashes(), UNKNOWN)[words.codes]
 
 
-def count_vocabulary(texts: DataFrame, max_words: int, min_count: int) -> Vocabulary:
-    """The most frequent words of all ``text``: at most ``max_words``, and of equally frequent ones all or none."""
-    if not 0 < max_words <= ID_MASK - FIRST_WORD:
-        raise ValueError(f"a vocabulary has from 1 to {ID_MASK - FIRST_WORD} words")
+def count_words(texts: DataFrame) -> DataFrame:
+    """The ``hash`` and ``count`` of every word of all ``text``, as a stored step."""
 
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             blocks = (Words(block["text"]) for block in text_blocks([batch]))
             parts = [[words.distinct_hashes(), np.bincount(words.codes, None, len(words.distinct))] for words in blocks]
             hashes, counts = _sum_by_key(parts)
             yield pa.record_batch({"hash": hashes, "count": counts}).filter(counts > 0)
 
-    partial = texts.select("text").mapInArrow(count_words, "hash long, count long")
-    words = materialize(partial.groupBy("hash").agg(F.sum("count").alias("count")))
+    partial = texts.select("text").mapInArrow(count_batches, "hash long, count long")
+    return materialize(partial.groupBy("hash").agg(F.sum("count").alias("count")))
+
+
+def choose_vocabulary(words: DataFrame, max_words: int, min_count: int) -> Vocabulary:
+    """The most frequent of ``count_words``: at most ``max_words``, and of equally frequent ones all or none."""
+    if not 0 < max_words <= ID_MASK - FIRST_WORD:
+        raise ValueError(f"a vocabulary has from 1 to {ID_MASK - FIRST_WORD} words")
     # A corpus of n words has fewer than sqrt(2n) different counts.
     spectrum = words.groupBy("count").agg(F.count("*").alias("types")).toArrow().sort_by([("count", "descending")])
     counts, types = spectrum["count"].to_numpy(), spectrum["types"].to_numpy()
-    too_rare = counts[np.cumsum(types) > max_words].max(initial=min_count - 1)
-    known = words.filter(F.col("count") > int(too_rare)).toArrow().sort_by("hash")
-    discard(words)
+    least_count = int(counts[np.cumsum(types) > max_words].max(initial=min_count - 1)) + 1
+    known = words.filter(F.col("count") >= least_count).toArrow().sort_by("hash")
     ids = FIRST_WORD + np.argsort(np.argsort(-known["count"].to_numpy(), kind="stable")).astype(np.int32)
-    return Vocabulary(known["hash"].to_numpy(), ids, int(types.sum()) - len(known), int(counts @ types))
+    return Vocabulary(known["hash"].to_numpy(), ids, least_count, int(types.sum()) - len(known), int(counts @ types))
 
 
 def count_ngrams(texts: DataFrame, vocabulary: Vocabulary, min_count: int) -> DataFrame:

@@ -1,8 +1,8 @@
 """Scoring texts with a sharded n-gram model, and comparing the scores within each language.
 
 The model is never broadcast and the texts are never shuffled. A block of texts asks each shard for the weights of
-its distinct n-grams, so the most frequent n-gram costs a shard no more than any other. Questions are joined to the
-shard's sorted arrays, and the answers return to the block, which weighs them by each text's counts.
+its distinct n-grams and rare words, so the most frequent costs a shard no more than any other. Questions are joined to
+the shard's sorted arrays, and the answers return to the block, which weighs them by each text's counts.
 """
 
 import math
@@ -16,9 +16,10 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardlake.llm import ngrams
 from cardlake.llm.arrays import Words, from_lists, row_sums, scramble, text_blocks, to_lists
 from cardlake.llm.kneser_ney import UNITS_PER_BIT, KneserNeyModel
-from cardlake.llm.ngrams import ID_BITS, ID_MASK, by_shard, look_up, pack, trigram_keys, unpack
+from cardlake.llm.ngrams import ID_BITS, ID_MASK, UNKNOWN, Vocabulary, by_shard, look_up, pack, trigram_keys, unpack
 from cardlake.operators.joins import lookup_join
 from cardlake.operators.sizing import source_bytes
 from cardlake.sources.scratch import materialize
@@ -85,10 +86,11 @@ def _score(texts: DataFrame, model: KneserNeyModel, measures: Measures | None) -
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block in enumerate(text_blocks(batches), start=TaskContext.get().partitionId() << 32):
             words = Words(block["text"])
-            ids = vocabulary.encode(words)
+            ids, word_keys = _number_words(words, vocabulary, shards)
             measured = measures.compute(block["text"], words) if measures else {}
             rows = {"doc_id": block["doc_id"], "lang": block["lang"], **measured, "ids": to_lists(ids, words.counts)}
-            keys, _ = np.unique(_both_orders(trigram_keys(ids, words.counts)[0]), return_counts=True)
+            trigrams, _ = trigram_keys(np.where(ids < len(vocabulary), ids, UNKNOWN), words.counts)
+            keys, _ = np.unique(np.append(word_keys, _both_orders(trigrams)), return_counts=True)
             parts = by_shard(scramble(keys), shards)
             questions = [pack(np.diff(keys[part], prepend=0)) for part in parts.values()]
             # The block's own rows ride along through an arbitrary shard, to meet the answers afterwards.
@@ -102,16 +104,19 @@ def _score(texts: DataFrame, model: KneserNeyModel, measures: Measures | None) -
             )
 
     def add_up(messages: pa.Table) -> pa.Table:
-        own, *answers = messages.sort_by([("is_lookup", "ascending"), ("shard", "ascending")])["payload"].to_pylist()
-        rows = pa.ipc.open_stream(own).read_all()
+        own, *answers = messages.sort_by([("is_lookup", "ascending"), ("shard", "ascending")]).to_pylist()
+        rows = pa.ipc.open_stream(own["payload"]).read_all()
         ids, counts = from_lists(rows["ids"].combine_chunks())
-        trigrams, per_text = trigram_keys(ids, counts)
+        classes = np.where(ids < len(word_weights), ids, UNKNOWN)
+        trigrams, per_text = trigram_keys(classes, counts)
         keys, uses = np.unique(_both_orders(trigrams), return_inverse=True)
-        weights = np.zeros(len(keys), np.int64)
-        for part, answer in zip(by_shard(scramble(keys), shards).values(), answers, strict=True):
-            weights[part] = unpack(answer)
+        weights, word_gains = _sort_out(answers, keys, shards, len(word_weights))
+        gained = row_sums(word_gains[ids], counts)
         units = weights[uses].reshape(2, -1).sum(axis=0) + with_back_offs[trigrams >> ID_BITS & ID_MASK]
-        means = row_sums(units, per_text) / (counts + 1), row_sums(word_weights[ids], counts) / counts.clip(min=1)
+        means = (
+            (row_sums(units, per_text) + gained) / (counts + 1),
+            (row_sums(word_weights[classes], counts) + gained) / counts.clip(min=1),
+        )
         bits, unigram_bits = (pa.array(-mean / UNITS_PER_BIT, mask=counts == 0) for mean in means)
         scored = rows.drop_columns("ids").append_column("n_words", [counts.astype(np.int64)])
         return scored.append_column("bits", bits).append_column("unigram_bits", unigram_bits)
@@ -124,6 +129,29 @@ def _score(texts: DataFrame, model: KneserNeyModel, measures: Measures | None) -
     return answers.groupBy("block").applyInArrow(add_up, ", ".join(columns))
 
 
+def _number_words(words: Words, vocabulary: Vocabulary, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every word's id, and the keys of those outside the vocabulary, whose ids go on in the order of their answers."""
+    hashes = words.distinct_hashes()
+    ids = look_up(vocabulary.hashes, vocabulary.ids, hashes, UNKNOWN)
+    outside = ids == UNKNOWN
+    keys, uses = np.unique((hashes[outside] & ngrams.WORD_KEY_MASK) + ngrams.FIRST_WORD_KEY, return_inverse=True)
+    ids[outside] = len(vocabulary) + np.argsort(np.argsort(scramble(keys) % shards, kind="stable"))[uses]
+    return ids[words.codes], keys
+
+
+def _sort_out(answers: list[dict], keys: np.ndarray, shards: int, known_ids: int) -> tuple[np.ndarray, np.ndarray]:
+    """The weights of the n-gram keys, and the gains by word id. Words come first in each answer."""
+    weights, gains = np.zeros(len(keys), np.int64), [np.zeros(known_ids, np.int64)]
+    parts, nothing = by_shard(scramble(keys), shards), np.zeros(0, np.int64)
+    for answer in answers:
+        part, values = parts.pop(answer["shard"], nothing), unpack(answer["payload"])
+        of_words, weights[part] = np.split(values, [len(values) - len(part)])
+        gains.append(of_words)
+    if parts:
+        raise RuntimeError(f"the shards {sorted(parts)} did not answer")
+    return weights, np.concatenate(gains)
+
+
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each question by the weights from the arrays of its shard, whose row comes before the questions."""
     arrays, nothing = {}, np.zeros((2, 0), np.int64)

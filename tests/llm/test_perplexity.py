@@ -17,10 +17,11 @@ CLEAN = [(seed, prose(seed, 150, lang), lang) for seed, lang in enumerate(["nort
 
 
 class PlainKneserNey:
-    def __init__(self, texts, min_count):
+    def __init__(self, texts, min_count, max_words):
         seen = Counter(word for text in texts for word in words_of(text))
-        self.known = {word for word, count in seen.items() if count >= min_count}
-        self.unknown_types, self.min_count = len(seen) - len(self.known), min_count
+        too_rare = max([min_count - 1, *sorted(seen.values(), reverse=True)[max_words:]])
+        self.known = {word for word, count in seen.items() if count > too_rare}
+        self.outside, self.min_count = {word: seen[word] for word in seen.keys() - self.known}, min_count
         trigrams = [trigram for text in texts if words_of(text) for trigram in self.trigrams(text)]
         self.raw = Counter(trigrams) + Counter(trigram[1:] for trigram in trigrams)
         self.following, self.discounts, counts = defaultdict(dict), {}, Counter(trigrams)
@@ -45,9 +46,14 @@ class PlainKneserNey:
         own = {other: (counts[other] - discounts[min(counts[other], 3) - 1]) / total for other in listed}
         return own.get(word, 0) + (1 - sum(own.values())) * lower
 
+    def share_of_class(self, word):
+        unlisted = [1, *(count for count in self.outside.values() if count < self.min_count)]
+        count = self.outside.get(word, 0)
+        return (count if count >= self.min_count else sum(unlisted) / len(unlisted)) / (sum(self.outside.values()) + 1)
+
     def bits(self, text):
         costs = [-math.log2(self.probability(trigram[:2], trigram[2])) for trigram in self.trigrams(text)]
-        spelling = sum(word not in self.known for word in words_of(text)) * math.log2(self.unknown_types + 1)
+        spelling = sum(-math.log2(self.share_of_class(word)) for word in words_of(text) if word not in self.known)
         return (sum(costs) + spelling) / (len(words_of(text)) + 1)
 
 
@@ -61,15 +67,15 @@ def plain_statistics(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
 
 
-@pytest.mark.parametrize("min_count", [1, 3])
-def test_scores_match_the_recursion(spark, monkeypatch, tmp_path, min_count):
+@pytest.mark.parametrize(("min_count", "max_words"), [(1, 2**17), (3, 2**17), (3, 100)])
+def test_scores_match_the_recursion(spark, monkeypatch, tmp_path, min_count, max_words):
     monkeypatch.setattr(ngrams, "SHARD_TOKENS", 1000)
     training = CLEAN + CLEAN[:12] + CLEAN[:6] + CLEAN[:3] + ODD_ROWS[:5]
-    plain = PlainKneserNey([row[1] for row in training], min_count)
+    plain = PlainKneserNey([row[1] for row in training], min_count, max_words)
     assert sum(plain.probability(("sk", "ol"), word) for word in [*plain.known, "<s>", "<unk>"]) == pytest.approx(1)
 
     rows = [*CLEAN[:4], *CLEAN[50:53], (800, prose(800, 90)), (801, "never seen"), (802, "sk"), *ODD_ROWS[:5]]
-    save_model(train_model(documents(spark, training), min_count=min_count), str(tmp_path))
+    save_model(train_model(documents(spark, training), max_words, min_count), str(tmp_path))
     model = load_model(spark, str(tmp_path))
     scores = {row.doc_id: row.bits for row in perplexity.score_texts(documents(spark, rows), model).collect()}
     assert scores == pytest.approx({row[0]: plain.bits(row[1]) if words_of(row[1]) else None for row in rows}, abs=1e-3)
@@ -77,10 +83,20 @@ def test_scores_match_the_recursion(spark, monkeypatch, tmp_path, min_count):
 
 
 def test_vocabulary_is_bounded_and_treats_ties_alike(spark):
-    vocabulary = ngrams.count_vocabulary(documents(spark, [(1, "a a a b b c c d")]), max_words=2, min_count=1)
+    words = ngrams.count_words(documents(spark, [(1, "a a a b b c c d")]))
+    vocabulary = ngrams.choose_vocabulary(words, max_words=2, min_count=1)
     assert (len(vocabulary.ids), vocabulary.unknown_types, vocabulary.tokens) == (1, 3, 8)
 
 
+def test_words_beyond_the_vocabulary_keep_their_own_frequency(spark):
+    model = train_model(documents(spark, [(1, "a " * 20 + "b " * 8 + "c c d")]), max_words=1, min_count=2)
+    scored = perplexity.score_texts(documents(spark, enumerate("bcde")), model).orderBy("doc_id").collect()
+    for score in ("bits", "unigram_bits"):
+        words_scored = 2 if score == "bits" else 1
+        behind = [(row[score] - scored[0][score]) * words_scored for row in scored]
+        assert behind == pytest.approx([0, 2, 3, 3], abs=1e-3)
+
+
 def test_rules_on_planted_and_odd_rows(spark):
     # Deliberately broken text, made up for this test.
     noise, listing = " ".join(f"q{n * n}#" for n in range(60)), prose(701, 200).replace(" ", " sk ")
