@@ -4,12 +4,14 @@ import logging
 import posixpath
 import secrets
 from collections.abc import Collection
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cardlake.session import setting
 from cardlake.sources import files
 from cardlake.sources.conform import conform, empty_frame
 from cardlake.sources.publishing import live_folder, publish
@@ -17,6 +19,7 @@ from cardlake.sources.publishing import live_folder, publish
 log = logging.getLogger(__name__)
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
@@ -107,7 +110,8 @@ class StoredTable:
         if not paths:
             return empty_frame(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", folder)
-        return conform(reader.parquet(*paths), self.schema, self.path)
+        with _listing_per_core(self.spark):
+            return conform(reader.parquet(*paths), self.schema, self.path)
 
     def _swap_in(self, rows: DataFrame) -> None:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
@@ -143,4 +147,10 @@ def store(df: DataFrame, path: str) -> DataFrame:
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read any stored table without knowing its schema."""
-    return spark.read.parquet(live_folder(spark, path))
+    with _listing_per_core(spark):
+        return spark.read.parquet(live_folder(spark, path))
+
+
+def _listing_per_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """Spark would list each partition in a task of its own, which takes longer to start than the listing does."""
+    return setting(spark, LISTING_TASKS, spark.conf.get(LISTING_TASKS, str(spark.sparkContext.defaultParallelism)))

@@ -15,6 +15,7 @@ from cardlake.integration.master import price_cards
 from cardlake.plans.jobs import data_quality_run
 from cardlake.plans.sql import DATA_QUALITY_RUN
 from cardlake.schemas import BIGINT, CLEAN_FEED, DATE, schema
+from cardlake.session import setting
 from cardlake.sources.conform import conform
 from cardlake.sources.inputs import Inputs
 from cardlake.sources.publishing import live_folder
@@ -202,3 +203,17 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(SimpleNamespace(sparkContext=cluster, conf={"spark.checkpoint.dir": "hdfs:/x"})) == "hdfs:/x"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=cluster, conf={}))
+
+
+def test_many_partitions_are_listed_by_one_task_per_core(spark, tmp_path):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    rows = spark.range(3 * context.defaultParallelism).selectExpr("id", "id AS day")
+    table = StoredTable(spark, str(tmp_path), rows.schema, "day")
+    table.replace(rows)
+    earlier_jobs = set(tracker.getJobIdsForGroup())
+    with setting(spark, "spark.sql.sources.parallelPartitionDiscovery.threshold", "2"):
+        stored = table.read()
+    assert sorted(stored.collect()) == rows.collect()
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier_jobs)
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) < rows.count()
