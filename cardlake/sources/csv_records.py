@@ -14,30 +14,37 @@ SPLIT = ["path", "split_start"]
 
 
 def read_fields(spark: SparkSession, path: str) -> DataFrame:
+    """The result of ``parse_fields``, stored, so that the text is parsed once however often it is read."""
+    with temporary_steps(spark):
+        fields = parse_fields(spark, path)
+        numbered = fields.toDF(*(f"field_{place}" for place in range(len(fields.columns))))
+        return materialize(numbered, lasting=True).toDF(*fields.columns)
+
+
+def parse_fields(spark: SparkSession, path: str) -> DataFrame:
     """The records of a file, or of a folder of files with equal headers, as text columns named by the header.
 
     Records end in LF or CRLF, in any mix, and blank ones are skipped. An empty field is null, but ``""`` is empty
-    text. Broken quoting or a wrong number of fields fails the read. The result is stored, so the text is parsed once.
+    text. Broken quoting or a wrong number of fields fails the job that reads the result.
     """
-    with temporary_steps(spark):
-        lines = materialize(
-            spark.read.text(path, lineSep="\n").select(
-                F.col("_metadata.file_path").alias("path"),
-                F.col("_metadata.file_block_start").alias("split_start"),
-                F.monotonically_increasing_id().alias("serial"),
-                F.col("value").alias("line"),
-                (F.regexp_count("value", F.lit('"')) % 2).alias("odd"),
-            )
+    lines = materialize(
+        spark.read.text(path, lineSep="\n").select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("line"),
+            (F.regexp_count("value", F.lit('"')) % 2).alias("odd"),
         )
-        splits = materialize(_describe_splits(lines))
-        header = _header(splits, path)
-        record = _without_carriage_return(F.col("line"))
-        fields = _records(lines, splits).filter(_is_filled()).select("line", split_fields(record).alias("fields"))
-        refusal = F.raise_error(F.concat(F.lit(f"{path} has a MALFORMED record: "), F.substring("line", 1, 200)))
-        complete = fields.select(F.when(F.array_size("fields") == len(header), F.col("fields")).otherwise(refusal))
-        written = [F.col("fields")[place] for place in range(len(header))]
-        values = (F.when(field != "", unquote(field)).alias(f"field_{place}") for place, field in enumerate(written))
-        return materialize(complete.toDF("fields").select(*values), lasting=True).toDF(*header)
+    )
+    splits = materialize(_describe_splits(lines))
+    header = _header(splits, path)
+    record = _without_carriage_return(F.col("line"))
+    fields = _records(lines, splits).filter(_is_filled()).select("line", split_fields(record).alias("fields"))
+    refusal = F.raise_error(F.concat(F.lit(f"{path} has a MALFORMED record: "), F.substring("line", 1, 200)))
+    complete = fields.select(F.when(F.array_size("fields") == len(header), F.col("fields")).otherwise(refusal))
+    written = [F.col("fields")[place] for place in range(len(header))]
+    values = (F.when(field != "", unquote(field)) for field in written)
+    return complete.toDF("fields").select(*values).toDF(*header)
 
 
 def _describe_splits(lines: DataFrame) -> DataFrame:

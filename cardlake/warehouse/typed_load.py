@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.schemas import CLEAN_FEED
+from cardlake.sources.conform import conform
+from cardlake.sources.csv_records import parse_fields
+from cardlake.sources.scratch import temporary_steps
 from cardlake.sources.tables import StoredTable
-from cardlake.sources.text_files import read_csv
 
 
 def loaded_transactions(spark: SparkSession, folder: str) -> StoredTable:
@@ -18,7 +20,8 @@ def load_csv(table: StoredTable, csv_path: str) -> DataFrame:
 
     A missing column or a value that does not fit its type refuses the load and keeps the earlier content.
     """
-    table.replace(read_csv(table.spark, csv_path, table.schema))
+    with temporary_steps(table.spark):
+        table.replace(conform(parse_fields(table.spark, csv_path), table.schema, csv_path))
     return describe_load(table)
 
 
