@@ -1,11 +1,18 @@
-"""Judging documents by their perplexity under a language model of trusted text."""
+"""Judging documents by their perplexity under a language model of trusted text.
 
+Perplexity is a mean over trigrams, so a few ordinary ones repeated for a whole page score like prose. It therefore
+only speaks for a text whose trigrams mostly differ.
+"""
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.columns import is_true
+from cardlake.llm.arrays import Words, row_numbers, run_starts, scramble
 from cardlake.llm.kneser_ney import KneserNeyModel
-from cardlake.llm.perplexity import QUANTILE_DECIMALS, fences, quartiles, score_texts, with_language_quantiles
+from cardlake.llm.perplexity import QUANTILE_DECIMALS, Measures, fences, quartiles, score_texts, with_language_quantiles
 from cardlake.sources.scratch import materialize
 
 # About 100 MB as a hash table. Up to here, choosing the trusted documents does not shuffle any text.
@@ -22,12 +29,14 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return materialize(texts.join(ids, "doc_id", "left_semi"))
 
 
-def classify_quality(docs: DataFrame, model: KneserNeyModel, spread: float = 3.0, min_margin: float = 0.5) -> DataFrame:
-    """``doc_id``, ``lang``, ``n_words``, ``perplexity``, ``bucket``, ``max_perplexity`` and ``kept`` for every row.
+def classify_quality(
+    docs: DataFrame, model: KneserNeyModel, spread: float = 3.0, min_margin: float = 0.5, min_variety: float = 0.5
+) -> DataFrame:
+    """``doc_id``, ``lang``, ``n_words``, ``perplexity``, ``bucket``, ``kept`` and the evidence for every row.
 
     The bucket is the document's third of its language: head, middle or tail, with ties in the better one. It is kept
     unless its log perplexity exceeds the language's upper quartile by more than ``spread`` interquartile ranges and
-    ``min_margin`` bits.
+    ``min_margin`` bits, or its ``trigram_variety`` is below ``min_variety``.
 
     A null language is one of its own. A text that is null or has no words has no perplexity or bucket and is not
     kept. Repeated rows are repeated in the result. A model of no text finds all words equally likely.
@@ -36,12 +45,25 @@ def classify_quality(docs: DataFrame, model: KneserNeyModel, spread: float = 3.0
     bits, (_, limit) = F.col("bits"), fences("bits", spread, min_margin)
     rounded = F.round(bits, QUANTILE_DECIMALS)
     bucket = F.when(rounded <= F.col("head_end"), "head").when(rounded <= F.col("middle_end"), "middle")
-    return with_language_quantiles(score_texts(docs, model), "bits", bits.isNotNull(), quantiles).select(
+    scored = score_texts(docs, model, Measures("variety double", trigram_variety))
+    return with_language_quantiles(scored, "bits", bits.isNotNull(), quantiles).select(
         "doc_id",
         "lang",
         "n_words",
         F.pow(2, bits).alias("perplexity"),
         bucket.when(bits.isNotNull(), "tail").alias("bucket"),
         F.pow(2, limit).alias("max_perplexity"),
-        is_true(bits <= limit).alias("kept"),
+        "variety",
+        is_true((bits <= limit) & (F.col("variety") >= min_variety)).alias("kept"),
     )
+
+
+def trigram_variety(texts: pa.Array, words: Words) -> dict[str, np.ndarray]:
+    """Per text, its different trigrams as a share of all its trigrams; 1 if it has fewer than three words."""
+    starts, per_text = words.windows(3)
+    keys = owners = row_numbers(per_text)
+    for offset in range(3):
+        keys = scramble(keys) + words.codes[starts + offset]
+    order = np.argsort(keys)
+    different = np.bincount(owners[order[run_starts(keys[order])]], minlength=len(texts))
+    return {"variety": different.clip(min=1) / per_text.clip(min=1)}

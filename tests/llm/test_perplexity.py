@@ -127,6 +127,21 @@ def test_limits_are_per_language(spark, monkeypatch):
     assert [row.bucket for row in result if row.doc_id == 700] == ["tail"]
 
 
+def test_likely_words_over_and_over_are_not_kept(spark):
+    # Deliberately repetitive text, made up for this test.
+    stutter, refrain = "sk " * 80, " ".join([prose(0, 10)] * 12)
+    rows = [*CLEAN, (700, stutter), (701, refrain), (702, f"{prose(0, 100)} {prose(0, 30)}"), *ODD_ROWS]
+    result = classify_quality(documents(spark, rows), train_model(documents(spark, CLEAN))).collect()
+
+    def variety(words):
+        trigrams = list(zip(words, words[1:], words[2:]))
+        return len(set(trigrams)) / len(trigrams) if trigrams else 1
+
+    assert {row.doc_id: row.variety for row in result} == {row[0]: variety(words_of(row[1])) for row in rows}
+    likely = [row for row in result if row.perplexity and row.perplexity <= row.max_perplexity]
+    assert {row.doc_id for row in likely if not row.kept} == {700, 701}
+
+
 def test_empty_tables(spark):
     nothing = documents(spark, [])
     model = train_model(nothing)
@@ -134,7 +149,7 @@ def test_empty_tables(spark):
     assert all(row.kept for row in classify_quality(documents(spark, CLEAN[:5]), model).collect())
 
 
-@pytest.mark.parametrize(("job", "junk_caught"), [(quality_classes, 0.6), (quality_verdicts, 0.9)])
+@pytest.mark.parametrize(("job", "junk_caught"), [(quality_classes, 0.9), (quality_verdicts, 0.9)])
 def test_supplied_labels_are_met(spark, job, junk_caught):
     labels = spark.read.parquet(f"{data_set('sf0.1')}/labels.parquet")
     rows = job(spark, data_set("sf0.1")).filter("n_words >= 20").join(labels, "doc_id").collect()
