@@ -2,6 +2,7 @@
 
 Shared line hashes name the pairs of documents worth comparing, and a patience diff aligns each pair. A line only ever
 pairs a document with the first one that holds it, so there are no more pairs than lines, however often it occurs.
+A long document may have very many partners, so it is always the shorter one of a pair that is sent to the other.
 """
 
 from bisect import bisect_left
@@ -9,6 +10,7 @@ from collections import Counter
 from collections.abc import Sequence
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,16 +45,14 @@ def remove_common_blocks(
         .dropDuplicates(DOCUMENT)
     )
     pairs = materialize(_overlapping_pairs(outlines, rare_count, overlap_chars))
-    earlier = outlines.select(F.col("doc_id").alias("earlier_id"), F.col("hashes").alias("earlier_hashes"))
 
     @F.arrow_udf("array<int>")
     def common_lines(originals: pa.Array, copies: pa.Array, lengths: pa.Array) -> pa.Array:
-        rows = ([cell.values.to_numpy().tolist() for cell in row] for row in zip(originals, copies, lengths))
+        rows = ([cell.values.to_numpy() for cell in row] for row in zip(originals, copies, lengths))
         return pa.array((_lines_in_common_blocks(*row, min_block_chars) for row in rows), pa.list_(pa.int32()))
 
-    aligned = lookup_join(pairs, earlier, ["earlier_id"]).join(outlines, DOCUMENT)
     common = F.explode(common_lines("earlier_hashes", "hashes", "lengths"))
-    removals = materialize(aligned.select(*DOCUMENT, common.alias("line")))
+    removals = materialize(_with_outlines(pairs, outlines).select(*DOCUMENT, common.alias("line")))
     discard(outlines, pairs)
     return without_lines(docs, removals, "removed_lines")
 
@@ -82,16 +82,28 @@ def patience_alignment(left: Sequence[int], right: Sequence[int]) -> list[tuple[
     return sorted(matches)
 
 
+def condensed_alignment(left: np.ndarray, right: np.ndarray) -> list[tuple[int, int]]:
+    """The ``patience_alignment``, found with each stretch of lines that only one side has reduced to one line."""
+    on_left, on_right = _telling_lines(left, right), _telling_lines(right, left)
+    matches = patience_alignment(left[on_left].tolist(), right[on_right].tolist())
+    return [(on_left.item(i), on_right.item(j)) for i, j in matches]
+
+
 def _overlapping_pairs(outlines: DataFrame, rare_count: int, overlap_chars: int) -> DataFrame:
     total = F.aggregate("lengths", F.lit(0), lambda chars, length: chars + length)
     lines = (
-        outlines.withColumn("total", total)
-        .select(*DOCUMENT, "total", F.inline(F.arrays_zip("hashes", "lengths")).alias("hash", "length"))
+        outlines.withColumns({"total": total, "size": F.array_size("hashes")})
+        .select(*DOCUMENT, "total", "size", F.inline(F.arrays_zip("hashes", "lengths")).alias("hash", "length"))
         .filter(F.col("length") > 0)
     )
     shared = materialize(
         lines.groupBy("hash")
-        .agg(F.min("doc_id").alias("earlier_id"), F.max("doc_id").alias("last_id"), F.count("*").alias("count"))
+        .agg(
+            F.min("doc_id").alias("earlier_id"),
+            F.min_by("size", "doc_id").alias("earlier_size"),
+            F.max("doc_id").alias("last_id"),
+            F.count("*").alias("count"),
+        )
         .filter(F.col("earlier_id") < F.col("last_id"))
     )
     is_large = F.sum("length") >= F.least(F.lit(overlap_chars), F.max("total") / 2)
@@ -99,23 +111,41 @@ def _overlapping_pairs(outlines: DataFrame, rare_count: int, overlap_chars: int)
         lookup_join(lines, shared, ["hash"])
         .filter(F.col("earlier_id") < F.col("doc_id"))
         .groupBy(*DOCUMENT, "earlier_id")
-        .agg(((F.min("count") <= rare_count) | is_large).alias("overlaps"))
+        .agg(
+            ((F.min("count") <= rare_count) | is_large).alias("overlaps"),
+            F.bool_or(F.col("earlier_size") > F.col("size")).alias("earlier_is_longer"),
+        )
         .filter("overlaps")
         .drop("overlaps")
     )
 
 
-def _lines_in_common_blocks(earlier: list[int], later: list[int], lengths: list[int], min_chars: int) -> list[int]:
-    needed, common = min(min_chars, sum(lengths)), []
+def _with_outlines(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Add both outlines to each pair, the longer one last, so that no shuffle carries it once per partner."""
+    earlier = outlines.select(F.col("doc_id").alias("earlier_id"), F.col("hashes").alias("earlier_hashes"))
+    to_earlier, to_later = pairs.filter("earlier_is_longer"), pairs.filter(~F.col("earlier_is_longer"))
+    at_earlier = lookup_join(lookup_join(to_earlier, outlines, DOCUMENT), earlier, ["earlier_id"], like=to_earlier)
+    at_later = lookup_join(lookup_join(to_later, earlier, ["earlier_id"]), outlines, DOCUMENT, like=to_later)
+    return at_earlier.unionByName(at_later)
+
+
+def _lines_in_common_blocks(earlier: np.ndarray, later: np.ndarray, lengths: np.ndarray, min_chars: int) -> list[int]:
+    needed, common = min(min_chars, lengths.sum()), []
     # Along a block, both positions advance in step with the number of the match.
-    steps = ((i - number, j - number, j) for number, (i, j) in enumerate(patience_alignment(earlier, later)))
+    steps = ((i - number, j - number, j) for number, (i, j) in enumerate(condensed_alignment(earlier, later)))
     for _, block in groupby(steps, key=lambda step: step[:2]):
         lines = [step[2] for step in block]
-        if sum(lengths[line] for line in lines) >= needed:
+        if lengths[lines].sum() >= needed:
             common += lines
     return common
 
 
+def _telling_lines(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The places of the lines that the other side has too, and of the first line of each stretch without them."""
+    common = np.isin(own, other)
+    return np.flatnonzero(common | np.append(True, common)[:-1])
+
+
 def _anchors(left: Sequence[int], right: Sequence[int]) -> list[tuple[int, int]]:
     """The places of lines unique on both sides. If there are none, a line's n-th occurrences are paired."""
     on_left, on_right = _occurrences(left), _occurrences(right)

@@ -2,11 +2,14 @@
 
 from itertools import pairwise
 
+import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cardlake.llm.jobs import line_deduplicated
-from cardlake.llm.line_dedup import patience_alignment, remove_common_blocks
+from cardlake.llm.line_dedup import condensed_alignment, patience_alignment, remove_common_blocks
+from cardlake.session import setting
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes
 from tests.support import data_set
 
@@ -36,6 +39,12 @@ def test_alignment_is_valid_and_longest_for_unique_lines(sides):
         assert len(matches) == longest_common_subsequence(left, right)
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.integers(0, 9)), st.lists(st.integers(5, 14)))
+def test_condensing_does_not_change_the_alignment(left, right):
+    assert condensed_alignment(np.array(left, int), np.array(right, int)) == patience_alignment(left, right)
+
+
 def test_unique_lines_anchor_the_alignment():
     assert patience_alignment([7, 0, 0, 0, 1, 8], [9, 1, 0, 0, 0, 6]) == [(4, 1)]
 
@@ -73,6 +82,20 @@ def test_a_text_of_very_many_lines_can_be_filtered_afterwards(spark):
     assert remove_common_blocks(docs).filter("text LIKE 'line number 1 %'").first().text == "\n".join(lines[1::2])
 
 
+@pytest.mark.parametrize("anthology_id", [-1, 10_000])
+def test_a_long_document_with_thousands_of_partners(spark, anthology_id):
+    verses = [f"verse number {number} of an anthology" for number in range(20_000)]
+    quoting = {number: f"remark {number}\n{verse}" for number, verse in enumerate(verses[::10])}
+    given = {anthology_id: "\n".join(verses), **quoting}
+    if anthology_id < 0:
+        wanted = given | {number: f"remark {number}" for number in quoting}
+    else:
+        wanted = given | {anthology_id: "\n".join(verse for number, verse in enumerate(verses) if number % 10)}
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        result = remove_common_blocks(documents(spark, given.items())).collect()
+    assert {row.doc_id: row.text for row in result} == wanted
+
+
 def test_supplied_documents_lose_only_lines_seen_before(spark):
     result = {row.doc_id: row for row in line_deduplicated(spark, data_set("sf0.01")).collect()}
     seen_lines, seen_texts = set(), set()
