@@ -5,9 +5,8 @@ as a context. A text's log probability is then the plain sum of the weights of i
 every n-gram can be looked up on its own, in whichever shard it lies.
 """
 
-import math
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,23 +15,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.llm import ngrams
-from cardlake.llm.arrays import scramble
-from cardlake.llm.ngrams import ID_BITS, ID_MASK, Tally, Vocabulary
-from cardlake.operators.sizing import split_count
+from cardlake.llm.ngrams import ID_BITS, ID_MASK, Tally, Vocabulary, trigram_keys
+from cardlake.llm.shards import into_shards
+from cardlake.operators.joins import lookup_join
 from cardlake.sources.scratch import discard, materialize
 from cardlake.sources.tables import read_table, store
 
 # Weights are whole numbers of this many to the bit, so that their sums do not depend on the order of adding.
 UNITS_PER_BIT = 4096
-SHARD_ENTRIES = 250_000
 DEFAULT_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """The vocabulary with each id's log probability and back-off weight, and the rest, which stays in Spark.
+    """The vocabulary with each cached id's log probability and back-off weight, and the rest, which stays in Spark.
 
-    ``shards`` holds the n-grams and the words outside the vocabulary, and grows with the corpus. It has a row for each
+    ``shards`` holds the n-grams and both weights of the other words, and grows with the corpus. It has a row for each
     ``shard`` that holds any, with their sorted ``hashes`` and their ``weights``.
     """
 
@@ -46,61 +44,74 @@ class KneserNeyModel:
 def train_model(texts: DataFrame, max_words: int = 2**17, min_count: int = 5) -> KneserNeyModel:
     """Estimate the model from every whole ``text``; null texts and those without words add nothing.
 
-    Within n-grams, the words outside the ``max_words`` most frequent form one class. Each of them that was seen
-    ``min_count`` times has its own share of that class, however many they are, and the others share the rest evenly.
-    An n-gram seen fewer times leaves its mass to the lower order. That also keeps a training text from looking likely
-    merely because the model has seen it.
+    Every word seen ``min_count`` times has its own n-grams, however many they are. The rarer ones form one class, which
+    they share evenly. An n-gram seen fewer times leaves its mass to the lower order. That also keeps a training text
+    from looking likely merely because the model has seen it.
+
+    ``max_words`` is the size of the cache of frequent words that every task gets. It has no effect on any score.
     """
-    words = ngrams.count_words(texts)
-    vocabulary = ngrams.choose_vocabulary(words, max_words, min_count)
-    word_gains, unlisted_share = _outside_words(words, vocabulary, min_count)
-    discard(words)
+    counted = ngrams.count_words(texts)
+    vocabulary = ngrams.choose_vocabulary(counted, max_words, min_count)
+    discard(counted)
 
-    tallies = materialize(ngrams.count_ngrams(texts, vocabulary, min_count))
+    waves = ngrams.count_ngrams(texts, vocabulary, min_count)
+    tallies = reduce(DataFrame.union, waves)
     kind, figures = F.col("kind"), [F.sum(name).alias(name) for name in ("count", "continued")]
-    # At most a row per word and per common bigram, so these sums are bounded by the vocabulary.
     sums = materialize(tallies.filter(kind > Tally.BIGRAM.value).groupBy("kind", "key").agg(*figures))
-    begun, ended, bigram_spectrum, trigram_spectrum = _word_statistics(sums.toArrow(), len(vocabulary))
+    # Apart from the words, these are a few rows and one per common bigram, whatever the size of the corpus.
+    bigram_spectrum, trigram_spectrum = _spectra(sums.filter(kind != Tally.WORD.value).toArrow())
 
     common = sums.filter((kind == Tally.COMMON_BIGRAM.value) & (F.col("count") >= min_count))
-    bigrams = tallies.filter(kind == Tally.BIGRAM.value).unionByName(common)
+    bigrams = tallies.filter(kind == Tally.BIGRAM.value).drop("first").unionByName(common)
     bigrams = bigrams.select("key", "count", _discounted("continued", bigram_spectrum))
-    trigrams = tallies.filter(kind == Tally.TRIGRAM.value).select("key", _discounted("count", trigram_spectrum))
-
-    unigrams, back_offs = _unigram_probabilities(ended), _back_offs(bigrams, begun)
-    gains = _gains(_bigram_probabilities(bigrams, begun, back_offs, unigrams), trigrams).union(word_gains)
+    trigrams = tallies.filter(kind == Tally.TRIGRAM.value)
+    trigrams = trigrams.select("key", "first", _discounted("count", trigram_spectrum))
+
+    statistics = materialize(_word_statistics(sums, bigrams))
+    words, even_share = _word_probabilities(statistics, len(vocabulary))
+    interpolated = materialize(_with_left_over(_bigram_probabilities(bigrams, words), trigrams))
+    is_cached = F.col("word") < vocabulary.cached_ids
+    gains = _gains(interpolated, trigrams)
+    for first_key, name in ((ngrams.WORD_KEYS, "unigram"), (ngrams.BACK_OFF_KEYS, "back_off")):
+        gains = gains.union(words.filter(~is_cached).select(F.col("word") + first_key, name))
     weights = materialize(gains.select("key", F.rint(F.log2("gain") * UNITS_PER_BIT).cast("int").alias("weight")))
-    shard_count = max(split_count(texts.sparkSession), math.ceil(weights.count() / SHARD_ENTRIES))
-    shards = materialize(_sorted_arrays(weights, shard_count))
-    discard(word_gains, tallies, sums, weights)
-
-    unigrams[ngrams.UNKNOWN] *= unlisted_share
-    word_weights, word_back_offs = np.rint(np.log2([unigrams, back_offs]) * UNITS_PER_BIT).astype(np.int32)
+    shards, shard_count = into_shards(weights, weights.count())
+    shards, cached = materialize(shards), words.filter(is_cached).toArrow()
+    discard(*waves, sums, statistics, interpolated, weights)
+
+    cache = np.tile([[even_share], [1.0]], vocabulary.cached_ids)
+    cache[:, cached["word"].to_numpy()] = cached["unigram"].to_numpy(), cached["back_off"].to_numpy()
+    # One more type stands for the words that were never seen.
+    cache[0, ngrams.UNKNOWN] /= vocabulary.unknown_types - vocabulary.sharded_types + 1
+    word_weights, word_back_offs = np.rint(np.log2(cache) * UNITS_PER_BIT).astype(np.int32)
     return KneserNeyModel(vocabulary, word_weights, word_back_offs, shards, shard_count)
 
 
 def save_model(model: KneserNeyModel, path: str) -> None:
-    """Store the model in place of an earlier one, as one table of its shards and a row for the vocabulary."""
+    """Store the model in place of an earlier one, as one table of both kinds of shards and a row for the cache."""
     vocabulary = model.vocabulary
+    corpus_totals = [vocabulary.shard_count, vocabulary.sharded_types, vocabulary.unknown_types, vocabulary.tokens]
     words = {
         "hashes": [vocabulary.hashes],
         "ids": [vocabulary.ids],
         "weights": [model.word_weights],
         "back_offs": [model.word_back_offs],
-        "totals": [[vocabulary.least_count, vocabulary.unknown_types, vocabulary.tokens, model.shard_count]],
+        "totals": [[*corpus_totals, model.shard_count]],
     }
     word_row = model.shards.sparkSession.createDataFrame(pa.table(words))
-    store(model.shards.unionByName(word_row, allowMissingColumns=True), path)
+    of_ids = vocabulary.shards.withColumn("holds_ids", F.lit(True))
+    shards = model.shards.withColumn("holds_ids", F.lit(False)).unionByName(of_ids)
+    store(shards.unionByName(word_row, allowMissingColumns=True), path)
 
 
 def load_model(spark: SparkSession, path: str) -> KneserNeyModel:
     """The model that ``save_model`` stored at the path."""
-    rows, is_shard = read_table(spark, path), F.col("shard").isNotNull()
-    words = rows.filter(~is_shard).select("hashes", "ids", "weights", "back_offs", "totals").toArrow()
+    rows, holds_ids = read_table(spark, path), F.col("holds_ids")
+    words = rows.filter(holds_ids.isNull()).select("hashes", "ids", "weights", "back_offs", "totals").toArrow()
     hashes, ids, weights, back_offs, totals = (column[0].values.to_numpy() for column in words.columns)
     *corpus_totals, shard_count = totals.tolist()
-    shards = rows.filter(is_shard).select("shard", "hashes", "weights")
-    return KneserNeyModel(Vocabulary(hashes, ids, *corpus_totals), weights, back_offs, shards, shard_count)
+    of_ids, shards = (rows.filter(part).select("shard", "hashes", "weights") for part in (holds_ids, ~holds_ids))
+    return KneserNeyModel(Vocabulary(hashes, ids, of_ids, *corpus_totals), weights, back_offs, shards, shard_count)
 
 
 def discounts(spectrum: np.ndarray) -> np.ndarray:
@@ -113,91 +124,82 @@ def discounts(spectrum: np.ndarray) -> np.ndarray:
     return np.array(DEFAULT_DISCOUNTS)
 
 
-def _outside_words(words: DataFrame, vocabulary: Vocabulary, min_count: int) -> tuple[DataFrame, float]:
-    """``key`` and ``gain`` over an unlisted word for the listed words of the class, and an unlisted word's share."""
-    count = F.col("count")
-    outside, is_listed = words.filter(count < vocabulary.least_count), count >= min_count
-    totals = outside.agg(F.sum(count), F.sum(F.when(~is_listed, count)), F.count_if(is_listed)).first()
-    tokens, unlisted_tokens, listed_types = (total or 0 for total in totals)
-    # One more type and token stand for the words that were never seen.
-    unlisted_count = (unlisted_tokens + 1) / (vocabulary.unknown_types - listed_types + 1)
-    key = F.col("hash").bitwiseAND(ngrams.WORD_KEY_MASK) + ngrams.FIRST_WORD_KEY
-    gains = outside.filter(is_listed).select(key.alias("key"), (count / unlisted_count).alias("gain"))
-    return materialize(gains), unlisted_count / (tokens + 1)
-
-
-def _word_statistics(sums: pa.Table, size: int) -> tuple[np.ndarray, ...]:
+def _spectra(sums: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     def column(kind: Tally, name: str) -> np.ndarray:
         return sums[name].filter(pc.equal(sums["kind"], kind.value)).to_numpy()
 
-    def by_key(kind: Tally, name: str, length: int) -> np.ndarray:
-        return np.bincount(column(kind, "key"), column(kind, name), length).astype(np.int64)
+    def spectrum(kind: Tally) -> np.ndarray:
+        return np.bincount(column(kind, "key"), column(kind, "count"), len(common)).astype(np.int64)
 
-    common = (column(Tally.COMMON_BIGRAM, name) for name in ("key", "continued"))
-    begun, ended, spectrum = ngrams.summarize_bigrams(*common, size)
-    return (
-        begun + by_key(Tally.WORD, "count", size),
-        ended + by_key(Tally.WORD, "continued", size),
-        spectrum + by_key(Tally.BIGRAM_SPECTRUM, "count", len(spectrum)),
-        by_key(Tally.TRIGRAM_SPECTRUM, "count", len(spectrum)),
-    )
+    common = ngrams.spectrum_of(column(Tally.COMMON_BIGRAM, "continued"))
+    return common + spectrum(Tally.BIGRAM_SPECTRUM), spectrum(Tally.TRIGRAM_SPECTRUM)
 
 
 def _discounted(count: str, spectrum: np.ndarray) -> Column:
     return (F.col(count) - F.lit(discounts(spectrum).tolist())[F.least(count, F.lit(3))]).alias("mass")
 
 
-def _unigram_probabilities(ended: np.ndarray) -> np.ndarray:
-    own = (ended - discounts(ngrams.spectrum_of(ended))[ended.clip(max=3)]) / max(ended.sum(), 1)
-    return own + (1 - own.sum()) / len(ended)
+def _word_statistics(sums: DataFrame, bigrams: DataFrame) -> DataFrame:
+    """Per ``word``, the whole and the ``listed`` mass of the bigrams it has ``begun``, and how many it ``ended``."""
+    kind, first, second = F.col("kind"), F.shiftright("key", ID_BITS), F.col("key").bitwiseAND(ID_MASK)
+    common, zero, names = sums.filter(kind == Tally.COMMON_BIGRAM.value), F.lit(0), ("begun", "ended", "listed")
+    return (
+        sums.filter(kind == Tally.WORD.value)
+        .select("key", "count", "continued", zero)
+        .union(common.select(first, "continued", zero, zero))
+        .union(common.select(second, zero, F.lit(1), zero))
+        .union(bigrams.select(first, zero, zero, "mass"))
+        .toDF("word", *names)
+        .groupBy("word")
+        .agg(*(F.sum(name).alias(name) for name in names))
+    )
 
 
-def _back_offs(bigrams: DataFrame, begun: np.ndarray) -> np.ndarray:
-    """The share of each word's following mass that its listed bigrams leave to the unigrams."""
-    listed = bigrams.groupBy(F.shiftright("key", ID_BITS).alias("word")).agg(F.sum("mass").alias("mass")).toArrow()
-    return 1 - np.bincount(listed["word"].to_numpy(), listed["mass"].to_numpy(), len(begun)) / begun.clip(min=1)
+def _word_probabilities(statistics: DataFrame, size: int) -> tuple[DataFrame, float]:
+    """Each word's ``unigram`` probability and ``back_off``, and the probability of an id that was never seen.
 
+    The back-off is the share of the word's following mass that its listed bigrams leave to the unigrams.
+    """
+    ended = F.col("ended")
+    total, *spectrum = statistics.agg(F.sum(ended), *(F.count_if(ended == count) for count in range(5))).first()
+    own = _discounted("ended", np.array(spectrum)) / (total or 1)
+    even_share = (1 - (statistics.agg(F.sum(own)).first()[0] or 0)) / size
+    back_off = 1 - F.col("listed") / F.greatest("begun", F.lit(1))
+    words = statistics.select("word", "begun", (own + even_share).alias("unigram"), back_off.alias("back_off"))
+    return words, even_share
 
-def _bigram_probabilities(bigrams: DataFrame, begun: np.ndarray, back_offs: np.ndarray, lower: np.ndarray) -> DataFrame:
-    def interpolate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            first, second = np.divmod(batch["key"].to_numpy(), 2**ID_BITS)
-            backed_off = back_offs[first] * lower[second]
-            probability = backed_off + batch["mass"].to_numpy() / begun[first]
-            columns = [batch["key"], batch["count"], probability, probability / backed_off]
-            yield pa.record_batch(columns, ["bigram", "count", "probability", "gain"])
 
-    return bigrams.mapInArrow(interpolate, "bigram long, count long, probability double, gain double")
+def _bigram_probabilities(bigrams: DataFrame, words: DataFrame) -> DataFrame:
+    split = bigrams.withColumns({"word": F.shiftright("key", ID_BITS), "next": F.col("key").bitwiseAND(ID_MASK)})
+    joined = lookup_join(split, words.drop("unigram"), ["word"])
+    joined = lookup_join(joined, words.select(F.col("word").alias("next"), "unigram"), ["next"], like=split)
+    backed_off = F.col("back_off") * F.col("unigram")
+    probability = backed_off + F.col("mass") / F.col("begun")
+    figures = probability.alias("probability"), (probability / backed_off).alias("gain")
+    return joined.select(F.col("key").alias("bigram"), "count", *figures)
 
 
 def _gains(bigrams: DataFrame, trigrams: DataFrame) -> DataFrame:
-    """``key`` and ``gain`` of both orders. A bigram's key is inverted, which keeps it apart from the trigrams'.
+    """``key`` and ``gain`` of both orders. A bigram's key is inverted, which keeps it apart from the trigrams'."""
 
-    No bigram has more trigrams than the vocabulary has words, so none of these joins has an unbounded key.
-    """
-    context = F.shiftleft(F.col("key").bitwiseAND(ID_MASK), ID_BITS) + F.shiftright("key", 2 * ID_BITS)
-    listed = trigrams.groupBy(context.alias("bigram")).agg(F.sum("mass").alias("listed"))
-    left_over = F.col("count") - F.coalesce("listed", F.lit(0))
-    contexts = bigrams.join(listed, "bigram", "left").withColumn("left_over", left_over)
-    trigram_gains = (
-        trigrams.withColumn("bigram", context)
-        .join(contexts.select("bigram", "left_over"), "bigram")
-        .withColumn("bigram", F.shiftright("key", ID_BITS))
-        .join(bigrams, "bigram")
-        .select("key", (1 + F.col("mass") / (F.col("left_over") * F.col("probability"))).alias("gain"))
-    )
-    bigram_gains = contexts.select(F.bitwise_not("bigram"), F.col("gain") * F.col("left_over") / F.col("count"))
-    return trigram_gains.union(bigram_gains)
+    @F.arrow_udf("long")
+    def trigram_key(endings: pa.Array, firsts: pa.Array) -> pa.Array:
+        return pa.array(trigram_keys(endings.to_numpy(), firsts.to_numpy()))
 
+    split = trigrams.withColumn("bigram", _context())
+    joined = lookup_join(split, bigrams.select("bigram", "left_over"), ["bigram"])
+    joined = lookup_join(joined, bigrams.select(F.col("bigram").alias("key"), "probability"), ["key"], like=split)
+    gain = 1 + F.col("mass") / (F.col("left_over") * F.col("probability"))
+    bigram_gains = bigrams.select(F.bitwise_not("bigram"), F.col("gain") * F.col("left_over") / F.col("count"))
+    return joined.select(trigram_key("key", "first").alias("key"), gain.alias("gain")).union(bigram_gains)
 
-def _sorted_arrays(weights: DataFrame, shard_count: int) -> DataFrame:
-    @F.arrow_udf("long")
-    def hashed(keys: pa.Array) -> pa.Array:
-        return pa.array(scramble(keys.to_numpy()))
 
-    return (
-        weights.withColumn("hash", hashed("key"))
-        .groupBy(F.pmod("hash", F.lit(shard_count)).alias("shard"))
-        .agg(F.sort_array(F.collect_list(F.struct("hash", "weight"))).alias("entries"))
-        .select("shard", F.col("entries.hash").alias("hashes"), F.col("entries.weight").alias("weights"))
-    )
+def _with_left_over(bigrams: DataFrame, trigrams: DataFrame) -> DataFrame:
+    """Add the part of each bigram's count that the listed trigrams after it leave to the lower order."""
+    listed = trigrams.groupBy(_context().alias("bigram")).agg(F.sum("mass").alias("listed"))
+    left_over = F.col("count") - F.coalesce("listed", F.lit(0))
+    return bigrams.join(listed, "bigram", "left").withColumn("left_over", left_over).drop("listed")
+
+
+def _context() -> Column:
+    return F.shiftleft("first", ID_BITS) + F.shiftright("key", ID_BITS)

@@ -1,31 +1,37 @@
 """Counting the words and trigrams of a corpus.
 
 A corpus has nearly as many different trigrams as words, and as rows they would be several times the size of the
-text. So words become small numbers, an n-gram becomes one 64-bit key, and each block of text sends each shard a
-single row with its sorted keys as compressed differences.
+text. So words become small numbers, the trigram u v w becomes the 64-bit key of v w and the first word u, and each
+block of text sends each shard a single row with its sorted trigrams as compressed differences.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from enum import IntEnum
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.llm.arrays import Words, ranges, row_starts, run_starts, runs, scramble, text_blocks
+from cardlake.llm import shards
+from cardlake.llm.arrays import Words, from_lists, ranges, row_starts, run_starts, scramble, text_blocks, to_lists
+from cardlake.llm.shards import answer_order, by_shard, deserialize, look_up, pack, questions_for, serialize, unpack
 from cardlake.operators.sizing import split_count
-from cardlake.sources.scratch import materialize
+from cardlake.sources.scratch import discard, materialize
 
-ID_BITS = 21
+ID_BITS = 31
 ID_MASK = 2**ID_BITS - 1
 BOUNDARY, UNKNOWN, FIRST_WORD = range(3)
-# A word outside the vocabulary is keyed by this part of its hash, counted from below the keys of all n-grams.
-WORD_KEY_MASK = 2**62 - 1
-FIRST_WORD_KEY = -(2**63)
+# Three ids of this many bits fit into one key side by side, which compresses far better than their hash.
+SHORT_ID_BITS = 21
+# A word's id is added to these to key its two weights, below the keys of all bigrams.
+WORD_KEYS, BACK_OFF_KEYS = -(2**63), -(2**63) + 2**ID_BITS
+BLOCKS = "block long, payload binary"
+TALLIES = "kind long, key long, first long, count long, continued long"
 SHARD_TOKENS = 3_000_000
 # Ids rise as words get rarer, so only a bigram of two ids below this can be frequent enough to crowd a shard.
 COMMON_IDS = 256
@@ -44,20 +50,27 @@ class Tally(IntEnum):
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The sorted ``hashes`` and the ``ids`` of the words seen ``least_count`` times or more, and corpus totals."""
+    """The ids of all known words, and corpus totals.
+
+    Every task gets the sorted ``hashes`` and the ``ids`` of the most frequent words as a cache, which lacks
+    ``unknown_types`` words of the corpus. Of these, ``sharded_types`` have their ids as the weights of ``shards``.
+    """
 
     hashes: np.ndarray
     ids: np.ndarray
-    least_count: int
+    shards: DataFrame
+    shard_count: int
+    sharded_types: int
     unknown_types: int
     tokens: int
 
     def __len__(self) -> int:
-        return FIRST_WORD + len(self.ids)
+        return self.cached_ids + self.sharded_types
 
-    def encode(self, words: Words) -> np.ndarray:
-        """The id of every word."""
-        return look_up(self.hashes, self.ids, words.distinct_hashes(), UNKNOWN)[words.codes]
+    @property
+    def cached_ids(self) -> int:
+        """The ids from this one on are in the shards."""
+        return FIRST_WORD + len(self.ids)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -67,7 +80,7 @@ def count_words(texts: DataFrame) -> DataFrame:
         for batch in filter(len, batches):
             blocks = (Words(block["text"]) for block in text_blocks([batch]))
             parts = [[words.distinct_hashes(), np.bincount(words.codes, None, len(words.distinct))] for words in blocks]
-            hashes, counts = _sum_by_key(parts)
+            hashes, counts = _sum_by_key(*map(np.concatenate, zip(*parts)))
             yield pa.record_batch({"hash": hashes, "count": counts}).filter(counts > 0)
 
     partial = texts.select("text").mapInArrow(count_batches, "hash long, count long")
@@ -75,66 +88,107 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def choose_vocabulary(words: DataFrame, max_words: int, min_count: int) -> Vocabulary:
-    """The most frequent of ``count_words``: at most ``max_words``, and of equally frequent ones all or none."""
-    if not 0 < max_words <= ID_MASK - FIRST_WORD:
-        raise ValueError(f"a vocabulary has from 1 to {ID_MASK - FIRST_WORD} words")
+    """An id for each of ``count_words`` that was seen ``min_count`` times.
+
+    The cache takes the most frequent: at most ``max_words``, and of equally frequent ones all or none.
+    """
+    if max_words < 1:
+        raise ValueError("the cache must have room for a word")
     # A corpus of n words has fewer than sqrt(2n) different counts.
     spectrum = words.groupBy("count").agg(F.count("*").alias("types")).toArrow().sort_by([("count", "descending")])
     counts, types = spectrum["count"].to_numpy(), spectrum["types"].to_numpy()
-    least_count = int(counts[np.cumsum(types) > max_words].max(initial=min_count - 1)) + 1
-    known = words.filter(F.col("count") >= least_count).toArrow().sort_by("hash")
-    ids = FIRST_WORD + np.argsort(np.argsort(-known["count"].to_numpy(), kind="stable")).astype(np.int32)
-    return Vocabulary(known["hash"].to_numpy(), ids, least_count, int(types.sum()) - len(known), int(counts @ types))
-
-
-def count_ngrams(texts: DataFrame, vocabulary: Vocabulary, min_count: int) -> DataFrame:
-    """Rows of ``kind``, ``key``, ``count`` and ``continued``, the number of different words seen before the key.
+    known_types = int(types[counts >= min_count].sum())
+    if known_types > ID_MASK // 2:
+        raise ValueError(f"{known_types} words are too many for ids of {ID_BITS} bits")
+    least_count = max(int(counts[np.cumsum(types) > max_words].max(initial=0)) + 1, min_count)
+    cached = words.filter(F.col("count") >= least_count).toArrow().sort_by("hash")
+    ids = FIRST_WORD + np.argsort(np.argsort(-cached["count"].to_numpy(), kind="stable")).astype(np.int32)
+
+    others, sharded_types = words.filter(F.col("count").between(min_count, least_count - 1)), known_types - len(ids)
+    table, shard_count = shards.into_shards(others.toDF("key", "weight"), sharded_types)
+    # The shards take turns at the ids after the cache's, so each can number its words alone.
+    numbers = F.transform("hashes", lambda _, place: FIRST_WORD + len(ids) + F.col("shard") + place * shard_count)
+    table = materialize(table.withColumn("weights", numbers.cast("array<int>")))
+    totals = sharded_types, int(types.sum()) - len(ids), int(counts @ types)
+    return Vocabulary(cached["hash"].to_numpy(), ids, table, shard_count, *totals)
+
+
+def number_words(
+    texts: DataFrame, vocabulary: Vocabulary, measure: Callable[[pa.Array, Words], dict[str, np.ndarray]] | None = None
+) -> DataFrame:
+    """The rows as serialized ``BLOCKS``, with any measures and the words' ``ids`` for ``text``, as a stored step."""
+    hashes, cache, cached_ids = vocabulary.hashes, vocabulary.ids, vocabulary.cached_ids
+    shard_count, others = vocabulary.shard_count, [name for name in texts.columns if name != "text"]
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, dict, Words]]:
+        for number, block in enumerate(text_blocks(batches), start=TaskContext.get().partitionId() << 32):
+            words = Words(block["text"])
+            measured = measure(block["text"], words) if measure else {}
+            yield number, {name: block[name] for name in others} | measured, words
+
+    def payload(columns: dict, ids: np.ndarray, counts: np.ndarray) -> bytes:
+        return serialize(pa.table(columns | {"ids": to_lists(ids.astype(np.int32), counts)}))
+
+    def from_cache(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, columns, words in split(batches):
+            ids = look_up(hashes, cache, words.distinct_hashes(), UNKNOWN)
+            yield pa.record_batch({"block": [number], "payload": [payload(columns, ids[words.codes], words.counts)]})
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, columns, words in split(batches):
+            wanted = words.distinct_hashes()
+            ids = look_up(hashes, cache, wanted, UNKNOWN)
+            keys, uses = np.unique(wanted[ids == UNKNOWN], return_inverse=True)
+            # For now, a word that the cache lacks is numbered by the place of its answer.
+            ids[ids == UNKNOWN] = cached_ids + np.argsort(answer_order(keys, shard_count))[uses]
+            yield questions_for(number, keys, shard_count, payload(columns, ids[words.codes], words.counts))
+
+    def renumber(number: int, rows: pa.Table, answers: np.ndarray) -> pa.Table:
+        places, counts = from_lists(rows["ids"].combine_chunks())
+        ids = np.append(np.arange(cached_ids), np.where(answers == 0, UNKNOWN, answers))[places]
+        columns = dict(zip(rows.column_names, rows.columns))
+        return pa.table({"block": [number], "payload": [payload(columns, ids, counts)]})
+
+    if not vocabulary.sharded_types:
+        return materialize(texts.mapInArrow(from_cache, BLOCKS))
+    # Sorted, a partition falls into the same blocks when a lost task is run again.
+    questions = texts.sortWithinPartitions(*others, F.xxhash64("text")).mapInArrow(ask, shards.MESSAGES)
+    return materialize(shards.map_answers(questions, vocabulary.shards, renumber, BLOCKS))
+
+
+def count_ngrams(texts: DataFrame, vocabulary: Vocabulary, min_count: int) -> list[DataFrame]:
+    """Stored steps of ``TALLIES``, in which ``continued`` is the number of different words seen before the key.
 
     Trigrams and bigrams seen fewer than ``min_count`` times are not listed, but they are in all other figures. A
-    spectrum counts the n-grams whose own figure is 1, 2, 3 or 4. Words and the bigram spectrum are as in
-    ``summarize_bigrams`` and leave out the common bigrams, which no single shard sees whole.
+    spectrum counts the n-grams whose own figure is 1, 2, 3 or 4. A word's ``count`` sums ``continued`` over the bigrams
+    that it begins. Words and the bigram spectrum leave out the common bigrams, which no single shard sees whole.
     """
-    shards = max(split_count(texts.sparkSession), math.ceil(vocabulary.tokens / SHARD_TOKENS))
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            words = Words(block["text"])
-            keys, counts = np.unique(trigram_keys(vocabulary.encode(words), words.counts)[0], return_counts=True)
-            # The trigrams that end alike meet in one shard, which can then count their different first words.
-            routes = scramble(np.where(_is_common(keys >> ID_BITS), keys, keys >> ID_BITS))
-            parts = by_shard(routes, shards)
-            packets = [pack(np.append(np.diff(keys[part], prepend=0), counts[part])) for part in parts.values()]
-            yield pa.record_batch([pa.array(parts, pa.int64()), pa.array(packets, pa.binary())], ["shard", "packet"])
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, waiting = [], 0
-        for packet in (packet.as_py() for batch in batches for packet in batch["packet"]):
-            steps, counts = unpack(packet).reshape(2, -1)
-            parts.append([np.cumsum(steps), counts.copy()])
-            if (waiting := waiting + len(counts)) > SHARD_TOKENS:
-                parts, waiting = [_sum_by_key(parts)], 0
-        yield from _tally_shard(*_sum_by_key(parts), len(vocabulary), min_count)
+    shard_count = max(split_count(texts.sparkSession), math.ceil(vocabulary.tokens / SHARD_TOKENS))
+    numbered = [number_words(wave, vocabulary) for wave in shards.in_waves(texts.select("text"), "text")]
+    blocks, waves = reduce(DataFrame.union, numbered), len(numbered)
+    tallies = [materialize(_count_wave(blocks, wave, waves, shard_count, min_count)) for wave in range(waves)]
+    discard(*numbered)
+    return tallies
 
-    packets = texts.select("text").mapInArrow(send, "shard long, packet binary")
-    return packets.groupBy("shard").applyInArrow(merge, "kind long, key long, count long, continued long")
 
+def trigrams_of(ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The last bigram and first word of each trigram, and their number per text.
 
-def trigram_keys(ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The trigrams of texts that have two boundary marks at either end, and their number per text.
-
-    The key of u v w holds v, w and u from the top, so dropping its last id leaves the key of the bigram v w. A text
-    without words has no trigrams.
+    A text has two boundary marks at either end. One without words has no trigrams.
     """
     per_text = np.where(counts > 0, counts + 2, 0)
     stream = np.full(per_text.sum() + 2, BOUNDARY, np.int64)
     stream[ranges(row_starts(per_text) + 2, counts)] = ids
-    return stream[1:-1] << 2 * ID_BITS | stream[2:] << ID_BITS | stream[:-2], per_text
+    return stream[1:-1] << ID_BITS | stream[2:], stream[:-2], per_text
 
 
-def summarize_bigrams(keys: np.ndarray, continued: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per word, the sum over the bigrams that it begins and the number that it ends; and the bigrams' spectrum."""
-    begun = np.bincount(keys >> ID_BITS, continued, size).astype(np.int64)
-    return begun, np.bincount(keys & ID_MASK, minlength=size), spectrum_of(continued)
+def trigram_keys(bigrams: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """One key for each trigram: its three ids if they are short, and otherwise their 64-bit hash."""
+    seconds, thirds = bigrams >> ID_BITS, bigrams & ID_MASK
+    keys = seconds << 2 * SHORT_ID_BITS | thirds << SHORT_ID_BITS | firsts
+    long = np.flatnonzero((firsts | seconds | thirds) >> SHORT_ID_BITS)
+    keys[long] = scramble(scramble(bigrams[long]) + firsts[long])
+    return keys
 
 
 def spectrum_of(counts: np.ndarray) -> np.ndarray:
@@ -142,55 +196,72 @@ def spectrum_of(counts: np.ndarray) -> np.ndarray:
     return np.bincount(counts[counts < 5], minlength=5)
 
 
-def look_up(sorted_keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: int) -> np.ndarray:
-    """The value of each wanted key, by binary search."""
-    if not len(sorted_keys):
-        return np.full(len(wanted), default, values.dtype)
-    places = np.searchsorted(sorted_keys, wanted).clip(max=len(sorted_keys) - 1)
-    return np.where(sorted_keys[places] == wanted, values[places], default)
-
+def _count_wave(blocks: DataFrame, wave: int, waves: int, shard_count: int, min_count: int) -> DataFrame:
+    """The tallies of the shards that belong to one wave."""
 
-def by_shard(hashes: np.ndarray, shards: int) -> dict[int, np.ndarray]:
-    """The positions of each shard's hashes; shards and positions both rise."""
-    numbers = (hashes % shards).astype(np.min_scalar_type(shards))
-    order = np.argsort(numbers, kind="stable")
-    return {int(numbers[order[run.start]]): order[run] for run in runs(numbers[order])}
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (deserialize(payload.as_py()) for batch in batches for payload in batch["payload"]):
+            bigrams, firsts, _ = trigrams_of(*from_lists(rows["ids"].combine_chunks()))
+            due = np.flatnonzero(_routes(bigrams, firsts) % shard_count % waves == wave)
+            bigrams, firsts, counts = _sum_trigrams([[bigrams[due], firsts[due], np.ones_like(due)]])
+            parts = by_shard(_routes(bigrams, firsts), shard_count)
+            columns = ([np.diff(bigrams[part], prepend=0), firsts[part], counts[part]] for part in parts.values())
+            packets = [pack(np.concatenate(packet)) for packet in columns]
+            yield pa.record_batch([pa.array(parts, pa.int64()), pa.array(packets, pa.binary())], ["shard", "packet"])
 
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, waiting = [], 0
+        for packet in (packet.as_py() for batch in batches for packet in batch["packet"]):
+            steps, firsts, counts = unpack(packet).reshape(3, -1)
+            parts.append([np.cumsum(steps), firsts.astype(np.int32), counts.copy()])
+            if (waiting := waiting + len(counts)) > SHARD_TOKENS:
+                parts, waiting = [_sum_trigrams(parts)], 0
+        parts = _sum_trigrams(parts)
+        yield from _tally_shard(*parts, min_count)
 
-def pack(values: np.ndarray) -> bytes:
-    """Whole numbers compressed byte plane by byte plane, so that small ones take little room."""
-    return zstandard.compress(values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    return blocks.mapInArrow(send, "shard long, packet binary").groupBy("shard").applyInArrow(merge, TALLIES)
 
 
-def unpack(packet: bytes) -> np.ndarray:
-    """The numbers that went into ``pack``."""
-    return np.frombuffer(zstandard.decompress(packet), np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+def _routes(bigrams: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """The trigrams that end alike meet in one shard, which can then count their different first words."""
+    routes, common = scramble(bigrams), np.flatnonzero(_is_common(bigrams))
+    routes[common] = scramble(routes[common] + firsts[common])
+    return routes
 
 
 def _is_common(bigrams: np.ndarray) -> np.ndarray:
     return (bigrams >> ID_BITS < COMMON_IDS) & (bigrams & ID_MASK < COMMON_IDS)
 
 
-def _sum_by_key(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
-    keys, counts = map(np.concatenate, zip(*parts))
+def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
     order = np.argsort(keys)
     starts = run_starts(keys[order])
     return [keys[order[starts]], np.add.reduceat(counts[order], starts)]
 
 
-def _tally_shard(keys: np.ndarray, counts: np.ndarray, size: int, min_count: int) -> Iterator[pa.RecordBatch]:
-    starts = run_starts(keys >> ID_BITS)
-    bigrams, totals = keys[starts] >> ID_BITS, np.add.reduceat(counts, starts)
+def _sum_trigrams(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
+    bigrams, firsts, counts = map(np.concatenate, zip(*parts))
+    # A bigram's rank among those at hand leaves room for the first word in the same key.
+    bigrams, keys = np.unique(bigrams, return_inverse=True)
+    keys, counts = _sum_by_key(keys << ID_BITS | firsts, counts)
+    return [bigrams[keys >> ID_BITS], keys & ID_MASK, counts]
+
+
+def _tally_shard(keys: np.ndarray, firsts: np.ndarray, counts: np.ndarray, min_count: int) -> Iterator[pa.RecordBatch]:
+    starts = run_starts(keys)
+    bigrams, totals = keys[starts], np.add.reduceat(counts, starts)
     continued, common = np.diff(starts, append=len(keys)), _is_common(bigrams)
-    begun, ended, bigram_spectrum = summarize_bigrams(bigrams[~common], continued[~common], size)
-    trigram_spectrum = spectrum_of(counts)
+    beginning, begun = _sum_by_key(bigrams[~common] >> ID_BITS, continued[~common])
+    ending, ended = np.unique(bigrams[~common] & ID_MASK, return_counts=True)
+    trigram_spectrum, bigram_spectrum = spectrum_of(counts), spectrum_of(continued[~common])
     for kind, listed, *columns in (
-        (Tally.TRIGRAM, counts >= min_count, keys, counts, counts),
-        (Tally.BIGRAM, ~common & (totals >= min_count), bigrams, totals, continued),
-        (Tally.COMMON_BIGRAM, common, bigrams, totals, continued),
-        (Tally.WORD, begun + ended > 0, np.arange(size), begun, ended),
-        (Tally.TRIGRAM_SPECTRUM, trigram_spectrum > 0, np.arange(5), trigram_spectrum, trigram_spectrum),
-        (Tally.BIGRAM_SPECTRUM, bigram_spectrum > 0, np.arange(5), bigram_spectrum, bigram_spectrum),
+        (Tally.TRIGRAM, counts >= min_count, keys, firsts, counts, 0),
+        (Tally.BIGRAM, ~common & (totals >= min_count), bigrams, 0, totals, continued),
+        (Tally.COMMON_BIGRAM, common, bigrams, 0, totals, continued),
+        (Tally.WORD, begun > 0, beginning, 0, begun, 0),
+        (Tally.WORD, ended > 0, ending, 0, 0, ended),
+        (Tally.TRIGRAM_SPECTRUM, trigram_spectrum > 0, np.arange(5), 0, trigram_spectrum, 0),
+        (Tally.BIGRAM_SPECTRUM, bigram_spectrum > 0, np.arange(5), 0, bigram_spectrum, 0),
     ):
-        rows = [np.full(listed.sum(), kind.value), *(column[listed] for column in columns)]
-        yield pa.record_batch(rows, ["kind", "key", "count", "continued"])
+        rows = [np.broadcast_to(column, len(listed))[listed] for column in (kind.value, *columns)]
+        yield pa.record_batch(rows, ["kind", "key", "first", "count", "continued"])

@@ -1,34 +1,26 @@
 """Scoring texts with a sharded n-gram model, and comparing the scores within each language.
 
-The model is never broadcast and the texts are never shuffled. A block of texts asks each shard for the weights of
-its distinct n-grams and rare words, so the most frequent costs a shard no more than any other. Questions are joined to
-the shard's sorted arrays, and the answers return to the block, which weighs them by each text's counts.
+The model is never broadcast and the texts are never shuffled. A block of texts is turned into word ids, asks the
+shards for the weights of its distinct n-grams and rare words, and weighs the answers by each text's counts.
 """
 
-import math
 from collections.abc import Callable, Iterator
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.llm import ngrams
-from cardlake.llm.arrays import Words, from_lists, row_sums, scramble, text_blocks, to_lists
+from cardlake.llm.arrays import Words, from_lists, row_sums
 from cardlake.llm.kneser_ney import UNITS_PER_BIT, KneserNeyModel
-from cardlake.llm.ngrams import ID_BITS, ID_MASK, UNKNOWN, Vocabulary, by_shard, look_up, pack, trigram_keys, unpack
+from cardlake.llm.ngrams import BACK_OFF_KEYS, BOUNDARY, WORD_KEYS, number_words, trigram_keys, trigrams_of
+from cardlake.llm.shards import MESSAGES, answer_order, deserialize, in_waves, map_answers, questions_for
 from cardlake.operators.joins import lookup_join
-from cardlake.operators.sizing import source_bytes
-from cardlake.sources.scratch import materialize
+from cardlake.sources.scratch import discard, materialize
 
-MESSAGES = "block long, shard long, is_lookup boolean, payload binary"
 SCORES = "n_words long, bits double, unigram_bits double"
-# Questions and answers outweigh the compressed text, so a large input is scored in waves that free their files.
-MAX_WAVES = 4
-MIN_WAVE_BYTES = 2**25
 QUANTILE_DECIMALS = 3
 
 
@@ -46,9 +38,11 @@ def score_texts(docs: DataFrame, model: KneserNeyModel, measures: Measures | Non
     ``unigram_bits`` is that of the words under the model's lowest order. Both are null for a text without words.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), "text")
-    waves = min(MAX_WAVES, math.ceil(max(source_bytes(texts), 1) / MIN_WAVE_BYTES))
-    wave = F.pmod(F.xxhash64("doc_id"), F.lit(waves))
-    parts = [materialize(_score(texts.filter(wave == number), model, measures)) for number in range(waves)]
+    schema, parts = ", ".join(["doc_id long, lang string", *([measures.schema] if measures else []), SCORES]), []
+    for wave in in_waves(texts, "doc_id"):
+        blocks = number_words(wave, model.vocabulary, measures.compute if measures else None)
+        parts.append(materialize(_score(blocks, model, schema)))
+        discard(blocks)
     return reduce(DataFrame.union, parts)
 
 
@@ -79,102 +73,39 @@ def fences(score: str, spread: float, min_margin: float) -> tuple[Column, Column
     return lower - margin, upper + margin
 
 
-def _score(texts: DataFrame, model: KneserNeyModel, measures: Measures | None) -> DataFrame:
-    vocabulary, shards = model.vocabulary, model.shard_count
-    word_weights, with_back_offs = model.word_weights, model.word_weights + model.word_back_offs
+def _score(blocks: DataFrame, model: KneserNeyModel, schema: str) -> DataFrame:
+    cached_ids, shard_count = model.vocabulary.cached_ids, model.shard_count
+    cache = np.stack([model.word_weights, model.word_back_offs])
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, block in enumerate(text_blocks(batches), start=TaskContext.get().partitionId() << 32):
-            words = Words(block["text"])
-            ids, word_keys = _number_words(words, vocabulary, shards)
-            measured = measures.compute(block["text"], words) if measures else {}
-            rows = {"doc_id": block["doc_id"], "lang": block["lang"], **measured, "ids": to_lists(ids, words.counts)}
-            trigrams, _ = trigram_keys(np.where(ids < len(vocabulary), ids, UNKNOWN), words.counts)
-            keys, _ = np.unique(np.append(word_keys, _both_orders(trigrams)), return_counts=True)
-            parts = by_shard(scramble(keys), shards)
-            questions = [pack(np.diff(keys[part], prepend=0)) for part in parts.values()]
-            # The block's own rows ride along through an arbitrary shard, to meet the answers afterwards.
-            yield pa.record_batch(
-                {
-                    "block": np.full(len(parts) + 1, number),
-                    "shard": np.array([*parts, *scramble(np.array([number])) % shards]),
-                    "is_lookup": np.arange(len(parts) + 1) < len(parts),
-                    "payload": [*questions, _serialize(pa.record_batch(rows))],
-                }
-            )
-
-    def add_up(messages: pa.Table) -> pa.Table:
-        own, *answers = messages.sort_by([("is_lookup", "ascending"), ("shard", "ascending")]).to_pylist()
-        rows = pa.ipc.open_stream(own["payload"]).read_all()
+        for number, payload in (row for batch in batches for row in zip(batch["block"], batch["payload"])):
+            ids, counts = from_lists(deserialize(payload.as_py())["ids"].combine_chunks())
+            keys, _ = np.unique(_keys(ids, counts, cached_ids)[0], return_counts=True)
+            yield questions_for(number.as_py(), keys, shard_count, payload.as_py())
+
+    def add_up(_: int, rows: pa.Table, answers: np.ndarray) -> pa.Table:
         ids, counts = from_lists(rows["ids"].combine_chunks())
-        classes = np.where(ids < len(word_weights), ids, UNKNOWN)
-        trigrams, per_text = trigram_keys(classes, counts)
-        keys, uses = np.unique(_both_orders(trigrams), return_inverse=True)
-        weights, word_gains = _sort_out(answers, keys, shards, len(word_weights))
-        gained = row_sums(word_gains[ids], counts)
-        units = weights[uses].reshape(2, -1).sum(axis=0) + with_back_offs[trigrams >> ID_BITS & ID_MASK]
-        means = (
-            (row_sums(units, per_text) + gained) / (counts + 1),
-            (row_sums(word_weights[classes], counts) + gained) / counts.clip(min=1),
-        )
+        keys, per_text = _keys(ids, counts, cached_ids)
+        keys, uses = np.unique(keys, return_inverse=True)
+        if len(answers) != len(keys):
+            raise RuntimeError(f"the shards answered {len(answers)} of {len(keys)} keys")
+        weights = np.empty_like(answers)
+        weights[answer_order(keys, shard_count)] = answers
+        of_ngrams, of_rare_words = (part.reshape(2, -1) for part in np.split(weights[uses], [2 * per_text.sum()]))
+        of_words = cache.take(ids, axis=1, mode="clip")
+        of_words[:, ids >= cached_ids] = of_rare_words
+        units = row_sums(of_ngrams.sum(axis=0), per_text) + row_sums(of_words.sum(axis=0), counts)
+        closing_marks = 2 * cache[:, BOUNDARY].sum()
+        means = (units + closing_marks) / (counts + 1), row_sums(of_words[0], counts) / counts.clip(min=1)
         bits, unigram_bits = (pa.array(-mean / UNITS_PER_BIT, mask=counts == 0) for mean in means)
         scored = rows.drop_columns("ids").append_column("n_words", [counts.astype(np.int64)])
         return scored.append_column("bits", bits).append_column("unigram_bits", unigram_bits)
 
-    # Sorted, a partition falls into the same blocks when a lost task is run again.
-    questions = texts.sortWithinPartitions("doc_id", "lang", F.xxhash64("text")).mapInArrow(ask, MESSAGES)
-    joined = questions.unionByName(model.shards, allowMissingColumns=True).repartition("shard")
-    answers = joined.sortWithinPartitions("shard", F.asc_nulls_first("block")).mapInArrow(_answer, MESSAGES)
-    columns = ["doc_id long, lang string", *([measures.schema] if measures else []), SCORES]
-    return answers.groupBy("block").applyInArrow(add_up, ", ".join(columns))
-
-
-def _number_words(words: Words, vocabulary: Vocabulary, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """Every word's id, and the keys of those outside the vocabulary, whose ids go on in the order of their answers."""
-    hashes = words.distinct_hashes()
-    ids = look_up(vocabulary.hashes, vocabulary.ids, hashes, UNKNOWN)
-    outside = ids == UNKNOWN
-    keys, uses = np.unique((hashes[outside] & ngrams.WORD_KEY_MASK) + ngrams.FIRST_WORD_KEY, return_inverse=True)
-    ids[outside] = len(vocabulary) + np.argsort(np.argsort(scramble(keys) % shards, kind="stable"))[uses]
-    return ids[words.codes], keys
-
-
-def _sort_out(answers: list[dict], keys: np.ndarray, shards: int, known_ids: int) -> tuple[np.ndarray, np.ndarray]:
-    """The weights of the n-gram keys, and the gains by word id. Words come first in each answer."""
-    weights, gains = np.zeros(len(keys), np.int64), [np.zeros(known_ids, np.int64)]
-    parts, nothing = by_shard(scramble(keys), shards), np.zeros(0, np.int64)
-    for answer in answers:
-        part, values = parts.pop(answer["shard"], nothing), unpack(answer["payload"])
-        of_words, weights[part] = np.split(values, [len(values) - len(part)])
-        gains.append(of_words)
-    if parts:
-        raise RuntimeError(f"the shards {sorted(parts)} did not answer")
-    return weights, np.concatenate(gains)
-
-
-def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each question by the weights from the arrays of its shard, whose row comes before the questions."""
-    arrays, nothing = {}, np.zeros((2, 0), np.int64)
-    for batch in batches:
-        payloads = []
-        for row, (shard, is_lookup) in enumerate(zip(batch["shard"].to_pylist(), batch["is_lookup"].to_pylist())):
-            payload = batch["payload"][row].as_py()
-            if payload is None:
-                arrays = {shard: [batch[name][row].values.to_numpy().copy() for name in ("hashes", "weights")]}
-            elif is_lookup:
-                payloads.append(pack(look_up(*arrays.get(shard, nothing), scramble(np.cumsum(unpack(payload))), 0)))
-            else:
-                payloads.append(payload)
-        messages = batch.select(["block", "shard", "is_lookup"]).drop_null()
-        yield messages.append_column("payload", pa.array(payloads, pa.binary()))
-
-
-def _both_orders(trigrams: np.ndarray) -> np.ndarray:
-    return np.append(trigrams, ~(trigrams >> ID_BITS))
-
-
-def _serialize(rows: pa.RecordBatch) -> bytes:
-    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
-        writer.write_batch(rows)
-    return sink.getvalue().to_pybytes()
+    return map_answers(blocks.mapInArrow(ask, MESSAGES), model.shards, add_up, schema)
+
+
+def _keys(ids: np.ndarray, counts: np.ndarray, cached_ids: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all trigrams, bigrams, uncached words and their back-offs in turn, and the trigrams per text."""
+    bigrams, firsts, per_text = trigrams_of(ids, counts)
+    rare = ids[ids >= cached_ids].astype(np.int64)
+    return np.concatenate([trigram_keys(bigrams, firsts), ~bigrams, rare + WORD_KEYS, rare + BACK_OFF_KEYS]), per_text

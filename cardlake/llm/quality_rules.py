@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from cardlake.functions.columns import is_true
 from cardlake.llm.arrays import SpanHasher, Words, row_numbers, row_sums, scramble
 from cardlake.llm.kneser_ney import KneserNeyModel
-from cardlake.llm.ngrams import look_up
 from cardlake.llm.perplexity import Measures, fences, quartiles, score_texts, with_language_quantiles
+from cardlake.llm.shards import look_up
 
 STATISTICS = ("word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOL = "[#*$%&|<>]"

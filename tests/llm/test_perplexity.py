@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from cardlake.llm import ngrams, perplexity, quality_classifier
+from cardlake.llm import ngrams, perplexity, quality_classifier, shards
 from cardlake.llm.jobs import quality_classes, quality_verdicts
 from cardlake.llm.kneser_ney import load_model, save_model, train_model
 from cardlake.llm.quality_classifier import classify_quality, trusted_documents
@@ -17,10 +17,9 @@ CLEAN = [(seed, prose(seed, 150, lang), lang) for seed, lang in enumerate(["nort
 
 
 class PlainKneserNey:
-    def __init__(self, texts, min_count, max_words):
+    def __init__(self, texts, min_count):
         seen = Counter(word for text in texts for word in words_of(text))
-        too_rare = max([min_count - 1, *sorted(seen.values(), reverse=True)[max_words:]])
-        self.known = {word for word, count in seen.items() if count > too_rare}
+        self.known = {word for word, count in seen.items() if count >= min_count}
         self.outside, self.min_count = {word: seen[word] for word in seen.keys() - self.known}, min_count
         trigrams = [trigram for text in texts if words_of(text) for trigram in self.trigrams(text)]
         self.raw = Counter(trigrams) + Counter(trigram[1:] for trigram in trigrams)
@@ -71,7 +70,7 @@ def plain_statistics(text):
 def test_scores_match_the_recursion(spark, monkeypatch, tmp_path, min_count, max_words):
     monkeypatch.setattr(ngrams, "SHARD_TOKENS", 1000)
     training = CLEAN + CLEAN[:12] + CLEAN[:6] + CLEAN[:3] + ODD_ROWS[:5]
-    plain = PlainKneserNey([row[1] for row in training], min_count, max_words)
+    plain = PlainKneserNey([row[1] for row in training], min_count)
     assert sum(plain.probability(("sk", "ol"), word) for word in [*plain.known, "<s>", "<unk>"]) == pytest.approx(1)
 
     rows = [*CLEAN[:4], *CLEAN[50:53], (800, prose(800, 90)), (801, "never seen"), (802, "sk"), *ODD_ROWS[:5]]
@@ -88,13 +87,25 @@ def test_vocabulary_is_bounded_and_treats_ties_alike(spark):
     assert (len(vocabulary.ids), vocabulary.unknown_types, vocabulary.tokens) == (1, 3, 8)
 
 
-def test_words_beyond_the_vocabulary_keep_their_own_frequency(spark):
-    model = train_model(documents(spark, [(1, "a " * 20 + "b " * 8 + "c c d")]), max_words=1, min_count=2)
+def test_words_beyond_the_cache_keep_their_own_frequency(spark):
+    text = "a " * 20 + "b " * 8 + "c c d"
+    model, plain = train_model(documents(spark, [(1, text)]), max_words=1, min_count=2), PlainKneserNey([text], 2)
     scored = perplexity.score_texts(documents(spark, enumerate("bcde")), model).orderBy("doc_id").collect()
-    for score in ("bits", "unigram_bits"):
-        words_scored = 2 if score == "bits" else 1
-        behind = [(row[score] - scored[0][score]) * words_scored for row in scored]
-        assert behind == pytest.approx([0, 2, 3, 3], abs=1e-3)
+    assert [row.bits for row in scored] == pytest.approx([plain.bits(word) for word in "bcde"], abs=1e-3)
+    unigrams = [plain.probability((), "b"), plain.probability((), "c"), *[plain.probability((), "<unk>") / 2] * 2]
+    assert [row.unigram_bits for row in scored] == pytest.approx([-math.log2(share) for share in unigrams], abs=1e-3)
+
+
+def test_words_beyond_the_cache_keep_their_own_contexts(spark, monkeypatch):
+    monkeypatch.setattr(ngrams, "SHORT_ID_BITS", 2)
+    monkeypatch.setattr(shards, "MAX_WAVES", 2)
+    monkeypatch.setattr(shards, "MIN_WAVE_BYTES", 0.5)
+    training = ["the red fox the"] * 6 + ["the old owl the"] * 6 + ["the end"]
+    texts, plain = ["the red fox the", "the red owl the", "the new end"], PlainKneserNey(training, 5)
+    model = train_model(documents(spark, enumerate(training)), max_words=1)
+    bits = [row.bits for row in sorted(perplexity.score_texts(documents(spark, enumerate(texts)), model).collect())]
+    assert bits == pytest.approx([plain.bits(text) for text in texts], abs=1e-3)
+    assert bits[0] + 0.5 < bits[1]
 
 
 def test_rules_on_planted_and_odd_rows(spark):
