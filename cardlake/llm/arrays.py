@@ -100,12 +100,12 @@ class Words:
 
 
 class SpanHasher:
-    """Hashes any run of words in constant time, from prefix sums of a polynomial hash."""
+    """Hashes any run of words, or of given hashes, in constant time, from prefix sums of a polynomial hash."""
 
-    def __init__(self, words: Words):
-        size = len(words.codes)
+    def __init__(self, items: Words | np.ndarray):
+        hashes = (items if isinstance(items, np.ndarray) else items.distinct_hashes()[items.codes]).view(np.uint64)
+        size = len(hashes)
         powers = np.cumprod(np.full(size, ROLLING_BASE, np.uint64))
-        hashes = words.distinct_hashes().view(np.uint64)[words.codes]
         self._sums = np.append(np.uint64(0), np.cumsum(hashes * powers))
         self._inverse_powers = np.cumprod(np.full(size, pow(ROLLING_BASE, -1, 2**64), np.uint64))
 

@@ -1,13 +1,13 @@
 """Deleting from a document the blocks of lines that it shares with an earlier one.
 
-Shared line hashes name the pairs of documents worth comparing, and a patience diff aligns each pair. A line only ever
-pairs a document with the first one that holds it, so there are no more pairs than lines, however often it occurs.
+Shared hashes of lines and of runs of short lines name the pairs of documents, and a patience diff aligns each pair. A
+hash only pairs a document with the first one that holds it, so pairs grow with the lines, however often one occurs.
 A long document may have very many partners, so it is always the shorter one of a pair that is sent to the other.
 """
 
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import groupby
 
 import numpy as np
@@ -15,20 +15,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardlake.llm.arrays import SpanHasher, from_lists, row_numbers, row_starts, row_sums
 from cardlake.llm.editing import DOCUMENT, identified, without_lines
 from cardlake.operators.joins import lookup_join
 from cardlake.sources.scratch import discard, materialize
 
 
-def remove_common_blocks(
-    docs: DataFrame, rare_count: int = 20, overlap_chars: int = 200, min_block_chars: int = 16
-) -> DataFrame:
+def remove_common_blocks(docs: DataFrame, min_block_chars: int = 16) -> DataFrame:
     """Every row, with the aligned blocks deleted from ``text`` and their line numbers (from 0) in ``removed_lines``.
 
-    Lines compare without the blanks around them. Two documents overlap if they share a rare line, one that occurs
-    at most ``rare_count`` times. Frequent lines count when they add up to ``overlap_chars`` or half of the later
-    document: mass copies are caught, but a footer or licence line alone is left. An aligned block goes if it has
-    ``min_block_chars`` or is the whole text.
+    Lines compare without the blanks around them. A document is aligned with the first holder of each of its lines, of
+    each shortest run of lines that makes a block, and of its whole text, however many others hold them. An aligned
+    block goes if it has ``min_block_chars`` or is the whole text, so a footer of that length goes like any other line.
 
     A full copy ends up with empty text. Rows with a null id or a null or blank text are left as they are and affect
     no other. Rows that share an id are not compared, so repeated rows all get the same result.
@@ -44,7 +42,7 @@ def remove_common_blocks(
         )
         .dropDuplicates(DOCUMENT)
     )
-    pairs = materialize(_overlapping_pairs(outlines, rare_count, overlap_chars))
+    pairs = materialize(_overlapping_pairs(outlines, min_block_chars))
 
     @F.arrow_udf("array<int>")
     def common_lines(originals: pa.Array, copies: pa.Array, lengths: pa.Array) -> pa.Array:
@@ -89,37 +87,49 @@ def condensed_alignment(left: np.ndarray, right: np.ndarray) -> list[tuple[int,
     return [(on_left.item(i), on_right.item(j)) for i, j in matches]
 
 
-def _overlapping_pairs(outlines: DataFrame, rare_count: int, overlap_chars: int) -> DataFrame:
-    total = F.aggregate("lengths", F.lit(0), lambda chars, length: chars + length)
-    lines = (
-        outlines.withColumns({"total": total, "size": F.array_size("hashes")})
-        .select(*DOCUMENT, "total", "size", F.inline(F.arrays_zip("hashes", "lengths")).alias("hash", "length"))
-        .filter(F.col("length") > 0)
-    )
+def _overlapping_pairs(outlines: DataFrame, min_chars: int) -> DataFrame:
+    def hash_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            (hashes, sizes), (lengths, _) = from_lists(batch["hashes"]), from_lists(batch["lengths"])
+            owners, starts, stops = _pairing_runs(lengths, sizes, min_chars)
+            rows = batch.select(DOCUMENT).take(owners).append_column("size", pa.array(sizes[owners], pa.int32()))
+            yield rows.append_column("hash", pa.array(SpanHasher(hashes)(starts, stops - starts)))
+
+    lines = outlines.mapInArrow(hash_runs, "doc_id long, text_hash long, size int, hash long")
     shared = materialize(
         lines.groupBy("hash")
         .agg(
             F.min("doc_id").alias("earlier_id"),
             F.min_by("size", "doc_id").alias("earlier_size"),
             F.max("doc_id").alias("last_id"),
-            F.count("*").alias("count"),
         )
         .filter(F.col("earlier_id") < F.col("last_id"))
     )
-    is_large = F.sum("length") >= F.least(F.lit(overlap_chars), F.max("total") / 2)
     return (
         lookup_join(lines, shared, ["hash"])
         .filter(F.col("earlier_id") < F.col("doc_id"))
         .groupBy(*DOCUMENT, "earlier_id")
-        .agg(
-            ((F.min("count") <= rare_count) | is_large).alias("overlaps"),
-            F.bool_or(F.col("earlier_size") > F.col("size")).alias("earlier_is_longer"),
-        )
-        .filter("overlaps")
-        .drop("overlaps")
+        .agg(F.bool_or(F.col("earlier_size") > F.col("size")).alias("earlier_is_longer"))
     )
 
 
+def _pairing_runs(lengths: np.ndarray, sizes: np.ndarray, min_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, start and stop of every line and text that is not blank, and of the least blocks around short lines.
+
+    The short lines of a block may each come from another document, so only their run finds the one that has them all.
+    """
+    before, owners = np.append(0, np.cumsum(lengths, dtype=np.int64)), row_numbers(sizes)
+    lines, filled = np.flatnonzero(lengths), row_sums(lengths, sizes) > 0
+    short, tops = lines[lengths[lines] < min_chars], row_starts(sizes)[filled]
+    onward = np.searchsorted(before, before[short] + min_chars)
+    backward = np.searchsorted(before, before[short + 1] - min_chars, side="right") - 1
+    starts = np.concatenate([lines, tops, short, backward])
+    stops = np.concatenate([lines + 1, tops + sizes[filled], onward, short + 1])
+    in_one_text = owners.take(starts, mode="clip") == owners.take(stops - 1, mode="clip")
+    whole = in_one_text & (starts >= 0) & (stops <= len(lengths))
+    return owners[starts[whole]], starts[whole], stops[whole]
+
+
 def _with_outlines(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
     """Add both outlines to each pair, the longer one last, so that no shuffle carries it once per partner."""
     earlier = outlines.select(F.col("doc_id").alias("earlier_id"), F.col("hashes").alias("earlier_hashes"))

@@ -58,13 +58,29 @@ def test_blocks_leave_the_later_document(spark):
         5: (text_of(1, 2, "", 3, 4, 5, "Yes.").replace("\n", " \r\n"), ""),
         6: (text_of(4, 15, 10), text_of(15)),
     }
-    cases |= {100 + n: (text_of(100 + n, 200 + n, "All rights reserved by the author."),) * 2 for n in range(30)}
+    footer = "All rights reserved by the author."
+    cases[100] = (text_of(100, 200, footer),) * 2
+    cases |= {100 + n: (text_of(100 + n, 200 + n, footer), text_of(100 + n, 200 + n)) for n in range(1, 30)}
     cases |= {300 + n: (text_of(20, 21, 22), "" if n else text_of(20, 21, 22)) for n in range(100)}
     result = remove_common_blocks(documents(spark, [(doc_id, given) for doc_id, (given, _) in cases.items()])).collect()
     assert {row.doc_id: row.text for row in result} == {doc_id: left for doc_id, (_, left) in cases.items()}
     assert {row.doc_id: row.removed_lines for row in result}[2] == [1, 2, 3, 5]
 
 
+@pytest.mark.parametrize("holders", [5, 40])
+def test_a_small_block_leaves_however_many_documents_hold_it(spark, holders):
+    given = {n: text_of(prose(100 + n, 60), 1, 2) for n in range(holders)}
+    result = remove_common_blocks(documents(spark, given.items())).collect()
+    assert {row.doc_id: row.text for row in result} == given | {n: prose(100 + n, 60) for n in range(1, holders)}
+
+
+def test_a_block_leaves_though_its_lines_were_first_seen_apart(spark):
+    menu, tiny = text_of("Contact us", "Site map"), text_of("Up", "Top")
+    first = [text_of("Up", 1, "Contact us"), text_of("Site map", 2, "Top"), text_of(menu, 3), tiny]
+    result = sorted(remove_common_blocks(documents(spark, enumerate([*first, text_of(4, menu, 5), tiny]))).collect())
+    assert [row.text for row in result] == [*first, text_of(4, 5), ""]
+
+
 def test_odd_rows_and_empty_table(spark):
     long_text, own = ODD_ROWS[5][1], prose(1, 9)
     later = [(950, f"{long_text}\n{own}"), (950, f"{long_text}\n{own}"), (950, "other"), (None, long_text)]
