@@ -32,14 +32,23 @@ def edited(docs: DataFrame, notes: DataFrame, *steps: dict[str, Column]) -> Data
 
 def without_lines(docs: DataFrame, removals: DataFrame, listed_in: str) -> DataFrame:
     """Delete the lines that ``removals`` names by ``DOCUMENT`` and ``line`` (from 0), and list their numbers."""
-    notes = removals.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_set("line")).alias("removed"))
     removed = F.col("removed")
+    text = F.when(removed.isNull(), F.col("text")).otherwise(text_without(removed))
+    listed = F.coalesce(removed, F.array().cast("array<int>"))
+    return edited(docs, removed_lines(removals), {"text": text, listed_in: listed})
+
+
+def removed_lines(removals: DataFrame) -> DataFrame:
+    """Per ``DOCUMENT``, its sorted ``line`` numbers as ``removed``."""
+    return removals.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_set("line")).alias("removed"))
+
+
+def text_without(removed: Column) -> Column:
+    """``text`` without the lines of these numbers."""
 
     def shorten(lines: Column) -> Column:
         remaining = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), removed)
         return F.array_join(F.transform(remaining, lambda number: F.get(lines, number)), "\n")
 
     # As an argument the lines are split once. As a column, a later filter would inline the split for every line.
-    shortened = F.transform(F.array(F.split("text", "\n")), shorten)[0]
-    text = F.when(removed.isNull(), F.col("text")).otherwise(shortened)
-    return edited(docs, notes, {"text": text, listed_in: F.coalesce(removed, F.array().cast("array<int>"))})
+    return F.transform(F.array(F.split("text", "\n")), shorten)[0]

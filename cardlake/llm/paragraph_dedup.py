@@ -39,6 +39,14 @@ def remove_repeated_paragraphs(
     Rows with a null id or a null or empty text are left as they are and affect no other. Repeated rows are one
     document and get the same result.
     """
+    removals = repeated_paragraphs(docs, min_words, shingle_words, similarity, recall)
+    return without_lines(docs, removals, "removed_paragraphs")
+
+
+def repeated_paragraphs(
+    docs: DataFrame, min_words: int = 20, shingle_words: int = 5, similarity: float = 0.8, recall: float = 0.999
+) -> DataFrame:
+    """``DOCUMENT`` and ``line`` of what ``remove_repeated_paragraphs`` deletes, as a stored step."""
     if min_words < shingle_words:
         raise ValueError("a paragraph must have at least the words of one shingle")
     texts, place = identified(docs), F.struct(*DOCUMENT, "line")
@@ -56,7 +64,7 @@ def remove_repeated_paragraphs(
     repeats = lookup_join(paragraphs, verdicts, ["node"]).filter(place != F.col("keeper"))
     removals = materialize(repeats.select(*DOCUMENT, "line"))
     discard(paragraphs, nodes, members, shingles, clustered, keepers, verdicts)
-    return without_lines(docs, removals, "removed_paragraphs")
+    return removals
 
 
 def tune_bands(similarity: float, recall: float) -> tuple[int, int]:

@@ -1,4 +1,4 @@
-"""Removing repeated text: whole paragraphs by MinHash, then passages inside the paragraphs that remain.
+"""Removing repeated text: whole paragraphs by MinHash, and passages within and across lines, in one edit.
 
 A passage that was pasted into unrelated paragraphs leaves them dissimilar, so comparing paragraphs cannot find it.
 For those, every window of a passage's length gets a MinHash of one row. Neighbouring windows mostly share it, so
@@ -10,25 +10,37 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.llm.arrays import SpanHasher, Words, row_numbers, row_starts, run_starts, text_blocks
-from cardlake.llm.editing import DOCUMENT, edited, identified
-from cardlake.llm.paragraph_dedup import remove_repeated_paragraphs
+from cardlake.llm.editing import DOCUMENT, edited, identified, removed_lines, text_without
+from cardlake.llm.paragraph_dedup import repeated_paragraphs
 from cardlake.operators.joins import lookup_join
 from cardlake.sources.scratch import discard, materialize
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-WINDOWS = "doc_id long, text_hash long, hash long"
+# A document is searched as it was given and, if it loses paragraphs, also ``thinned`` by them.
+VERSION = [*DOCUMENT, "thinned"]
+WINDOWS = "doc_id long, text_hash long, thinned boolean, hash long"
 SPANS = "array<struct<start: long, stop: long>>"
 
 
 def remove_repeated_text(docs: DataFrame, passage_words: int = 50, similarity: float = 0.8) -> DataFrame:
-    """``remove_repeated_paragraphs`` followed by ``remove_repeated_passages``, with the columns of both."""
-    thinned = remove_repeated_paragraphs(docs, similarity=similarity)
-    stored = materialize(thinned.toDF(*(f"column_{place}" for place in range(len(thinned.columns)))))
-    return remove_repeated_passages(stored.toDF(*thinned.columns), passage_words)
+    """Cut all that ``remove_repeated_paragraphs`` or ``remove_repeated_passages`` would, with the columns of both.
+
+    A passage also goes if it only comes together once the repeated paragraphs are out. Both columns refer to the given
+    text, so a listed passage may include listed paragraphs.
+    """
+    removals = repeated_paragraphs(docs, similarity=similarity)
+    texts, paragraphs = identified(docs), removed_lines(removals)
+    shortened = texts.join(paragraphs.hint("shuffle_hash"), DOCUMENT)
+    thinned = materialize(shortened.select(*DOCUMENT, text_without(F.col("removed")).alias("text")))
+    versions = texts.withColumn("thinned", F.lit(False)).union(thinned.withColumn("thinned", F.lit(True)))
+    notes = materialize(_repeated_windows(versions, passage_words).join(paragraphs, DOCUMENT, "full"))
+    discard(removals, thinned)
+    listed = F.coalesce("removed", F.array().cast("array<int>"))
+    return _with_cuts(docs, notes, passage_words, removed_paragraphs=listed)
 
 
 def remove_repeated_passages(docs: DataFrame, passage_words: int = 50) -> DataFrame:
@@ -38,38 +50,58 @@ def remove_repeated_passages(docs: DataFrame, passage_words: int = 50) -> DataFr
     space between their words does not matter. Rows with a null id or a null or empty text are left as they are and
     affect no other. Rows that share an id are not compared, so repeated rows all get the same result.
     """
-    texts = identified(docs)
+    windows = _repeated_windows(identified(docs).withColumn("thinned", F.lit(False)), passage_words)
+    return _with_cuts(docs, windows.withColumn("removed", F.lit(None).cast("array<int>")), passage_words)
+
+
+def _repeated_windows(texts: DataFrame, passage_words: int) -> DataFrame:
+    """Per ``DOCUMENT``, where the windows that an earlier one holds begin: ``words`` and ``thinned_words``."""
 
     def minhashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             owners, _, least, _ = _windows(block["text"], passage_words)
             changes = run_starts(least + owners)
-            yield block.select(DOCUMENT).take(owners[changes]).append_column("hash", pa.array(least[changes]))
+            yield block.select(VERSION).take(owners[changes]).append_column("hash", pa.array(least[changes]))
 
     def colliding_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             owners, words, least, hashes = _windows(block["text"], passage_words)
             colliding = np.sort(block["colliding"].flatten().to_numpy())
             wanted = colliding.take(np.searchsorted(colliding, least), mode="clip") == least
-            places = block.select(DOCUMENT).take(owners[wanted])
+            places = block.select(VERSION).take(owners[wanted])
             yield places.append_column("hash", pa.array(hashes[wanted])).append_column("word", pa.array(words[wanted]))
 
+    collisions = _in_several_documents(texts.mapInArrow(minhashes, WINDOWS))
+    suspects = texts.join(collisions.groupBy(*VERSION).agg(F.collect_set("hash").alias("colliding")), VERSION)
+    windows = _in_several_documents(suspects.mapInArrow(colliding_windows, f"{WINDOWS}, word long"))
+    discard(collisions)
+    repeats, thinned, word = windows.filter(F.col("doc_id") > F.col("first_id")), F.col("thinned"), F.col("word")
+    return repeats.groupBy(*DOCUMENT).agg(
+        F.collect_set(F.when(~thinned, word)).alias("words"),
+        F.collect_set(F.when(thinned, word)).alias("thinned_words"),
+    )
+
+
+def _with_cuts(docs: DataFrame, notes: DataFrame, passage_words: int, **further: Column) -> DataFrame:
+    """Cut the ``_repeated_windows`` and the ``removed`` lines of the notes out of the documents."""
+
     @F.arrow_udf(f"text string, spans {SPANS}")
-    def cut(originals: pa.Array, firsts: pa.Array) -> pa.Array:
+    def cut(originals: pa.Array, lines: pa.Array, firsts: pa.Array, thinned_firsts: pa.Array) -> pa.Array:
+        def numbers(cell: pa.ListScalar) -> np.ndarray:
+            return cell.values.to_numpy() if cell.is_valid else np.zeros(0, np.int64)
+
         span = pa.struct({"start": pa.int64(), "stop": pa.int64()})
-        rows = zip(originals, firsts)
-        cuts = (_cut(text.as_py(), at.values.to_numpy(), passage_words) if at.is_valid else None for text, at in rows)
+        rows = zip(originals, lines, firsts, thinned_firsts)
+        cuts = (_cut(text.as_py(), *map(numbers, at), passage_words) if text.is_valid else None for text, *at in rows)
         return pa.array(cuts, pa.struct({"text": pa.string(), "spans": pa.list_(span)}))
 
-    collisions = _in_several_documents(texts.mapInArrow(minhashes, WINDOWS))
-    suspects = texts.join(collisions.groupBy(*DOCUMENT).agg(F.collect_set("hash").alias("colliding")), DOCUMENT)
-    windows = _in_several_documents(suspects.mapInArrow(colliding_windows, f"{WINDOWS}, word long"))
-    repeats = windows.filter(F.col("doc_id") > F.col("first_id"))
+    noted = F.when(F.col("words").isNotNull() | F.col("removed").isNotNull(), F.col("text"))
+    passages = F.coalesce("cut.spans", F.array().cast(SPANS))
     return edited(
         docs,
-        repeats.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_set("word")).alias("words")),
-        {"cut": cut(F.when(F.col("words").isNotNull(), F.col("text")), "words")},
-        {"text": F.coalesce("cut.text", "text"), "removed_passages": F.coalesce("cut.spans", F.array().cast(SPANS))},
+        notes,
+        {"cut": cut(noted, "removed", "words", "thinned_words")},
+        {"text": F.coalesce("cut.text", "text"), **further, "removed_passages": passages},
     )
 
 
@@ -97,13 +129,36 @@ def _windows(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return owners, starts - row_starts(words.counts)[owners], least[starts], hash_spans(starts, width)
 
 
-def _cut(text: str, window_starts: np.ndarray, width: int) -> dict:
-    """The text without the words of the windows, and the spans that were cut, each with one following space."""
-    words = [match.span() for match in WORD.finditer(text)]
-    pieces, spans, position = [], [], 0
-    for passage in np.split(window_starts, np.flatnonzero(np.diff(window_starts) > width) + 1):
-        start, stop = words[passage[0]][0], words[passage[-1] + width - 1][1]
+def _cut(text: str, lines: np.ndarray, firsts: np.ndarray, thinned_firsts: np.ndarray, width: int) -> dict:
+    """The text without the lines and the words of the windows, and the spans of the passages that these make up."""
+    lengths = np.array([len(line) for line in text.split("\n")])
+    starts = row_starts(lengths + 1)[lines]
+    paragraphs = np.column_stack([starts, starts + lengths[lines]])
+    passages = _passages(text, paragraphs, firsts, thinned_firsts, width)
+    cuts = [(*span, False) for span in passages] + [(*span, True) for span in paragraphs.tolist()]
+    pieces, vacated, position, line = [], set(), 0, 0
+    for start, stop, is_paragraph in sorted(cuts):
         pieces.append(text[position:start])
-        position = stop + text.startswith(" ", stop)
-        spans.append({"start": start, "stop": position})
-    return {"text": "".join([*pieces, text[position:]]), "spans": spans}
+        position, line = max(position, stop), line + pieces[-1].count("\n")
+        if is_paragraph:
+            vacated.add(line)
+    # A paragraph takes its line break along, unless a passage around it has left other words on that line.
+    left = enumerate("".join([*pieces, text[position:]]).split("\n"))
+    kept = (rest for number, rest in left if number not in vacated or WORD.search(rest))
+    return {"text": "\n".join(kept), "spans": [{"start": start, "stop": stop} for start, stop in passages]}
+
+
+def _passages(
+    text: str, paragraphs: np.ndarray, firsts: np.ndarray, thinned_firsts: np.ndarray, width: int
+) -> list[tuple[int, int]]:
+    """The spans of the given text that the windows of both its versions cover, each with one following space."""
+    if not len(firsts) + len(thinned_firsts):
+        return []
+    words = [match.span() for match in WORD.finditer(text)]
+    bounds_before = np.searchsorted(paragraphs.ravel(), [start for start, _ in words], side="right")
+    remaining = np.flatnonzero(bounds_before % 2 == 0)
+    opened = np.bincount(np.append(firsts, remaining[thinned_firsts]), minlength=len(words) + 1)
+    closed = np.bincount(np.append(firsts + width, remaining[thinned_firsts + width - 1] + 1), minlength=len(words) + 1)
+    edges = np.flatnonzero(np.diff(np.cumsum(opened - closed) > 0, prepend=False)).reshape(-1, 2)
+    spans = ((words[first][0], words[after - 1][1]) for first, after in edges)
+    return [(start, stop + text.startswith(" ", stop)) for start, stop in spans]

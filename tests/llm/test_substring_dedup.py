@@ -56,6 +56,23 @@ def test_passages_are_cut_exactly(spark):
     assert result[1].removed_passages == [(4, 5 + len(passage))]
 
 
+def test_a_copied_passage_of_short_and_long_lines_goes_whole(spark):
+    passage = "\n".join([prose(1, 12), prose(2, 25), "", prose(3, 9), prose(4, 22)])
+    verses = [prose(10 + n, 15) for n in range(4)]
+    cases = {
+        1: (passage, passage),
+        2: (passage, ""),
+        3: (f"a {passage}\nb", "a \nb"),
+        4: (f"c\n{prose(2, 25)}\nd", "c\nd"),
+        5: ("\n".join(verses),) * 2,
+        6: ("e " + "\n".join([*verses[:2], prose(4, 22), *verses[2:]]) + " f", "e f"),
+    }
+    docs = documents(spark, [(doc_id, given) for doc_id, (given, _) in cases.items()])
+    result = sorted(remove_repeated_text(docs).collect())
+    assert [row.text for row in result] == [left for _, left in cases.values()]
+    assert (result[2].removed_paragraphs, result[2].removed_passages) == ([1, 4], [(2, 2 + len(passage))])
+
+
 def test_odd_rows_and_empty_table(spark):
     long_text = ODD_ROWS[5][1]
     later = [(950, f"{long_text}\nown"), (950, f"{long_text}\nown"), (950, "other"), (None, long_text)]
