@@ -1,5 +1,6 @@
 """How big a frame is and how its rows spread over keys. Only speed depends on the answers."""
 
+import math
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from cardlake.sources.scratch import materialize
 
 MAX_SPLITS = 4096
+# Spark sizes tasks by compressed bytes, but a narrow row takes some twenty times as much in hash tables and sorts.
+TASK_ROWS = 400_000
 SAMPLED_ROWS_PER_SPLIT = 100
 MERGE_LANES = 256
 BYTE_UNITS = "bkmgtp"
@@ -41,19 +44,24 @@ def split_count(spark: SparkSession) -> int:
     return min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SPLITS)
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """Over how many tasks to deal rows that are then held in memory: one per core, and more as the rows grow."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / TASK_ROWS))
+
+
 def key_hash(keys: list[str]) -> Column:
     """One number for any combination of keys, null included. Without keys all rows share it."""
     return F.xxhash64(*keys) if keys else F.xxhash64(F.lit(0))
 
 
-def hot_groups(df: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
+def hot_groups(df: DataFrame, keys: list[str], *aggregates: Column, tasks: int = 1) -> DataFrame:
     """The keys that would fill more than half of an average task, as their hash ``_key``.
 
     They are found in a uniform sample whose size depends on the number of tasks and not on the data, so
     there are at most about two per task. ``_tasks`` is how many tasks a key would fill, and ``aggregates``
-    are computed over its sampled rows.
+    are computed over its sampled rows. ``tasks`` is for a shuffle with more tasks than the session gives it.
     """
-    splits, rows = split_count(df.sparkSession), max(df.count(), 1)
+    splits, rows = max(split_count(df.sparkSession), min(tasks, MAX_SPLITS)), max(df.count(), 1)
     sampled = min(rows, SAMPLED_ROWS_PER_SPLIT * splits)
     return (
         df.sample(fraction=sampled / rows, seed=0)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardlake.operators.ordering import literal_rows, with_cuts_passed
-from cardlake.operators.sizing import hot_groups, key_hash
+from cardlake.operators.sizing import hot_groups, key_hash, task_count
 
 HOT, BLOCK = BLOCK_COLUMNS = ("_hot", "_block")
 BLOCKS_PER_TASK = 4
@@ -90,18 +90,21 @@ def with_blocks(df: DataFrame, keys: list[str], order: list[str], gather: bool =
     the cheapest form of the rows, before removing copies, say.
 
     With ``gather`` each block is moved to one task at once, so that removing copies and a window or an
-    aggregate after it share one shuffle. That is skipped if the sample shows a run of equal rows longer
-    than a block, which has to shrink in the map first.
+    aggregate after it share one shuffle. Tasks and blocks then grow in number with the rows, and not in size.
+    The move is skipped if the sample shows a run of equal rows longer than a block, which has to shrink in the
+    map first.
     """
+    tasks = task_count(df.sparkSession, df.count()) if gather else 1
     place = F.struct(key_hash(keys).alias("_key"), *order)
     step = F.ceil(F.array_size("_places") / (F.col("_tasks") * BLOCKS_PER_TASK))
-    sampled = hot_groups(df.select(*keys, *order), keys, F.sort_array(F.collect_list(place)).alias("_places"))
+    places = F.sort_array(F.collect_list(place)).alias("_places")
+    sampled = hot_groups(df.select(*keys, *order), keys, places, tasks=tasks)
     chosen = sampled.select(F.inline(F.filter("_places", lambda _, index: index % step == 0)))
     cuts = sorted(chosen.collect())
 
     marked = df.withColumn(HOT, key_hash(keys).isin({cut["_key"] for cut in cuts}))
     blocked = with_cuts_passed(marked, BLOCK, F.when(F.col(HOT), place), literal_rows(cuts, chosen.schema), len(cuts))
-    return blocked.repartition(*keys, BLOCK) if gather and len(set(cuts)) == len(cuts) else blocked
+    return blocked.repartition(tasks, *keys, BLOCK) if gather and len(set(cuts)) == len(cuts) else blocked
 
 
 def over_blocks(blocked: DataFrame, keys: list[str], order: list[str], **measures: Measure) -> DataFrame:

@@ -1,9 +1,14 @@
 """Per-card analyses right at their limits."""
 
+from collections import Counter
 from datetime import date, timedelta
 
+import pytest
+from pyspark.sql import functions as F
+
 from cardlake.analytics import card_activity
 from cardlake.functions.money import cents
+from cardlake.operators import sizing
 from cardlake.schemas import LEDGER
 from tests.support import assert_rows, frame
 
@@ -42,3 +47,21 @@ def test_an_outlier_needs_ten_purchases_and_more_than_ten_times_the_median(spark
     amounts = {1: [1.1] * 5 + [1.3] * 3 + [12.0, 12.01], 2: [1.0] * 8 + [99.0]}
     rows = [(100 * card + n, card, amount, None) for card, values in amounts.items() for n, amount in enumerate(values)]
     assert_rows(card_activity.amount_outliers(frame(spark, LEDGER, rows * 2)), [(109, 1, 12.01, 1.2)])
+
+
+@pytest.fixture
+def long_ledger(spark, monkeypatch):
+    """Rows for forty tasks, half of them on one card. Every purchase is charged twice."""
+    monkeypatch.setattr(sizing, "TASK_ROWS", 500, raising=False)
+    n = (F.col("id") / 2).cast("int")
+    columns = "id", (n % 2 * n).cast("long"), n + 1.0, F.date_add(F.lit(day(0)), n % 90)
+    return spark.range(20_000).select(*columns).toDF(*LEDGER.names)
+
+
+def rows_per_task(df) -> list[int]:
+    return list(Counter(row[0] for row in df.select(F.spark_partition_id(), "*").collect()).values())
+
+
+def test_double_charges_take_more_tasks_as_the_ledger_grows(long_ledger):
+    sizes = rows_per_task(card_activity.double_charges(long_ledger))
+    assert sum(sizes) == 10_000 and max(sizes) < 750
