@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date, timedelta
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,3 +66,11 @@ def rows_per_task(df) -> list[int]:
 def test_double_charges_take_more_tasks_as_the_ledger_grows(long_ledger):
     sizes = rows_per_task(card_activity.double_charges(long_ledger))
     assert sum(sizes) == 10_000 and max(sizes) < 750
+
+
+def test_statements_take_more_tasks_as_the_ledger_grows(long_ledger):
+    lines = card_activity.statement_lines(long_ledger)
+    assert max(rows_per_task(lines)) < 1500
+    busiest = lines.filter("card_id = 0").orderBy("tx_date", "tx_id").collect()
+    totals = accumulate(100 * (1 + row.tx_id // 2) for row in busiest)
+    assert [(row.line_no, row.running_cents) for row in busiest] == list(zip(range(1, 10_001), totals, strict=True))
