@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.columns import named, nan_as_null, total
+from cardlake.operators import sizing
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -31,17 +32,44 @@ def audit_links(links: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
 
 
 def _value_counts(table_name: str, df: DataFrame) -> DataFrame:
-    """The rows of each distinct value of each column, from one scan, plus a zero for every column."""
-    columns = [named(name) for name in df.columns]
-    grouped_by = F.coalesce(*(F.when(F.grouping(named(name)) == 0, name) for name in df.columns))
-    counts = (
-        nan_as_null(df)
-        .groupingSets([[column] for column in columns], *columns)
+    """The rows of each distinct value of each column, plus a zero for every column."""
+    values, rows = nan_as_null(df), df.count()
+    varied, tasks = _varied_columns(values, rows), sizing.task_count(df.sparkSession, rows)
+    counts = [_count_apart(values, name, tasks) for name in varied]
+    if others := [name for name in df.columns if name not in varied]:
+        counts.append(_count_together(values, others))
+    zeros = df.sparkSession.range(1).select(F.explode(F.lit(df.columns)), F.lit(False), F.lit(0))
+    united = reduce(DataFrame.union, [*counts, zeros])
+    return united.toDF("column_name", "filled", "rows").withColumn("table_name", F.lit(table_name))
+
+
+def _varied_columns(df: DataFrame, rows: int) -> list[str]:
+    """The columns that seem to have more values than one task should hold. No count depends on the estimate."""
+    if rows <= sizing.TASK_ROWS:
+        return []
+    estimates = df.agg(*(F.approx_count_distinct(named(name), 0.1) for name in df.columns)).first()
+    return [name for name, estimate in zip(df.columns, estimates) if estimate > sizing.TASK_ROWS]
+
+
+def _count_together(df: DataFrame, names: list[str]) -> DataFrame:
+    """Columns with few values share one scan, and shrink before their shuffle."""
+    columns = [named(name) for name in names]
+    grouped_by = F.coalesce(*(F.when(F.grouping(named(name)) == 0, name) for name in names))
+    return (
+        df.groupingSets([[column] for column in columns], *columns)
         .agg(grouped_by.alias("_column"), F.count("*").alias("_rows"))
         .select("_column", reduce(lambda a, b: a | b, (column.isNotNull() for column in columns)), "_rows")
     )
-    zeros = df.sparkSession.range(1).select(F.explode(F.lit(df.columns)), F.lit(False), F.lit(0))
-    return counts.union(zeros).toDF("column_name", "filled", "rows").withColumn("table_name", F.lit(table_name))
+
+
+def _count_apart(df: DataFrame, name: str, tasks: int) -> DataFrame:
+    """A column with many values is dealt over the tasks before it is counted. Only its hot values shrink first."""
+    values = df.select(named(name).alias("value"))
+    hot = [row["_key"] for row in sizing.hot_groups(values, ["value"], tasks=tasks).collect()]
+    is_hot = sizing.key_hash(["value"]).isin(hot)
+    parts = values.filter(is_hot), values.filter(~is_hot).repartition(tasks, "value")
+    counts = reduce(DataFrame.union, (part.groupBy("value").count() for part in parts))
+    return counts.select(F.lit(name), F.col("value").isNotNull(), "count")
 
 
 def _audit_link(name: str, child: DataFrame, parent_keys: DataFrame) -> DataFrame:

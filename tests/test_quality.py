@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from cardlake.defaults import BUSINESS_DATE
 from cardlake.functions.dates import parse_date
-from cardlake.quality import amount_limits, card_ids, checks, cleaning, diagnostics, jobs, report
+from cardlake.operators import sizing
+from cardlake.quality import amount_limits, card_ids, checks, cleaning, diagnostics, jobs, profiling, report
 from cardlake.schemas import CARDS, FEED, LEDGER, STRING, schema
 from cardlake.sources.tables import read_table
-from tests.support import assert_rows, frame, published_lines
+from tests.support import assert_rows, frame, physical_plan, published_lines
 
 
 def test_dates_must_be_real_and_written_exactly(spark):
@@ -112,3 +113,14 @@ def test_frequent_ids_are_found_among_more_ids_than_the_sketch_tracks(spark):
     feed = spark.range(0, 300_000, 1, 6).select(card.otherwise(row.cast("string")).alias("card_id"))
     found = card_ids.frequent_ids(feed, frame(spark, "card_id STRING", [("AT_LIMIT",), ("RARE",)]))
     assert_rows(found, [("FLOOD", 100_000, False), ("AT_LIMIT", 600, True)])
+
+
+def test_columns_with_many_values_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 25, raising=False)
+    amounts = [None] * 300 + [float("nan")] * 100 + [5.0] * 398 + [0.0, -0.0] + [n + 0.5 for n in range(200)]
+    rows = [(n or None, amount, "ab"[n % 2]) for n, amount in enumerate(amounts)]
+    profile = profiling.profile_columns({"t": frame(spark, "`tx.id` BIGINT, amount DOUBLE, kind STRING", rows)})
+    expected = [("tx.id", 1000, 1, 999, 1), ("amount", 1000, 400, 202, 398), ("kind", 1000, 0, 2, 500)]
+    assert_rows(profile.drop("table_name"), expected)
+    tasks = max(40, spark.sparkContext.defaultParallelism)
+    assert physical_plan(profile).count(f", {tasks}), REPARTITION_BY_NUM") == 2
