@@ -2,6 +2,8 @@
 
 import json
 import os
+import re
+import string
 from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
@@ -10,13 +12,28 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from cardlake.llm.arrays import Words, block_slices, from_lists, row_sums, to_lists
 
 REMEMBERED_WORDS = 2**21
 CALL_BYTES = 2**14
+LINE_BYTES = 2**9
 SPACING_PROBE = " It's  12\tcafés,\r\n\nisn't it ?\x0b\x0cYes. "
+# A plain word is Latin, Greek or Cyrillic letters and then ASCII marks, without the apostrophe of contractions.
+LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
+MARKS = re.escape(string.punctuation.replace("'", ""))
+# These steps spell a plain word letter by letter, and make one piece of its letters and one of its marks.
+PLAIN_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+PLAIN_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+PLAIN_PRE_TOKENIZERS = [
+    {"type": "Split", "pattern": {"Regex": PLAIN_SPLIT}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
 
 
 def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[pa.Array], pa.ListArray]:
@@ -26,14 +43,14 @@ def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[pa.Arr
     of its words in turn, so each Python worker then encodes a spelling only once, which is many times faster.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    tokenizer = Tokenizer.from_str(definition)
+    tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     whole, in_words = (_encode(tokenizer, pa.array(texts)) for texts in ([SPACING_PROBE], SPACING_PROBE.split()))
-    by_word = json.loads(definition)["model"].get("end_of_word_suffix") and whole.flatten() == in_words.flatten()
+    by_word = settings["model"].get("end_of_word_suffix") and whole.flatten() == in_words.flatten()
     # A worker keeps its copy of a broadcast value between tasks, and with it the words that it has noted there.
     memory = {"tokenizer": tokenizer, "words": pa.array([], pa.string()), "ids": whole[:0]}
-    shared = spark.sparkContext.broadcast(memory)
+    shared = spark.sparkContext.broadcast(memory | {"spellings": _letter_spellings(tokenizer, settings)})
 
     def encode(texts: pa.Array) -> pa.ListArray:
         # Spark already runs a task on every core.
@@ -41,9 +58,7 @@ def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[pa.Arr
         if not by_word:
             return _encode(shared.value["tokenizer"], texts.fill_null(""))
         words = Words(texts)
-        distinct_ids = _encode_remembering(shared.value, words.distinct.cast(pa.string()))
-        ids, per_word = from_lists(distinct_ids.take(words.codes))
-        return to_lists(ids, row_sums(per_word, words.counts))
+        return _per_text(words, _encode_remembering(shared.value, words.distinct.cast(pa.string())))
 
     return encode
 
@@ -58,13 +73,53 @@ def _encode_remembering(memory: dict, words: pa.Array) -> pa.ListArray:
     places[places < 0] = len(memory["words"]) + np.arange(len(new_words))
     memory.update(
         words=pa.concat_arrays([memory["words"], new_words]),
-        ids=pa.concat_arrays([memory["ids"], _encode(memory["tokenizer"], new_words)]),
+        ids=pa.concat_arrays([memory["ids"], _encode_words(memory, new_words)]),
     )
     # Each block leaves superseded copies of both arrays behind, which Arrow's allocator would hold on to.
     pa.default_memory_pool().release_unused()
     return memory["ids"].take(places)
 
 
+def _letter_spellings(tokenizer: Tokenizer, settings: dict) -> dict[str, str]:
+    """How each letter of a plain word reaches the model. Empty if the tokenizer may treat such words otherwise."""
+
+    def pieces(text: str) -> list[str]:
+        normalized = tokenizer.normalizer.normalize_str(text)
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
+
+    added = tokenizer.get_added_tokens_decoder().values()
+    if (
+        (settings.get("normalizer") or {}).get("normalizers") != PLAIN_NORMALIZERS
+        or (settings.get("pre_tokenizer") or {}).get("pretokenizers") != PLAIN_PRE_TOKENIZERS
+        or any(token.normalized or re.fullmatch(f"[{LETTERS}]*[{MARKS}]*", token.content) for token in added)
+    ):
+        return {}
+    return {letter: pieces(letter)[0] for letter in LETTERS if len(pieces(f"a{letter}a")) == 1}
+
+
+def _encode_words(memory: dict, words: pa.Array) -> pa.ListArray:
+    """Preparing a word costs the tokenizer far more than its merges do, so plain ones go straight to its model."""
+    tokenizer, spellings = memory["tokenizer"], memory["spellings"]
+    if not spellings:
+        return _encode(tokenizer, words)
+    plain = pc.match_substring_regex(words, f"^[{''.join(spellings)}]*[{MARKS}]*$").to_numpy(zero_copy_only=False)
+    pieces = Words(pc.replace_substring_regex(words.filter(plain), f"[{MARKS}]+", r" \0"))
+    tokenize, table = tokenizer.model.tokenize, str.maketrans(spellings)
+    spelled = (piece.translate(table) for piece in pieces.distinct.to_numpy(zero_copy_only=False))
+    ids, lengths = [], []
+    for tokens in map(tokenize, spelled):
+        ids += [token.id for token in tokens]
+        lengths.append(len(tokens))
+    of_plain = _per_text(pieces, to_lists(np.array(ids, np.int32), np.array(lengths, int)))
+    encoded = pa.concat_arrays([_encode(tokenizer, words.filter(~plain)), of_plain])
+    return encoded.take(np.argsort(np.argsort(plain, kind="stable")))
+
+
+def _per_text(words: Words, distinct_ids: pa.ListArray) -> pa.ListArray:
+    ids, per_word = from_lists(distinct_ids.take(words.codes))
+    return to_lists(ids, row_sums(per_word, words.counts))
+
+
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     encoded = [pa.array([], pa.list_(pa.int32()))]
     for block in block_slices(texts, CALL_BYTES):

@@ -3,14 +3,16 @@
 import os
 import zlib
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from cardlake.llm import packing
+from cardlake.llm import packing, tokenizing
 from cardlake.llm.jobs import packed_pieces
 from cardlake.llm.packing import BestFitBins, assemble_sequences, pack_documents
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes
@@ -68,3 +70,22 @@ def test_supplied_documents_need_hardly_more_sequences_than_their_tokens(spark):
 
 def test_empty_table(spark):
     assert pack_documents(documents(spark, []), tokenizer_path(), 1, 16).isEmpty()
+
+
+@pytest.mark.parametrize("added", [[], ["ing."]])
+def test_plain_words_get_the_ids_of_the_whole_tokenizer(spark, tmp_path, added):
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    tokenizer.add_special_tokens(added)
+    tokenizer.save(path := str(tmp_path / "tokenizer.json"))
+    # Deliberately odd spellings, made up for this test.
+    texts = [f"{c} {c}{c} A{c}b {c}?! x.{c} J{c}" for c in map(chr, range(0x600))]
+    texts += ["ΟΔΟΣ. İz it's 'TIS a<|endoftext|>. <|ENDOFTEXT|> Singing.", ""]
+    wanted = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert tokenizing.shared_encoder(spark, path)(pa.array(texts)).to_pylist() == wanted
+
+
+def test_plain_words_go_straight_to_the_model(spark):
+    encode = tokenizing.shared_encoder(spark, tokenizer_path())
+    with patch.object(tokenizing, "_encode", wraps=tokenizing._encode) as in_full:
+        encode(pa.array(["Grüße, dear WORLD!! it's 12"]))
+    assert [word for call in in_full.call_args_list for word in call.args[1].to_pylist()] == ["it's", "12"]
