@@ -141,7 +141,8 @@ def number_words(
             keys, uses = np.unique(wanted[ids == UNKNOWN], return_inverse=True)
             # For now, a word that the cache lacks is numbered by the place of its answer.
             ids[ids == UNKNOWN] = cached_ids + np.argsort(answer_order(keys, shard_count))[uses]
-            yield questions_for(number, keys, shard_count, payload(columns, ids[words.codes], words.counts))
+            yield shards.messages(number, [None], [payload(columns, ids[words.codes], words.counts)])
+            yield questions_for(number, keys, shard_count)
 
     def renumber(number: int, rows: pa.Table, answers: np.ndarray) -> pa.Table:
         places, counts = from_lists(rows["ids"].combine_chunks())
@@ -150,10 +151,12 @@ def number_words(
         return pa.table({"block": [number], "payload": [payload(columns, ids, counts)]})
 
     if not vocabulary.sharded_types:
-        return materialize(texts.mapInArrow(from_cache, BLOCKS))
-    # Sorted, a partition falls into the same blocks when a lost task is run again.
-    questions = texts.sortWithinPartitions(*others, F.xxhash64("text")).mapInArrow(ask, shards.MESSAGES)
-    return materialize(shards.map_answers(questions, vocabulary.shards, renumber, BLOCKS))
+        return shards.store_blocks(texts.mapInArrow(from_cache, BLOCKS))
+    asked, is_question = shards.store_blocks(texts.mapInArrow(ask, shards.MESSAGES)), F.col("shard").isNotNull()
+    blocks, questions = asked.filter(~is_question), asked.filter(is_question)
+    numbered = shards.store_blocks(shards.map_answers(blocks, questions, vocabulary.shards, renumber, BLOCKS))
+    discard(asked)
+    return numbered
 
 
 def count_ngrams(texts: DataFrame, vocabulary: Vocabulary, min_count: int) -> list[DataFrame]:

@@ -81,7 +81,7 @@ def _score(blocks: DataFrame, model: KneserNeyModel, schema: str) -> DataFrame:
         for number, payload in (row for batch in batches for row in zip(batch["block"], batch["payload"])):
             ids, counts = from_lists(deserialize(payload.as_py())["ids"].combine_chunks())
             keys, _ = np.unique(_keys(ids, counts, cached_ids)[0], return_counts=True)
-            yield questions_for(number.as_py(), keys, shard_count, payload.as_py())
+            yield questions_for(number.as_py(), keys, shard_count)
 
     def add_up(_: int, rows: pa.Table, answers: np.ndarray) -> pa.Table:
         ids, counts = from_lists(rows["ids"].combine_chunks())
@@ -101,7 +101,7 @@ def _score(blocks: DataFrame, model: KneserNeyModel, schema: str) -> DataFrame:
         scored = rows.drop_columns("ids").append_column("n_words", [counts.astype(np.int64)])
         return scored.append_column("bits", bits).append_column("unigram_bits", unigram_bits)
 
-    return map_answers(blocks.mapInArrow(ask, MESSAGES), model.shards, add_up, schema)
+    return map_answers(blocks, blocks.mapInArrow(ask, MESSAGES), model.shards, add_up, schema)
 
 
 def _keys(ids: np.ndarray, counts: np.ndarray, cached_ids: int) -> tuple[np.ndarray, np.ndarray]:

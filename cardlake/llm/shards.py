@@ -2,7 +2,8 @@
 
 The table has a row for each ``shard`` that holds any keys, with their sorted ``hashes`` and their ``weights``. A block
 of texts sends each shard one question with its distinct keys, so the most frequent costs a shard no more than any
-other. Questions are joined to the shard's arrays, and the answers return to the block.
+other. Questions are joined to the shard's arrays, and the answers return to the block. Blocks are stored in buckets,
+so that their rows meet the answers without being shuffled.
 """
 
 import math
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 
 from cardlake.llm.arrays import runs, scramble
 from cardlake.operators.sizing import source_bytes, split_count
+from cardlake.sources.scratch import materialize
 
-MESSAGES = "block long, shard long, is_lookup boolean, payload binary"
+MESSAGES = "block long, shard long, payload binary"
 SHARD_ENTRIES = 250_000
 # Questions and answers outweigh the compressed text, so a large input is worked on in waves that free their files.
 MAX_WAVES = 4
@@ -47,33 +49,42 @@ def into_shards(entries: DataFrame, size: int) -> tuple[DataFrame, int]:
     return table, shard_count
 
 
-def questions_for(block: int, keys: np.ndarray, shard_count: int, rows: bytes) -> pa.RecordBatch:
+def store_blocks(blocks: DataFrame) -> DataFrame:
+    """The rows as a stored step that is grouped by ``block`` without a shuffle."""
+    return materialize(blocks, buckets=(split_count(blocks.sparkSession), "block"))
+
+
+def questions_for(block: int, keys: np.ndarray, shard_count: int) -> pa.RecordBatch:
     """The ``MESSAGES`` that ask for a block's sorted keys."""
     parts = by_shard(scramble(keys), shard_count)
-    # The block's own rows ride along through an arbitrary shard, to meet the answers afterwards.
-    return pa.record_batch(
-        {
-            "block": np.full(len(parts) + 1, block),
-            "shard": np.array([*parts, *scramble(np.array([block])) % shard_count]),
-            "is_lookup": np.arange(len(parts) + 1) < len(parts),
-            "payload": [*(pack(np.diff(keys[part], prepend=0)) for part in parts.values()), rows],
-        }
-    )
+    return messages(block, list(parts), [pack(np.diff(keys[part], prepend=0)) for part in parts.values()])
+
+
+def messages(block: int, shards: list[int | None], payloads: list[bytes]) -> pa.RecordBatch:
+    """``MESSAGES`` of one block."""
+    columns = [np.full(len(shards), block), pa.array(shards, pa.int64()), pa.array(payloads, pa.binary())]
+    return pa.record_batch(columns, ["block", "shard", "payload"])
 
 
 def map_answers(
-    questions: DataFrame, table: DataFrame, receive: Callable[[int, pa.Table, np.ndarray], pa.Table], schema: str
+    blocks: DataFrame,
+    questions: DataFrame,
+    table: DataFrame,
+    receive: Callable[[int, pa.Table, np.ndarray], pa.Table],
+    schema: str,
 ) -> DataFrame:
-    """Call ``receive`` with each block's number, rows and weights. These are in ``answer_order``, and 0 if missing."""
+    """Call ``receive`` with each block's number, rows and weights. These are in ``answer_order``, and 0 if missing.
 
-    def gather(messages: pa.Table) -> pa.Table:
-        own, *answers = messages.sort_by([("is_lookup", "ascending"), ("shard", "ascending")]).to_pylist()
-        weights = np.concatenate([np.zeros(0, np.int64), *(unpack(answer["payload"]) for answer in answers)])
-        return receive(own["block"], deserialize(own["payload"]), weights)
+    ``blocks`` comes from ``store_blocks`` and has the serialized rows as ``payload``.
+    """
+
+    def gather(own: pa.Table, answers: pa.Table) -> pa.Table:
+        weights = np.concatenate([np.zeros(0, np.int64), *map(unpack, answers.sort_by("shard")["payload"].to_pylist())])
+        return receive(own["block"][0].as_py(), deserialize(own["payload"][0].as_py()), weights)
 
     joined = questions.unionByName(table, allowMissingColumns=True).repartition("shard")
     answers = joined.sortWithinPartitions("shard", F.asc_nulls_first("block")).mapInArrow(_answer, MESSAGES)
-    return answers.groupBy("block").applyInArrow(gather, schema)
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(gather, schema)
 
 
 def answer_order(keys: np.ndarray, shard_count: int) -> np.ndarray:
@@ -97,13 +108,24 @@ def by_shard(hashes: np.ndarray, shards: int) -> dict[int, np.ndarray]:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Whole numbers compressed byte plane by byte plane, so that small ones take little room."""
-    return zstandard.compress(values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    """Whole numbers compressed byte plane by byte plane, so that small ones take little room.
+
+    Each plane gets its own code. With a shared one, a number would cost more as packets get shorter, which they do
+    as the shards grow in number.
+    """
+    planes = np.ascontiguousarray(values, "<i8").view(np.uint8).reshape(-1, 8).T
+    # A plane has uneven frequencies but hardly any real repeats, so the search for those is kept to the least.
+    effort = zstandard.ZstdCompressionParameters.from_level(1, min_match=7, hash_log=6)
+    stream, parts = zstandard.ZstdCompressor(compression_params=effort).compressobj(planes.size), []
+    for plane in planes:
+        parts += stream.compress(plane.copy()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+    return b"".join([*parts, stream.flush()])
 
 
 def unpack(packet: bytes) -> np.ndarray:
     """The numbers that went into ``pack``."""
-    return np.frombuffer(zstandard.decompress(packet), np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+    planes = np.frombuffer(zstandard.decompress(packet), np.uint8).reshape(8, -1)
+    return np.stack(list(planes), axis=1).ravel().view("<i8")
 
 
 def serialize(rows: pa.Table) -> bytes:
@@ -124,13 +146,10 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     arrays, nothing = {}, np.zeros((2, 0), np.int64)
     for batch in batches:
         payloads = []
-        for row, (shard, is_lookup) in enumerate(zip(batch["shard"].to_pylist(), batch["is_lookup"].to_pylist())):
+        for row, shard in enumerate(batch["shard"].to_pylist()):
             payload = batch["payload"][row].as_py()
             if payload is None:
                 arrays = {shard: [batch[name][row].values.to_numpy().copy() for name in ("hashes", "weights")]}
-            elif is_lookup:
-                payloads.append(pack(look_up(*arrays.get(shard, nothing), scramble(np.cumsum(unpack(payload))), 0)))
             else:
-                payloads.append(payload)
-        messages = batch.select(["block", "shard", "is_lookup"]).drop_null()
-        yield messages.append_column("payload", pa.array(payloads, pa.binary()))
+                payloads.append(pack(look_up(*arrays.get(shard, nothing), scramble(np.cumsum(unpack(payload))), 0)))
+        yield batch.select(["block", "shard"]).drop_null().append_column("payload", pa.array(payloads, pa.binary()))

@@ -42,7 +42,7 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or new_folder(spark, "output")
 
 
-def materialize(df: DataFrame, lasting: bool = False) -> DataFrame:
+def materialize(df: DataFrame, lasting: bool = False, buckets: tuple[int, str] | None = None) -> DataFrame:
     """Compute the rows once, into Parquet files in the shared folder, and read them from there.
 
     This cuts the lineage in a way that survives the loss of executors. Unlike ``checkpoint()`` it keeps
@@ -50,14 +50,14 @@ def materialize(df: DataFrame, lasting: bool = False) -> DataFrame:
     computation afterwards, so Spark frees them at once instead of at some later garbage collection.
 
     ``lasting`` is for frames that are kept for later use: only a final ``temporary_steps`` block removes those.
+    ``buckets`` is a number of buckets and their column, by which the rows are later grouped without a shuffle.
     """
     spark = df.sparkSession
     path = new_folder(spark, "step")
     with setting(spark, SHUFFLE_CLEANUP, "true"):
-        df.write.mode("errorifexists").parquet(path)
+        stored = _store_in_buckets(df, path, *buckets) if buckets else _store(df, path)
     if (steps := (_lasting_steps if lasting else _own_steps).get()) is not None:
         steps.append(path)
-    stored = spark.read.schema(df.schema).parquet(path)
     _step_folders[stored] = path
     return stored
 
@@ -85,6 +85,21 @@ def temporary_steps(spark: SparkSession, final: bool = False) -> Iterator[None]:
             _remove(spark, step)
 
 
+def _store(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _store_in_buckets(df: DataFrame, path: str, count: int, column: str) -> DataFrame:
+    """Spark knows buckets only from its catalog. The frame outlives the entry, as do an external table's files."""
+    spark, name = df.sparkSession, f"cardlake_step_{uuid4().hex}"
+    df.write.bucketBy(count, column).saveAsTable(name, format="parquet", mode="errorifexists", path=path)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def _remove(spark: SparkSession, own_folder: str) -> None:
     file_system, location = locate(spark, own_folder)
     file_system.delete(location, True)

@@ -11,7 +11,7 @@ from cardlake.llm.kneser_ney import load_model, save_model, train_model
 from cardlake.llm.quality_classifier import classify_quality, trusted_documents
 from cardlake.llm.quality_rules import apply_quality_rules
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes, words_of
-from tests.support import data_set
+from tests.support import data_set, physical_plan
 
 CLEAN = [(seed, prose(seed, 150, lang), lang) for seed, lang in enumerate(["north", "north", "south"] * 40)]
 
@@ -167,3 +167,20 @@ def test_supplied_labels_are_met(spark, job, junk_caught):
     good, junk = ([row.kept for row in rows if row.quality == quality] for quality in (1, 0))
     assert sum(good) >= 0.93 * len(good)
     assert junk.count(False) >= junk_caught * len(junk)
+
+
+def test_lookups_shuffle_only_questions_and_answers(spark, monkeypatch):
+    docs, plans, map_answers = documents(spark, CLEAN[:6]), [], shards.map_answers
+    tables = spark.sql("SHOW TABLES").collect()
+
+    def recording(*arguments):
+        answered = map_answers(*arguments)
+        plans.append(physical_plan(answered))
+        return answered
+
+    monkeypatch.setattr(shards, "map_answers", recording)
+    blocks = ngrams.number_words(docs, ngrams.choose_vocabulary(ngrams.count_words(docs), max_words=1, min_count=1))
+    rows = [row for block in blocks.collect() for row in shards.deserialize(block.payload).to_pylist()]
+    assert {row["doc_id"]: len(set(row["ids"])) for row in rows} == {n: len(set(words_of(t))) for n, t, _ in CLEAN[:6]}
+    assert [(plan.count("Exchange"), "Bucketed: true" in plan) for plan in plans] == [(2, True)]
+    assert spark.sql("SHOW TABLES").collect() == tables
