@@ -35,6 +35,15 @@ def runs(values: np.ndarray) -> list[slice]:
     return [slice(start, stop) for start, stop in pairwise([*run_starts(values).tolist(), len(values)])]
 
 
+def ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values and each value's place among them, with fewer copies than ``np.unique`` makes."""
+    order, ordered = np.argsort(values), np.sort(values)
+    is_first = np.append(True, ordered[1:] != ordered[:-1])[: len(values)]
+    places = np.empty(len(values), np.int32)
+    places[order] = np.cumsum(is_first, dtype=np.int32)
+    return ordered[is_first], np.subtract(places, 1, dtype=np.int64)
+
+
 def row_starts(lengths: np.ndarray) -> np.ndarray:
     """Where each row begins in the flat array."""
     return np.cumsum(lengths, dtype=np.int64) - lengths
@@ -47,8 +56,9 @@ def row_numbers(lengths: np.ndarray) -> np.ndarray:
 
 def row_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The sum of each row of whole numbers; 0 for an empty row."""
-    running, starts = np.append(0, np.cumsum(values, dtype=np.int64)), row_starts(lengths)
-    return running[starts + lengths] - running[starts]
+    sums, filled = np.zeros(len(lengths), np.int64), lengths > 0
+    sums[filled] = np.add.reduceat(values, row_starts(lengths)[filled], dtype=np.int64)
+    return sums
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -69,9 +79,19 @@ def from_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of 64-bit numbers: the finaliser of SplitMix64."""
     mixed = values.view(np.uint64)
-    mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
-    return (mixed ^ (mixed >> 31)).view(np.int64)
+    mixed = mixed ^ (mixed >> 30)
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= mixed >> 27
+    mixed *= np.uint64(0x94D049BB133111EB)
+    mixed ^= mixed >> 31
+    return mixed.view(np.int64)
+
+
+def remainders(values: np.ndarray, divisor: int) -> np.ndarray:
+    """``values % divisor``, by way of the quotient, which NumPy computes several times faster."""
+    multiples = values // divisor
+    multiples *= divisor
+    return np.subtract(values, multiples, out=multiples)
 
 
 class Words:

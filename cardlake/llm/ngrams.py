@@ -18,7 +18,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.llm import shards
-from cardlake.llm.arrays import Words, from_lists, ranges, row_starts, run_starts, scramble, text_blocks, to_lists
+from cardlake.llm.arrays import (
+    Words,
+    from_lists,
+    ranges,
+    ranked,
+    remainders,
+    row_starts,
+    run_starts,
+    scramble,
+    text_blocks,
+    to_lists,
+)
 from cardlake.llm.shards import answer_order, by_shard, deserialize, look_up, pack, questions_for, serialize, unpack
 from cardlake.operators.sizing import split_count
 from cardlake.sources.scratch import discard, materialize
@@ -205,7 +216,7 @@ def _count_wave(blocks: DataFrame, wave: int, waves: int, shard_count: int, min_
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (deserialize(payload.as_py()) for batch in batches for payload in batch["payload"]):
             bigrams, firsts, _ = trigrams_of(*from_lists(rows["ids"].combine_chunks()))
-            due = np.flatnonzero(_routes(bigrams, firsts) % shard_count % waves == wave)
+            due = np.flatnonzero(remainders(remainders(_routes(bigrams, firsts), shard_count), waves) == wave)
             bigrams, firsts, counts = _sum_trigrams([[bigrams[due], firsts[due], np.ones_like(due)]])
             parts = by_shard(_routes(bigrams, firsts), shard_count)
             columns = ([np.diff(bigrams[part], prepend=0), firsts[part], counts[part]] for part in parts.values())
@@ -245,7 +256,7 @@ def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
 def _sum_trigrams(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
     bigrams, firsts, counts = map(np.concatenate, zip(*parts))
     # A bigram's rank among those at hand leaves room for the first word in the same key.
-    bigrams, keys = np.unique(bigrams, return_inverse=True)
+    bigrams, keys = ranked(bigrams)
     keys, counts = _sum_by_key(keys << ID_BITS | firsts, counts)
     return [bigrams[keys >> ID_BITS], keys & ID_MASK, counts]
 

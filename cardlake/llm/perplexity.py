@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.llm.arrays import Words, from_lists, row_sums
+from cardlake.llm.arrays import Words, from_lists, ranked, row_sums
 from cardlake.llm.kneser_ney import UNITS_PER_BIT, KneserNeyModel
 from cardlake.llm.ngrams import BACK_OFF_KEYS, BOUNDARY, WORD_KEYS, number_words, trigram_keys, trigrams_of
 from cardlake.llm.shards import MESSAGES, answer_order, deserialize, in_waves, map_answers, questions_for
@@ -86,7 +86,7 @@ def _score(blocks: DataFrame, model: KneserNeyModel, schema: str) -> DataFrame:
     def add_up(_: int, rows: pa.Table, answers: np.ndarray) -> pa.Table:
         ids, counts = from_lists(rows["ids"].combine_chunks())
         keys, per_text = _keys(ids, counts, cached_ids)
-        keys, uses = np.unique(keys, return_inverse=True)
+        keys, uses = ranked(keys)
         if len(answers) != len(keys):
             raise RuntimeError(f"the shards answered {len(answers)} of {len(keys)} keys")
         weights = np.empty_like(answers)

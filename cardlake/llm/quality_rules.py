@@ -15,7 +15,6 @@ from cardlake.functions.columns import is_true
 from cardlake.llm.arrays import SpanHasher, Words, row_numbers, row_sums, scramble
 from cardlake.llm.kneser_ney import KneserNeyModel
 from cardlake.llm.perplexity import Measures, fences, quartiles, score_texts, with_language_quantiles
-from cardlake.llm.shards import look_up
 
 STATISTICS = ("word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOL = "[#*$%&|<>]"
@@ -90,9 +89,10 @@ def _duplicate_lines(texts: pa.Array) -> np.ndarray:
 
 def _repeated_words(words: Words) -> np.ndarray:
     starts, per_text = words.windows(REPEAT_WORDS)
-    windows = SpanHasher(words)(starts, REPEAT_WORDS) ^ scramble(np.arange(len(per_text))).repeat(per_text)
+    hasher = SpanHasher(scramble(np.arange(1, len(words.distinct) + 1))[words.codes])
+    windows = hasher(starts, REPEAT_WORDS) ^ scramble(np.arange(len(per_text))).repeat(per_text)
     distinct, counts = np.unique(windows, return_counts=True)
-    repeated = starts[look_up(distinct[counts > 1], counts[counts > 1], windows, 1) > 1]
+    repeated = starts[pc.is_in(windows, pa.array(distinct[counts > 1])).to_numpy(zero_copy_only=False)]
     covered = np.zeros(len(words.codes), bool)
     for offset in range(REPEAT_WORDS):
         covered[repeated + offset] = True

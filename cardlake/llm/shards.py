@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.llm.arrays import runs, scramble
+from cardlake.llm.arrays import remainders, runs, scramble
 from cardlake.operators.sizing import source_bytes, split_count
 from cardlake.sources.scratch import materialize
 
@@ -96,13 +96,15 @@ def look_up(sorted_keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, def
     """The value of each wanted key, by binary search."""
     if not len(sorted_keys):
         return np.full(len(wanted), default, values.dtype)
-    places = np.searchsorted(sorted_keys, wanted).clip(max=len(sorted_keys) - 1)
+    # Searches for rising keys take nearly the same path, which saves more than the sort costs.
+    order, places = np.argsort(wanted), np.empty(len(wanted), np.intp)
+    places[order] = np.searchsorted(sorted_keys[:-1], wanted[order])
     return np.where(sorted_keys[places] == wanted, values[places], default)
 
 
 def by_shard(hashes: np.ndarray, shards: int) -> dict[int, np.ndarray]:
     """The positions of each shard's hashes; shards and positions both rise."""
-    numbers = (hashes % shards).astype(np.min_scalar_type(shards))
+    numbers = remainders(hashes, shards).astype(np.min_scalar_type(shards))
     order = np.argsort(numbers, kind="stable")
     return {int(numbers[order[run.start]]): order[run] for run in runs(numbers[order])}
 
