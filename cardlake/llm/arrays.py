@@ -44,6 +44,38 @@ def ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[is_first], np.subtract(places, 1, dtype=np.int64)
 
 
+def sort_order(*columns: np.ndarray) -> np.ndarray:
+    """The order of the rows by columns of numbers from 0 to 2**31 - 1, the first column leading.
+
+    Columns and positions are packed into as few keys as hold them, since sorting is much faster than ``np.argsort``.
+    """
+    places = np.arange(len(columns[0]))
+    place_bits, keys, used, order = len(places).bit_length(), [], 64, None
+    for column in reversed(columns):
+        bits = int(column.max(initial=0)).bit_length()
+        if used + bits > 63:
+            keys.append(np.zeros_like(places))
+            used = place_bits
+        keys[-1] |= np.left_shift(column, used, dtype=np.int64)
+        used += bits
+    for key in keys:
+        ordered = key if order is None else key[order]
+        ordered |= places
+        ordered.sort()
+        ordered &= 2**place_bits - 1
+        order = ordered if order is None else order[ordered]
+    return order
+
+
+def distinct_rows(*columns: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """The columns of the sorted distinct rows, the ``sort_order`` of all rows, and where each one's copies begin."""
+    order = sort_order(*columns)
+    ordered, is_first = [column[order] for column in columns], np.ones(len(order), bool)
+    is_first[1:] = np.any([column[1:] != column[:-1] for column in ordered], axis=0)
+    starts = np.flatnonzero(is_first)
+    return [column[starts] for column in ordered], order, starts
+
+
 def row_starts(lengths: np.ndarray) -> np.ndarray:
     """Where each row begins in the flat array."""
     return np.cumsum(lengths, dtype=np.int64) - lengths

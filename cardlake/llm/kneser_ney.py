@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.llm import ngrams
-from cardlake.llm.ngrams import ID_BITS, ID_MASK, Tally, Vocabulary, trigram_keys
-from cardlake.llm.shards import into_shards
+from cardlake.llm.ngrams import COMMON_IDS, ID_BITS, ID_MASK, Router, Tally, Vocabulary, trigram_keys
+from cardlake.llm.shards import into_shards, shards_needed
 from cardlake.operators.joins import lookup_join
 from cardlake.sources.scratch import discard, materialize
 from cardlake.sources.tables import read_table, store
@@ -31,12 +31,14 @@ class KneserNeyModel:
     """The vocabulary with each cached id's log probability and back-off weight, and the rest, which stays in Spark.
 
     ``shards`` holds the n-grams and both weights of the other words, and grows with the corpus. It has a row for each
-    ``shard`` that holds any, with their sorted ``hashes`` and their ``weights``.
+    ``shard`` that holds any, with their sorted ``hashes`` and their ``weights``. Each lies in the shard of the trigrams
+    that need it. All shards would need the common bigrams, so these are in the square ``common_weights`` instead.
     """
 
     vocabulary: Vocabulary
     word_weights: np.ndarray
     word_back_offs: np.ndarray
+    common_weights: np.ndarray
     shards: DataFrame
     shard_count: int
 
@@ -73,10 +75,12 @@ def train_model(texts: DataFrame, max_words: int = 2**17, min_count: int = 5) ->
     is_cached = F.col("word") < vocabulary.cached_ids
     gains = _gains(interpolated, trigrams)
     for first_key, name in ((ngrams.WORD_KEYS, "unigram"), (ngrams.BACK_OFF_KEYS, "back_off")):
-        gains = gains.union(words.filter(~is_cached).select(F.col("word") + first_key, name))
-    weights = materialize(gains.select("key", F.rint(F.log2("gain") * UNITS_PER_BIT).cast("int").alias("weight")))
-    shards, shard_count = into_shards(weights, weights.count())
-    shards, cached = materialize(shards), words.filter(is_cached).toArrow()
+        of_words = F.shiftleft("word", ID_BITS), F.lit(0), F.col("word") + first_key, name
+        gains = gains.union(words.filter(~is_cached).select(*of_words))
+    weights = materialize(gains.withColumn("weight", F.rint(F.log2("gain") * UNITS_PER_BIT).cast("int")).drop("gain"))
+    router = Router(shards_needed(weights, weights.count()), vocabulary.cached_ids)
+    common_weights, shards = _distribute(weights, router)
+    cached = words.filter(is_cached).toArrow()
     discard(*waves, sums, statistics, interpolated, weights)
 
     cache = np.tile([[even_share], [1.0]], vocabulary.cached_ids)
@@ -84,7 +88,7 @@ def train_model(texts: DataFrame, max_words: int = 2**17, min_count: int = 5) ->
     # One more type stands for the words that were never seen.
     cache[0, ngrams.UNKNOWN] /= vocabulary.unknown_types - vocabulary.sharded_types + 1
     word_weights, word_back_offs = np.rint(np.log2(cache) * UNITS_PER_BIT).astype(np.int32)
-    return KneserNeyModel(vocabulary, word_weights, word_back_offs, shards, shard_count)
+    return KneserNeyModel(vocabulary, word_weights, word_back_offs, common_weights, shards, router.shard_count)
 
 
 def save_model(model: KneserNeyModel, path: str) -> None:
@@ -96,6 +100,7 @@ def save_model(model: KneserNeyModel, path: str) -> None:
         "ids": [vocabulary.ids],
         "weights": [model.word_weights],
         "back_offs": [model.word_back_offs],
+        "common_weights": [model.common_weights.ravel()],
         "totals": [[*corpus_totals, model.shard_count]],
     }
     word_row = model.shards.sparkSession.createDataFrame(pa.table(words))
@@ -107,11 +112,13 @@ def save_model(model: KneserNeyModel, path: str) -> None:
 def load_model(spark: SparkSession, path: str) -> KneserNeyModel:
     """The model that ``save_model`` stored at the path."""
     rows, holds_ids = read_table(spark, path), F.col("holds_ids")
-    words = rows.filter(holds_ids.isNull()).select("hashes", "ids", "weights", "back_offs", "totals").toArrow()
-    hashes, ids, weights, back_offs, totals = (column[0].values.to_numpy() for column in words.columns)
+    names = "hashes", "ids", "weights", "back_offs", "common_weights", "totals"
+    words = rows.filter(holds_ids.isNull()).select(*names).toArrow()
+    hashes, ids, weights, back_offs, common, totals = (column[0].values.to_numpy() for column in words.columns)
     *corpus_totals, shard_count = totals.tolist()
     of_ids, shards = (rows.filter(part).select("shard", "hashes", "weights") for part in (holds_ids, ~holds_ids))
-    return KneserNeyModel(Vocabulary(hashes, ids, of_ids, *corpus_totals), weights, back_offs, shards, shard_count)
+    vocabulary = Vocabulary(hashes, ids, of_ids, *corpus_totals)
+    return KneserNeyModel(vocabulary, weights, back_offs, common.reshape(COMMON_IDS, COMMON_IDS), shards, shard_count)
 
 
 def discounts(spectrum: np.ndarray) -> np.ndarray:
@@ -180,18 +187,41 @@ def _bigram_probabilities(bigrams: DataFrame, words: DataFrame) -> DataFrame:
 
 
 def _gains(bigrams: DataFrame, trigrams: DataFrame) -> DataFrame:
-    """``key`` and ``gain`` of both orders. A bigram's key is inverted, which keeps it apart from the trigrams'."""
+    """The ``ending``, ``first`` word, ``key`` and ``gain`` of both orders.
+
+    A bigram's key is inverted, which keeps it apart from the trigrams'.
+    """
 
     @F.arrow_udf("long")
     def trigram_key(endings: pa.Array, firsts: pa.Array) -> pa.Array:
-        return pa.array(trigram_keys(endings.to_numpy(), firsts.to_numpy()))
+        return pa.array(trigram_keys(*_trigram_columns(endings, firsts)))
 
     split = trigrams.withColumn("bigram", _context())
     joined = lookup_join(split, bigrams.select("bigram", "left_over"), ["bigram"])
     joined = lookup_join(joined, bigrams.select(F.col("bigram").alias("key"), "probability"), ["key"], like=split)
     gain = 1 + F.col("mass") / (F.col("left_over") * F.col("probability"))
-    bigram_gains = bigrams.select(F.bitwise_not("bigram"), F.col("gain") * F.col("left_over") / F.col("count"))
-    return joined.select(trigram_key("key", "first").alias("key"), gain.alias("gain")).union(bigram_gains)
+    of_trigrams = F.col("key").alias("ending"), "first", trigram_key("key", "first").alias("key"), gain.alias("gain")
+    of_bigrams = "bigram", F.lit(0), F.bitwise_not("bigram"), F.col("gain") * F.col("left_over") / F.col("count")
+    return joined.select(*of_trigrams).union(bigrams.select(*of_bigrams))
+
+
+def _distribute(weights: DataFrame, router: Router) -> tuple[np.ndarray, DataFrame]:
+    """The weights of the common bigrams by their two ids, and the stored shards of all other weights."""
+
+    @F.arrow_udf("long")
+    def shard(endings: pa.Array, firsts: pa.Array) -> pa.Array:
+        return pa.array(router(*_trigram_columns(endings, firsts)), pa.int64())
+
+    second, third = F.shiftright("ending", ID_BITS), F.col("ending").bitwiseAND(ID_MASK)
+    is_common = (F.col("key") == F.bitwise_not("ending")) & (F.greatest(second, third) < COMMON_IDS)
+    seconds, thirds, values = weights.filter(is_common).select(second, third, "weight").toArrow().columns
+    common = np.zeros((COMMON_IDS, COMMON_IDS), np.int32)
+    common[seconds.to_numpy(), thirds.to_numpy()] = values.to_numpy()
+    return common, materialize(into_shards(weights.filter(~is_common), shard("ending", "first")))
+
+
+def _trigram_columns(endings: pa.Array, firsts: pa.Array) -> list[np.ndarray]:
+    return [endings.to_numpy() >> ID_BITS, endings.to_numpy() & ID_MASK, firsts.to_numpy()]
 
 
 def _with_left_over(bigrams: DataFrame, trigrams: DataFrame) -> DataFrame:

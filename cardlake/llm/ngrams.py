@@ -1,8 +1,9 @@
 """Counting the words and trigrams of a corpus.
 
 A corpus has nearly as many different trigrams as words, and as rows they would be several times the size of the
-text. So words become small numbers, the trigram u v w becomes the 64-bit key of v w and the first word u, and each
-block of text sends each shard a single row with its sorted trigrams as compressed differences.
+text. So words become small numbers, and each block of text sends each shard a single row with its sorted trigrams as
+compressed differences. Trigrams u v w are held as three columns in the order v, w, u, and a bigram is one 64-bit key.
+The middle word chooses the shard, so the differences stay small however many shards there are.
 """
 
 import math
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from cardlake.llm import shards
 from cardlake.llm.arrays import (
     Words,
+    distinct_rows,
     from_lists,
     ranges,
     ranked,
@@ -30,7 +32,7 @@ from cardlake.llm.arrays import (
     text_blocks,
     to_lists,
 )
-from cardlake.llm.shards import answer_order, by_shard, deserialize, look_up, pack, questions_for, serialize, unpack
+from cardlake.llm.shards import answer_order, deserialize, keys_of, look_up, pack_rows, questions_for, serialize, unpack
 from cardlake.operators.sizing import split_count
 from cardlake.sources.scratch import discard, materialize
 
@@ -46,6 +48,8 @@ TALLIES = "kind long, key long, first long, count long, continued long"
 SHARD_TOKENS = 3_000_000
 # Ids rise as words get rarer, so only a bigram of two ids below this can be frequent enough to crowd a shard.
 COMMON_IDS = 256
+# The word of rank r is at most one r-th of the text, so beyond this many ids per shard none can crowd a shard.
+FREQUENT_IDS_PER_SHARD = 4
 
 
 class Tally(IntEnum):
@@ -84,6 +88,24 @@ class Vocabulary:
         return FIRST_WORD + len(self.ids)
 
 
+@dataclass(frozen=True)
+class Router:
+    """Gives each trigram its shard.
+
+    That is the shard of its middle word, unless the word is cached and frequent. Then it is the shard of its last
+    bigram, unless that is common; the trigrams of a common bigram are spread over all shards.
+    """
+
+    shard_count: int
+    cached_ids: int
+
+    def __call__(self, seconds: np.ndarray, thirds: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+        frequent = seconds < min(self.cached_ids, max(COMMON_IDS, FREQUENT_IDS_PER_SHARD * self.shard_count))
+        routes = bigram_keys(seconds, thirds * frequent)
+        routes += np.multiply(firsts * (frequent & is_common(seconds, thirds)), COMMON_IDS, dtype=np.int64)
+        return remainders(scramble(routes), self.shard_count).astype(np.int32)
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """The ``hash`` and ``count`` of every word of all ``text``, as a stored step."""
 
@@ -116,7 +138,8 @@ def choose_vocabulary(words: DataFrame, max_words: int, min_count: int) -> Vocab
     ids = FIRST_WORD + np.argsort(np.argsort(-cached["count"].to_numpy(), kind="stable")).astype(np.int32)
 
     others, sharded_types = words.filter(F.col("count").between(min_count, least_count - 1)), known_types - len(ids)
-    table, shard_count = shards.into_shards(others.toDF("key", "weight"), sharded_types)
+    shard_count = shards.shards_needed(others, sharded_types)
+    table = shards.into_shards(others.toDF("key", "weight"), F.pmod("key", F.lit(shard_count)))
     # The shards take turns at the ids after the cache's, so each can number its words alone.
     numbers = F.transform("hashes", lambda _, place: FIRST_WORD + len(ids) + F.col("shard") + place * shard_count)
     table = materialize(table.withColumn("weights", numbers.cast("array<int>")))
@@ -149,7 +172,7 @@ def number_words(
         for number, columns, words in split(batches):
             wanted = words.distinct_hashes()
             ids = look_up(hashes, cache, wanted, UNKNOWN)
-            keys, uses = np.unique(wanted[ids == UNKNOWN], return_inverse=True)
+            keys, uses = ranked(wanted[ids == UNKNOWN])
             # For now, a word that the cache lacks is numbered by the place of its answer.
             ids[ids == UNKNOWN] = cached_ids + np.argsort(answer_order(keys, shard_count))[uses]
             yield shards.messages(number, [None], [payload(columns, ids[words.codes], words.counts)])
@@ -165,7 +188,8 @@ def number_words(
         return shards.store_blocks(texts.mapInArrow(from_cache, BLOCKS))
     asked, is_question = shards.store_blocks(texts.mapInArrow(ask, shards.MESSAGES)), F.col("shard").isNotNull()
     blocks, questions = asked.filter(~is_question), asked.filter(is_question)
-    numbered = shards.store_blocks(shards.map_answers(blocks, questions, vocabulary.shards, renumber, BLOCKS))
+    answered = shards.map_answers(blocks, questions, vocabulary.shards, shards.answer_hashes, renumber, BLOCKS)
+    numbered = shards.store_blocks(answered)
     discard(asked)
     return numbered
 
@@ -180,28 +204,38 @@ def count_ngrams(texts: DataFrame, vocabulary: Vocabulary, min_count: int) -> li
     shard_count = max(split_count(texts.sparkSession), math.ceil(vocabulary.tokens / SHARD_TOKENS))
     numbered = [number_words(wave, vocabulary) for wave in shards.in_waves(texts.select("text"), "text")]
     blocks, waves = reduce(DataFrame.union, numbered), len(numbered)
-    tallies = [materialize(_count_wave(blocks, wave, waves, shard_count, min_count)) for wave in range(waves)]
+    router = Router(shard_count, vocabulary.cached_ids)
+    tallies = [materialize(_count_wave(blocks, wave, waves, router, min_count)) for wave in range(waves)]
     discard(*numbered)
     return tallies
 
 
-def trigrams_of(ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The last bigram and first word of each trigram, and their number per text.
+def trigrams_of(ids: np.ndarray, counts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The second, third and first word of each trigram, and their number per text.
 
     A text has two boundary marks at either end. One without words has no trigrams.
     """
     per_text = np.where(counts > 0, counts + 2, 0)
-    stream = np.full(per_text.sum() + 2, BOUNDARY, np.int64)
+    stream = np.full(per_text.sum() + 2, BOUNDARY, np.int32)
     stream[ranges(row_starts(per_text) + 2, counts)] = ids
-    return stream[1:-1] << ID_BITS | stream[2:], stream[:-2], per_text
+    return [stream[1:-1], stream[2:], stream[:-2]], per_text
+
 
+def bigram_keys(seconds: np.ndarray, thirds: np.ndarray) -> np.ndarray:
+    """One key for the last two words of each trigram."""
+    return np.left_shift(seconds, ID_BITS, dtype=np.int64) | thirds
 
-def trigram_keys(bigrams: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """One key for each trigram: its three ids if they are short, and otherwise their 64-bit hash."""
-    seconds, thirds = bigrams >> ID_BITS, bigrams & ID_MASK
+
+def is_common(seconds: np.ndarray, thirds: np.ndarray) -> np.ndarray:
+    """Whether each trigram ends in a common bigram."""
+    return (seconds < COMMON_IDS) & (thirds < COMMON_IDS)
+
+
+def trigram_keys(seconds: np.ndarray, thirds: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """One key for each trigram of 64-bit ids: all three if they are short, and otherwise their hash."""
     keys = seconds << 2 * SHORT_ID_BITS | thirds << SHORT_ID_BITS | firsts
-    long = np.flatnonzero((firsts | seconds | thirds) >> SHORT_ID_BITS)
-    keys[long] = scramble(scramble(bigrams[long]) + firsts[long])
+    if len(long := np.flatnonzero((firsts | seconds | thirds) >= 2**SHORT_ID_BITS)):
+        keys[long] = scramble(scramble(bigram_keys(seconds[long], thirds[long])) + firsts[long])
     return keys
 
 
@@ -210,43 +244,35 @@ def spectrum_of(counts: np.ndarray) -> np.ndarray:
     return np.bincount(counts[counts < 5], minlength=5)
 
 
-def _count_wave(blocks: DataFrame, wave: int, waves: int, shard_count: int, min_count: int) -> DataFrame:
-    """The tallies of the shards that belong to one wave."""
+def _count_wave(blocks: DataFrame, wave: int, waves: int, router: Router, min_count: int) -> DataFrame:
+    """The tallies of the shards that belong to one wave.
+
+    The trigrams that end alike meet in one shard, which can then count their different first words.
+    """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (deserialize(payload.as_py()) for batch in batches for payload in batch["payload"]):
-            bigrams, firsts, _ = trigrams_of(*from_lists(rows["ids"].combine_chunks()))
-            due = np.flatnonzero(remainders(remainders(_routes(bigrams, firsts), shard_count), waves) == wave)
-            bigrams, firsts, counts = _sum_trigrams([[bigrams[due], firsts[due], np.ones_like(due)]])
-            parts = by_shard(_routes(bigrams, firsts), shard_count)
-            columns = ([np.diff(bigrams[part], prepend=0), firsts[part], counts[part]] for part in parts.values())
-            packets = [pack(np.concatenate(packet)) for packet in columns]
-            yield pa.record_batch([pa.array(parts, pa.int64()), pa.array(packets, pa.binary())], ["shard", "packet"])
+            trigrams, _ = trigrams_of(*from_lists(rows["ids"].combine_chunks()))
+            numbers = router(*trigrams)
+            due = np.flatnonzero(remainders(numbers, waves) == wave)
+            (numbers, *trigrams), _, starts = distinct_rows(*(column[due] for column in (numbers, *trigrams)))
+            packets = pack_rows(numbers, trigrams, np.diff(starts, append=len(due)))
+            columns = [pa.array(packets, pa.int64()), pa.array(packets.values(), pa.binary())]
+            yield pa.record_batch(columns, ["shard", "packet"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, waiting = [], 0
         for packet in (packet.as_py() for batch in batches for packet in batch["packet"]):
-            steps, firsts, counts = unpack(packet).reshape(3, -1)
-            parts.append([np.cumsum(steps), firsts.astype(np.int32), counts.copy()])
+            *steps, counts = unpack(packet)
+            parts.append([*(column.astype(np.int32) for column in keys_of(steps)), counts.copy()])
             if (waiting := waiting + len(counts)) > SHARD_TOKENS:
                 parts, waiting = [_sum_trigrams(parts)], 0
-        parts = _sum_trigrams(parts)
-        yield from _tally_shard(*parts, min_count)
+        seconds, thirds, firsts, counts = _sum_trigrams(parts)
+        yield from _tally_shard(bigram_keys(seconds, thirds), firsts, counts, min_count)
 
     return blocks.mapInArrow(send, "shard long, packet binary").groupBy("shard").applyInArrow(merge, TALLIES)
 
 
-def _routes(bigrams: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """The trigrams that end alike meet in one shard, which can then count their different first words."""
-    routes, common = scramble(bigrams), np.flatnonzero(_is_common(bigrams))
-    routes[common] = scramble(routes[common] + firsts[common])
-    return routes
-
-
-def _is_common(bigrams: np.ndarray) -> np.ndarray:
-    return (bigrams >> ID_BITS < COMMON_IDS) & (bigrams & ID_MASK < COMMON_IDS)
-
-
 def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
     order = np.argsort(keys)
     starts = run_starts(keys[order])
@@ -254,17 +280,17 @@ def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
 
 
 def _sum_trigrams(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
-    bigrams, firsts, counts = map(np.concatenate, zip(*parts))
-    # A bigram's rank among those at hand leaves room for the first word in the same key.
-    bigrams, keys = ranked(bigrams)
-    keys, counts = _sum_by_key(keys << ID_BITS | firsts, counts)
-    return [bigrams[keys >> ID_BITS], keys & ID_MASK, counts]
+    """The parts as one, in which each trigram comes once. The list is emptied, to make room for the sort."""
+    *trigrams, counts = map(np.concatenate, zip(*parts))
+    parts.clear()
+    trigrams, order, starts = distinct_rows(*trigrams)
+    return [*trigrams, np.add.reduceat(counts[order], starts)]
 
 
 def _tally_shard(keys: np.ndarray, firsts: np.ndarray, counts: np.ndarray, min_count: int) -> Iterator[pa.RecordBatch]:
     starts = run_starts(keys)
     bigrams, totals = keys[starts], np.add.reduceat(counts, starts)
-    continued, common = np.diff(starts, append=len(keys)), _is_common(bigrams)
+    continued, common = np.diff(starts, append=len(keys)), is_common(bigrams >> ID_BITS, bigrams & ID_MASK)
     beginning, begun = _sum_by_key(bigrams[~common] >> ID_BITS, continued[~common])
     ending, ended = np.unique(bigrams[~common] & ID_MASK, return_counts=True)
     trigram_spectrum, bigram_spectrum = spectrum_of(counts), spectrum_of(continued[~common])
@@ -277,5 +303,5 @@ def _tally_shard(keys: np.ndarray, firsts: np.ndarray, counts: np.ndarray, min_c
         (Tally.TRIGRAM_SPECTRUM, trigram_spectrum > 0, np.arange(5), 0, trigram_spectrum, 0),
         (Tally.BIGRAM_SPECTRUM, bigram_spectrum > 0, np.arange(5), 0, bigram_spectrum, 0),
     ):
-        rows = [np.broadcast_to(column, len(listed))[listed] for column in (kind.value, *columns)]
+        rows = [np.broadcast_to(column, len(listed))[listed].astype(np.int64) for column in (kind.value, *columns)]
         yield pa.record_batch(rows, ["kind", "key", "first", "count", "continued"])

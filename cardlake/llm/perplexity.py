@@ -1,7 +1,8 @@
 """Scoring texts with a sharded n-gram model, and comparing the scores within each language.
 
 The model is never broadcast and the texts are never shuffled. A block of texts is turned into word ids, asks the
-shards for the weights of its distinct n-grams and rare words, and weighs the answers by each text's counts.
+shards about its distinct trigrams, and adds up the answers for each text. The answer for a trigram also covers its last
+bigram and its middle word, which therefore need no questions of their own.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,10 +14,30 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.llm.arrays import Words, from_lists, ranked, row_sums
+from cardlake.llm.arrays import Words, distinct_rows, from_lists, row_numbers, row_sums
 from cardlake.llm.kneser_ney import UNITS_PER_BIT, KneserNeyModel
-from cardlake.llm.ngrams import BACK_OFF_KEYS, BOUNDARY, WORD_KEYS, number_words, trigram_keys, trigrams_of
-from cardlake.llm.shards import MESSAGES, answer_order, deserialize, in_waves, map_answers, questions_for
+from cardlake.llm.ngrams import (
+    BACK_OFF_KEYS,
+    BOUNDARY,
+    WORD_KEYS,
+    Router,
+    bigram_keys,
+    is_common,
+    number_words,
+    trigram_keys,
+    trigrams_of,
+)
+from cardlake.llm.shards import (
+    MESSAGES,
+    Weigh,
+    deserialize,
+    in_halves,
+    in_waves,
+    keys_of,
+    map_answers,
+    messages,
+    pack_rows,
+)
 from cardlake.operators.joins import lookup_join
 from cardlake.sources.scratch import discard, materialize
 
@@ -39,9 +60,12 @@ def score_texts(docs: DataFrame, model: KneserNeyModel, measures: Measures | Non
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), "text")
     schema, parts = ", ".join(["doc_id long, lang string", *([measures.schema] if measures else []), SCORES]), []
-    for wave in in_waves(texts, "doc_id"):
+    waves = in_waves(texts, "doc_id")
+    for wave in waves:
         blocks = number_words(wave, model.vocabulary, measures.compute if measures else None)
-        parts.append(materialize(_score(blocks, model, schema)))
+        # The messages about trigrams take more than twice the room of the blocks that send them.
+        for senders in in_halves(blocks) if len(waves) > 1 else [blocks]:
+            parts.append(materialize(_score(senders, model, schema)))
         discard(blocks)
     return reduce(DataFrame.union, parts)
 
@@ -74,38 +98,40 @@ def fences(score: str, spread: float, min_margin: float) -> tuple[Column, Column
 
 
 def _score(blocks: DataFrame, model: KneserNeyModel, schema: str) -> DataFrame:
-    cached_ids, shard_count = model.vocabulary.cached_ids, model.shard_count
-    cache = np.stack([model.word_weights, model.word_back_offs])
+    router, common_weights = Router(model.shard_count, model.vocabulary.cached_ids), model.common_weights
+    # The last entry stands for all words beyond the cache, whose weights come from the shards.
+    word_weights, back_offs = np.pad([model.word_weights, model.word_back_offs], [(0, 0), (0, 1)])
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, payload in (row for batch in batches for row in zip(batch["block"], batch["payload"])):
-            ids, counts = from_lists(deserialize(payload.as_py())["ids"].combine_chunks())
-            keys, _ = np.unique(_keys(ids, counts, cached_ids)[0], return_counts=True)
-            yield questions_for(number.as_py(), keys, shard_count)
+            trigrams, _ = trigrams_of(*from_lists(deserialize(payload.as_py())["ids"].combine_chunks()))
+            shards, *trigrams = distinct_rows(router(*trigrams), *trigrams)[0]
+            packets = pack_rows(shards, trigrams)
+            yield messages(number.as_py(), list(packets), list(packets.values()))
+
+    def reply(question: np.ndarray, weigh: Weigh) -> list[np.ndarray]:
+        seconds, thirds, firsts = keys_of(question)
+        totals = weigh(trigram_keys(seconds, thirds, firsts)) + weigh(~bigram_keys(seconds, thirds))
+        unigrams, rare = np.zeros_like(totals), slice(np.searchsorted(seconds, router.cached_ids), None)
+        unigrams[rare] = weigh(seconds[rare] + WORD_KEYS)
+        totals[rare] += unigrams[rare] + weigh(seconds[rare] + BACK_OFF_KEYS)
+        return [totals, unigrams]
 
     def add_up(_: int, rows: pa.Table, answers: np.ndarray) -> pa.Table:
         ids, counts = from_lists(rows["ids"].combine_chunks())
-        keys, per_text = _keys(ids, counts, cached_ids)
-        keys, uses = ranked(keys)
-        if len(answers) != len(keys):
-            raise RuntimeError(f"the shards answered {len(answers)} of {len(keys)} keys")
-        weights = np.empty_like(answers)
-        weights[answer_order(keys, shard_count)] = answers
-        of_ngrams, of_rare_words = (part.reshape(2, -1) for part in np.split(weights[uses], [2 * per_text.sum()]))
-        of_words = cache.take(ids, axis=1, mode="clip")
-        of_words[:, ids >= cached_ids] = of_rare_words
-        units = row_sums(of_ngrams.sum(axis=0), per_text) + row_sums(of_words.sum(axis=0), counts)
-        closing_marks = 2 * cache[:, BOUNDARY].sum()
-        means = (units + closing_marks) / (counts + 1), row_sums(of_words[0], counts) / counts.clip(min=1)
+        trigrams, per_text = trigrams_of(ids, counts)
+        (_, seconds, thirds, _), order, starts = distinct_rows(router(*trigrams), *trigrams)
+        totals, unigrams = answers.reshape(2, -1)
+        if len(totals) != len(starts):
+            raise RuntimeError(f"the shards answered {len(totals)} of {len(starts)} keys")
+        common, uses = np.flatnonzero(is_common(seconds, thirds)), np.empty_like(order)
+        totals[common] += common_weights[seconds[common], thirds[common]]
+        totals += (word_weights + back_offs).take(seconds, mode="clip")
+        unigrams += word_weights.take(seconds, mode="clip") * (seconds != BOUNDARY)
+        uses[order] = row_numbers(np.diff(starts, append=len(order)))
+        means = row_sums(totals[uses], per_text) / (counts + 1), row_sums(unigrams[uses], per_text) / counts.clip(min=1)
         bits, unigram_bits = (pa.array(-mean / UNITS_PER_BIT, mask=counts == 0) for mean in means)
         scored = rows.drop_columns("ids").append_column("n_words", [counts.astype(np.int64)])
         return scored.append_column("bits", bits).append_column("unigram_bits", unigram_bits)
 
-    return map_answers(blocks, blocks.mapInArrow(ask, MESSAGES), model.shards, add_up, schema)
-
-
-def _keys(ids: np.ndarray, counts: np.ndarray, cached_ids: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of all trigrams, bigrams, uncached words and their back-offs in turn, and the trigrams per text."""
-    bigrams, firsts, per_text = trigrams_of(ids, counts)
-    rare = ids[ids >= cached_ids].astype(np.int64)
-    return np.concatenate([trigram_keys(bigrams, firsts), ~bigrams, rare + WORD_KEYS, rare + BACK_OFF_KEYS]), per_text
+    return map_answers(blocks, blocks.mapInArrow(ask, MESSAGES), model.shards, reply, add_up, schema)

@@ -1,21 +1,22 @@
 """Looking keys up in a table that is too large to broadcast.
 
-The table has a row for each ``shard`` that holds any keys, with their sorted ``hashes`` and their ``weights``. A block
-of texts sends each shard one question with its distinct keys, so the most frequent costs a shard no more than any
+The table has a row for each ``shard`` that holds any keys, with these as sorted ``hashes`` and their ``weights``. A
+block of texts sends each shard one question with its distinct keys, so the most frequent costs a shard no more than any
 other. Questions are joined to the shard's arrays, and the answers return to the block. Blocks are stored in buckets,
 so that their rows meet the answers without being shuffled.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.llm.arrays import remainders, runs, scramble
+from cardlake.llm.arrays import from_lists, remainders, runs, to_lists
 from cardlake.operators.sizing import source_bytes, split_count
 from cardlake.sources.scratch import materialize
 
@@ -25,6 +26,8 @@ SHARD_ENTRIES = 250_000
 MAX_WAVES = 4
 MIN_WAVE_BYTES = 2**25
 
+Weigh = Callable[[np.ndarray], np.ndarray]
+
 
 def in_waves(df: DataFrame, key: str) -> list[DataFrame]:
     """All rows, divided into waves by the hash of a column."""
@@ -32,21 +35,23 @@ def in_waves(df: DataFrame, key: str) -> list[DataFrame]:
     return [df.filter(F.pmod(F.xxhash64(key), F.lit(waves)) == number) for number in range(waves)]
 
 
-def into_shards(entries: DataFrame, size: int) -> tuple[DataFrame, int]:
-    """The table of ``size`` rows of ``key`` and ``weight``, and its number of shards."""
+def in_halves(blocks: DataFrame) -> list[DataFrame]:
+    """All stored blocks, in two parts whose questions need not be on disk together. No text is read again for that."""
+    return [blocks.filter(F.pmod(F.xxhash64("block"), F.lit(2)) == half) for half in range(2)]
+
+
+def shards_needed(entries: DataFrame, size: int) -> int:
+    """The number of shards for ``size`` entries."""
+    return max(split_count(entries.sparkSession), math.ceil(size / SHARD_ENTRIES))
 
-    @F.arrow_udf("long")
-    def hashed(keys: pa.Array) -> pa.Array:
-        return pa.array(scramble(keys.to_numpy()))
 
-    shard_count = max(split_count(entries.sparkSession), math.ceil(size / SHARD_ENTRIES))
-    table = (
-        entries.withColumn("hash", hashed("key"))
-        .groupBy(F.pmod("hash", F.lit(shard_count)).alias("shard"))
-        .agg(F.sort_array(F.collect_list(F.struct("hash", "weight"))).alias("entries"))
-        .select("shard", F.col("entries.hash").alias("hashes"), F.col("entries.weight").alias("weights"))
+def into_shards(entries: DataFrame, shard: Column) -> DataFrame:
+    """The table of rows of ``key`` and ``weight``, each in the given shard."""
+    return (
+        entries.groupBy(shard.alias("shard"))
+        .agg(F.sort_array(F.collect_list(F.struct("key", "weight"))).alias("entries"))
+        .select("shard", F.col("entries.key").alias("hashes"), F.col("entries.weight").alias("weights"))
     )
-    return table, shard_count
 
 
 def store_blocks(blocks: DataFrame) -> DataFrame:
@@ -54,10 +59,15 @@ def store_blocks(blocks: DataFrame) -> DataFrame:
     return materialize(blocks, buckets=(split_count(blocks.sparkSession), "block"))
 
 
-def questions_for(block: int, keys: np.ndarray, shard_count: int) -> pa.RecordBatch:
-    """The ``MESSAGES`` that ask for a block's sorted keys."""
-    parts = by_shard(scramble(keys), shard_count)
-    return messages(block, list(parts), [pack(np.diff(keys[part], prepend=0)) for part in parts.values()])
+def questions_for(block: int, hashes: np.ndarray, shard_count: int) -> pa.RecordBatch:
+    """The ``MESSAGES`` that ask for a block's sorted hashes, whose remainders are their shards."""
+    parts = by_shard(hashes, shard_count)
+    return messages(block, list(parts), [pack(np.diff(hashes[part], prepend=0)) for part in parts.values()])
+
+
+def answer_hashes(question: np.ndarray, weigh: Weigh) -> list[np.ndarray]:
+    """The reply to one of ``questions_for``, which arrives in ``answer_order``."""
+    return [weigh(np.cumsum(question))]
 
 
 def messages(block: int, shards: list[int | None], payloads: list[bytes]) -> pa.RecordBatch:
@@ -70,36 +80,39 @@ def map_answers(
     blocks: DataFrame,
     questions: DataFrame,
     table: DataFrame,
+    reply: Callable[[np.ndarray, Weigh], list[np.ndarray]],
     receive: Callable[[int, pa.Table, np.ndarray], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """Call ``receive`` with each block's number, rows and weights. These are in ``answer_order``, and 0 if missing.
+    """Call ``receive`` with each block's number, its rows and the replies to it, shard after shard.
 
-    ``blocks`` comes from ``store_blocks`` and has the serialized rows as ``payload``.
+    ``blocks`` comes from ``store_blocks`` and has the serialized rows as ``payload``. ``reply`` makes columns from an
+    unpacked question and a function that gives the weights of keys in its shard, or 0 for those that are missing.
     """
 
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _answer(batches, reply)
+
     def gather(own: pa.Table, answers: pa.Table) -> pa.Table:
-        weights = np.concatenate([np.zeros(0, np.int64), *map(unpack, answers.sort_by("shard")["payload"].to_pylist())])
-        return receive(own["block"][0].as_py(), deserialize(own["payload"][0].as_py()), weights)
+        replies = [*map(unpack, answers.sort_by("shard")["payload"].to_pylist())] or [np.zeros(0, np.int64)]
+        return receive(own["block"][0].as_py(), deserialize(own["payload"][0].as_py()), np.hstack(replies))
 
     joined = questions.unionByName(table, allowMissingColumns=True).repartition("shard")
-    answers = joined.sortWithinPartitions("shard", F.asc_nulls_first("block")).mapInArrow(_answer, MESSAGES)
+    answers = joined.sortWithinPartitions("shard", F.asc_nulls_first("block")).mapInArrow(answer, MESSAGES)
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(gather, schema)
 
 
-def answer_order(keys: np.ndarray, shard_count: int) -> np.ndarray:
-    """The positions of a block's keys, in the order in which their weights come back."""
-    return np.concatenate([np.zeros(0, np.int64), *by_shard(scramble(keys), shard_count).values()])
+def answer_order(hashes: np.ndarray, shard_count: int) -> np.ndarray:
+    """The positions of a block's hashes, in the order in which their weights come back."""
+    return np.concatenate([np.zeros(0, np.int64), *by_shard(hashes, shard_count).values()])
 
 
 def look_up(sorted_keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: int) -> np.ndarray:
     """The value of each wanted key, by binary search."""
-    if not len(sorted_keys):
-        return np.full(len(wanted), default, values.dtype)
     # Searches for rising keys take nearly the same path, which saves more than the sort costs.
-    order, places = np.argsort(wanted), np.empty(len(wanted), np.intp)
-    places[order] = np.searchsorted(sorted_keys[:-1], wanted[order])
-    return np.where(sorted_keys[places] == wanted, values[places], default)
+    order, found = np.argsort(wanted), np.empty(len(wanted), values.dtype)
+    found[order] = _search(sorted_keys, values, wanted[order], default)
+    return found
 
 
 def by_shard(hashes: np.ndarray, shards: int) -> dict[int, np.ndarray]:
@@ -109,42 +122,94 @@ def by_shard(hashes: np.ndarray, shards: int) -> dict[int, np.ndarray]:
     return {int(numbers[order[run.start]]): order[run] for run in runs(numbers[order])}
 
 
-def pack(values: np.ndarray) -> bytes:
-    """Whole numbers compressed byte plane by byte plane, so that small ones take little room.
+def pack_rows(shards: np.ndarray, keys: Sequence[np.ndarray], *others: np.ndarray) -> dict[int, bytes]:
+    """A packet for each shard, of rows that are sorted by shard and then by ``keys``, which are not negative.
+
+    A key is written as its step from the row before as long as all keys to its left stay the same.
+    """
+    steps, continued = [], shards[1:] == shards[:-1]
+    for column in keys:
+        steps.append(column.astype(np.int64))
+        steps[-1][1:] -= column[:-1] * continued
+        continued &= steps[-1][1:] == 0
+    return {int(shards[run.start]): pack(*(column[run] for column in (*steps, *others))) for run in runs(shards)}
+
+
+def keys_of(steps: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """The keys that went into ``pack_rows``, from their unpacked steps."""
+    keys, restarts = [], np.zeros(len(steps[0]), bool)
+    for column in steps:
+        sums = np.cumsum(column)
+        keys.append(sums - np.maximum.accumulate((sums - column) * restarts) if keys else sums)
+        restarts |= column != 0
+    return keys
+
+
+def pack(*columns: np.ndarray) -> bytes:
+    """Equally long columns of whole numbers, compressed byte plane by byte plane so that small ones take little room.
 
     Each plane gets its own code. With a shared one, a number would cost more as packets get shorter, which they do
     as the shards grow in number.
     """
-    planes = np.ascontiguousarray(values, "<i8").view(np.uint8).reshape(-1, 8).T
+    layout, planes = [len(columns)], []
+    for column in columns:
+        values = np.ascontiguousarray(column, "<i8")
+        # The sign moves to the lowest bit, or it would fill all the upper planes.
+        if signed := bool(values.min(initial=0) < 0):
+            values = values << 1 ^ values >> 63
+        width = math.ceil(int(values.view("<u8").max(initial=1)).bit_length() / 8)
+        layout += width, signed
+        planes += [values.view(np.uint8)[place::8].copy() for place in range(width)]
     # A plane has uneven frequencies but hardly any real repeats, so the search for those is kept to the least.
     effort = zstandard.ZstdCompressionParameters.from_level(1, min_match=7, hash_log=6)
-    stream, parts = zstandard.ZstdCompressor(compression_params=effort).compressobj(planes.size), []
+    stream, parts = zstandard.ZstdCompressor(compression_params=effort).compressobj(sum(map(len, planes))), []
     for plane in planes:
-        parts += stream.compress(plane.copy()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-    return b"".join([*parts, stream.flush()])
+        parts += stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+    return b"".join([bytes(layout), *parts, stream.flush()])
 
 
 def unpack(packet: bytes) -> np.ndarray:
-    """The numbers that went into ``pack``."""
-    planes = np.frombuffer(zstandard.decompress(packet), np.uint8).reshape(8, -1)
-    return np.stack(list(planes), axis=1).ravel().view("<i8")
+    """The column that went into ``pack``, or a row for each if there were several."""
+    start = 1 + 2 * packet[0]
+    widths, signs = packet[1:start:2], packet[2:start:2]
+    planes = np.frombuffer(zstandard.decompress(packet[start:]), np.uint8).reshape(sum(widths), -1)
+    columns, remaining = np.zeros((len(widths), planes.shape[1]), "<u8"), iter(planes)
+    for column, width, signed in zip(columns, widths, signs):
+        for place in range(width):
+            column.view(np.uint8)[place::8] = next(remaining)
+        if signed:
+            column[:] = column >> 1 ^ -(column & 1)
+    return (columns if len(columns) > 1 else columns[0]).view("<i8")
 
 
 def serialize(rows: pa.Table) -> bytes:
-    """A block's rows as one compressed value."""
+    """A block's rows as one compressed value: the packed ``ids``, and then the rows with their number of ids."""
+    ids, counts = from_lists(rows["ids"].combine_chunks())
+    packet, rows = pack(ids), rows.drop_columns("ids").append_column("ids", [counts])
     sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
         writer.write_table(rows)
-    return sink.getvalue().to_pybytes()
+    return b"".join([len(packet).to_bytes(8, "little"), packet, sink.getvalue()])
 
 
 def deserialize(payload: bytes) -> pa.Table:
     """The rows that went into ``serialize``."""
-    return pa.ipc.open_stream(payload).read_all()
+    end = 8 + int.from_bytes(payload[:8], "little")
+    rows = pa.ipc.open_stream(payload[end:]).read_all()
+    return rows.drop_columns("ids").append_column("ids", to_lists(unpack(payload[8:end]), rows["ids"].to_numpy()))
+
+
+def _search(sorted_keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: int = 0) -> np.ndarray:
+    if not len(sorted_keys):
+        return np.full(len(wanted), default, values.dtype)
+    places = np.searchsorted(sorted_keys[:-1], wanted)
+    return np.where(sorted_keys[places] == wanted, values[places], default)
 
 
-def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each question by the weights from the arrays of its shard, whose row comes before the questions."""
+def _answer(
+    batches: Iterator[pa.RecordBatch], reply: Callable[[np.ndarray, Weigh], list[np.ndarray]]
+) -> Iterator[pa.RecordBatch]:
+    """Replace each question by the reply from the arrays of its shard, whose row comes before the questions."""
     arrays, nothing = {}, np.zeros((2, 0), np.int64)
     for batch in batches:
         payloads = []
@@ -153,5 +218,5 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if payload is None:
                 arrays = {shard: [batch[name][row].values.to_numpy().copy() for name in ("hashes", "weights")]}
             else:
-                payloads.append(pack(look_up(*arrays.get(shard, nothing), scramble(np.cumsum(unpack(payload))), 0)))
+                payloads.append(pack(*reply(unpack(payload), partial(_search, *arrays.get(shard, nothing)))))
         yield batch.select(["block", "shard"]).drop_null().append_column("payload", pa.array(payloads, pa.binary()))

@@ -1,5 +1,6 @@
 """The array helpers against their plain definitions."""
 
+from collections import Counter
 from unittest.mock import patch
 
 import numpy as np
@@ -32,6 +33,18 @@ def test_row_sums_allow_empty_rows_and_large_totals(rows):
     assert arrays.row_sums(values, lengths).tolist() == list(map(sum, rows))
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(*[st.integers(0, 2) | st.integers(0, 2**31 - 1)] * 4)))
+def test_distinct_rows_come_back_from_their_packets(rows):
+    (numbers, *keys), order, starts = arrays.distinct_rows(*np.array(rows, np.int32).reshape(-1, 4).T)
+    assert [rows[place] for place in order] == sorted(rows)
+    found = []
+    for shard, packet in shards.pack_rows(numbers, keys, -np.diff(starts, append=len(rows))).items():
+        *steps, negated = shards.unpack(packet)
+        found += [((shard, *key), -count) for *key, count in zip(*shards.keys_of(steps), negated)]
+    assert found == sorted(Counter(rows).items())
+
+
 def test_repeats_are_found_without_hashing_the_spellings_again():
     texts = pa.array(["a b c d e f g h x a b c d e f g h", "a b c d e f g h", None])
     with patch.object(arrays.Words, "distinct_hashes", side_effect=AssertionError):

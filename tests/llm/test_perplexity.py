@@ -1,6 +1,7 @@
 """The sharded model against the textbook recursion, and the two filters that are built on it."""
 
 import math
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -184,3 +185,18 @@ def test_lookups_shuffle_only_questions_and_answers(spark, monkeypatch):
     assert {row["doc_id"]: len(set(row["ids"])) for row in rows} == {n: len(set(words_of(t))) for n, t, _ in CLEAN[:6]}
     assert [(plan.count("Exchange"), "Bucketed: true" in plan) for plan in plans] == [(2, True)]
     assert spark.sql("SHOW TABLES").collect() == tables
+
+
+def test_a_lookup_moves_few_bytes_per_word(spark, monkeypatch):
+    # Random words with the frequencies of a language, made up for this test.
+    ranks = range(1, 20_001)
+    words = random.Random(0).choices([f"w{rank}" for rank in ranks], [1 / rank for rank in ranks], k=100_000)
+    docs, sizes = documents(spark, [(1, " ".join(words))]), []
+
+    def recording(blocks, questions, *arguments):
+        sizes.extend(len(row.payload) for row in questions.collect())
+        return shards.map_answers(blocks, questions, *arguments)
+
+    monkeypatch.setattr(perplexity, "map_answers", recording)
+    assert perplexity.score_texts(docs, train_model(docs, min_count=1)).first().n_words == len(words)
+    assert 0 < sum(sizes) < 3 * len(words)
