@@ -148,9 +148,15 @@ def choose_vocabulary(words: DataFrame, max_words: int, min_count: int) -> Vocab
 
 
 def number_words(
-    texts: DataFrame, vocabulary: Vocabulary, measure: Callable[[pa.Array, Words], dict[str, np.ndarray]] | None = None
+    texts: DataFrame,
+    vocabulary: Vocabulary,
+    measure: Callable[[pa.Array, Words], dict[str, np.ndarray]] | None = None,
+    waves: int = 1,
 ) -> DataFrame:
-    """The rows as serialized ``BLOCKS``, with any measures and the words' ``ids`` for ``text``, as a stored step."""
+    """The rows as serialized ``BLOCKS``, with any measures and the words' ``ids`` for ``text``, as a stored step.
+
+    The texts are one of so many ``waves``.
+    """
     hashes, cache, cached_ids = vocabulary.hashes, vocabulary.ids, vocabulary.cached_ids
     shard_count, others = vocabulary.shard_count, [name for name in texts.columns if name != "text"]
 
@@ -185,11 +191,11 @@ def number_words(
         return pa.table({"block": [number], "payload": [payload(columns, ids, counts)]})
 
     if not vocabulary.sharded_types:
-        return shards.store_blocks(texts.mapInArrow(from_cache, BLOCKS))
-    asked, is_question = shards.store_blocks(texts.mapInArrow(ask, shards.MESSAGES)), F.col("shard").isNotNull()
+        return shards.store_blocks(texts.mapInArrow(from_cache, BLOCKS), waves)
+    asked, is_question = shards.store_blocks(texts.mapInArrow(ask, shards.MESSAGES), waves), F.col("shard").isNotNull()
     blocks, questions = asked.filter(~is_question), asked.filter(is_question)
     answered = shards.map_answers(blocks, questions, vocabulary.shards, shards.answer_hashes, renumber, BLOCKS)
-    numbered = shards.store_blocks(answered)
+    numbered = shards.store_blocks(answered, waves)
     discard(asked)
     return numbered
 
@@ -202,7 +208,8 @@ def count_ngrams(texts: DataFrame, vocabulary: Vocabulary, min_count: int) -> li
     that it begins. Words and the bigram spectrum leave out the common bigrams, which no single shard sees whole.
     """
     shard_count = max(split_count(texts.sparkSession), math.ceil(vocabulary.tokens / SHARD_TOKENS))
-    numbered = [number_words(wave, vocabulary) for wave in shards.in_waves(texts.select("text"), "text")]
+    parts = shards.in_waves(texts.select("text"), "text")
+    numbered = [number_words(part, vocabulary, waves=len(parts)) for part in parts]
     blocks, waves = reduce(DataFrame.union, numbered), len(numbered)
     router = Router(shard_count, vocabulary.cached_ids)
     tallies = [materialize(_count_wave(blocks, wave, waves, router, min_count)) for wave in range(waves)]

@@ -62,7 +62,7 @@ def score_texts(docs: DataFrame, model: KneserNeyModel, measures: Measures | Non
     schema, parts = ", ".join(["doc_id long, lang string", *([measures.schema] if measures else []), SCORES]), []
     waves = in_waves(texts, "doc_id")
     for wave in waves:
-        blocks = number_words(wave, model.vocabulary, measures.compute if measures else None)
+        blocks = number_words(wave, model.vocabulary, measures.compute if measures else None, len(waves))
         # The messages about trigrams take more than twice the room of the blocks that send them.
         for senders in in_halves(blocks) if len(waves) > 1 else [blocks]:
             parts.append(materialize(_score(senders, model, schema)))

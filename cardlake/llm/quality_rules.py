@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.columns import is_true
-from cardlake.llm.arrays import SpanHasher, Words, row_numbers, row_sums, scramble
+from cardlake.llm.arrays import ROLLING_BASE, Words, row_numbers, row_sums, scramble
 from cardlake.llm.kneser_ney import KneserNeyModel
 from cardlake.llm.perplexity import Measures, fences, quartiles, score_texts, with_language_quantiles
 
@@ -88,11 +88,17 @@ def _duplicate_lines(texts: pa.Array) -> np.ndarray:
 
 
 def _repeated_words(words: Words) -> np.ndarray:
-    starts, per_text = words.windows(REPEAT_WORDS)
-    hasher = SpanHasher(scramble(np.arange(1, len(words.distinct) + 1))[words.codes])
-    windows = hasher(starts, REPEAT_WORDS) ^ scramble(np.arange(len(per_text))).repeat(per_text)
-    distinct, counts = np.unique(windows, return_counts=True)
-    repeated = starts[pc.is_in(windows, pa.array(distinct[counts > 1])).to_numpy(zero_copy_only=False)]
+    starts, _ = words.windows(REPEAT_WORDS)
+    # A word hashes differently in each text, so only the windows of one text can be equal.
+    hashes = scramble(row_numbers(words.counts) << 32 | words.codes).view(np.uint64)
+    windows = np.zeros_like(hashes[REPEAT_WORDS - 1 :])
+    for offset in range(REPEAT_WORDS):
+        windows *= np.uint64(ROLLING_BASE)
+        windows += hashes[offset : offset + len(windows)]
+    windows = windows[starts]
+    ordered = np.sort(windows)
+    twice = pa.array(ordered[1:][ordered[1:] == ordered[:-1]])
+    repeated = starts[pc.is_in(windows, twice).to_numpy(zero_copy_only=False)]
     covered = np.zeros(len(words.codes), bool)
     for offset in range(REPEAT_WORDS):
         covered[repeated + offset] = True

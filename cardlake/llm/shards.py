@@ -54,9 +54,14 @@ def into_shards(entries: DataFrame, shard: Column) -> DataFrame:
     )
 
 
-def store_blocks(blocks: DataFrame) -> DataFrame:
-    """The rows as a stored step that is grouped by ``block`` without a shuffle."""
-    return materialize(blocks, buckets=(split_count(blocks.sparkSession), "block"))
+def store_blocks(blocks: DataFrame, waves: int = 1) -> DataFrame:
+    """The rows as a stored step that is grouped by ``block`` without a shuffle.
+
+    Every bucket is a Python task for whatever reads it, so one of several ``waves`` gets only its share of them.
+    """
+    spark = blocks.sparkSession
+    share = max(math.ceil(split_count(spark) / waves), spark.sparkContext.defaultParallelism)
+    return materialize(blocks, buckets=(min(split_count(spark), share), "block"))
 
 
 def questions_for(block: int, hashes: np.ndarray, shard_count: int) -> pa.RecordBatch:

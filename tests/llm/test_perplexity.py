@@ -12,7 +12,7 @@ from cardlake.llm.kneser_ney import load_model, save_model, train_model
 from cardlake.llm.quality_classifier import classify_quality, trusted_documents
 from cardlake.llm.quality_rules import apply_quality_rules
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes, words_of
-from tests.support import data_set, physical_plan
+from tests.support import data_set, physical_plan, settings
 
 CLEAN = [(seed, prose(seed, 150, lang), lang) for seed, lang in enumerate(["north", "north", "south"] * 40)]
 
@@ -200,3 +200,20 @@ def test_a_lookup_moves_few_bytes_per_word(spark, monkeypatch):
     monkeypatch.setattr(perplexity, "map_answers", recording)
     assert perplexity.score_texts(docs, train_model(docs, min_count=1)).first().n_words == len(words)
     assert 0 < sum(sizes) < 3 * len(words)
+
+
+def test_waves_share_the_tasks_instead_of_multiplying_them(spark, monkeypatch):
+    docs, buckets, materialize = documents(spark, CLEAN[:6]), [], shards.materialize
+    cores, plain = spark.sparkContext.defaultParallelism, PlainKneserNey([row[1] for row in CLEAN[:6]], 5)
+
+    def recording(blocks, **layout):
+        buckets.append(layout["buckets"][0])
+        return materialize(blocks, **layout)
+
+    monkeypatch.setattr(shards, "MAX_WAVES", 2)
+    monkeypatch.setattr(shards, "MIN_WAVE_BYTES", 0.5)
+    monkeypatch.setattr(shards, "materialize", recording)
+    with settings(spark, {"spark.sql.shuffle.partitions": str(2 * cores)}):
+        scored = sorted(perplexity.score_texts(docs, train_model(docs)).collect())
+    assert [row.bits for row in scored] == pytest.approx([plain.bits(row[1]) for row in CLEAN[:6]], abs=1e-3)
+    assert buckets == [cores] * 4
