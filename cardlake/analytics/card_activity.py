@@ -23,7 +23,8 @@ def statement_lines(ledger: DataFrame) -> DataFrame:
     amounts = ledger.dropna(subset=["card_id", "tx_date"]).select(
         "tx_id", "card_id", "tx_date", F.coalesce(cents("amount"), F.lit(0)).alias("cents")
     )
-    lines = with_blocks(amounts, card, order, gather=True).distinct().withColumn("month", month_of("tx_date"))
+    once_each = with_blocks(amounts, card, order, gather=True, merge=lambda rows: rows.distinct())
+    lines = once_each.withColumn("month", month_of("tx_date"))
     totals = {
         "line_no": position(),
         "running_cents": running_sum(F.col("cents")),
@@ -68,19 +69,18 @@ def dormant_cards(ledger: DataFrame, cards: DataFrame, as_of: date, idle_days: i
 
 def double_charges(ledger: DataFrame) -> DataFrame:
     """Purchases of one amount on one card and day that carry several transaction ids."""
-    purchases = ledger.dropna(subset=["card_id", "tx_date"]).filter(F.col("amount") > 0)
-    return (
-        with_blocks(purchases, ["card_id"], ["tx_date", "amount"], gather=True)
-        .distinct()
-        .groupBy("card_id", BLOCK, "tx_date", "amount")
-        .agg(
+
+    def count_charges(rows: DataFrame) -> DataFrame:
+        charges = rows.distinct().groupBy("card_id", BLOCK, "tx_date", "amount")
+        return charges.agg(
             F.count("*").alias("charge_count"),
             F.min("tx_id").alias("first_tx_id"),
             F.max("tx_id").alias("last_tx_id"),
         )
-        .filter(F.col("charge_count") > 1)
-        .drop(BLOCK)
-    )
+
+    purchases = ledger.dropna(subset=["card_id", "tx_date"]).filter(F.col("amount") > 0)
+    counted = with_blocks(purchases, ["card_id"], ["tx_date", "amount"], gather=True, merge=count_charges)
+    return counted.filter(F.col("charge_count") > 1).drop(BLOCK)
 
 
 def match_refunds(ledger: DataFrame, within_days: int = 60) -> DataFrame:

@@ -112,8 +112,11 @@ def version_history(notices: DataFrame) -> DataFrame:
     Of notices with the same time the last to arrive counts, and one that changes nothing opens no version.
     """
     order, state = ["changed_at"], F.struct(*CARD_STATE, "removed")
-    blocked = with_blocks(timed(notices), CARD_KEY, order, gather=True)
-    moments = top_per_group(blocked, [*CARD_KEY, BLOCK, *order, HOT], [F.desc("update_id")], 1, "_arrival")
+
+    def last_arrivals(rows: DataFrame) -> DataFrame:
+        return top_per_group(rows, [*CARD_KEY, BLOCK, *order, HOT], [F.desc("update_id")], 1, "_arrival")
+
+    moments = with_blocks(timed(notices), CARD_KEY, order, gather=True, merge=last_arrivals)
     compared = over_blocks(moments, CARD_KEY, order, before=previous(state, "changed_at"))
     openings = compared.filter(~state.eqNullSafe(F.col("before")))
     versions = over_blocks(

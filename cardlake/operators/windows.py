@@ -83,7 +83,13 @@ def following(value: Column, order: str) -> Measure:
     )
 
 
-def with_blocks(df: DataFrame, keys: list[str], order: list[str], gather: bool = False) -> DataFrame:
+def with_blocks(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    gather: bool = False,
+    merge: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Add ``BLOCK_COLUMNS``: whether a row's group is hot, and its block along the non-null ``order``.
 
     Without keys the whole frame is one hot group. The cuts come from a bounded sample, so call this on
@@ -91,8 +97,10 @@ def with_blocks(df: DataFrame, keys: list[str], order: list[str], gather: bool =
 
     With ``gather`` each block is moved to one task at once, so that removing copies and a window or an
     aggregate after it share one shuffle. Tasks and blocks then grow in number with the rows, and not in size.
-    The move is skipped if the sample shows a run of equal rows longer than a block, which has to shrink in the
-    map first.
+
+    ``merge`` is applied to the result, to combine the rows that are equal in keys and order. A run of them that is
+    longer than a block has to shrink in the map, so it is merged apart from the other rows before it is moved. Without
+    ``merge``, such a run leaves all rows where they are.
     """
     tasks = task_count(df.sparkSession, df.count()) if gather else 1
     place = F.struct(key_hash(keys).alias("_key"), *order)
@@ -103,8 +111,16 @@ def with_blocks(df: DataFrame, keys: list[str], order: list[str], gather: bool =
     cuts = sorted(chosen.collect())
 
     marked = df.withColumn(HOT, key_hash(keys).isin({cut["_key"] for cut in cuts}))
-    blocked = with_cuts_passed(marked, BLOCK, F.when(F.col(HOT), place), literal_rows(cuts, chosen.schema), len(cuts))
-    return blocked.repartition(tasks, *keys, BLOCK) if gather and len(set(cuts)) == len(cuts) else blocked
+    listed = literal_rows(cuts, chosen.schema)
+    blocked = with_cuts_passed(marked, BLOCK, F.when(F.col(HOT), place), listed, len(cuts))
+    if gather and len(set(cuts)) == len(cuts):
+        blocked = blocked.repartition(tasks, *keys, BLOCK)
+    elif gather and merge:
+        # The rows of a long run equal the last two cuts that they have passed.
+        in_long_run = F.col(HOT) & F.get(listed, F.col(BLOCK) - 2).eqNullSafe(place)
+        others = blocked.filter(~in_long_run).repartition(tasks, *keys, BLOCK)
+        return merge(others).union(merge(blocked.filter(in_long_run))).repartition(tasks, *keys, BLOCK)
+    return merge(blocked) if merge else blocked
 
 
 def over_blocks(blocked: DataFrame, keys: list[str], order: list[str], **measures: Measure) -> DataFrame:

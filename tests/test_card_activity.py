@@ -74,3 +74,11 @@ def test_statements_take_more_tasks_as_the_ledger_grows(long_ledger):
     busiest = lines.filter("card_id = 0").orderBy("tx_date", "tx_id").collect()
     totals = accumulate(100 * (1 + row.tx_id // 2) for row in busiest)
     assert [(row.line_no, row.running_cents) for row in busiest] == list(zip(range(1, 10_001), totals, strict=True))
+
+
+def test_a_flood_of_copies_leaves_the_tasks_small(spark, long_ledger):
+    copies = spark.range(4000).crossJoin(frame(spark, LEDGER, long_ledger.head(1))).drop("id")
+    for job, most in ((card_activity.statement_lines, 1500), (card_activity.double_charges, 750)):
+        result = job(long_ledger.union(copies))
+        assert max(rows_per_task(result)) < most
+        assert_rows(result, job(long_ledger))
