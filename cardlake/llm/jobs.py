@@ -9,8 +9,9 @@ from cardlake.llm.html_extraction import with_main_text
 from cardlake.llm.kneser_ney import train_model
 from cardlake.llm.language_id import fit_languages, with_language
 from cardlake.llm.line_dedup import remove_common_blocks
+from cardlake.llm.ngrams import Corpus
 from cardlake.llm.quality_classifier import classify_quality, trusted_documents
-from cardlake.llm.quality_rules import apply_quality_rules
+from cardlake.llm.quality_rules import apply_quality_rules, rule_measures
 from cardlake.llm.recipe import read_corpus
 from cardlake.llm.simhash_dedup import simhash_components
 from cardlake.llm.substring_dedup import remove_repeated_text
@@ -75,7 +76,7 @@ def quality_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reject the documents that are too short, too repetitive, or outside their language's band of perplexity."""
-    docs = read_corpus(spark, data_dir, "documents")
+    docs = Corpus(read_corpus(spark, data_dir, "documents"), rule_measures())
     return apply_quality_rules(docs, train_model(docs))
 
 

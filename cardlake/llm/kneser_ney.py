@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.llm import ngrams
-from cardlake.llm.ngrams import COMMON_IDS, ID_BITS, ID_MASK, Router, Tally, Vocabulary, trigram_keys
+from cardlake.llm.ngrams import COMMON_IDS, ID_BITS, ID_MASK, Corpus, Router, Tally, Vocabulary, trigram_keys
 from cardlake.llm.shards import into_shards, shards_needed
 from cardlake.operators.joins import lookup_join
 from cardlake.sources.scratch import discard, materialize
@@ -43,7 +43,7 @@ class KneserNeyModel:
     shard_count: int
 
 
-def train_model(texts: DataFrame, max_words: int = 2**17, min_count: int = 5) -> KneserNeyModel:
+def train_model(texts: DataFrame | Corpus, max_words: int = 2**17, min_count: int = 5) -> KneserNeyModel:
     """Estimate the model from every whole ``text``; null texts and those without words add nothing.
 
     Every word seen ``min_count`` times has its own n-grams, however many they are. The rarer ones form one class, which
@@ -51,20 +51,22 @@ def train_model(texts: DataFrame, max_words: int = 2**17, min_count: int = 5) ->
     from looking likely merely because the model has seen it.
 
     ``max_words`` is the size of the cache of frequent words that every task gets. It has no effect on any score.
+    Texts that the model will also score are best given as a ``Corpus``, which saves a pass over them.
     """
-    counted = ngrams.count_words(texts)
+    counted = ngrams.count_words(texts.docs if isinstance(texts, Corpus) else texts)
     vocabulary = ngrams.choose_vocabulary(counted, max_words, min_count)
     discard(counted)
 
     waves = ngrams.count_ngrams(texts, vocabulary, min_count)
     tallies = reduce(DataFrame.union, waves)
     kind, figures = F.col("kind"), [F.sum(name).alias(name) for name in ("count", "continued")]
-    sums = materialize(tallies.filter(kind > Tally.BIGRAM.value).groupBy("kind", "key").agg(*figures))
+    summed = tallies.filter((kind > Tally.BIGRAM.value) & (kind != Tally.WORD.value)).groupBy("kind", "key")
+    sums = materialize(summed.agg(*figures).unionByName(ngrams.sum_words(tallies, vocabulary)))
     # Apart from the words, these are a few rows and one per common bigram, whatever the size of the corpus.
     bigram_spectrum, trigram_spectrum = _spectra(sums.filter(kind != Tally.WORD.value).toArrow())
 
     common = sums.filter((kind == Tally.COMMON_BIGRAM.value) & (F.col("count") >= min_count))
-    bigrams = tallies.filter(kind == Tally.BIGRAM.value).drop("first").unionByName(common)
+    bigrams = tallies.filter(kind == Tally.BIGRAM.value).drop("first", "packet").unionByName(common)
     bigrams = bigrams.select("key", "count", _discounted("continued", bigram_spectrum))
     trigrams = tallies.filter(kind == Tally.TRIGRAM.value)
     trigrams = trigrams.select("key", "first", _discounted("count", trigram_spectrum))
@@ -78,10 +80,11 @@ def train_model(texts: DataFrame, max_words: int = 2**17, min_count: int = 5) ->
         of_words = F.shiftleft("word", ID_BITS), F.lit(0), F.col("word") + first_key, name
         gains = gains.union(words.filter(~is_cached).select(*of_words))
     weights = materialize(gains.withColumn("weight", F.rint(F.log2("gain") * UNITS_PER_BIT).cast("int")).drop("gain"))
+    discard(*waves, sums, interpolated)
     router = Router(shards_needed(weights, weights.count()), vocabulary.cached_ids)
     common_weights, shards = _distribute(weights, router)
     cached = words.filter(is_cached).toArrow()
-    discard(*waves, sums, statistics, interpolated, weights)
+    discard(statistics, weights)
 
     cache = np.tile([[even_share], [1.0]], vocabulary.cached_ids)
     cache[:, cached["word"].to_numpy()] = cached["unigram"].to_numpy(), cached["back_off"].to_numpy()

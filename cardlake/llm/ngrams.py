@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from enum import IntEnum
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +24,11 @@ from cardlake.llm.arrays import (
     Words,
     distinct_rows,
     from_lists,
-    ranges,
     ranked,
     remainders,
-    row_starts,
     run_starts,
     scramble,
+    sort_order,
     text_blocks,
     to_lists,
 )
@@ -44,7 +44,7 @@ SHORT_ID_BITS = 21
 # A word's id is added to these to key its two weights, below the keys of all bigrams.
 WORD_KEYS, BACK_OFF_KEYS = -(2**63), -(2**63) + 2**ID_BITS
 BLOCKS = "block long, payload binary"
-TALLIES = "kind long, key long, first long, count long, continued long"
+TALLIES = "kind long, key long, first long, count long, continued long, packet binary"
 SHARD_TOKENS = 3_000_000
 # Ids rise as words get rarer, so only a bigram of two ids below this can be frequent enough to crowd a shard.
 COMMON_IDS = 256
@@ -106,6 +106,52 @@ class Router:
         return remainders(scramble(routes), self.shard_count).astype(np.int32)
 
 
+class Measures(NamedTuple):
+    """Further columns to compute from each block's texts and words while they are at hand."""
+
+    schema: str
+    compute: Callable[[pa.Array, Words], dict[str, np.ndarray]]
+
+
+class Corpus:
+    """Documents to be scored, as ``doc_id``, ``lang`` and ``text``, with the measures to take of them.
+
+    If a model is trained on the corpus, the word ids stay on disk until the corpus is scored. Scoring it with that
+    model then neither reads nor splits the texts again.
+    """
+
+    def __init__(self, docs: DataFrame, measures: Measures | None = None):
+        self.docs = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), "text")
+        self.measures = measures
+        self.waves = shards.in_waves(self.docs, "doc_id")
+        self._vocabulary: Vocabulary | None = None
+        self._kept: list[DataFrame] = []
+
+    def keep_blocks(self, vocabulary: Vocabulary) -> list[DataFrame]:
+        """``number_words`` of all texts. The steps are kept for ``take_blocks``, in place of any earlier ones."""
+        discard(*self._release())
+        # Every wave scans all texts, and small waves save little room where all their blocks stay.
+        waves = shards.in_waves(self.docs, "doc_id", merged=2)
+        self._vocabulary, self._kept = vocabulary, list(self._number(waves, vocabulary))
+        return self._kept
+
+    def take_blocks(self, vocabulary: Vocabulary) -> Iterator[DataFrame]:
+        """``number_words`` of all texts, for the caller to discard: the kept steps, or else new ones, one at a time."""
+        kept = self._release()
+        if kept and vocabulary is self._vocabulary:
+            return iter(kept)
+        discard(*kept)
+        return self._number(self.waves, vocabulary)
+
+    def _number(self, waves: list[DataFrame], vocabulary: Vocabulary) -> Iterator[DataFrame]:
+        measure = self.measures.compute if self.measures else None
+        return (number_words(wave, vocabulary, measure, len(self.waves)) for wave in waves)
+
+    def _release(self) -> list[DataFrame]:
+        kept, self._kept = self._kept, []
+        return kept
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """The ``hash`` and ``count`` of every word of all ``text``, as a stored step."""
 
@@ -200,23 +246,47 @@ def number_words(
     return numbered
 
 
-def count_ngrams(texts: DataFrame, vocabulary: Vocabulary, min_count: int) -> list[DataFrame]:
+def count_ngrams(texts: DataFrame | Corpus, vocabulary: Vocabulary, min_count: int) -> list[DataFrame]:
     """Stored steps of ``TALLIES``, in which ``continued`` is the number of different words seen before the key.
 
     Trigrams and bigrams seen fewer than ``min_count`` times are not listed, but they are in all other figures. A
-    spectrum counts the n-grams whose own figure is 1, 2, 3 or 4. A word's ``count`` sums ``continued`` over the bigrams
-    that it begins. Words and the bigram spectrum leave out the common bigrams, which no single shard sees whole.
+    spectrum counts the n-grams whose own figure is 1, 2, 3 or 4. Every shard has figures for much of the vocabulary, so
+    these come as one ``packet`` per share of the words, for ``sum_words``. Words and the bigram spectrum leave out the
+    common bigrams, which no single shard sees whole.
     """
-    shard_count = max(split_count(texts.sparkSession), math.ceil(vocabulary.tokens / SHARD_TOKENS))
+    if isinstance(texts, Corpus):
+        return _count_blocks(texts.keep_blocks(vocabulary), len(texts.waves), vocabulary, min_count)
     parts = shards.in_waves(texts.select("text"), "text")
     numbered = [number_words(part, vocabulary, waves=len(parts)) for part in parts]
-    blocks, waves = reduce(DataFrame.union, numbered), len(numbered)
-    router = Router(shard_count, vocabulary.cached_ids)
-    tallies = [materialize(_count_wave(blocks, wave, waves, router, min_count)) for wave in range(waves)]
+    tallies = _count_blocks(numbered, len(parts), vocabulary, min_count)
     discard(*numbered)
     return tallies
 
 
+def sum_words(tallies: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``kind``, ``key``, ``count`` and ``continued`` of each word, from the packets of ``count_ngrams``.
+
+    A word's ``count`` sums ``continued`` over the bigrams that it begins.
+    """
+    shares = vocabulary.shard_count
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((2, 0), np.int64)
+        for share, packet in (row for batch in batches for row in zip(batch["key"], batch["packet"])):
+            steps, *figures = unpack(packet.as_py())
+            places = np.cumsum(steps)
+            if (missing := places[-1] + 1 - sums.shape[1]) > 0:
+                sums = np.pad(sums, [(0, 0), (0, missing)])
+            for totals, figure in zip(sums, figures):
+                np.add.at(totals, places, figure)
+        seen = np.flatnonzero(sums.any(axis=0))
+        yield pa.record_batch([seen * shares + share.as_py(), *sums[:, seen]], ["key", "count", "continued"])
+
+    packets = tallies.filter(F.col("kind") == Tally.WORD.value).select("key", "packet")
+    words = packets.groupBy("key").applyInArrow(add_up, "key long, count long, continued long")
+    return words.withColumn("kind", F.lit(Tally.WORD.value))
+
+
 def trigrams_of(ids: np.ndarray, counts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     """The second, third and first word of each trigram, and their number per text.
 
@@ -224,7 +294,9 @@ def trigrams_of(ids: np.ndarray, counts: np.ndarray) -> tuple[list[np.ndarray],
     """
     per_text = np.where(counts > 0, counts + 2, 0)
     stream = np.full(per_text.sum() + 2, BOUNDARY, np.int32)
-    stream[ranges(row_starts(per_text) + 2, counts)] = ids
+    marks, is_word = np.append(0, np.cumsum(per_text)), np.ones(len(stream), bool)
+    is_word[marks] = is_word[marks + 1] = False
+    stream[is_word] = ids
     return [stream[1:-1], stream[2:], stream[:-2]], per_text
 
 
@@ -251,8 +323,16 @@ def spectrum_of(counts: np.ndarray) -> np.ndarray:
     return np.bincount(counts[counts < 5], minlength=5)
 
 
-def _count_wave(blocks: DataFrame, wave: int, waves: int, router: Router, min_count: int) -> DataFrame:
-    """The tallies of the shards that belong to one wave.
+def _count_blocks(numbered: list[DataFrame], waves: int, vocabulary: Vocabulary, min_count: int) -> list[DataFrame]:
+    spark, shares = numbered[0].sparkSession, vocabulary.shard_count
+    blocks = reduce(DataFrame.union, numbered).coalesce(shards.wave_tasks(spark, waves))
+    shard_count = max(split_count(spark), math.ceil(vocabulary.tokens / SHARD_TOKENS))
+    router = Router(shard_count, vocabulary.cached_ids)
+    return [materialize(_count_wave(blocks, wave, waves, router, min_count, shares)) for wave in range(waves)]
+
+
+def _count_wave(blocks: DataFrame, wave: int, waves: int, router: Router, min_count: int, shares: int) -> DataFrame:
+    """The tallies of the shards that belong to one wave, with the words in so many ``shares``.
 
     The trigrams that end alike meet in one shard, which can then count their different first words.
     """
@@ -275,7 +355,7 @@ def _count_wave(blocks: DataFrame, wave: int, waves: int, router: Router, min_co
             if (waiting := waiting + len(counts)) > SHARD_TOKENS:
                 parts, waiting = [_sum_trigrams(parts)], 0
         seconds, thirds, firsts, counts = _sum_trigrams(parts)
-        yield from _tally_shard(bigram_keys(seconds, thirds), firsts, counts, min_count)
+        yield from _tally_shard(bigram_keys(seconds, thirds), firsts, counts, min_count, shares)
 
     return blocks.mapInArrow(send, "shard long, packet binary").groupBy("shard").applyInArrow(merge, TALLIES)
 
@@ -294,21 +374,36 @@ def _sum_trigrams(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
     return [*trigrams, np.add.reduceat(counts[order], starts)]
 
 
-def _tally_shard(keys: np.ndarray, firsts: np.ndarray, counts: np.ndarray, min_count: int) -> Iterator[pa.RecordBatch]:
+def _tally_shard(
+    keys: np.ndarray, firsts: np.ndarray, counts: np.ndarray, min_count: int, shares: int
+) -> Iterator[pa.RecordBatch]:
     starts = run_starts(keys)
     bigrams, totals = keys[starts], np.add.reduceat(counts, starts)
     continued, common = np.diff(starts, append=len(keys)), is_common(bigrams >> ID_BITS, bigrams & ID_MASK)
-    beginning, begun = _sum_by_key(bigrams[~common] >> ID_BITS, continued[~common])
-    ending, ended = np.unique(bigrams[~common] & ID_MASK, return_counts=True)
     trigram_spectrum, bigram_spectrum = spectrum_of(counts), spectrum_of(continued[~common])
     for kind, listed, *columns in (
         (Tally.TRIGRAM, counts >= min_count, keys, firsts, counts, 0),
         (Tally.BIGRAM, ~common & (totals >= min_count), bigrams, 0, totals, continued),
         (Tally.COMMON_BIGRAM, common, bigrams, 0, totals, continued),
-        (Tally.WORD, begun > 0, beginning, 0, begun, 0),
-        (Tally.WORD, ended > 0, ending, 0, 0, ended),
         (Tally.TRIGRAM_SPECTRUM, trigram_spectrum > 0, np.arange(5), 0, trigram_spectrum, 0),
         (Tally.BIGRAM_SPECTRUM, bigram_spectrum > 0, np.arange(5), 0, bigram_spectrum, 0),
     ):
-        rows = [np.broadcast_to(column, len(listed))[listed].astype(np.int64) for column in (kind.value, *columns)]
-        yield pa.record_batch(rows, ["kind", "key", "first", "count", "continued"])
+        yield _tally_rows(kind, listed, columns, pa.nulls(listed.sum(), pa.binary()))
+    packets = _pack_words(bigrams[~common], continued[~common], shares)
+    payloads = pa.array(packets.values(), pa.binary())
+    yield _tally_rows(Tally.WORD, np.ones(len(packets), bool), [list(packets), 0, 0, 0], payloads)
+
+
+def _tally_rows(kind: Tally, listed: np.ndarray, columns: list, packets: pa.Array) -> pa.RecordBatch:
+    rows = [np.broadcast_to(column, len(listed))[listed].astype(np.int64) for column in (kind.value, *columns)]
+    return pa.record_batch([*rows, packets], ["kind", "key", "first", "count", "continued", "packet"])
+
+
+def _pack_words(bigrams: np.ndarray, continued: np.ndarray, shares: int) -> dict[int, bytes]:
+    """The figures of the words that begin or end the sorted bigrams. The remainder of a word's id is its share."""
+    starts = run_starts(bigrams >> ID_BITS)
+    beginning, begun = bigrams[starts] >> ID_BITS, np.add.reduceat(continued, starts)
+    ending, ended = np.unique(bigrams & ID_MASK, return_counts=True)
+    places, numbers = np.divmod(np.append(beginning, ending), shares)
+    order, figures = sort_order(numbers, places), [np.pad(begun, (0, len(ended))), np.pad(ended, (len(begun), 0))]
+    return pack_rows(numbers[order], [places[order]], *(figure[order] for figure in figures))

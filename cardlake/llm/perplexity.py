@@ -5,39 +5,29 @@ shards about its distinct trigrams, and adds up the answers for each text. The a
 bigram and its middle word, which therefore need no questions of their own.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import reduce
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.llm.arrays import Words, distinct_rows, from_lists, row_numbers, row_sums
+from cardlake.llm.arrays import distinct_rows, from_lists, row_numbers, row_sums
 from cardlake.llm.kneser_ney import UNITS_PER_BIT, KneserNeyModel
 from cardlake.llm.ngrams import (
     BACK_OFF_KEYS,
     BOUNDARY,
     WORD_KEYS,
+    Corpus,
+    Measures,
     Router,
     bigram_keys,
     is_common,
-    number_words,
     trigram_keys,
     trigrams_of,
 )
-from cardlake.llm.shards import (
-    MESSAGES,
-    Weigh,
-    deserialize,
-    in_halves,
-    in_waves,
-    keys_of,
-    map_answers,
-    messages,
-    pack_rows,
-)
+from cardlake.llm.shards import MESSAGES, Weigh, deserialize, in_halves, keys_of, map_answers, messages, pack_rows
 from cardlake.operators.joins import lookup_join
 from cardlake.sources.scratch import discard, materialize
 
@@ -45,26 +35,20 @@ SCORES = "n_words long, bits double, unigram_bits double"
 QUANTILE_DECIMALS = 3
 
 
-class Measures(NamedTuple):
-    """Further columns to compute from each block's texts and words while they are at hand."""
-
-    schema: str
-    compute: Callable[[pa.Array, Words], dict[str, np.ndarray]]
-
-
-def score_texts(docs: DataFrame, model: KneserNeyModel, measures: Measures | None = None) -> DataFrame:
+def score_texts(docs: DataFrame | Corpus, model: KneserNeyModel, measures: Measures | None = None) -> DataFrame:
     """``doc_id``, ``lang``, any measures, ``n_words``, ``bits`` and ``unigram_bits`` for every row.
 
     ``bits`` is the base-2 logarithm of the perplexity per word, with the end of the text as one more word, and
     ``unigram_bits`` is that of the words under the model's lowest order. Both are null for a text without words.
+    A ``Corpus`` must have been made with the same measures.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), "text")
+    corpus = docs if isinstance(docs, Corpus) else Corpus(docs, measures)
+    if corpus.measures != measures:
+        raise ValueError("the corpus was made with other measures than those asked for")
     schema, parts = ", ".join(["doc_id long, lang string", *([measures.schema] if measures else []), SCORES]), []
-    waves = in_waves(texts, "doc_id")
-    for wave in waves:
-        blocks = number_words(wave, model.vocabulary, measures.compute if measures else None, len(waves))
+    for blocks in corpus.take_blocks(model.vocabulary):
         # The messages about trigrams take more than twice the room of the blocks that send them.
-        for senders in in_halves(blocks) if len(waves) > 1 else [blocks]:
+        for senders in in_halves(blocks) if len(corpus.waves) > 1 else [blocks]:
             parts.append(materialize(_score(senders, model, schema)))
         discard(blocks)
     return reduce(DataFrame.union, parts)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from cardlake.functions.columns import is_true
 from cardlake.llm.arrays import ROLLING_BASE, Words, row_numbers, row_sums, scramble
 from cardlake.llm.kneser_ney import KneserNeyModel
-from cardlake.llm.perplexity import Measures, fences, quartiles, score_texts, with_language_quantiles
+from cardlake.llm.ngrams import Corpus, Measures
+from cardlake.llm.perplexity import fences, quartiles, score_texts, with_language_quantiles
 
 STATISTICS = ("word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOL = "[#*$%&|<>]"
@@ -22,7 +23,7 @@ REPEAT_WORDS = 8
 
 
 def apply_quality_rules(
-    docs: DataFrame,
+    docs: DataFrame | Corpus,
     model: KneserNeyModel,
     min_words: int = 20,
     max_repeat_percent: int = 30,
@@ -38,7 +39,7 @@ def apply_quality_rules(
     ``memorized`` is true below the band of the full model, which rejects only with ``reject_memorized``.
 
     A null language is one of its own. A null or empty text has all counts 0 and no perplexity, and is not kept.
-    Repeated rows are repeated in the result.
+    Repeated rows are repeated in the result. A ``Corpus`` must have been made with the ``rule_measures``.
     """
     bits, (lowest, highest) = F.col("bits"), fences("bits", spread, min_margin)
     word_bits, (word_lowest, word_highest) = F.col("unigram_bits"), fences("unigram_bits", spread, min_margin)
@@ -51,7 +52,7 @@ def apply_quality_rules(
         .when((word_bits < word_lowest) | (memorized & reject_memorized), "low_perplexity")
         .when((word_bits > word_highest) | (bits > highest), "high_perplexity")
     )
-    scored = score_texts(docs, model, Measures(", ".join(f"{name} long" for name in STATISTICS), text_statistics))
+    scored = score_texts(docs, model, rule_measures())
     for score in ("bits", "unigram_bits"):
         scored = with_language_quantiles(scored, score, ~(too_short | repetitive), quartiles(score))
     return scored.select(
@@ -68,6 +69,11 @@ def apply_quality_rules(
     )
 
 
+def rule_measures() -> Measures:
+    """What the rules need to know of each text besides its scores."""
+    return Measures(", ".join(f"{name} long" for name in STATISTICS), text_statistics)
+
+
 def text_statistics(texts: pa.Array, words: Words) -> dict[str, np.ndarray]:
     """Per text: the code points in words, the symbols, the lines with a word that equal an earlier line, and the
     words within runs of eight that occur more than once in it, the first occurrence included."""

@@ -13,7 +13,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.llm.arrays import from_lists, remainders, runs, to_lists
@@ -29,9 +29,9 @@ MIN_WAVE_BYTES = 2**25
 Weigh = Callable[[np.ndarray], np.ndarray]
 
 
-def in_waves(df: DataFrame, key: str) -> list[DataFrame]:
-    """All rows, divided into waves by the hash of a column."""
-    waves = min(MAX_WAVES, math.ceil(max(source_bytes(df), 1) / MIN_WAVE_BYTES))
+def in_waves(df: DataFrame, key: str, merged: int = 1) -> list[DataFrame]:
+    """All rows, divided into waves by the hash of a column. So many of the usual waves are ``merged`` into one."""
+    waves = math.ceil(min(MAX_WAVES, max(source_bytes(df), 1) / MIN_WAVE_BYTES) / merged)
     return [df.filter(F.pmod(F.xxhash64(key), F.lit(waves)) == number) for number in range(waves)]
 
 
@@ -54,14 +54,17 @@ def into_shards(entries: DataFrame, shard: Column) -> DataFrame:
     )
 
 
+def wave_tasks(spark: SparkSession, waves: int) -> int:
+    """The share of the session's tasks that one of so many waves gets, if that keeps all cores busy."""
+    return min(split_count(spark), max(math.ceil(split_count(spark) / waves), spark.sparkContext.defaultParallelism))
+
+
 def store_blocks(blocks: DataFrame, waves: int = 1) -> DataFrame:
     """The rows as a stored step that is grouped by ``block`` without a shuffle.
 
     Every bucket is a Python task for whatever reads it, so one of several ``waves`` gets only its share of them.
     """
-    spark = blocks.sparkSession
-    share = max(math.ceil(split_count(spark) / waves), spark.sparkContext.defaultParallelism)
-    return materialize(blocks, buckets=(min(split_count(spark), share), "block"))
+    return materialize(blocks, buckets=(wave_tasks(blocks.sparkSession, waves), "block"))
 
 
 def questions_for(block: int, hashes: np.ndarray, shard_count: int) -> pa.RecordBatch:

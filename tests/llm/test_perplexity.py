@@ -3,8 +3,10 @@
 import math
 import random
 from collections import Counter, defaultdict
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 
 from cardlake.llm import ngrams, perplexity, quality_classifier, shards
 from cardlake.llm.jobs import quality_classes, quality_verdicts
@@ -217,3 +219,43 @@ def test_waves_share_the_tasks_instead_of_multiplying_them(spark, monkeypatch):
         scored = sorted(perplexity.score_texts(docs, train_model(docs)).collect())
     assert [row.bits for row in scored] == pytest.approx([plain.bits(row[1]) for row in CLEAN[:6]], abs=1e-3)
     assert buckets == [cores] * 4
+
+
+def test_rules_number_each_text_once_for_training_and_scoring(spark, monkeypatch, tmp_path):
+    docs, numbered, store_blocks = documents(spark, [*CLEAN[:30], *ODD_ROWS]), [], shards.store_blocks
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    wanted = Counter(apply_quality_rules(docs, train_model(docs)).collect())
+
+    def recording(*arguments):
+        blocks = store_blocks(*arguments)
+        numbered.extend(len(shards.deserialize(block.payload)) for block in blocks.collect())
+        return blocks
+
+    monkeypatch.setattr(shards, "store_blocks", recording)
+    assert Counter(quality_verdicts(spark, str(tmp_path)).collect()) == wanted
+    assert sum(numbered) == docs.count()
+
+
+def test_a_corpus_scores_alike_under_its_own_model_and_another(spark, monkeypatch):
+    monkeypatch.setattr(shards, "MAX_WAVES", 2)
+    monkeypatch.setattr(shards, "MIN_WAVE_BYTES", 0.5)
+    corpus, texts = ngrams.Corpus(documents(spark, CLEAN[:6])), [row[1] for row in CLEAN[:6]]
+    model, plain = train_model(corpus, max_words=1), PlainKneserNey(texts, 5)
+    scored = sorted(perplexity.score_texts(corpus, model).collect())
+    assert [row.bits for row in scored] == pytest.approx([plain.bits(text) for text in texts], abs=1e-3)
+    corpus.keep_blocks(ngrams.choose_vocabulary(ngrams.count_words(corpus.docs), 2**17, min_count=1))
+    assert sorted(perplexity.score_texts(corpus, model).collect()) == scored
+    with pytest.raises(ValueError, match="other measures"):
+        apply_quality_rules(corpus, model)
+
+
+def test_word_tallies_take_a_row_per_share_and_not_per_word(spark):
+    docs = documents(spark, [(1, " ".join(f"w{number}" for number in range(2000)))])
+    vocabulary = ngrams.choose_vocabulary(ngrams.count_words(docs), max_words=2**17, min_count=1)
+    tallies = reduce(DataFrame.union, ngrams.count_ngrams(docs, vocabulary, min_count=1))
+    rows = tallies.collect()
+    assert 0 < sum(row.kind == ngrams.Tally.WORD for row in rows) <= vocabulary.shard_count**2
+    bigrams = [divmod(row.key, 2**ngrams.ID_BITS) for row in rows if row.kind == ngrams.Tally.BIGRAM]
+    begun, ended = map(Counter, zip(*bigrams))
+    sums = ngrams.sum_words(tallies, vocabulary).select("key", "count", "continued").collect()
+    assert sorted(sums) == [(word, begun[word], ended[word]) for word in sorted(begun | ended)]
